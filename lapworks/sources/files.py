@@ -1,0 +1,31 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through Hadoop's file system layer, so every path that Spark can read works here too.
+"""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and Hadoop path of a path or URI."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern, sorted."""
+    file_system, location = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, location = resolve(spark, path)
+    file_system.create(location).close()

@@ -1,0 +1,64 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from lapworks.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="lapworks-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder. It is removed when the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/lapworks-{uuid.uuid4().hex}"
+    file_system, location = files.resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once for several consumers, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written_copy(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, whose true size Spark knows when it plans a join.
+
+    A copy below the broadcast threshold then spares the other side its shuffle.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    If one fails, the others finish before the error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
