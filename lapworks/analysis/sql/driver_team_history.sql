@@ -18,6 +18,6 @@ WITH starts AS (
 )
 SELECT series_id, driver, rank() OVER career AS spell_number, team, from_season, from_round,
        lead(from_season) OVER career AS until_season, lead(from_round) OVER career AS until_round,
-       until_season IS NULL AS is_current, races
+       races, until_season IS NULL AS is_current
 FROM spells
 WINDOW career AS (PARTITION BY series_id, driver ORDER BY from_season, from_round)

@@ -7,15 +7,11 @@ race otherwise.
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named
-from lapworks.functions.racing import RACE, race_or_sprint
+from lapworks.functions.paths import OBJECT_PATH
+from lapworks.functions.racing import race_or_sprint
 from lapworks.functions.times import iso_instant
 from lapworks.keys import ROUND, SESSION
 
-# The name under which a session is exchanged as a single file.
-OBJECT_PATH = f"""format_string(
-    'series=%d/season=%d/round=%02d/%s', series_id, season, round_number,
-    if({RACE}, 'laps.parquet', 'sprint_laps.parquet'))"""
-
 
 def by_stored_session(bronze: DataFrame, *columns: str) -> DataFrame:
     """The given columns beside the key of the stored session that each row belongs to."""

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,10 +68,17 @@ class Ingest:
     data_source: str = DATA_SOURCE
 
     @classmethod
-    def from_folder(cls, lake: Lake, data_dir: str, run_time: datetime, **options) -> "Ingest":
+    def from_folder(
+        cls,
+        lake: Lake,
+        data_dir: str,
+        run_time: datetime,
+        seasons: Seasons = None,
+        policy: IngestPolicy = IngestPolicy(),
+    ) -> Self:
         """An ingest of the `event_schedule` and `feed_laps` tables in a folder."""
         paths = input_path(data_dir, "event_schedule"), input_path(data_dir, "feed_laps")
-        return cls(lake, *paths, run_time, **options)
+        return cls(lake, *paths, run_time, seasons, policy)
 
     def run(self, run_id: str | None = None) -> IngestResult:
         """Plan and store. Repeating a `run_id` finishes that run and chooses nothing new."""
@@ -98,6 +106,8 @@ class Ingest:
     def store(self, plan: DataFrame, run_id: str) -> IngestResult:
         """Write the planned sessions in one load, then replace their championships' manifests."""
         bronze = self.lake.bronze
+        if plan.isEmpty():
+            return IngestResult(bronze.rows_of(), self.lake.manifest.rows_of())
         attempts = self._with_skip_flag(plan)
         due = attempts.where("NOT is_skipped")
         laps = with_lineage(self._feed().join(due, SESSION), self.run_time, self.data_source)

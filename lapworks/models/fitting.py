@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapworks.sources.inputs import require_rows
@@ -36,9 +36,13 @@ class LinearModel:
     def fit(self, examples: DataFrame, path: str) -> None:
         """Fit on the examples that are not held out, and save the model at a new path."""
         training = require_rows(examples.where(f"NOT {HELD_OUT}"), "training examples")
-        labelled = self._vectors(training).selectExpr("features", f"double({self.label}) AS label")
+        labelled = (
+            self._vectors(training)
+            .selectExpr("features", f"double({self.label}) AS label", "1D AS weight")
+            .union(self._prior(examples.sparkSession))
+        )
         estimator = GeneralizedLinearRegression(
-            family=self.family, regParam=self.regularisation, tol=1e-3
+            family=self.family, regParam=self.regularisation, weightCol="weight", tol=1e-3
         )
         labelled.persist()
         try:
@@ -51,6 +55,18 @@ class LinearModel:
         scored = GeneralizedLinearRegressionModel.load(path).transform(self._vectors(examples))
         return scored.selectExpr(*examples.columns, "round(prediction, 8) AS prediction")
 
+    def _prior(self, spark: SparkSession) -> DataFrame:
+        """Two neutral examples of little weight that differ in every feature.
+
+        A feature that never varies, like a compound that nobody used, would otherwise make the
+        equations singular and send Spark to an inexact solver.
+        """
+        return spark.range(0, 2, 1, 1).select(
+            array_to_vector(F.expr(f"array_repeat(double(id), {len(self.features)})")),
+            F.lit(0.5 if self.family == "binomial" else 0.0),
+            F.lit(0.01),
+        )
+
     def _vectors(self, examples: DataFrame) -> DataFrame:
         values = ", ".join(f"coalesce(double({feature}), 0)" for feature in self.features)
         return examples.withColumn("features", array_to_vector(F.expr(f"array({values})")))

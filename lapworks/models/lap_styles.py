@@ -38,7 +38,7 @@ def cluster_laps(summaries: DataFrame, styles: int = 4) -> DataFrame:
         .sortWithinPartitions(*LAP)
         .withColumn("features", array_to_vector(F.expr(f"array({standardised})")))
     )
-    model = KMeans(k=styles, seed=1, initSteps=3, maxIter=100, tol=1e-3).fit(points)
+    model = KMeans(k=styles, seed=1, initSteps=3, maxIter=100, tol=1e-3, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     style_of_cluster = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(

@@ -15,7 +15,7 @@ from lapworks.sources.workspace import checkpointed
 
 # For each supported aggregate: the aggregate that merges partial results, and how to join two.
 _MERGE = {
-    "count": ("sum", "{} + coalesce({}, 0)"),
+    "count": ("sum", "coalesce({}, 0) + coalesce({}, 0)"),
     "sum": ("sum", "coalesce({}, 0) + coalesce({}, 0)"),
     "min": ("min", "least({}, {})"),
     "max": ("max", "greatest({}, {})"),

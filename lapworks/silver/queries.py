@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapworks.keys import CAR, LAP, ROUND
+from lapworks.keys import CAR, LAP, ROUND, SESSION
 from lapworks.silver import jobs
-from lapworks.silver.cleaning import as_raw_laps, session_laps
+from lapworks.silver.cleaning import REQUIRED, as_raw_laps, classic_quarantine, session_laps
 from lapworks.silver.corrections import compare_deliveries
 from lapworks.sources.inputs import read_input
 from lapworks.sources.lake import Lake
@@ -15,6 +15,12 @@ def clean_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_silver(Lake.scratch(spark, data_dir), sprints_last=False)
 
 
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The laps that the classic rules set aside, with the raw values that could not be read."""
+    unusable = classic_quarantine(read_input(spark, data_dir, "bronze_laps"))
+    return unusable.selectExpr("lap_seq", *SESSION, "driver", *REQUIRED, "offending_columns")
+
+
 def clean_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver only for championships without an unusable lap, and report on each."""
     return jobs.build_silver_strictly(Lake.scratch(spark, data_dir), sprints_last=False)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapworks.errors import MissingInputError
 from lapworks.functions.clauses import named
+from lapworks.functions.paths import file_name
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.schemas import BRONZE_LAPS, Schema, ddl
 from lapworks.sources import files
@@ -33,7 +34,7 @@ def scan_files(
 def laps_by_file_name(scanned: DataFrame) -> DataFrame:
     """Count a scanned tree's laps per championship and file name, to check it before use."""
     return (
-        scanned.selectExpr("*", "substring_index(source_file, '/', -1) AS file_name")
+        scanned.selectExpr("*", f"{file_name('source_file')} AS file_name")
         .groupBy(*CHAMPIONSHIP, "file_name")
         .agg(
             *named(

@@ -45,10 +45,11 @@ class Lake:
         """The full path of a folder in the lake."""
         return f"{self.root.rstrip('/')}/{folder}"
 
-    def tables(self) -> dict[str, Table]:
-        """All tables by name."""
-        names = [name for name, member in vars(Lake).items() if isinstance(member, property)]
-        return {name: getattr(self, name) for name in ["bronze", *names]}
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The names of the attributes that are tables."""
+        kinds = (property, cached_property)
+        return [name for name, member in vars(cls).items() if isinstance(member, kinds)]
 
     @cached_property
     def bronze(self) -> Table:

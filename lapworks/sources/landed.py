@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapworks.functions.clauses import named
 from lapworks.functions.numbers import exact_integer
+from lapworks.functions.paths import SESSION_FROM_PATH
 from lapworks.functions.text import stripped
 from lapworks.keys import SESSION
 from lapworks.operators.joins import attach
@@ -121,17 +122,10 @@ def _unquoted(field: str) -> str:
     return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
 
 
-def _folder_number(label: str, kind: str) -> str:
-    return exact_integer(f"regexp_extract(file_path, '(?:^|/){label}=([^/]*)/', 1)", kind)
-
-
 def _typed_lines(lines: DataFrame, is_valid: str, values: dict[str, str]) -> DataFrame:
     return lines.selectExpr("*", f"coalesce({is_valid}, false) AS is_valid").selectExpr(
         *LANDED_LINES,
-        f"{_folder_number('series', 'bigint')} AS series_id",
-        f"{_folder_number('season', 'int')} AS season",
-        f"{_folder_number('round', 'int')} AS round_number",
-        "if(startswith(substring_index(file_path, '/', -1), 'sprint_'), 'S', 'R') AS session_type",
+        *(f"{sql} AS {name}" for name, sql in SESSION_FROM_PATH.items()),
         "is_valid",
         *(f"if(is_valid, {value}, NULL) AS {name}" for name, value in values.items()),
     )

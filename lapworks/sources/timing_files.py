@@ -1,0 +1,103 @@
+"""Importing an archive of per-session lap files that were saved from pandas.
+
+Such files use the timing source's column names (`LapTime`, `Compound`), and their types drift: a
+column without any value has no type, integers turn into doubles, and times come in nanoseconds.
+Spark's own reader rejects that mix, so tasks decode the files with Arrow, one at a time.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapworks.errors import MissingInputError
+from lapworks.functions.paths import SESSION_FROM_PATH
+from lapworks.functions.racing import race_or_sprint
+from lapworks.schemas import BRONZE_LAPS, ddl
+from lapworks.session import send_with_tasks
+from lapworks.sources import files
+from lapworks.sources.inputs import require_rows
+from lapworks.sources.lake import Lake
+
+send_with_tasks(__name__)
+
+# The source's names that differ from ours by more than case and underscores.
+RENAMED = {
+    "Time": "session_time",
+    "Compound": "tyre_compound",
+    "Position": "track_position",
+    "Deleted": "is_deleted",
+    "source": "data_source",
+}
+# The mark on laps that the source's client filled in is named after the client and ends like this.
+_RECONSTRUCTED_SUFFIX = "Generated"
+
+_DECODED = {"file_path": "string", **BRONZE_LAPS}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def read_timing_files(spark: SparkSession, path: str, series_id: int | None = None) -> DataFrame:
+    """The `*laps.parquet` files at any depth under `path`, as bronze rows.
+
+    Parts of the session key that a file lacks come from its path, and the series from
+    `series_id` if given. `lap_seq` is the row's place in its file, which holds one session.
+    """
+    if not files.exists(spark, path):
+        raise MissingInputError(f"{path} does not exist")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*laps.parquet")
+    found = require_rows(reader.load(path, "binaryFile"), f"lap files under {path}")
+    laps = found.select("path", "content").mapInArrow(_decode, ddl(_DECODED))
+    if series_id is not None:
+        laps = laps.withColumn("series_id", F.lit(series_id).cast("bigint"))
+    key = {
+        name: F.expr(f"coalesce({name}, {in_path}, raise_error('no {name} for ' || file_path))")
+        for name, in_path in SESSION_FROM_PATH.items()
+    }
+    return laps.withColumns(key).drop("file_path")
+
+
+def import_timing_files(lake: Lake, path: str, series_id: int | None = None) -> DataFrame:
+    """Store an archive's sessions in bronze in place of any stored ones; return the laps."""
+    laps = read_timing_files(lake.spark, path, series_id)
+    stored = laps.selectExpr("*", f"{race_or_sprint('session_type')} AS stored_as")
+    return lake.bronze.rows_of(lake.bronze.upsert(stored))
+
+
+def _folded(name: str) -> str:
+    name = "is_reconstructed" if name.endswith(_RECONSTRUCTED_SUFFIX) else RENAMED.get(name, name)
+    return name.replace("_", "").lower()
+
+
+def _converted(column: pa.ChunkedArray | pa.Array, kind: str) -> pa.ChunkedArray | pa.Array:
+    if pa.types.is_duration(column.type):
+        column = column.cast(pa.duration("ns"))
+    if column.null_count == len(column):
+        return pa.nulls(len(column), _ARROW_TYPES[kind])
+    return column.cast(_ARROW_TYPES[kind], safe=kind != "timestamp")
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+            found = {
+                **{_folded(name): table[name] for name in table.column_names},
+                _folded("file_path"): pa.repeat(path, len(table)),
+                _folded("lap_seq"): pa.array(np.arange(1, len(table) + 1)),
+            }
+            absent = pa.nulls(len(table))
+            columns = {
+                name: _converted(found.get(_folded(name), absent), kind)
+                for name, kind in _DECODED.items()
+            }
+            yield from pa.table(columns).to_batches()
