@@ -154,7 +154,7 @@ def tables_under_schemes(results: DataFrame, schemes: DataFrame) -> DataFrame:
         .join(scored, ["scheme_name", *ENTRANT], "left")
         .fillna(0, "scheme_points")
     )
-    order = ["scheme_points DESC", "driver_number"]
-    return with_row_number(totals, ["scheme_name", *CHAMPIONSHIP], order, "scheme_order").selectExpr(
+    field, order = ["scheme_name", *CHAMPIONSHIP], ["scheme_points DESC", "driver_number"]
+    return with_row_number(totals, field, order, "scheme_order").selectExpr(
         "scheme_name", *ENTRANT, "scheme_points", "scheme_order", "actual_points", "actual_order"
     )

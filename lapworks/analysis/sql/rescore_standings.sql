@@ -11,8 +11,9 @@ WITH totals AS (
     LEFT JOIN points_schemes AS scheme USING (scheme_name, session_type, place)
     GROUP BY ALL
 )
-SELECT scheme_name, series_id, season, driver_number,
-       scheme_points, rank() OVER (field ORDER BY scheme_points DESC, driver_number) AS scheme_order,
-       actual_points, rank() OVER (field ORDER BY actual_points DESC, driver_number) AS actual_order
+SELECT scheme_name, series_id, season, driver_number, scheme_points,
+       rank() OVER (field ORDER BY scheme_points DESC, driver_number) AS scheme_order,
+       actual_points,
+       rank() OVER (field ORDER BY actual_points DESC, driver_number) AS actual_order
 FROM totals
 WINDOW field AS (PARTITION BY scheme_name, series_id, season)

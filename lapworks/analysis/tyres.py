@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import ROWS_SO_FAR, named, over
 from lapworks.functions.numbers import seconds
-from lapworks.functions.racing import RACE
-from lapworks.gold.classification import car_results
+from lapworks.functions.racing import RACE, points_for
+from lapworks.gold.classification import LAST_LAP
 from lapworks.keys import CAR, LAP, ROUND, SESSION
 from lapworks.operators.ordering import with_rank_counts
 
@@ -58,16 +58,13 @@ def pit_visits(laps: DataFrame) -> DataFrame:
 
 def strategy_results(laps: DataFrame) -> DataFrame:
     """How the cars fared that ran each sequence of compounds in a race."""
-    races = laps.where(RACE)
     in_order = "sort_array(collect_list(struct(stint, compound))).compound"
-    strategies = (
-        races.groupBy(*CAR, "stint")
-        .agg(*named(compound=f"coalesce({_STINT_COMPOUND}, 'UNKNOWN')"))
-        .groupBy(*CAR)
-        .agg(*named(strategy=f"array_join({in_order}, '>')"))
-    )
     return (
-        strategies.join(car_results(races), CAR)
+        laps.where(RACE)
+        .groupBy(*CAR, "stint")
+        .agg(*named(compound=f"coalesce({_STINT_COMPOUND}, 'UNKNOWN')", last=LAST_LAP))
+        .groupBy(*CAR)
+        .agg(*named(strategy=f"array_join({in_order}, '>')", place="max(last).place"))
         .groupBy(*ROUND, "strategy")
         .agg(
             *named(
@@ -75,7 +72,7 @@ def strategy_results(laps: DataFrame) -> DataFrame:
                 classified="count(place)",
                 best_place="min(place)",
                 mean_place="avg(place)",
-                points="sum(points)",
+                points=f"sum({points_for('place')})",
             )
         )
     )

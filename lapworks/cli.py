@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lapworks import catalogue, schemas
 from lapworks.errors import JobError
@@ -14,12 +14,12 @@ from lapworks.gold import publishing
 from lapworks.ingest.jobs import Ingest
 from lapworks.ingest.selection import SESSION_TYPES, IngestPolicy
 from lapworks.plans.incremental import refresh_changed
-from lapworks.plans.refresh import STAGES, Refresh, retire_superseded
+from lapworks.plans.refresh import STAGES, Refresh
 from lapworks.session import build_session
 from lapworks.silver import jobs as silver
 from lapworks.silver.cleaning import as_raw_laps
 from lapworks.sources import landed
-from lapworks.sources.inputs import in_seasons, input_path, read_input
+from lapworks.sources.inputs import in_seasons, input_path, read_input, require_rows
 from lapworks.sources.lake import Lake
 from lapworks.sources.timing_files import import_timing_files
 from lapworks.streaming import ingest as live_ingest
@@ -91,9 +91,7 @@ def _refresh(args: Arguments) -> None:
 @_command("refresh-changed", *_LAKE, "--seasons")
 def _refresh_changed(args: Arguments) -> None:
     """Rebuild silver, reports and standings of the championships whose bronze has changed."""
-    lake = _lake(args)
-    log.info("rebuilt %d championship(s)", refresh_changed(lake, args.seasons).count())
-    retire_superseded(lake)
+    log.info("rebuilt %d championship(s)", refresh_changed(_lake(args), args.seasons).count())
 
 
 @_command(
@@ -109,7 +107,7 @@ def _ingest(args: Arguments) -> None:
     ingest = Ingest.from_folder(lake, args.inputs, args.run_time, args.seasons, policy)
     result = ingest.run(args.run_id)
     if waiting := lake.not_started.read(args.seasons).count():
-        log.warning("%d championship(s) have no completed round: %s", waiting, lake.not_started.path)
+        log.warning("%d championship(s) have not started; see %s", waiting, lake.not_started.path)
     result.raise_on_failure()
 
 
@@ -185,8 +183,8 @@ def _export(args: Arguments) -> None:
     if args.export == "reports":
         publishing.publish_reports(lake, gold.load_reports(lake, args.seasons))
     elif args.export == "standings":
-        tables = (table.read(args.seasons) for table in (lake.driver_standings, lake.team_standings))
-        publishing.export_standings_csv(lake, *tables)
+        drivers = require_rows(lake.driver_standings.read(args.seasons), "standings")
+        publishing.export_standings_csv(lake, drivers, lake.team_standings.read(args.seasons))
     else:
         silver.export_for_inspection(lake, args.seasons)
 
@@ -196,7 +194,7 @@ def _stream(args: Arguments) -> None:
     """Keep a table current from the files that arrive in the input tables' folders."""
     lake = _lake(args)
 
-    def watch(name: str):
+    def watch(name: str) -> DataFrame:
         folder = input_path(args.inputs, name)
         return watch_folder(lake.spark, folder, schemas.INPUTS[name], args.files_per_batch)
 

@@ -12,7 +12,10 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 def stripped(text: str) -> str:
     """Text without white space at either end. Spark's `trim` would remove plain spaces only."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    # Most values begin and end in visible ASCII, which is far cheaper to test than to trim.
+    last = f"substr({text}, -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"
+    return f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
 def cleaned_code(text: str) -> str:

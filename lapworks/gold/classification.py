@@ -13,6 +13,10 @@ from lapworks.keys import CAR, PROGRAMME, SESSION
 from lapworks.operators.joins import attach, with_group_summary
 from lapworks.sources.workspace import checkpointed
 
+# An aggregate over laps: the one with the latest session clock, the highest number on a tie.
+LAST_LAP = f"""max(struct(
+    session_time, lap_number, driver, team, {truncated("track_position")} AS place))"""
+
 _OUTCOME = """CASE
     WHEN place IS NOT NULL THEN 'CLASSIFIED'
     WHEN personal_best IS NOT NULL THEN 'DNF'
@@ -21,11 +25,9 @@ _OUTCOME = """CASE
 
 def car_states(laps: DataFrame) -> DataFrame:
     """One row per car: its lap count and best time, and its lap with the latest session clock."""
-    last_lap = f"""max(struct(
-        session_time, lap_number, driver, team, {truncated("track_position")} AS place))"""
     return (
         laps.groupBy(*CAR)
-        .agg(*named(last=last_lap, lap_count="count(*)", personal_best="min(lap_time)"))
+        .agg(*named(last=LAST_LAP, lap_count="count(*)", personal_best="min(lap_time)"))
         .selectExpr(*CAR, "last.*", "lap_count", "personal_best")
     )
 

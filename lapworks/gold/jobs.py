@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 from lapworks import schemas
 from lapworks.errors import MissingInputError
-from lapworks.gold import reports, standings
+from lapworks.gold import reports
 from lapworks.gold.classification import classify_sessions
+from lapworks.gold.standings import rank_drivers, rank_teams
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.sources import files
 from lapworks.sources.documents import write_json_arrays
 from lapworks.sources.inputs import Seasons, in_seasons, read_parquet, require_rows
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import Table
+from lapworks.sources.workspace import run_together
 
 
 def load_silver(lake: Lake, seasons: Seasons = None, fallback_file: str | None = None) -> DataFrame:
@@ -68,30 +70,34 @@ def store_classifications(lake: Lake, session_laps: DataFrame) -> DataFrame:
     return _store(lake.classifications, classify_sessions(session_laps), session_laps)
 
 
-def store_driver_standings(
-    lake: Lake, session_reports: DataFrame, championships: DataFrame | None = None
-) -> DataFrame:
+def store_driver_standings(lake: Lake, session_reports: DataFrame) -> DataFrame:
     """Store the drivers' championships as Parquet, and publish each as one JSON array."""
-    rows = standings.rank_drivers(session_reports)
-    scope = _or(championships, session_reports)
-    return _store_with_arrays(lake.driver_standings, rows, scope, lake.path("site/drivers"))
+    drivers = _store(lake.driver_standings, rank_drivers(session_reports), session_reports)
+    _publish(lake, "drivers", drivers, drivers)
+    return drivers
 
 
 def store_team_standings(
     lake: Lake, driver_standings: DataFrame, championships: DataFrame | None = None
 ) -> DataFrame:
     """Store the teams' championships as Parquet, and publish each as one JSON array."""
-    rows = standings.rank_teams(driver_standings)
-    scope = _or(championships, driver_standings)
-    return _store_with_arrays(lake.team_standings, rows, scope, lake.path("site/teams"))
+    championships = _or(championships, driver_standings)
+    teams = _store(lake.team_standings, rank_teams(driver_standings), championships)
+    _publish(lake, "teams", teams, championships)
+    return teams
 
 
 def store_standings(
     lake: Lake, session_reports: DataFrame, championships: DataFrame | None = None
 ) -> None:
     """Store and publish both championships."""
-    drivers = store_driver_standings(lake, session_reports, championships)
-    store_team_standings(lake, drivers, championships)
+    championships = _or(championships, session_reports)
+    drivers = _store(lake.driver_standings, rank_drivers(session_reports), championships)
+    run_together(
+        lake.spark,
+        lambda: _publish(lake, "drivers", drivers, championships),
+        lambda: store_team_standings(lake, drivers, championships),
+    )
 
 
 def _or(championships: DataFrame | None, default: DataFrame) -> DataFrame:
@@ -108,9 +114,6 @@ def _store_with_json_lines(table: Table, rows: DataFrame, championships: DataFra
     return written
 
 
-def _store_with_arrays(
-    table: Table, rows: DataFrame, championships: DataFrame, site_path: str
-) -> DataFrame:
-    written = _store(table, rows, championships)
-    write_json_arrays(written, championships.selectExpr(*CHAMPIONSHIP).distinct(), site_path)
-    return written
+def _publish(lake: Lake, name: str, standings: DataFrame, championships: DataFrame) -> None:
+    documents = championships.selectExpr(*CHAMPIONSHIP).distinct()
+    write_json_arrays(standings, documents, lake.path(f"site/{name}"))

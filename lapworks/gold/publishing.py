@@ -112,7 +112,8 @@ def read_standings_csv(lake: Lake) -> DataFrame:
 
     def read(name: str, schema: schemas.Schema) -> DataFrame:
         lines = documents.read_csv(lake.spark, lake.path(f"exports/{name}"), _without_order(schema))
-        return documents.with_line_number(lines, CHAMPIONSHIP).withColumn("export_name", F.lit(name))
+        numbered = documents.with_line_number(lines, CHAMPIONSHIP)
+        return numbered.withColumn("export_name", F.lit(name))
 
     drivers, teams = run_together(
         lake.spark,

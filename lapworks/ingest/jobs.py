@@ -111,7 +111,8 @@ class Ingest:
         attempts = self._with_skip_flag(plan)
         due = attempts.where("NOT is_skipped")
         laps = with_lineage(self._feed().join(due, SESSION), self.run_time, self.data_source)
-        load = bronze.upsert(laps, run_id)
+        # Sessions known to be new supersede nothing, which keeps reading bronze a plain scan.
+        load = (bronze.append if self.policy.keeps_stored else bronze.upsert)(laps, run_id)
         written = bronze.rows_of(load)
 
         counts = written.groupBy(*SESSION).agg(*named(laps="count(*)"))

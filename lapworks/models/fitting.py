@@ -21,7 +21,7 @@ COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
 
 def clipped(value: str, low: float, high: float) -> str:
     """A value held within bounds, so that one faulty reading cannot sway a fit. Null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 @dataclass(frozen=True)

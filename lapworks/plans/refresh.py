@@ -14,20 +14,14 @@ from lapworks.ingest.jobs import Ingest
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.silver.jobs import build_silver, rows_per_championship
 from lapworks.sources import files
-from lapworks.sources.lake import Lake
+from lapworks.sources.tables import Table
+from lapworks.sources.workspace import checkpointed
 
 STAGES = ("ingest", "silver", "reports", "standings", "leader")
 
 log = logging.getLogger(__name__)
 
 
-def retire_superseded(lake: Lake) -> None:
-    """Spare later reads the earlier copies of everything that a refresh rebuilds."""
-    rebuilt = (lake.silver, lake.silver_quarantine, lake.reports, gold.json_copy(lake.reports))
-    for table in (*rebuilt, lake.driver_standings, lake.team_standings):
-        table.retire_superseded()
-
-
 @dataclass(frozen=True)
 class Refresh:
     """One run through all layers, for the lake, seasons and run time of `ingest`.
@@ -58,7 +52,6 @@ class Refresh:
             log.info("%s: running stage %s", self.run_id, stage)
             self._run_stage(stage)
             files.touch(lake.spark, marker)
-        retire_superseded(lake)
 
     def summary(self) -> DataFrame:
         """Per championship, the size of each layer as stored, and who leads."""
@@ -94,7 +87,8 @@ class Refresh:
     @cached_property
     def _championships(self) -> DataFrame:
         """Taken from bronze, so that one whose laps all became unusable is cleared in gold."""
-        return self.ingest.lake.bronze.read(self.ingest.seasons).selectExpr(*CHAMPIONSHIP)
+        bronze = self.ingest.lake.bronze.read(self.ingest.seasons)
+        return checkpointed(bronze.selectExpr(*CHAMPIONSHIP).distinct())
 
     def _run_stage(self, stage: str) -> None:
         lake, seasons = self.ingest.lake, self.ingest.seasons
@@ -103,9 +97,17 @@ class Refresh:
                 self.ingest.run(self.run_id).raise_on_failure()
             case "silver":
                 build_silver(lake, seasons)
+                self._retire(lake.silver, lake.silver_quarantine)
             case "reports":
                 gold.store_reports(lake, gold.load_silver(lake, seasons), self._championships)
+                self._retire(lake.reports, gold.json_copy(lake.reports))
             case "standings":
                 gold.store_standings(lake, gold.load_reports(lake, seasons), self._championships)
+                self._retire(lake.driver_standings, lake.team_standings)
             case "leader":
                 publish_leaders(lake, self.ingest.run_time, seasons)
+
+    def _retire(self, *rebuilt: Table) -> None:
+        """Spare later readers the copies that earlier runs left of these tables."""
+        for table in rebuilt:
+            table.retire_superseded(self.ingest.seasons)

@@ -2,8 +2,8 @@
 -- uses: car_laps
 WITH centred AS (
     SELECT series_id, season, round_number, session_type, driver_number, lap_number, lap_time,
-           median(lap_time::DOUBLE) OVER (PARTITION BY series_id, season, round_number, session_type)
-               AS median_time
+           median(lap_time::DOUBLE) OVER (
+               PARTITION BY series_id, season, round_number, session_type) AS median_time
     FROM car_laps
     WHERE is_clean
 )

@@ -201,6 +201,7 @@ LIVE_BOARD = {
     **_of("bigint", "lap_count", "lap_number", "session_time", "place", "personal_best"),
     "is_fastest_lap": "boolean",
 }
+LIVE_RESULTS = {**CAR_KEY, **_of("bigint", "place", "points")}
 LIVE_STANDINGS = {
     **CHAMPIONSHIP_KEY,
     **_of("bigint", "driver_number", "points", "sessions", "wins", "row_order"),

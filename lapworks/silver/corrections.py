@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named
-from lapworks.keys import LAP, SESSION
+from lapworks.keys import LAP, ROUND, SESSION
 from lapworks.operators.ordering import keep_first
-from lapworks.silver.cleaning import as_raw_laps, lap_versions
+from lapworks.silver.cleaning import as_raw_laps, lap_versions, session_laps
+from lapworks.sources.workspace import written_copy
 
 _TIMING = ["session_time", "lap_time", "track_position"]
 
@@ -29,10 +30,12 @@ def lap_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def compare_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def compare_deliveries(bronze: DataFrame, feed: DataFrame) -> DataFrame:
     """Count the added, removed, changed and same laps of every session that both sides have."""
+    rounds = written_copy(feed.selectExpr(*ROUND).distinct())
+    stored = session_laps(bronze.join(rounds, ROUND, "left_semi"))
     old = stored.selectExpr(*LAP, f"{_values(_TIMING)} AS old")
-    new = delivered.selectExpr(*LAP, f"{_values(_TIMING)} AS new")
+    new = session_laps(as_raw_laps(feed)).selectExpr(*LAP, f"{_values(_TIMING)} AS new")
     return (
         old.join(new, LAP, "full")
         .groupBy(*SESSION)

@@ -81,7 +81,7 @@ def merge_corrections(lake: Lake, feed: DataFrame) -> None:
 
     Only the changed laps are written, in one load. Merging the same feed again changes nothing.
     """
-    changes = lap_changes(lake.session_laps.read_seasons_of(feed), feed)
+    changes = lap_changes(lake.session_laps.read_near(feed), feed)
     run_together(
         lake.spark,
         lambda: lake.session_laps.upsert(changes),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapworks.keys import CAR, LAP, ROUND, SESSION
+from lapworks.keys import CAR, LAP, SESSION
 from lapworks.silver import jobs
-from lapworks.silver.cleaning import REQUIRED, as_raw_laps, classic_quarantine, session_laps
+from lapworks.silver.cleaning import REQUIRED, classic_quarantine
 from lapworks.silver.corrections import compare_deliveries
 from lapworks.sources.inputs import read_input
 from lapworks.sources.lake import Lake
@@ -45,8 +45,7 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sessions delivered again with the stored ones, to see which need a reload."""
     feed = read_input(spark, data_dir, "feed_laps")
     bronze = read_input(spark, data_dir, "bronze_laps")
-    redelivered = bronze.join(feed.selectExpr(*ROUND).distinct(), ROUND, "left_semi")
-    return compare_deliveries(session_laps(redelivered), session_laps(as_raw_laps(feed)))
+    return compare_deliveries(bronze, feed)
 
 
 def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapworks.operators.ordering import with_row_number
 from lapworks.schemas import Schema, ddl
+from lapworks.sources import files
 
 # RFC 4180 quoting. Values keep their padding, line breaks and microseconds.
 _CSV_OPTIONS = {
@@ -32,14 +33,17 @@ def write_documents(lines: DataFrame, path: str, key: Sequence[str]) -> None:
     The lines are sorted with spilling and streamed to the file, so no document is ever held in
     memory. The task count is fixed because the cost lies in the number of files, not in bytes.
     """
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = lines.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # With nothing to replace, Spark can commit whole trees instead of one folder at a time.
+    mode = "overwrite" if files.exists(spark, path) else "errorifexists"
     (
         lines.repartition(tasks, *key)
         .sortWithinPartitions(*key, "line_order")
         .selectExpr(*key, "value")
         .write.partitionBy(*key)
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .mode("overwrite")
+        .mode(mode)
         .text(path)
     )
 

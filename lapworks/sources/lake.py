@@ -110,6 +110,7 @@ class Lake:
     live_quarantine = _table("live/laps_quarantine", schemas.QUARANTINE)
     live_board = _table("live/board", schemas.LIVE_BOARD, key=SESSION)
     live_board_laps = _table("live/board_laps", schemas.LAP_VERSIONS)
+    live_results = _table("live/results", schemas.LIVE_RESULTS, key=CAR)
     live_standings = _table("live/standings", schemas.LIVE_STANDINGS, sort_by=_BY_STANDING)
     live_standings_laps = _table("live/standings_laps", schemas.LAP_VERSIONS)
     live_manifest = _table("live/manifest", schemas.LIVE_MANIFEST, key=PROGRAMME)

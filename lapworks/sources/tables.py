@@ -11,17 +11,18 @@ replace rows by none, and needs more folders than a file system can list. Each t
 writer at a time.
 """
 
+import math
 import re
 import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import dirname
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapworks.functions.clauses import named
-from lapworks.keys import CHAMPIONSHIP
+from lapworks.keys import CHAMPIONSHIP, ROUND
 from lapworks.operators.joins import attach
 from lapworks.schemas import CHAMPIONSHIP_KEY, Schema, ddl
 from lapworks.sources import files
@@ -80,19 +81,30 @@ class Table:
         """The current rows, unaffected by later writes. A table never written to is empty."""
         return self._current(seasons).selectExpr(*self.schema)
 
-    def read_seasons_of(self, other: DataFrame) -> DataFrame:
-        """The current rows of the seasons that occur in `other`."""
-        return self.read([row.season for row in other.select("season").distinct().collect()])
+    def read_near(self, other: DataFrame, key: Sequence[str] = tuple(ROUND)) -> DataFrame:
+        """Some of the current rows, among them all that share `key` with a row of `other`.
+
+        Only the seasons of `other` are opened, and its range of series and rounds is pushed into
+        the scan. Files are sorted by series, so a small batch skips most of a large table.
+        """
+        numbers = [name for name in ROUND if name in key]
+        bounds = named(**{name: f"struct(min({name}), max({name}))" for name in numbers})
+        seasons = other.groupBy(*named(year="season")).agg(*bounds).collect()
+        within = [
+            " AND ".join(f"{name} BETWEEN {row[name][0]} AND {row[name][1]}" for name in numbers)
+            for row in seasons
+        ]
+        return self.read([row.year for row in seasons]).where(" OR ".join(within) or "false")
+
+    def read_matching(self, other: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Exactly the current rows that share `key` with a row of `other`."""
+        wanted = other.selectExpr(*key).distinct()
+        return attach(self.read_near(other, key), wanted, key, "left_semi")
 
     def rows_of(self, *loads: Load) -> DataFrame:
         """The rows that the given loads wrote."""
         return self._scan([load.folder for load in loads]).selectExpr(*self.schema)
 
-    def seasons_of(self, load: Load) -> list[int]:
-        """The seasons that a load wrote to, known from its folders without reading a row."""
-        folders = files.glob(self.spark, f"{load.folder}/season=*")
-        return [int(folder.rpartition("=")[2]) for folder in folders]
-
     def loads(self) -> list[Load]:
         """The finished loads, oldest first."""
         markers = files.glob(self.spark, f"{self.path}/rows/*/*/*/_SUCCESS")
@@ -104,23 +116,19 @@ class Table:
         """The load that a run finished, if any."""
         return next((load for load in self.loads() if load.run == run), None)
 
-    def retire_superseded(self) -> list[str]:
+    def retire_superseded(self, seasons: Seasons = None) -> list[str]:
         """Mark the season folders that hold no current row, so that reads no longer open them.
 
-        Returns the newly marked folders. Nothing is deleted here; their data files can be
-        expired once no running job reads them.
+        Returns the newly marked folders. Nothing is deleted here; they can be expired once no
+        running job reads them.
         """
         loads = self.loads()
         if len(loads) < 2:
             return []
-        current = self._current(None).select("load", "season").distinct().collect()
-        folder_of = {load.number: load.folder for load in loads}
-        in_use = {
-            f"{folder_of[number]}/season={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
-            for number, year in current
-            if number in folder_of
-        }
-        spent = [folder for folder in self._season_folders(loads) if folder not in in_use]
+        current = self._current(seasons).select("load", "season").distinct().collect()
+        in_use = {(number, _season_folder(year)) for number, year in current}
+        folders = self._live_folders(loads, seasons)
+        spent = [name for name, number in folders.items() if (number, basename(name)) not in in_use]
         for folder in spent:
             files.touch(self.spark, f"{folder}/_RETIRED")
         return spent
@@ -129,7 +137,7 @@ class Table:
         """Rewrite the seasons' rows as one load, and retire the many small ones before it."""
         rows = self.read(seasons)
         self.replace(rows.hint("rebalance", *CHAMPIONSHIP), rows)
-        return self.retire_superseded()
+        return self.retire_superseded(seasons)
 
     def _write(
         self, rows: DataFrame, change: str, run: str | None, replaced: DataFrame | None = None
@@ -158,12 +166,19 @@ class Table:
         )
         return Load(folder, number, change, run)
 
-    def _season_folders(self, loads: Sequence[Load]) -> list[str]:
-        finished = {load.folder for load in loads}
+    def _live_folders(self, loads: Sequence[Load], seasons: Seasons) -> dict[str, int]:
+        """The seasons' folders that are finished and not retired, each with its load's number."""
+        numbers = {load.folder: load.number for load in loads}
+        wanted = None if seasons is None else set(map(_season_folder, seasons))
         pattern = f"{self.path}/rows/*/*/*/season=*"
         retired = {dirname(marker) for marker in files.glob(self.spark, f"{pattern}/_RETIRED")}
-        folders = files.glob(self.spark, pattern)
-        return [name for name in folders if dirname(name) in finished and name not in retired]
+        return {
+            folder: numbers[dirname(folder)]
+            for folder in files.glob(self.spark, pattern)
+            if dirname(folder) in numbers
+            and folder not in retired
+            and (wanted is None or basename(folder) in wanted)
+        }
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema | _LOAD_NUMBER
@@ -174,9 +189,12 @@ class Table:
 
     def _current(self, seasons: Seasons) -> DataFrame:
         loads = self.loads()
-        rows = written = in_seasons(self._scan(self._season_folders(loads)), seasons)
+        folders = self._live_folders(loads, seasons)
+        rows = written = self._scan(list(folders))
         if self.history is None:
-            loads = loads[1:]
+            # A load can only supersede older rows, so after a full rebuild this is a plain scan.
+            oldest = min(folders.values(), default=math.inf)
+            loads = [load for load in loads if load.number > oldest]
         else:
             rows = in_seasons(self.history, seasons).selectExpr("*", "0L AS load").unionByName(rows)
 
@@ -194,6 +212,10 @@ class Table:
         return rows
 
 
+def _season_folder(year: int | None) -> str:
+    return f"season={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+
+
 def _without_superseded(rows: DataFrame, claims: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the rows whose key a later load has claimed."""
     latest = claims.groupBy(*key).agg(*named(latest_load="max(load)"))

@@ -8,6 +8,7 @@ Spark's own reader rejects that mix, so tasks decode the files with Arrow, one a
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,8 @@ def _folded(name: str) -> str:
 def _converted(column: pa.ChunkedArray | pa.Array, kind: str) -> pa.ChunkedArray | pa.Array:
     if pa.types.is_duration(column.type):
         column = column.cast(pa.duration("ns"))
+    elif pa.types.is_string(column.type) and kind == "double":
+        column = pa.array(pd.to_numeric(column.to_pandas(), errors="coerce"))
     if column.null_count == len(column):
         return pa.nulls(len(column), _ARROW_TYPES[kind])
     return column.cast(_ARROW_TYPES[kind], safe=kind != "timestamp")

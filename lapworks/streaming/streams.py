@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapworks import schemas
-from lapworks.operators.joins import attach
 from lapworks.schemas import Schema, ddl
 from lapworks.sources.inputs import input_path, read_input
 from lapworks.sources.lake import Lake
@@ -72,6 +71,4 @@ def for_each_batch(
 
 def append_and_recall(log: Table, batch: DataFrame, run: str, key: Sequence[str]) -> DataFrame:
     """Append a batch to a log, and return all logged rows of the keys that the batch touches."""
-    load = log.append(batch, run)
-    touched = log.rows_of(load).selectExpr(*key).distinct()
-    return attach(log.read(log.seasons_of(load)), touched, key, "left_semi")
+    return log.read_matching(log.rows_of(log.append(batch, run)), key)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapworks import schemas
 from lapworks.analysis.championship import driver_table
 from lapworks.gold.classification import car_results, car_states, with_fastest_lap_flag
-from lapworks.keys import CHAMPIONSHIP, LAP, SESSION
+from lapworks.keys import CAR, CHAMPIONSHIP, LAP, SESSION
 from lapworks.operators.joins import attach
 from lapworks.silver.cleaning import first_versions, lap_versions, session_laps, unusable_laps
 from lapworks.sources.lake import Lake
@@ -22,7 +22,7 @@ def keep_laps_clean(lake: Lake, raw: DataFrame, every: str | None = None) -> Str
     """Keep one cleaned row per car and lap in `lake.live_laps`, and quarantine unusable rows."""
 
     def merge(batch: DataFrame, run: str) -> None:
-        stored = lake.live_laps.read_seasons_of(batch).selectExpr(*LAP, "lap_seq AS stored_seq")
+        stored = lake.live_laps.read_near(batch).selectExpr(*LAP, "lap_seq AS stored_seq")
         winners = attach(session_laps(batch), stored, LAP, "left_anti", "stored_seq <= lap_seq")
         run_together(
             lake.spark,
@@ -34,21 +34,33 @@ def keep_laps_clean(lake: Lake, raw: DataFrame, every: str | None = None) -> Str
 
 
 def keep_leaderboard(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each car's latest lap, place and best time in `lake.live_board`."""
+    """Keep each car's latest lap, place and best time in `lake.live_board`.
+
+    Only the cars in a batch are worked out again from their laps. The other cars of their
+    sessions are taken from the board, since the fastest lap may pass to or from them.
+    """
 
     def update(batch: DataFrame, run: str) -> None:
-        laps = first_versions(append_and_recall(lake.live_board_laps, batch, run, SESSION))
-        lake.live_board.upsert(with_fastest_lap_flag(car_states(laps)), run)
+        moved = car_states(first_versions(append_and_recall(lake.live_board_laps, batch, run, CAR)))
+        board = lake.live_board.read_matching(batch, SESSION).drop("is_fastest_lap")
+        unmoved = board.join(batch.selectExpr(*CAR).distinct(), CAR, "left_anti")
+        cars = unmoved.unionByName(moved.selectExpr(*board.columns))
+        lake.live_board.upsert(with_fastest_lap_flag(cars), run)
 
     return for_each_batch(lake, "board", _versions(raw), update, every)
 
 
 def keep_standings(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the drivers' championships in `lake.live_standings` as the laps so far have them."""
+    """Keep the drivers' championships in `lake.live_standings` as the laps so far have them.
+
+    A batch rescores the cars it has laps of, and sums up again the championships they are in.
+    """
 
     def update(batch: DataFrame, run: str) -> None:
-        laps = first_versions(append_and_recall(lake.live_standings_laps, batch, run, CHAMPIONSHIP))
-        lake.live_standings.upsert(driver_table(car_results(laps)), run)
+        laps = first_versions(append_and_recall(lake.live_standings_laps, batch, run, CAR))
+        results = lake.live_results
+        rescored = results.rows_of(results.upsert(car_results(laps), run))
+        lake.live_standings.upsert(driver_table(results.read_matching(rescored, CHAMPIONSHIP)), run)
 
     return for_each_batch(lake, "standings", _versions(raw), update, every)
 

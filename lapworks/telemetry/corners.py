@@ -42,10 +42,9 @@ def positioned_samples(
     laps: DataFrame, samples: DataFrame, calendar: DataFrame, settings: CornerSettings
 ) -> DataFrame:
     """The plausible samples of well-covered clean laps, each with its venue and position `bin`."""
-    spans = (
-        laps.where("is_clean")
-        .join(with_venue(calendar).selectExpr(*ROUND, "venue"), ROUND)
-        .selectExpr(*LAP, "venue", "driver", "session_time", "lap_time")
+    venues = with_venue(calendar).selectExpr(*ROUND, "venue")
+    spans = attach(laps.where("is_clean"), venues, ROUND).selectExpr(
+        *LAP, "venue", "driver", "session_time", "lap_time"
     )
     plausible = samples.where(f"speed > 0 AND speed <= {settings.max_speed}")
     to_the_line = f"speed / 3.6D * {seconds('session_time - sample_time')}"

@@ -1,6 +1,8 @@
 """Thinning speed traces for charts, within a stated error."""
 
-import numpy as np
+import math
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -10,30 +12,30 @@ from lapworks.session import send_with_tasks
 send_with_tasks(__name__)
 
 
-def fewest_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> list[int]:
+def fewest_points(times: Sequence[int], values: Sequence[float], tolerance: float) -> list[int]:
     """Indexes of a smallest subset whose polyline stays within `tolerance` of every value.
 
     This is the shortest path over admissible shortcuts (Imai and Iri, 1988). A shortcut is
     admissible if its slope lies in the cone that all skipped points leave open.
     """
     count = len(times)
-    hops = np.arange(count)
-    previous = hops - 1
-    with np.errstate(invalid="ignore"):
-        for start in range(count - 1):
-            run = (times[start + 1 :] - times[start]).astype(float)
-            rise = values[start + 1 :] - values[start]
-            lowest = np.maximum.accumulate((rise - tolerance) / run)
-            highest = np.minimum.accumulate((rise + tolerance) / run)
-            slope = rise / run
-            admissible = np.isfinite(slope) & (lowest <= slope) & (slope <= highest)
-            admissible[0] = True
-            shorter = start + 1 + np.flatnonzero(admissible & (hops[start + 1 :] > hops[start] + 1))
-            hops[shorter] = hops[start] + 1
-            previous[shorter] = start
+    hops, previous = list(range(count)), list(range(-1, count - 1))
+    for start in range(count - 1):
+        if hops[start] + 1 >= hops[-1]:
+            continue
+        lowest, highest = -math.inf, math.inf
+        for end in range(start + 1, count):
+            run, rise = times[end] - times[start], values[end] - values[start]
+            is_admissible = end == start + 1 or lowest <= rise / run <= highest
+            if is_admissible and hops[start] + 1 < hops[end]:
+                hops[end], previous[end] = hops[start] + 1, start
+            lowest = max(lowest, (rise - tolerance) / run)
+            highest = min(highest, (rise + tolerance) / run)
+            if lowest > highest or not math.isfinite(rise):
+                break
     kept = [count - 1]
     while kept[-1] > 0:
-        kept.append(int(previous[kept[-1]]))
+        kept.append(previous[kept[-1]])
     return kept[::-1]
 
 
@@ -44,7 +46,7 @@ def thin_traces(traces: DataFrame, tolerance_kmh: float = 5.0) -> DataFrame:
 
     def thin(trace: pa.Table) -> pa.Table:
         trace = trace.sort_by("sample_time")
-        times, speeds = trace["sample_time"].to_numpy(), trace["speed"].to_numpy()
+        times, speeds = trace["sample_time"].to_pylist(), trace["speed"].to_pylist()
         return trace.take(fewest_points(times, speeds, tolerance))
 
     points = traces.selectExpr(*CAR, "sample_time", "speed", "distance_m")

@@ -13,7 +13,7 @@ from lapworks.operators.joins import attach
 from lapworks.sources.workspace import checkpointed
 
 FULL_THROTTLE = 98
-_SLOT_NS = 60 * 10**9
+_MINUTE_NS = 60 * 10**9
 
 
 def samples_by_lap(laps: DataFrame, samples: DataFrame, *readings: str) -> DataFrame:
@@ -23,21 +23,35 @@ def samples_by_lap(laps: DataFrame, samples: DataFrame, *readings: str) -> DataF
     `step_m`: the metres covered at this speed since the lap's previous sample or its start.
     """
     spans = laps.selectExpr("*", "session_time - lap_time AS lap_start")
-    points = samples.where("speed IS NOT NULL AND NOT isnan(speed)").selectExpr(
-        *CAR, "session_time AS sample_time", "speed", *readings
+    # Samples travel in packets of one car's minute. Packing drops copies before the shuffle and
+    # leaves the join few rows to sort. The logger's rate bounds both a packet and a lap.
+    reading = f"struct({', '.join(['session_time AS sample_time', 'speed', *readings])})"
+    packets = (
+        samples.where("speed IS NOT NULL AND NOT isnan(speed)")
+        .groupBy(*CAR, *named(minute=f"session_time div {_MINUTE_NS}"))
+        .agg(*named(packet=f"collect_set({reading})"))
     )
     matched = join_points_to_spans(
-        points,
+        packets,
         spans,
         CAR,
-        at="sample_time",
-        start="lap_start",
-        end="session_time",
-        slot_width=_SLOT_NS,
+        at="minute",
+        start=f"lap_start div {_MINUTE_NS}",
+        end=f"session_time div {_MINUTE_NS}",
+        slot_width=1,
+    )
+    in_lap = "one -> one.sample_time >= lap_start AND one.sample_time <= session_time"
+    previous = "coalesce(get(trace, place - 1).sample_time, lap_start)"
+    return (
+        matched.groupBy(*spans.columns)
+        .agg(*named(trace=f"sort_array(flatten(collect_list(filter(packet, {in_lap}))))"))
+        .selectExpr("*", "posexplode(trace) AS (place, one)")
+        .selectExpr(
+            *spans.columns,
+            "one.*",
+            f"one.speed / 3.6D * {seconds(f'one.sample_time - {previous}')} AS step_m",
+        )
     )
-    previous = f"coalesce(lag(sample_time) {over(LAP, ['sample_time'])}, lap_start)"
-    step = f"speed / 3.6D * {seconds(f'sample_time - {previous}')}"
-    return matched.distinct().selectExpr("*", f"{step} AS step_m")
 
 
 def with_distance(steps: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
     """Write all delivered tables and return their folder."""
     rng = random.Random(seed)
     names = ("series_id", "season", "round_number", "session_type")
-    sessions = [dict(zip(names, key)) for key in product((1, 2), (2025, 2026), (1, 2, 3, 123), "RS")]
+    keys = product((1, 2), (2025, 2026), (1, 2, 3, 123), "RS")
+    sessions = [dict(zip(names, key)) for key in keys]
     stored = rng.sample(sessions, 22)
     bronze = [row for session in stored for row in _laps(rng, session)]
     # A championship whose only lap is unusable, and one with a single car.
@@ -94,7 +95,8 @@ def _laps(rng: random.Random, session: dict) -> list[dict]:
     for number in rng.sample(range(1, 10), 7):
         clock, stint, age, has_stopped = 0, 1, 0, False
         for lap_number in range(1, rng.randint(6, 11)):
-            time, age, stops = rng.choice([28, 29, 30, 30, 31]) * SECOND, age + 1, rng.random() < 0.2
+            time = rng.choice([28, 29, 30, 30, 31]) * SECOND
+            age, stops = age + 1, rng.random() < 0.2
             start = NOON + timedelta(seconds=clock / SECOND)
             row = {
                 **session,

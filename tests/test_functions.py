@@ -49,7 +49,8 @@ def test_iso_times_are_utc_unless_they_say_otherwise(spark):
         "2026-03-01T13:05Z": micros(2026, 3, 1, 13, 5),
         "2026-03-01T01:00:00+02:00": micros(2026, 2, 28, 23),
         "2026-03-01T08:00:00.123456789-0500": micros(2026, 3, 1, 13, 0, 0, 123456),
-        **dict.fromkeys([None, "", "TBC", "now", "2026", "2026-3-1", "2026-02-30", "2026-03-01T25"]),
+        **dict.fromkeys([None, "", "TBC", "now", "2026", "2026-3-1"]),
+        **dict.fromkeys(["2026-02-30", "2026-03-01T25"]),
     }
     check(spark, f"unix_micros({times.iso_instant('x')})", "string", cases)
 

@@ -49,7 +49,8 @@ def sessions(rows):
 
 
 def inventory(lake):
-    return values(describe_sessions(lake.bronze.read()), "session_type", "round_number", "row_count")
+    stored = describe_sessions(lake.bronze.read())
+    return values(stored, "session_type", "round_number", "row_count")
 
 
 @pytest.mark.parametrize(
@@ -130,7 +131,10 @@ def test_a_restart_finishes_the_same_run(ingest, table):
         ingest.run("nightly")
     manifest = ingest.run("nightly").manifest
     assert values(manifest, "round_number", "run_status") == [(1, "success"), (2, "success")]
-    assert inventory(ingest.lake) == [("R", 2, 2), ("R", 3, 1), ("R", 4, 2), ("S", 1, 2), ("S", 3, 1)]
+    assert inventory(ingest.lake) == [
+        *(("R", 2, 2), ("R", 3, 1), ("R", 4, 2)),
+        *(("S", 1, 2), ("S", 3, 1)),
+    ]
 
 
 def test_all_lap_columns_are_stored_raw(spark, awkward_dir):

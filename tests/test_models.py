@@ -71,7 +71,8 @@ def test_ratings_equal_a_race_by_race_calculation(setting):
 
 
 def test_pace_effects_equal_ten_plain_sweeps(setting):
-    laps = pd.DataFrame(rows_of(setting[1], "session_silver")).query("is_clean & session_type == 'R'")
+    laps = pd.DataFrame(rows_of(setting[1], "session_silver"))
+    laps = laps.query("is_clean & session_type == 'R'")
     race, person = ["series_id", "season", "round_number"], ["series_id", "driver"]
     log_time = np.log(laps.groupby([*race, "driver"]).lap_time.min() / 1e9)
     effect = 0 * log_time

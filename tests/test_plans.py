@@ -55,7 +55,8 @@ def test_incremental_refresh_equals_a_full_rebuild(spark, any_dir):
     expected = f"""
         SELECT final.*, earlier.points AS previous_points, refreshed
         FROM final
-        LEFT JOIN ({sql_for("driver_standings")}) AS earlier USING (series_id, season, driver_number)
+        LEFT JOIN ({sql_for("driver_standings")}) AS earlier
+            USING (series_id, season, driver_number)
         JOIN (SELECT series_id, season, bool_or(is_new) AS refreshed FROM aged GROUP BY ALL)
             USING (series_id, season)"""
     assert_same_rows(incremental_gold_refresh(spark, any_dir), fetch(duck, expected))
@@ -95,7 +96,8 @@ def test_only_changed_championships_are_rebuilt_and_none_is_missed(lake):
     assert values(refresh_changed(lake), "series_id") == [1, 2]
 
     # A reload with as many rows as before, stamped earlier than anything already processed.
-    store_bronze(lake, [lap(series_id=2, lap_seq=2, track_position=2, ingested_at_utc="2020-01-01")])
+    reloaded = lap(series_id=2, lap_seq=2, track_position=2, ingested_at_utc="2020-01-01")
+    store_bronze(lake, [reloaded])
     with stop_before_writing(lake.reports), pytest.raises(Stopped):
         refresh_changed(lake)
     assert values(refresh_changed(lake), "series_id") == [2]

@@ -105,7 +105,8 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, lake):
             (3, 90 * SECOND, "SOFT", "unchanged"),
             (4, 90 * SECOND, "SOFT", "inserted"),
         ]
-        assert values(lake.merge_quarantine.read(), "lap_seq", "offending_columns") == [(5, "stint")]
+        set_aside = lake.merge_quarantine.read()
+        assert values(set_aside, "lap_seq", "offending_columns") == [(5, "stint")]
 
 
 def test_the_inspection_export_keeps_repeats_and_unnumbered_cars(spark, lake):

@@ -58,7 +58,7 @@ def test_sketches_hold_when_values_outnumber_their_memory(spark):
         "1L AS series_id",
         "2026 AS season",
         "string(id) AS driver",
-        "CASE WHEN id % 3 = 0 THEN 'huge' WHEN id % 90 = 1 THEN 'large' ELSE string(id) END AS team",
+        "if(id % 3 = 0, 'huge', if(id % 90 = 1, 'large', string(id))) AS team",
     )
     assert values(sketches.frequent_teams(bronze), "team") == ["huge", "large"]
     once = values(sketches.distinct_drivers_and_teams(bronze), "drivers")

@@ -132,7 +132,7 @@ def test_files_saved_from_pandas_are_imported_despite_drifting_types(lake, tmp_p
             "LapTime": pd.to_timedelta([90, None], unit="s"),
             "LapStartDate": pd.Timestamp("2026-03-01 12:00:00.000000123"),
             **{"Compound": "SOFT", "Deleted": None, "ClientGenerated": True, "source": "api"},
-            **{"season": 2026, "round_number": 3, "session_type": "R"},
+            **{"season": 2026, "round_number": 3, "session_type": "R", "SpeedST": ["301.5", "x"]},
         }
     )
     race.to_parquet(folder / "laps.parquet")
@@ -150,4 +150,4 @@ def test_files_saved_from_pandas_are_imported_despite_drifting_types(lake, tmp_p
     assert values(first, "session_time", "unix_seconds(lap_start_date)") == [
         (91 * SECOND, NOON.timestamp())
     ]
-    assert build_silver(lake).count() == 3
+    assert values(build_silver(lake), "speed_st") == [301.5, 301.5, None]

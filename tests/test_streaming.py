@@ -44,7 +44,8 @@ def source(spark, awkward_dir, tmp_path):
 
 
 def stop_and_restart(table, start):
-    with stop_before_writing(table, after=1), pytest.raises(StreamingQueryException, match="stopped"):
+    fails = pytest.raises(StreamingQueryException, match="stopped")
+    with stop_before_writing(table, after=1), fails:
         start().awaitTermination()
     start().awaitTermination()
 

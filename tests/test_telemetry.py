@@ -17,8 +17,8 @@ from tests.builders import SECOND, event, frame, lap, sample, values, write_inpu
 def test_constant_speed_gives_speed_times_time(spark, tmp_path):
     readings = [sample(second, 180) for second in (1, 2, 2, 3, 4)] + [sample(1.5, math.nan)]
     laps = [lap(session_time=3 * SECOND, lap_time=3 * SECOND)]
-    trace = queries.speed_trace(spark, write_inputs(tmp_path, bronze_laps=laps, car_samples=readings))
-    assert values(trace, "distance_m") == [50, 100, 150]
+    folder = write_inputs(tmp_path, bronze_laps=laps, car_samples=readings)
+    assert values(queries.speed_trace(spark, folder), "distance_m") == [50, 100, 150]
 
 
 def test_a_trace_can_be_chosen_by_place_type_and_driver(spark, tmp_path):
@@ -106,7 +106,9 @@ def test_corners_of_a_made_up_track_are_found_and_drivers_ranked(spark, tmp_path
                 laps[-1].update(times)
                 metres, lap_start, lap_number = metres - length, tick, lap_number + 1
 
-    folder = write_inputs(tmp_path, event_schedule=[event(1)], bronze_laps=laps, car_samples=samples)
+    folder = write_inputs(
+        tmp_path, event_schedule=[event(1)], bronze_laps=laps, car_samples=samples
+    )
     ranking = queries.corner_catalogue(spark, folder).toArrow().to_pandas()
     corners = ranking.sort_values("speed_rank").groupby("corner_number")
     assert list(corners.apex_m.first()) == pytest.approx(apexes, abs=45)
