@@ -1,10 +1,7 @@
 """Reading numbers from dirty columns. What cannot be read becomes null and never raises."""
 
-from lapworks.functions.text import stripped
-
 _INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?[0-9]+([.][0-9]*)?\z"
-_SCIENTIFIC = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"(?U)^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?)\s*\z"
 
 
 def without_nan(number: str) -> str:
@@ -25,12 +22,10 @@ def truncated(number: str) -> str:
 
 def whole_part(text: str) -> str:
     """Text such as ' 7', '07' or '7.9' as a bigint, exact to the last of its 64 bits."""
-    bare = stripped(text)
+    decimal = f"try_cast(regexp_extract({text}, r'{_DECIMAL}', 1) AS decimal(38, 19))"
     return f"""CASE
         WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint)
-        WHEN {bare} RLIKE r'{_DECIMAL}' THEN try_cast(substring_index({bare}, '.', 1) AS bigint)
-        WHEN {bare} RLIKE r'{_SCIENTIFIC}' THEN {truncated(f"try_cast({bare} AS double)")}
-    END"""
+        WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({decimal} AS bigint) END"""
 
 
 def exact_integer(text: str, kind: str = "bigint") -> str:

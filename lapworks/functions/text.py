@@ -12,10 +12,9 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 def stripped(text: str) -> str:
     """Text without white space at either end. Spark's `trim` would remove plain spaces only."""
-    # Most values begin and end in visible ASCII, which is far cheaper to test than to trim.
-    last = f"substr({text}, -1)"
-    is_bare = f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"
-    return f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+    # Few values are padded, and looking at their ends is far cheaper than trimming them.
+    is_padded = " OR ".join(f"contains('{WHITE_SPACE}', substr({text}, {at}, 1))" for at in (1, -1))
+    return f"if({is_padded}, btrim({text}, '{WHITE_SPACE}'), {text})"
 
 
 def cleaned_code(text: str) -> str:

@@ -2,13 +2,12 @@
 
 from datetime import UTC, datetime
 
-from lapworks.functions.text import stripped
-
-_ISO_8601 = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ]([0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?)"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
-)
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SECONDS = ":[0-9]{2}(?:[.][0-9]+)?"
+_CLOCK = f"[0-9][0-9](?::[0-9][0-9](?:{_SECONDS})?)?"
+_OFFSET = "Z|[+-][0-9]{2}(?::?[0-9]{2})?"
+_COMPLETE = rf"^{_DATE}T[0-9][0-9]:[0-9][0-9]{_SECONDS}(?:{_OFFSET})\z"
+_ANY_FORM = rf"(?U)^\s*({_DATE})(?:[T ]({_CLOCK})({_OFFSET})?)?\s*\z"
 
 
 def iso_instant(text: str) -> str:
@@ -17,13 +16,13 @@ def iso_instant(text: str) -> str:
     A date alone is midnight, and a time without an offset is UTC. A plain cast would use the
     session's zone instead, and would accept fragments such as '2026'.
     """
-    bare = stripped(text)
-    clock = f"regexp_extract({bare}, r'{_ISO_8601}', 1)"
-    offset = f"regexp_extract({bare}, r'{_ISO_8601}', 2)"
-    complete = f"""concat(
-        left({bare}, 10), 'T', overlay('00:00:00' PLACING {clock} FROM 1),
-        coalesce(nullif({offset}, ''), 'Z'))"""
-    return f"if({bare} RLIKE r'{_ISO_8601}', try_cast({complete} AS timestamp_ltz), NULL)"
+    date, clock, offset = (f"regexp_extract({text}, r'{_ANY_FORM}', {part})" for part in (1, 2, 3))
+    completed = f"""concat(
+        {date}, 'T', overlay('00:00:00' PLACING {clock} FROM 1),
+        if({offset} = '', 'Z', {offset}))"""
+    return f"""CASE
+        WHEN {text} RLIKE r'{_COMPLETE}' THEN try_cast({text} AS timestamp_ltz)
+        WHEN {text} RLIKE r'{_ANY_FORM}' THEN try_cast({completed} AS timestamp_ltz) END"""
 
 
 def iso_text(moment: datetime, zone: str = "+00:00") -> str:

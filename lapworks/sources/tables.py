@@ -85,7 +85,8 @@ class Table:
         """Some of the current rows, among them all that share `key` with a row of `other`.
 
         Only the seasons of `other` are opened, and its range of series and rounds is pushed into
-        the scan. Files are sorted by series, so a small batch skips most of a large table.
+        the scan. Files are sorted by series, so a small batch skips most of a large table. The
+        series, season and round of `other` must not be null.
         """
         numbers = [name for name in ROUND if name in key]
         bounds = named(**{name: f"struct(min({name}), max({name}))" for name in numbers})
@@ -135,6 +136,8 @@ class Table:
 
     def compact(self, seasons: Seasons = None) -> list[str]:
         """Rewrite the seasons' rows as one load, and retire the many small ones before it."""
+        if not self.loads():
+            return []
         rows = self.read(seasons)
         self.replace(rows.hint("rebalance", *CHAMPIONSHIP), rows)
         return self.retire_superseded(seasons)

@@ -2,6 +2,7 @@
 
 import re
 
+from lapworks import schemas
 from lapworks.gold.classification import car_results
 from lapworks.gold.reports import scored_cars
 from lapworks.ingest.inventory import stored_sessions
@@ -15,15 +16,15 @@ from lapworks.telemetry import queries as telemetry
 from tests.builders import lap, store_bronze
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(rows._jdf.queryExecution(), "formatted")
+    return explain(rows._jdf.queryExecution(), mode)
 
 
 def scans(rows):
     """The columns that each scan in the plan reads."""
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
-    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
+    read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
+    return [set(re.findall(r"(\w+):", schema)) for schema in read]
 
 
 def test_results_read_only_the_columns_they_need(spark, data_dir):
@@ -51,6 +52,16 @@ def test_copies_of_a_lap_are_dropped_before_the_shuffle(spark, data_dir):
         assert "row_number(), 1, Partial" in plan_of(laps)
 
 
+def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(spark, data_dir):
+    """The JVM only ever interprets a method of more than 8,000 bytes, at several times the cost."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    corrected = read_session_laps(session, data_dir).select(*schemas.SESSION_LAPS)
+    for laps in (corrected, classic_laps(read_input(session, data_dir, "bronze_laps"))):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(laps, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_laps_and_samples_stay_in_the_jvm_and_meet_by_equal_keys(spark, data_dir):
     for rows in (
         scored_cars(classic_laps(read_input(spark, data_dir, "bronze_laps"))),
