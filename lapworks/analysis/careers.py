@@ -9,7 +9,7 @@ from lapworks.keys import CHAMPIONSHIP, ENTRY, PERSON, PROGRAMME, ROUND
 from lapworks.operators.intervals import with_run_number
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import SortedGroups, keep_first, with_rank_counts, with_row_number
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 RACE_ORDER = ["season", "round_number"]
 

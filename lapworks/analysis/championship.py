@@ -8,7 +8,7 @@ from lapworks.gold.standings import BY_POINTS, ranked
 from lapworks.keys import CHAMPIONSHIP, ENTRANT, ROUND, SESSION
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import SortedGroups, top_rows, with_row_number
-from lapworks.sources.workspace import checkpointed, run_together
+from lapworks.workspace import checkpointed, run_together
 
 _WINS = f"count_if({RACE} AND place = 1)"
 

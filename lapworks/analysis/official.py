@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapworks.functions.clauses import named
+from lapworks.functions.clauses import named, over
 from lapworks.functions.numbers import truncated, without_nan
-from lapworks.functions.racing import RACE
+from lapworks.functions.racing import RACE, SCORING_SESSION, points_for
 from lapworks.keys import CAR, ENTRANT, ROUND, SESSION
 from lapworks.operators.ordering import keep_first, top_rows
 
@@ -24,6 +24,26 @@ def top_finishers(official: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def revisions(official: DataFrame) -> DataFrame:
+    """Each republished result that changed a car's place or status, and what it did to points."""
+    version = f"struct({truncated('finish_position')} AS place, finish_status AS status)"
+    in_order = over(CAR, ["result_id"])
+    points_change = f"{points_for('new.place')} - {points_for('old.place')}"
+    return (
+        official.selectExpr(*CAR, "result_id", "published_at", f"{version} AS new")
+        .distinct()
+        .selectExpr("*", f"lag(new) {in_order} AS old")
+        .where("old <> new")
+        .selectExpr(
+            *CAR,
+            *("result_id", "published_at"),
+            *("old.place AS old_place", "new.place AS new_place"),
+            *("old.status AS old_status", "new.status AS new_status"),
+            f"if({SCORING_SESSION}, {points_change}, 0) AS points_change",
+        )
+    )
+
+
 def qualifying_places(official: DataFrame) -> DataFrame:
     """The `qualifying_place` of every round's numbers that were placed in qualifying."""
     return (

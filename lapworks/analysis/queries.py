@@ -20,6 +20,11 @@ def results_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     return official.top_finishers(read_input(spark, data_dir, "session_results"))
 
 
+def result_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Official results that were changed after publication, with the points won or lost."""
+    return official.revisions(read_input(spark, data_dir, "session_results"))
+
+
 def qualifying_vs_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each driver gains or loses between qualifying and the race in a season."""
     listed = read_input(spark, data_dir, "session_results")
@@ -130,6 +135,11 @@ def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return race.chart_laps(read_session_laps(spark, data_dir))
 
 
+def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who led every race and sprint, from which lap to which."""
+    return race.spells_in_the_lead(read_session_laps(spark, data_dir))
+
+
 def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who pitted shortly before the car ahead, and whether that won them the place."""
     return race.undercuts(read_session_laps(spark, data_dir))

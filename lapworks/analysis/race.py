@@ -1,12 +1,13 @@
-"""How a race unfolded: running order, undercuts and interruptions."""
+"""How a race unfolded: running order, leaders, undercuts and interruptions."""
 
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named, over
 from lapworks.functions.racing import RACE, SCORING_SESSION, UNDER_CAUTION, UNDER_RED_FLAG
 from lapworks.keys import CAR, LAP, ROUND, SESSION
-from lapworks.operators.ordering import SortedGroups
-from lapworks.sources.workspace import checkpointed
+from lapworks.operators.intervals import with_run_number
+from lapworks.operators.ordering import SortedGroups, keep_first
+from lapworks.workspace import checkpointed
 
 # When a car crossed the line. Of two at the same moment, the lower number is ahead.
 _CROSSING = "struct(session_time, driver_number)"
@@ -38,6 +39,18 @@ def chart_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def spells_in_the_lead(laps: DataFrame) -> DataFrame:
+    """Who led each race and sprint from which lap to which. The first to complete a lap led it."""
+    timed = laps.where(f"{SCORING_SESSION} AND session_time IS NOT NULL")
+    leaders = keep_first(timed, [*SESSION, "lap_number"], ["session_time", "driver_number"])
+    takes_over = f"NOT driver_number <=> lag(driver_number) {over(SESSION, ['lap_number'])}"
+    return (
+        with_run_number(leaders, SESSION, ["lap_number"], takes_over, "spell_number")
+        .groupBy(*SESSION, "spell_number", "driver_number")
+        .agg(*named(first_lap="min(lap_number)", last_lap="max(lap_number)", laps_led="count(*)"))
+    )
+
+
 def undercuts(laps: DataFrame, reply_laps: int = 3) -> DataFrame:
     """Stops made up to `reply_laps` before the car ahead stopped, and who led once it was out."""
     laps = checkpointed(

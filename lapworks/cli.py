@@ -21,7 +21,7 @@ from lapworks.silver.cleaning import as_raw_laps
 from lapworks.sources import landed
 from lapworks.sources.inputs import in_seasons, input_path, read_input, require_rows
 from lapworks.sources.lake import Lake
-from lapworks.sources.timing_files import import_timing_files
+from lapworks.sources.timing_files import find_timing_files, import_timing_files
 from lapworks.streaming import ingest as live_ingest
 from lapworks.streaming import telemetry as live_telemetry
 from lapworks.streaming import timing as live_timing
@@ -114,7 +114,7 @@ def _ingest(args: Arguments) -> None:
 @_command("import-files", "folder", *_LAKE, "--series")
 def _import_files(args: Arguments) -> None:
     """Store an archive of per-session Parquet files saved from pandas in bronze."""
-    import_timing_files(_lake(args), args.folder, args.series)
+    import_timing_files(_lake(args), find_timing_files(_spark(), args.folder), args.series)
 
 
 @_command("import-text", "folder", *_LAKE, "--run-id")

@@ -11,7 +11,7 @@ from lapworks.functions.numbers import truncated
 from lapworks.functions.racing import FASTEST_NUMBER, SCORING_SESSION, points_for
 from lapworks.keys import CAR, PROGRAMME, SESSION
 from lapworks.operators.joins import attach, with_group_summary
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 # An aggregate over laps: the one with the latest session clock, the highest number on a tie.
 LAST_LAP = f"""max(struct(

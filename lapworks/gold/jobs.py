@@ -8,18 +8,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from lapworks import schemas
+from lapworks import files, schemas
 from lapworks.errors import MissingInputError
 from lapworks.gold import reports
 from lapworks.gold.classification import classify_sessions
 from lapworks.gold.standings import rank_drivers, rank_teams
 from lapworks.keys import CHAMPIONSHIP
-from lapworks.sources import files
 from lapworks.sources.documents import write_json_arrays
 from lapworks.sources.inputs import Seasons, in_seasons, read_parquet, require_rows
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import Table
-from lapworks.sources.workspace import run_together
+from lapworks.workspace import run_together
 
 
 def load_silver(lake: Lake, seasons: Seasons = None, fallback_file: str | None = None) -> DataFrame:

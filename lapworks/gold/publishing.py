@@ -14,7 +14,7 @@ from lapworks.operators.ordering import keep_first
 from lapworks.sources import documents
 from lapworks.sources.inputs import Seasons, in_seasons, require_rows
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import checkpointed, run_together
+from lapworks.workspace import checkpointed, run_together
 
 TITLE = "Championship leader"
 TAGLINE = "Who is ahead after the latest session."

@@ -9,7 +9,7 @@ from lapworks.gold.standings import driver_totals, rank_drivers, rank_teams
 from lapworks.silver.cleaning import classic_laps, session_laps
 from lapworks.sources.inputs import read_input
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lapworks.functions.racing import FASTEST_NUMBER, points_for, race_or_sprint
 from lapworks.keys import CAR, ENTRY, PROGRAMME, SESSION
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import keep_first, with_row_number
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 # The place given to a car without one. A true 100th place cannot be told from it.
 UNPLACED = 100

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named
 from lapworks.functions.paths import OBJECT_PATH
-from lapworks.functions.racing import race_or_sprint
+from lapworks.functions.racing import RACE, race_or_sprint
 from lapworks.functions.times import iso_instant
-from lapworks.keys import ROUND, SESSION
+from lapworks.keys import CHAMPIONSHIP, ROUND, SESSION
 
 
 def by_stored_session(bronze: DataFrame, *columns: str) -> DataFrame:
@@ -48,3 +48,22 @@ def session_checksums(bronze: DataFrame) -> DataFrame:
     """Counts and a sum of lap times per stored session, which show what a reload changed."""
     totals = named(row_count="count(*)", timed_rows="count(lap_time)", lap_time_sum="sum(lap_time)")
     return by_stored_session(bronze, "lap_time").groupBy(*SESSION).agg(*totals)
+
+
+def freshness(completed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per championship, which completed races bronze lacks, and how late the others came."""
+    races = describe_sessions(bronze).where(RACE).drop("event_name")
+    delay = "(unix_micros(last_ingested_at) - unix_micros(event_ts)) / 3600e6"
+    return (
+        completed.join(races, ROUND, "left")
+        .groupBy(*CHAMPIONSHIP)
+        .agg(
+            *named(
+                completed_rounds="count(*)",
+                missing_races="count_if(row_count IS NULL)",
+                missing_since="min(event_ts) FILTER (WHERE row_count IS NULL)",
+                median_delay_h=f"median({delay})",
+                max_delay_h=f"max({delay})",
+            )
+        )
+    )

@@ -24,7 +24,7 @@ from lapworks.keys import CHAMPIONSHIP, SESSION
 from lapworks.sources.inputs import Seasons, in_seasons, input_path, read_parquet
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import new_run_id
-from lapworks.sources.workspace import run_together, written_copy
+from lapworks.workspace import run_together, written_copy
 
 DATA_SOURCE = "timing_feed"
 

@@ -80,6 +80,12 @@ def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.describe_sessions(read_input(spark, data_dir, "bronze_laps"))
 
 
+def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each championship's bronze lags its calendar, for alerting on late ingests."""
+    bronze = read_input(spark, data_dir, "bronze_laps")
+    return inventory.freshness(completed_schedule(spark, data_dir), bronze)
+
+
 def ingest_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count past attempts, telling real failures from requests for sessions that never were."""
     return manifests.summarise_attempts(read_input(spark, data_dir, "ingest_log"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapworks.functions.clauses import all_present
 from lapworks.functions.numbers import finite
 from lapworks.keys import LAP
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 TRAITS = ("mean_speed", "full_throttle_share", "brake_share")
 MIN_SAMPLES = 20

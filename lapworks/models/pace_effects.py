@@ -16,7 +16,7 @@ from lapworks.operators.groups import by_group_size
 from lapworks.operators.joins import attach, with_group_summary
 from lapworks.schemas import ddl
 from lapworks.session import send_with_tasks
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 send_with_tasks(__name__)
 

@@ -7,7 +7,7 @@ from lapworks.functions.racing import RACE, UNDER_CAUTION
 from lapworks.keys import CAR, LAP, ROUND
 from lapworks.models.fitting import COMPOUNDS, LinearModel, clipped
 from lapworks.operators.joins import attach
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 _AGE = f"ln({clipped('tyre_life', 1, 100)})"
 _LAP = f"ln({clipped('lap_number', 1, 100)})"

@@ -14,8 +14,8 @@ from lapworks.models.teammates import connected_drivers
 from lapworks.models.trap_speeds import estimate_straight_speeds
 from lapworks.silver.cleaning import read_session_laps
 from lapworks.sources.inputs import read_input
-from lapworks.sources.workspace import checkpointed, scratch_folder
 from lapworks.telemetry.traces import summarise_laps
+from lapworks.workspace import checkpointed, scratch_folder
 
 
 def _held_out_predictions(task: ModuleType, examples: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from lapworks.operators.ordering import with_rank_counts
 from lapworks.schemas import ddl
 from lapworks.session import send_with_tasks
 from lapworks.sources.inputs import no_rows
-from lapworks.sources.workspace import checkpointed, written_copy
+from lapworks.workspace import checkpointed, written_copy
 
 send_with_tasks(__name__)
 

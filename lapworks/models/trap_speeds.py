@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lapworks.functions.clauses import named
 from lapworks.keys import CAR, LAP, SESSION
 from lapworks.operators.joins import attach
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 # A tenth of the known speeds is hidden from the estimator, so that its error can be measured.
 HIDDEN = "pmod(pmod(lap_number, 10) + pmod(driver_number, 10), 10) = 0"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from lapworks.operators.joins import attach
-from lapworks.sources.workspace import checkpointed, written_copy
+from lapworks.workspace import checkpointed, written_copy
 
 MAX_GROUP_ROWS_SETTING = "spark.lapworks.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000

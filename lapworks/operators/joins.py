@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapworks.functions.clauses import named
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 
 def attach(

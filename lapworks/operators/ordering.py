@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapworks.functions.clauses import EARLIER_ROWS, named, over, sort_columns
 from lapworks.operators.groups import split_large_groups
 from lapworks.operators.joins import attach
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 # For each supported aggregate: the aggregate that merges partial results, and how to join two.
 _MERGE = {

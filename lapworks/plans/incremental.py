@@ -12,7 +12,7 @@ from lapworks.keys import CHAMPIONSHIP
 from lapworks.silver.jobs import load_bronze, store_silver
 from lapworks.sources.inputs import Seasons
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import written_copy
+from lapworks.workspace import written_copy
 
 
 def refresh_changed(

@@ -7,15 +7,15 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
+from lapworks import files
 from lapworks.functions.times import iso_text
 from lapworks.gold import jobs as gold
 from lapworks.gold.publishing import publish_leaders
 from lapworks.ingest.jobs import Ingest
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.silver.jobs import build_silver, rows_per_championship
-from lapworks.sources import files
 from lapworks.sources.tables import Table
-from lapworks.sources.workspace import checkpointed
+from lapworks.workspace import checkpointed
 
 STAGES = ("ingest", "silver", "reports", "standings", "leader")
 

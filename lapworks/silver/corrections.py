@@ -8,7 +8,7 @@ from lapworks.functions.clauses import named
 from lapworks.keys import LAP, ROUND, SESSION
 from lapworks.operators.ordering import keep_first
 from lapworks.silver.cleaning import as_raw_laps, lap_versions, session_laps
-from lapworks.sources.workspace import written_copy
+from lapworks.workspace import written_copy
 
 _TIMING = ["session_time", "lap_time", "track_position"]
 

@@ -10,7 +10,7 @@ from lapworks.silver.corrections import lap_changes
 from lapworks.sources.documents import read_csv, write_csv
 from lapworks.sources.inputs import Seasons, require_columns, require_rows
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import run_together, written_copy
+from lapworks.workspace import run_together, written_copy
 
 
 def load_bronze(lake: Lake, seasons: Seasons = None) -> DataFrame:

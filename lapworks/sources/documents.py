@@ -4,9 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapworks import files
 from lapworks.operators.ordering import with_row_number
 from lapworks.schemas import Schema, ddl
-from lapworks.sources import files
 
 # RFC 4180 quoting. Values keep their padding, line breaks and microseconds.
 _CSV_OPTIONS = {

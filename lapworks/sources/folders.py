@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapworks import files
 from lapworks.errors import MissingInputError
 from lapworks.functions.clauses import named
 from lapworks.functions.paths import file_name
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.schemas import BRONZE_LAPS, Schema, ddl
-from lapworks.sources import files
 
 
 def scan_files(

@@ -8,13 +8,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lapworks import schemas
+from lapworks import files, schemas
 from lapworks.functions.racing import race_or_sprint
 from lapworks.keys import CAR, LAP, PROGRAMME, ROUND, SESSION
-from lapworks.sources import files
 from lapworks.sources.inputs import input_path, read_parquet
 from lapworks.sources.tables import Table
-from lapworks.sources.workspace import scratch_folder
+from lapworks.workspace import scratch_folder
 
 _BY_ROUND = ("series_id", "round_number")
 _BY_STANDING = ("series_id", "row_order")

@@ -15,7 +15,7 @@ from lapworks.operators.joins import attach
 from lapworks.schemas import LANDED_FIELDS, LANDED_LINES, ddl
 from lapworks.sources.documents import with_line_number
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import checkpointed, run_together
+from lapworks.workspace import checkpointed, run_together
 
 _STRICT_JSON = """map(
     'columnNameOfCorruptRecord', '_broken',

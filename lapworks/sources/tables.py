@@ -21,11 +21,11 @@ from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapworks import files
 from lapworks.functions.clauses import named
 from lapworks.keys import CHAMPIONSHIP, ROUND
 from lapworks.operators.joins import attach
 from lapworks.schemas import CHAMPIONSHIP_KEY, Schema, ddl
-from lapworks.sources import files
 from lapworks.sources.inputs import Seasons, in_seasons, no_rows
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"

@@ -14,14 +14,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapworks import files
 from lapworks.errors import MissingInputError
+from lapworks.functions.clauses import over
 from lapworks.functions.paths import SESSION_FROM_PATH
 from lapworks.functions.racing import race_or_sprint
 from lapworks.schemas import BRONZE_LAPS, ddl
 from lapworks.session import send_with_tasks
-from lapworks.sources import files
 from lapworks.sources.inputs import require_rows
 from lapworks.sources.lake import Lake
+from lapworks.workspace import written_copy
 
 send_with_tasks(__name__)
 
@@ -47,17 +49,27 @@ _ARROW_TYPES = {
 }
 
 
-def read_timing_files(spark: SparkSession, path: str, series_id: int | None = None) -> DataFrame:
-    """The `*laps.parquet` files at any depth under `path`, as bronze rows.
+def find_timing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `content` of the `*laps.parquet` files at any depth under a folder."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"{folder} does not exist")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*laps.parquet")
+    return require_rows(reader.load(folder, "binaryFile"), f"lap files under {folder}")
+
+
+def decode_timing_files(found: DataFrame, series_id: int | None = None) -> DataFrame:
+    """The laps in the files, as bronze rows.
 
     Parts of the session key that a file lacks come from its path, and the series from
-    `series_id` if given. `lap_seq` is the row's place in its file, which holds one session.
+    `series_id` if given. `lap_seq` orders a round's rows by file, sprints last, and then by row.
     """
-    if not files.exists(spark, path):
-        raise MissingInputError(f"{path} does not exist")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*laps.parquet")
-    found = require_rows(reader.load(path, "binaryFile"), f"lap files under {path}")
-    laps = found.select("path", "content").mapInArrow(_decode, ddl(_DECODED))
+    *round_key, session_type = SESSION_FROM_PATH.values()
+    rank = f"row_number() {over(round_key, [session_type, 'file_path'])} - 1"
+    offsets = found.selectExpr("path AS file_path").selectExpr(
+        "file_path AS path", f"shiftleft(bigint({rank}), 32) AS seq_offset"
+    )
+    numbered = found.select("path", "content").join(written_copy(offsets), "path")
+    laps = numbered.mapInArrow(_decode, ddl(_DECODED))
     if series_id is not None:
         laps = laps.withColumn("series_id", F.lit(series_id).cast("bigint"))
     key = {
@@ -67,9 +79,9 @@ def read_timing_files(spark: SparkSession, path: str, series_id: int | None = No
     return laps.withColumns(key).drop("file_path")
 
 
-def import_timing_files(lake: Lake, path: str, series_id: int | None = None) -> DataFrame:
-    """Store an archive's sessions in bronze in place of any stored ones; return the laps."""
-    laps = read_timing_files(lake.spark, path, series_id)
+def import_timing_files(lake: Lake, found: DataFrame, series_id: int | None = None) -> DataFrame:
+    """Store the files' sessions in bronze in place of any stored ones, and return the laps."""
+    laps = decode_timing_files(found, series_id)
     stored = laps.selectExpr("*", f"{race_or_sprint('session_type')} AS stored_as")
     return lake.bronze.rows_of(lake.bronze.upsert(stored))
 
@@ -91,12 +103,12 @@ def _converted(column: pa.ChunkedArray | pa.Array, kind: str) -> pa.ChunkedArray
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content, offset in zip(batch["path"], batch["content"], batch["seq_offset"]):
             table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
             found = {
                 **{_folded(name): table[name] for name in table.column_names},
                 _folded("file_path"): pa.repeat(path, len(table)),
-                _folded("lap_seq"): pa.array(np.arange(1, len(table) + 1)),
+                _folded("lap_seq"): pa.array(offset.as_py() + np.arange(1, len(table) + 1)),
             }
             absent = pa.nulls(len(table))
             columns = {

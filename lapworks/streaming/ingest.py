@@ -16,8 +16,8 @@ from lapworks.ingest.schedule import completed_rounds
 from lapworks.ingest.selection import expected_sessions
 from lapworks.keys import PROGRAMME, SESSION
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import run_together
 from lapworks.streaming.streams import for_each_batch
+from lapworks.workspace import run_together
 
 _INGEST = "ingest-stream"
 

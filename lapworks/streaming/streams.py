@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapworks import schemas
+from lapworks import files, schemas
 from lapworks.schemas import Schema, ddl
 from lapworks.sources.inputs import input_path, read_input
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import Table
-from lapworks.sources.workspace import scratch_folder
+from lapworks.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -31,15 +31,16 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream in several batches.
 
-    A table of many files is streamed where it lies. One with too few is first dealt out over
-    more files, in no particular order.
+    A table of many files is streamed where it lies. One with too few is first copied, row for
+    row, into shorter files.
     """
     table, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        file_count = batches * max(table.rdd.getNumPartitions(), 1)
+        rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
         folder = f"{scratch_folder(spark)}/{name}"
-        table.repartition(file_count).write.parquet(folder)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        file_count = len(files.glob(spark, f"{folder}/part-*"))
     return watch_folder(spark, folder, schemas.INPUTS[name], math.ceil(file_count / batches))
 
 

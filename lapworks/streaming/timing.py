@@ -14,8 +14,8 @@ from lapworks.keys import CAR, CHAMPIONSHIP, LAP, SESSION
 from lapworks.operators.joins import attach
 from lapworks.silver.cleaning import first_versions, lap_versions, session_laps, unusable_laps
 from lapworks.sources.lake import Lake
-from lapworks.sources.workspace import run_together
 from lapworks.streaming.streams import append_and_recall, for_each_batch
+from lapworks.workspace import run_together
 
 
 def keep_laps_clean(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:

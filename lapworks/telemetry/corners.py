@@ -14,8 +14,8 @@ from lapworks.ingest.schedule import with_venue
 from lapworks.keys import LAP, PERSON, ROUND
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import with_row_number
-from lapworks.sources.workspace import checkpointed, written_copy
 from lapworks.telemetry.traces import samples_by_lap, with_distance
+from lapworks.workspace import checkpointed, written_copy
 
 
 @dataclass(frozen=True)

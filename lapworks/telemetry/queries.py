@@ -8,7 +8,7 @@ from lapworks.silver.cleaning import read_session_laps
 from lapworks.sources.inputs import read_input
 from lapworks.telemetry import traces
 from lapworks.telemetry.corners import rank_drivers_by_corner
-from lapworks.telemetry.segments import find_braking_zones
+from lapworks.telemetry.segments import find_braking_zones, time_in_gears
 from lapworks.telemetry.thinning import thin_traces
 
 
@@ -46,6 +46,12 @@ def speed_delta_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.compare_with_quickest(fastest)
 
 
+def mini_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose fastest lap was quickest over each 200 metres of the track, in every session."""
+    fastest = traces.fastest_lap_traces(*_laps_and_samples(spark, data_dir))
+    return traces.quickest_per_stretch(fastest)
+
+
 def simplify_speed_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest samples that draw each speed trace within 5 km/h."""
     return thin_traces(traces.fastest_lap_traces(*_laps_and_samples(spark, data_dir)))
@@ -56,6 +62,11 @@ def braking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_braking_zones(read_input(spark, data_dir, "car_samples"))
 
 
+def gear_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each car stayed in each gear, and how often it shifted up and down from it."""
+    return time_in_gears(read_input(spark, data_dir, "car_samples"))
+
+
 def corner_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each venue's corners from telemetry and rank the drivers by speed through each."""
     calendar = calendar_rounds(read_input(spark, data_dir, "event_schedule"))

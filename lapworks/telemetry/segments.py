@@ -1,4 +1,4 @@
-"""Cutting a car's samples into braking zones and into unbroken runs of logging."""
+"""Cutting a car's samples into braking zones, spells in a gear and unbroken runs of logging."""
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +36,30 @@ def find_braking_zones(samples: DataFrame, max_gap_s: int = 2) -> DataFrame:
     )
 
 
+def time_in_gears(samples: DataFrame, max_gap_s: int = 2) -> DataFrame:
+    """Each car's time in every gear and its shifts out of it. A longer gap counts for neither."""
+    by_time = over(CAR, ["session_time"])
+    return (
+        _distinct(samples.where("gear IS NOT NULL"), "gear")
+        .selectExpr(
+            *CAR,
+            "gear",
+            f"lead(gear) {by_time} AS next_gear",
+            f"lead(session_time) {by_time} - session_time AS held",
+        )
+        .where(f"held <= {max_gap_s * 10**9}")
+        .groupBy(*CAR, "gear")
+        .agg(
+            *named(
+                time_in_gear="sum(held)",
+                upshifts="count_if(next_gear > gear)",
+                downshifts="count_if(next_gear < gear)",
+            )
+        )
+        .selectExpr("*", f"time_in_gear / sum(time_in_gear) {over(CAR)} AS time_share")
+    )
+
+
 def find_logging_runs(samples: DataFrame, max_gap_s: int = 5) -> DataFrame:
     """Runs of samples at most `max_gap_s` apart. Between two runs the logger dropped out."""
     gap = f"unix_micros(sampled_at) - unix_micros(lag(sampled_at) {over(CAR, ['sampled_at'])})"

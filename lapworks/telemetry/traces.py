@@ -10,7 +10,8 @@ from lapworks.ingest.schedule import find_events
 from lapworks.keys import CAR, LAP, ROUND, SESSION
 from lapworks.operators.intervals import join_points_to_spans
 from lapworks.operators.joins import attach
-from lapworks.sources.workspace import checkpointed
+from lapworks.operators.ordering import top_rows
+from lapworks.workspace import checkpointed
 
 FULL_THROTTLE = 98
 _MINUTE_NS = 60 * 10**9
@@ -146,3 +147,24 @@ def compare_with_quickest(traces: DataFrame, spacing_m: int = 50) -> DataFrame:
         *SESSION, "mark_m", "speed AS reference_speed", "elapsed_s AS reference_elapsed_s"
     )
     return attach(marks, yardstick, [*SESSION, "mark_m"], "left")
+
+
+def quickest_per_stretch(traces: DataFrame, length_m: int = 200) -> DataFrame:
+    """The car that was quickest over each stretch of a session's track, and by what margin."""
+    at_start = f"if(mark_m = {length_m}, 0, lag(elapsed_s) {over(CAR, ['mark_m'])})"
+    stretches = (
+        resample_by_distance(traces, length_m)
+        .selectExpr(*CAR, "mark_m AS end_m", f"round(elapsed_s - {at_start}, 6) AS time_s")
+        .where("time_s > 0")
+    )
+    return (
+        top_rows(stretches, [*SESSION, "end_m"], ["time_s", "driver_number"], 2)
+        .groupBy(*SESSION, "end_m")
+        .agg(
+            *named(
+                driver_number="min_by(driver_number, row_order)",
+                time_s="min(time_s)",
+                margin_s="if(count(*) > 1, max(time_s) - min(time_s), NULL)",
+            )
+        )
+    )

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lapworks.sources import files
+from lapworks import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -16,7 +16,7 @@ from lapworks.silver.jobs import build_silver
 from lapworks.sources import landed
 from lapworks.sources.documents import read_csv, with_line_number, write_csv
 from lapworks.sources.folders import laps_by_file_name, scan_files
-from lapworks.sources.timing_files import import_timing_files, read_timing_files
+from lapworks.sources.timing_files import find_timing_files, import_timing_files
 from tests.builders import NOON, SECOND, frame, lap, values, write_file
 from tests.compare import assert_same_rows
 
@@ -113,7 +113,7 @@ def test_a_tree_is_read_by_file_name_and_column_name(spark, tmp_path):
     assert [(row, file.endswith(str(race))) for row, file in places] == [(0, True), (1, True)]
 
 
-@pytest.mark.parametrize("read", [scan_files, read_timing_files])
+@pytest.mark.parametrize("read", [scan_files, find_timing_files])
 def test_a_tree_without_a_matching_file_fails(spark, tmp_path, read):
     write_file(tmp_path / "laps.parquet.bak", schemas.BRONZE_LAPS, [lap()])
     for folder in (tmp_path, tmp_path / "absent"):
@@ -140,11 +140,11 @@ def test_files_saved_from_pandas_are_imported_despite_drifting_types(lake, tmp_p
     sprint = sprint.assign(LapNumber=2, Compound=None, Deleted=False, LapStartDate=datetime.min)
     sprint.astype({"LapTime": "timedelta64[ms]"}).to_parquet(folder / "sprint_laps.parquet")
 
-    laps = import_timing_files(lake, str(tmp_path / "archive"), series_id=8)
+    laps = import_timing_files(lake, find_timing_files(lake.spark, str(folder.parent)), series_id=8)
     assert values(laps, *SESSION, "lap_seq", "lap_time", "tyre_compound", "is_deleted") == [
         (8, 2026, 3, "R", 1, 90 * SECOND, "SOFT", None),
         (8, 2026, 3, "R", 2, None, "SOFT", None),
-        (8, 2026, 3, "S", 1, 90 * SECOND, None, False),
+        (8, 2026, 3, "S", 2**32 + 1, 90 * SECOND, None, False),
     ]
     first = laps.where("data_source = 'api' AND is_reconstructed AND track_position = 1")
     assert values(first, "session_time", "unix_seconds(lap_start_date)") == [

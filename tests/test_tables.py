@@ -9,7 +9,7 @@ import pytest
 from lapworks.keys import ROUND
 from lapworks.schemas import ROUND_KEY
 from lapworks.sources.tables import Table
-from lapworks.sources.workspace import scratch_folder, shared_folder
+from lapworks.workspace import scratch_folder, shared_folder
 from tests.builders import frame, values
 
 SCHEMA = {**ROUND_KEY, "note": "string"}
