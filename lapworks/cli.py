@@ -103,12 +103,9 @@ def _ingest(args: Arguments) -> None:
     policy = IngestPolicy(
         args.session_types, not args.no_skip, args.force, not args.no_fallback, args.backfill
     )
-    lake = _lake(args)
-    ingest = Ingest.from_folder(lake, args.inputs, args.run_time, args.seasons, policy)
-    result = ingest.run(args.run_id)
-    if waiting := lake.not_started.read(args.seasons).count():
-        log.warning("%d championship(s) have not started; see %s", waiting, lake.not_started.path)
-    result.raise_on_failure()
+    ingest = Ingest.from_folder(_lake(args), args.inputs, args.run_time, args.seasons, policy)
+    ingest.run(args.run_id).raise_on_failure()
+    require_rows(ingest.completed(), "completed round in the schedule")
 
 
 @_command("import-files", "folder", *_LAKE, "--series")

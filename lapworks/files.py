@@ -3,6 +3,8 @@
 They go through Hadoop's file system layer, so every path that Spark can read works here too.
 """
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same in any later job."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that records a fact."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None if there is no such file."""
     file_system, location = resolve(spark, path)
-    file_system.create(location).close()
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

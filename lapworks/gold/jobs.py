@@ -15,7 +15,7 @@ from lapworks.gold.classification import classify_sessions
 from lapworks.gold.standings import rank_drivers, rank_teams
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.sources.documents import write_json_arrays
-from lapworks.sources.inputs import Seasons, in_seasons, read_parquet, require_rows
+from lapworks.sources.inputs import Seasons, has_rows, in_seasons, read_parquet, require_rows
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import Table
 from lapworks.workspace import run_together
@@ -24,7 +24,7 @@ from lapworks.workspace import run_together
 def load_silver(lake: Lake, seasons: Seasons = None, fallback_file: str | None = None) -> DataFrame:
     """The chosen seasons' stored silver or, if there is none, one named Parquet file."""
     stored = lake.silver.read(seasons)
-    if not stored.isEmpty():
+    if has_rows(stored):
         return stored
     if fallback_file is None or not files.exists(lake.spark, fallback_file):
         raise MissingInputError("found no silver laps, and no file to read instead")

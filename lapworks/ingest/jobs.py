@@ -1,5 +1,6 @@
 """The ingest job: choose sessions, store their laps in bronze, and record every attempt."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -21,12 +22,15 @@ from lapworks.ingest.selection import (
     session_states,
 )
 from lapworks.keys import CHAMPIONSHIP, SESSION
-from lapworks.sources.inputs import Seasons, in_seasons, input_path, read_parquet
+from lapworks.sources.inputs import Seasons, has_rows, in_seasons, input_path, read_parquet
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import new_run_id
-from lapworks.workspace import run_together, written_copy
+from lapworks.workspace import checkpointed, run_together, written_copy
 
 DATA_SOURCE = "timing_feed"
+_NAMES_IN_WARNING = 20
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -83,30 +87,32 @@ class Ingest:
     def run(self, run_id: str | None = None) -> IngestResult:
         """Plan and store. Repeating a `run_id` finishes that run and chooses nothing new."""
         run_id = run_id or new_run_id()
-        plan, _ = run_together(self.lake.spark, lambda: self.plan(run_id), self.report_not_started)
+        plan, _ = run_together(self.lake.spark, lambda: self.plan(run_id), self._warn_not_started)
         return self.store(plan, run_id)
 
     def completed(self) -> DataFrame:
         """The rounds that this ingest may choose from."""
         return completed_rounds(self._schedule(), self.run_time)
 
+    def not_started(self) -> DataFrame:
+        """The championships in the schedule or the feed that have no completed round."""
+        listed, delivered = (rows.select(CHAMPIONSHIP) for rows in (self._schedule(), self._feed()))
+        return listed.union(delivered).distinct().join(self.completed(), CHAMPIONSHIP, "left_anti")
+
     def plan(self, run_id: str) -> DataFrame:
-        """Choose the run's sessions and record the choice, so that a restart keeps to it."""
+        """Choose the run's sessions and record them, if any, so that a restart keeps to them."""
+        plans = self.lake.ingest_plans
+        if recorded := plans.load_of(run_id):
+            return plans.rows_of(recorded)
         expected = expected_sessions(self.completed(), self.policy.session_types)
         states = session_states(expected, self.lake.bronze.read(self.seasons), self._feed())
-        plans = self.lake.ingest_plans
-        return plans.rows_of(plans.append(choose_sessions(states, self.policy), run_id))
-
-    def report_not_started(self) -> None:
-        """List in `lake.not_started` the championships that have no completed round."""
-        listed = self._schedule().selectExpr(*CHAMPIONSHIP).distinct()
-        waiting = listed.join(self.completed(), CHAMPIONSHIP, "left_anti")
-        self.lake.not_started.replace(waiting, listed)
+        chosen = checkpointed(choose_sessions(states, self.policy).selectExpr(*plans.schema))
+        return plans.rows_of(plans.append(chosen, run_id)) if has_rows(chosen) else chosen
 
     def store(self, plan: DataFrame, run_id: str) -> IngestResult:
         """Write the planned sessions in one load, then replace their championships' manifests."""
         bronze = self.lake.bronze
-        if plan.isEmpty():
+        if not has_rows(plan):
             return IngestResult(bronze.rows_of(), self.lake.manifest.rows_of())
         attempts = self._with_skip_flag(plan)
         due = attempts.where("NOT is_skipped")
@@ -131,6 +137,14 @@ class Ingest:
         saved = self.lake.manifest.upsert(manifest, run_id)
         return IngestResult(written, self.lake.manifest.rows_of(saved))
 
+    def _warn_not_started(self) -> None:
+        waiting = self.not_started().orderBy(*CHAMPIONSHIP).take(_NAMES_IN_WARNING + 1)
+        if waiting:
+            names = [f"series {series} in {season}" for series, season in waiting]
+            if len(names) > _NAMES_IN_WARNING:
+                names[-1] = "and more, which Ingest.not_started lists"
+            log.warning("no completed round, so nothing to ingest, for %s", ", ".join(names))
+
     def _with_skip_flag(self, plan: DataFrame) -> DataFrame:
         """Look at bronze once more, since another run may have stored a session meanwhile."""
         if not self.policy.keeps_stored:

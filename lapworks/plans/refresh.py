@@ -51,7 +51,7 @@ class Refresh:
                 continue
             log.info("%s: running stage %s", self.run_id, stage)
             self._run_stage(stage)
-            files.touch(lake.spark, marker)
+            files.write_marker(lake.spark, marker)
 
     def summary(self) -> DataFrame:
         """Per championship, the size of each layer as stored, and who leads."""

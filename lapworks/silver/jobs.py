@@ -15,8 +15,8 @@ from lapworks.workspace import run_together, written_copy
 
 def load_bronze(lake: Lake, seasons: Seasons = None) -> DataFrame:
     """Bronze of the chosen seasons. Fails if it is empty or lacks a column that silver needs."""
-    if lake.bronze.history is not None:
-        require_columns(lake.spark, lake.bronze_history, schemas.TYPED_LAP)
+    if history := lake.history_path():
+        require_columns(lake.spark, history, schemas.TYPED_LAP)
     return require_rows(lake.bronze.read(seasons), "bronze laps")
 
 

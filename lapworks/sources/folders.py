@@ -8,6 +8,7 @@ from lapworks.functions.clauses import named
 from lapworks.functions.paths import file_name
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.schemas import BRONZE_LAPS, Schema, ddl
+from lapworks.sources.inputs import has_rows
 
 
 def scan_files(
@@ -24,7 +25,7 @@ def scan_files(
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
             .parquet(path)
         )
-        if not rows.isEmpty() or rows.inputFiles():
+        if has_rows(rows) or rows.inputFiles():
             return rows.selectExpr(
                 "*", "_metadata.file_path AS source_file", "_metadata.row_index AS source_row"
             )

@@ -38,9 +38,14 @@ def in_seasons(rows: DataFrame, seasons: Seasons) -> DataFrame:
     return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is a row. It stops at the first, where `isEmpty` starts a task per split."""
+    return bool(rows.selectExpr("1").take(1))
+
+
 def require_rows(rows: DataFrame, what: str) -> DataFrame:
     """Stop a job that has nothing to work on, before it publishes anything."""
-    if rows.isEmpty():
+    if not has_rows(rows):
         raise MissingInputError(f"found no {what}")
     return rows
 

@@ -28,7 +28,7 @@ class Lake:
     """The bronze, silver and gold layers under `root`, a local path or a URI.
 
     `bronze_history` names Parquet laps that were stored before this lake existed. They count as
-    part of bronze and are never changed.
+    part of bronze and are never changed. The lake remembers them, so naming them once is enough.
     """
 
     spark: SparkSession
@@ -50,12 +50,25 @@ class Lake:
         kinds = (property, cached_property)
         return [name for name, member in vars(cls).items() if isinstance(member, kinds)]
 
+    def history_path(self) -> str | None:
+        """Where the laps from before this lake lie, if there are any."""
+        marker = self.path("bronze/history")
+        recorded = files.read_marker(self.spark, marker)
+        if not self.bronze_history or not files.exists(self.spark, self.bronze_history):
+            return recorded or None
+        given = files.full_path(self.spark, self.bronze_history)
+        if not recorded:
+            files.write_marker(self.spark, marker, given)
+        elif recorded != given:
+            raise ValueError(f"this lake's bronze history is {recorded}, not {given}")
+        return given
+
     @cached_property
     def bronze(self) -> Table:
         """Raw laps, replaceable by session. `stored_as` says if a row is the race's or sprint's."""
         history = None
-        if self.bronze_history and files.exists(self.spark, self.bronze_history):
-            history = read_parquet(self.spark, self.bronze_history, schemas.BRONZE_LAPS)
+        if path := self.history_path():
+            history = read_parquet(self.spark, path, schemas.BRONZE_LAPS)
             history = history.selectExpr("*", f"{race_or_sprint('session_type')} AS stored_as")
         return Table(
             self.spark,
@@ -68,7 +81,6 @@ class Lake:
 
     ingest_plans = _table("bronze/plans", schemas.INGEST_PLAN)
     manifest = _table("bronze/manifest", schemas.MANIFEST, key=PROGRAMME)
-    not_started = _table("bronze/not_started", schemas.CHAMPIONSHIP_KEY)
     held_laps = _table("bronze/held_laps", schemas.FEED_LAPS)
     landed_laps = _table("bronze/landed_laps", schemas.LANDED_LAPS)
     broken_lines = _table("bronze/broken_lines", schemas.BROKEN_LINES)

@@ -131,7 +131,7 @@ class Table:
         folders = self._live_folders(loads, seasons)
         spent = [name for name, number in folders.items() if (number, basename(name)) not in in_use]
         for folder in spent:
-            files.touch(self.spark, f"{folder}/_RETIRED")
+            files.write_marker(self.spark, f"{folder}/_RETIRED")
         return spent
 
     def compact(self, seasons: Seasons = None) -> list[str]:

@@ -33,7 +33,7 @@ class CornerSettings:
     bins: int = 100
     reach: int = 3
     apex_reach: int = 1
-    min_dip: float = 0.03
+    min_dip: float = 0.02
     max_speed: float = 450.0
     max_step: float = 0.06
 

@@ -78,11 +78,26 @@ def test_first_run_without_any_bronze(ingest, tmp_path):
     assert inventory(lake) == []
     replace(ingest, lake=lake).run().raise_on_failure()
     assert inventory(lake) == [("R", 4, 2), ("S", 3, 2)]
-    assert values(lake.not_started.read(), "series_id", "season") == [(1, 2027)]
 
 
-def test_seasons_limit_the_run(ingest):
+def test_the_lake_remembers_its_history(ingest):
+    assert inventory(ingest.lake) == inventory(replace(ingest.lake, bronze_history=None)) != []
+    with pytest.raises(ValueError, match="bronze history"):
+        inventory(replace(ingest.lake, bronze_history=ingest.feed_path))
+
+
+def test_a_season_that_has_not_started_is_reported_and_left_alone(ingest, caplog):
+    assert values(ingest.not_started(), "series_id", "season") == [(1, 2027)]
     assert replace(ingest, seasons=[2027]).run().manifest.isEmpty()
+    assert "series 1 in 2027" in caplog.text
+
+
+def test_a_run_after_a_backfill_writes_nothing(ingest):
+    backfill = replace(ingest, policy=IngestPolicy(backfill=True))
+    assert sessions(backfill.run().laps) == [("R", 1), ("R", 2), ("S", 1)]
+    before = set(Path(ingest.lake.root).rglob("*"))
+    backfill.run()
+    assert set(Path(ingest.lake.root).rglob("*")) == before
 
 
 def test_repeated_runs_catch_up_and_then_add_nothing(ingest):

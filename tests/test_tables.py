@@ -47,6 +47,15 @@ def test_replace_clears_the_named_championships_and_no_others(table, notes):
     assert values(before, "note") == ["a", "b", "c", "d"]
 
 
+def test_matching_rows_are_read_from_their_own_seasons_only(table, notes):
+    stored = [(1, 2025, 1, "a"), (1, 2026, 1, "b"), (2, 2026, 2, "c"), (3, 2026, 3, "d")]
+    table.append(notes(*stored, (4, 2026, 1, "e")))
+    wanted = notes((1, 2026, 1), (3, 2026, 3), (3, 2026, 3), (1, 2027, 1))
+    assert values(table.read_matching(wanted, ROUND), "note") == ["b", "d"]
+    assert all("season=2026" in name for name in table.read_near(wanted).inputFiles())
+    assert table.read_matching(notes(), ROUND).isEmpty()
+
+
 def test_a_failed_write_changes_nothing(table, notes):
     table.append(notes((1, 2026, 1, "old")))
     new = notes((1, 2026, 1, "new"), (1, 2026, 2, "fails"))
