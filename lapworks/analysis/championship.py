@@ -55,7 +55,7 @@ def countback_table(results: DataFrame) -> DataFrame:
         .with_totals(overall={"level": "count(*)"}, within=["points"])
         .rows.selectExpr(
             *ENTRANT,
-            *("points", "wins", "best_place"),
+            "points", "wins", "best_place",
             "level > 1 AS is_tied",
             "ahead + 1 AS row_order",
         )

@@ -36,9 +36,9 @@ def revisions(official: DataFrame) -> DataFrame:
         .where("old <> new")
         .selectExpr(
             *CAR,
-            *("result_id", "published_at"),
-            *("old.place AS old_place", "new.place AS new_place"),
-            *("old.status AS old_status", "new.status AS new_status"),
+            "result_id", "published_at",
+            "old.place AS old_place", "new.place AS new_place",
+            "old.status AS old_status", "new.status AS new_status",
             f"if({SCORING_SESSION}, {points_change}, 0) AS points_change",
         )
     )

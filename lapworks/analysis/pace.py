@@ -17,9 +17,9 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
     accepted = laps.where("is_personal_best AND lap_time IS NOT NULL")
     return keep_first(accepted, CAR, ["lap_time", "lap_number"]).selectExpr(
         *CAR,
-        *("driver", "team", "lap_number", "lap_time", "session_time"),
+        "driver", "team", "lap_number", "lap_time", "session_time",
         *SECTOR_TIMES,
-        *("speed_st", "tyre_compound", "tyre_life"),
+        "speed_st", "tyre_compound", "tyre_life",
     )
 
 
@@ -92,7 +92,7 @@ def lap_records(laps: DataFrame, completed: DataFrame) -> DataFrame:
         .where("old_record IS NULL OR lap_time < old_record")
         .selectExpr(
             *ROUND,
-            *("venue", "event_ts", "driver_number", "driver", "lap_number", "lap_time"),
+            "venue", "event_ts", "driver_number", "driver", "lap_number", "lap_time",
             "old_record - lap_time AS improvement",
             f"lead(lap_time) {over(venue, in_time)} IS NULL AS is_current",
         )

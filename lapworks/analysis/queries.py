@@ -16,7 +16,7 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_top5(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five of every session's official classification."""
+    """A short preview of each session: its top five by the latest official results."""
     return official.top_finishers(read_input(spark, data_dir, "session_results"))
 
 
@@ -26,112 +26,112 @@ def result_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qualifying_vs_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many places each driver gains or loses between qualifying and the race in a season."""
+    """Tell strong racers from strong qualifiers by the places they make up in a season."""
     listed = read_input(spark, data_dir, "session_results")
     return official.places_gained_in_races(_results(spark, data_dir), listed)
 
 
 def team_standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams' championship with points going to the team raced for in each session."""
+    """Rank the teams so that a driver who moves leaves their earlier points behind."""
     return championship.team_table(_results(spark, data_dir))
 
 
 def standings_countback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivers' championship with ties broken by the better race results."""
+    """Rank the drivers as the sport does: level points go to more wins, then more seconds."""
     return championship.countback_table(_results(spark, data_dir))
 
 
 def scoring_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How points and standings move from the classic rules, which lose sprints, to corrected."""
+    """Show what switching from the classic to the corrected rules would do to every driver."""
     classic = scored_cars(classic_laps(read_input(spark, data_dir, "bronze_laps")))
     return championship.compare_scorings(classic, _results(spark, data_dir))
 
 
 def standings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivers' championship as it stood after every round."""
+    """The data for a title-race chart: every total, rank and gap, round by round."""
     return championship.table_after_each_round(_results(spark, data_dir))
 
 
 def title_contention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who can still win each championship, given the points left on its calendar."""
+    """Say who is out of the title race and who has already sealed it."""
     calendar = calendar_rounds(read_input(spark, data_dir, "event_schedule"))
     return championship.title_chances(_results(spark, data_dir), calendar)
 
 
 def rescore_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drivers' championship under other points tables."""
+    """Answer who would have been champion under each alternative way of scoring."""
     schemes = read_input(spark, data_dir, "points_schemes")
     return championship.tables_under_schemes(_results(spark, data_dir), schemes)
 
 
 def season_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's entry list per session type, with the rounds that every entry missed."""
+    """An attendance sheet: who was entered in each season and which rounds they skipped."""
     return careers.entry_lists(read_session_laps(spark, data_dir))
 
 
 def driver_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which team each driver raced for, from when until when."""
+    """Validity ranges of who drove for whom, for looking up a team as of any race."""
     return careers.team_spells(_results(spark, data_dir))
 
 
 def driver_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's record across the seasons of a series."""
+    """Starts, wins, podiums and scoring streaks per person, for profile pages."""
     return careers.career_records(_results(spark, data_dir))
 
 
 def teammate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's season record of race finishes against teammates."""
+    """Head-to-head scores within each team, where the car is the same for all."""
     return careers.teammate_records(_results(spark, data_dir))
 
 
 def driver_fastest_lap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole record of each driver's quickest valid lap in each session."""
+    """Each car's best accepted lap with its sectors and tyres, and its gap to the top."""
     return pace.with_gap_to_best(pace.fastest_laps(read_session_laps(spark, data_dir)))
 
 
 def ideal_lap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's best possible lap from their best three sectors, beside their real best."""
+    """How much time each car left unused by not stringing its best sectors together."""
     return pace.ideal_laps(read_session_laps(spark, data_dir))
 
 
 def race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's typical pace and consistency on green-flag laps."""
+    """Compare the cars on undisturbed laps only: median, mean, spread and ratio to the best."""
     return pace.typical_pace(read_session_laps(spark, data_dir))
 
 
 def speed_trap_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three fastest cars through each speed trap in every session."""
+    """A podium of top speeds at each of a session's four measuring points."""
     return pace.trap_leaders(read_session_laps(spark, data_dir))
 
 
 def circuit_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The succession of race lap records at each venue of each series."""
+    """Trace how each track's lap record fell over the years, and who holds it now."""
     completed = completed_rounds(read_input(spark, data_dir, "event_schedule"), RUN_TIME)
     return pace.lap_records(read_session_laps(spark, data_dir), completed)
 
 
 def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tyre stint, with its laps, tyres and pace."""
+    """Describe every set of tyres that a car ran: when, how long and how quick."""
     return tyres.stints(read_session_laps(spark, data_dir))
 
 
 def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pit stop with its time in the lane and its tyre change."""
+    """Time every visit to the pit lane, rank it in its session and note the tyres swapped."""
     return tyres.pit_visits(read_session_laps(spark, data_dir))
 
 
 def tyre_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the tyre sequences used in each race."""
+    """Show which order of compounds paid off in each race."""
     return tyres.strategy_results(read_session_laps(spark, data_dir))
 
 
 def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lap time lost per lap of tyre age, for each compound in each race."""
+    """Fit how quickly each compound wore in each race, in seconds per lap."""
     return tyres.degradation(read_session_laps(spark, data_dir))
 
 
 def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running order, gaps and places gained on every lap of every race and sprint."""
+    """Reconstruct the order on track at every crossing of the line, with intervals."""
     return race.chart_laps(read_session_laps(spark, data_dir))
 
 
@@ -141,10 +141,10 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drivers who pitted shortly before the car ahead, and whether that won them the place."""
+    """Check how often stopping just before the car in front got a driver past it."""
     return race.undercuts(read_session_laps(spark, data_dir))
 
 
 def caution_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's periods under a safety car or red flag."""
+    """Work out from the cars' laps when racing was neutralised, and for how long."""
     return race.interruptions(read_session_laps(spark, data_dir))

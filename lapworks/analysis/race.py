@@ -89,7 +89,7 @@ def undercuts(laps: DataFrame, reply_laps: int = 3) -> DataFrame:
         WHEN own < theirs THEN 'ahead' WHEN own > theirs THEN 'behind' ELSE 'unknown' END"""
     return attempts.selectExpr(
         *ROUND,
-        *("driver_number", "lap_number", "rival_number", "rival_lap", "gap_before"),
+        "driver_number", "lap_number", "rival_number", "rival_lap", "gap_before",
         f"{outcome} AS outcome",
     )
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
-    *("sources", "ingest", "silver", "gold", "plans"),
-    *("quality", "analysis", "telemetry", "models", "streaming"),
+    "sources", "ingest", "silver", "gold", "plans",
+    "quality", "analysis", "telemetry", "models", "streaming",
 )
 
 

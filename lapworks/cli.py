@@ -95,8 +95,8 @@ def _refresh_changed(args: Arguments) -> None:
 
 
 @_command(
-    *("ingest", *_LAKE, "--inputs", "--seasons", "--run-time", "--run-id", "--session-types"),
-    *("--no-skip", "--force", "--no-fallback", "--backfill"),
+    "ingest", *_LAKE, "--inputs", "--seasons", "--run-time", "--run-id", "--session-types",
+    "--no-skip", "--force", "--no-fallback", "--backfill",
 )
 def _ingest(args: Arguments) -> None:
     """Store each championship's newest missing race and sprint in bronze."""

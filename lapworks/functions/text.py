@@ -3,9 +3,9 @@
 # The code points that have Unicode's White_Space property.
 _WHITE_SPACE_CODES = (
     *range(0x0009, 0x000E),
-    *(0x0020, 0x0085, 0x00A0, 0x1680),
+    0x0020, 0x0085, 0x00A0, 0x1680,
     *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 

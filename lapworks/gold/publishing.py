@@ -63,7 +63,7 @@ def publish_leaders(
         .selectExpr(
             *CHAMPIONSHIP,
             "document.leader.position AS leader_position",
-            *("document.leader.driver", "document.leader.team", "document.leader.points"),
+            "document.leader.driver", "document.leader.team", "document.leader.points",
             "document.lastUpdated AS last_updated",
             "value AS leader_json",
         )
@@ -123,5 +123,5 @@ def read_standings_csv(lake: Lake) -> DataFrame:
     return drivers.unionByName(teams, allowMissingColumns=True).selectExpr(
         "export_name",
         *CHAMPIONSHIP,
-        *("line_number", "csv_index", "driver_number", "driver", "team", "points"),
+        "line_number", "csv_index", "driver_number", "driver", "team", "points",
     )

@@ -48,31 +48,31 @@ def session_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the stored reports into each drivers' championship and publish it."""
+    """Total each car number's points from the stored reports, rank them and publish the table."""
     lake = _lake_with_reports(spark, data_dir)
     return jobs.store_driver_standings(lake, jobs.load_reports(lake))
 
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the drivers' totals into each teams' championship and publish it."""
+    """Credit each driver's season total to their first team, rank the teams and publish them."""
     drivers = driver_totals(session_reports(_silver(spark, data_dir)))
     return jobs.store_team_standings(Lake.scratch(spark, data_dir), checkpointed(drivers))
 
 
 def publish_leader(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each championship's leader as a JSON document for the website."""
+    """Write the small JSON file from which the website shows who is on top, and read it back."""
     return publishing.publish_leaders(_lake_with_reports(spark, data_dir), RUN_TIME)
 
 
 def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each session report as one ordered JSON array, and parse the arrays again."""
+    """Give the website one JSON file per session in finishing order, and parse the files again."""
     lake = _lake_with_reports(spark, data_dir)
     publishing.publish_reports(lake, jobs.load_reports(lake))
     return publishing.read_published_reports(lake)
 
 
 def standings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export driver and team standings as ordered CSV, and read both back."""
+    """Write both championship tables as CSV that opens in rank order, and read them back."""
     lake = Lake.scratch(spark, data_dir)
     drivers = rank_drivers(session_reports(_silver(spark, data_dir)))
     publishing.export_standings_csv(lake, drivers, rank_teams(drivers))

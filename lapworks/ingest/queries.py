@@ -17,13 +17,13 @@ def _ingest(spark: SparkSession, data_dir: str, **switches: bool) -> Ingest:
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each championship's newest missing race and sprint that have laps; return the laps."""
+    """The routine ingest: add the latest available race and sprint that bronze lacks."""
     laps = _ingest(spark, data_dir).run().laps
     return laps.selectExpr(
         "lap_seq",
         *SESSION,
-        *("driver", "driver_number", "team", "session_time", "lap_time", "lap_start_date"),
-        *("track_status", "event_name", "ingested_at_utc"),
+        "driver", "driver_number", "team", "session_time", "lap_time", "lap_start_date",
+        "track_status", "event_name", "ingested_at_utc",
     )
 
 
@@ -35,7 +35,7 @@ def ingest_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_name",
         "rows_written",
         "substring_index(run_status, ':', 1) AS outcome",
-        *("run_status", "file_path", "ingested_at_utc"),
+        "run_status", "file_path", "ingested_at_utc",
     )
 
 
@@ -56,7 +56,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which round every ingest setting would fetch next, without writing anything."""
+    """Preview an ingest under every combination of switches before committing to one."""
     states = selection.session_states(
         selection.expected_sessions(completed_schedule(spark, data_dir)),
         read_input(spark, data_dir, "bronze_laps"),
@@ -66,17 +66,17 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completed_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rounds that have taken place, ranked newest first for ingest."""
+    """The part of the calendar that lies in the past, in the order ingest works through it."""
     return completed_rounds(read_input(spark, data_dir, "event_schedule"), RUN_TIME)
 
 
 def lookup_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each championship's event by a part of its name or place."""
+    """Turn part of a venue's name into a round number, so that users need not know it."""
     return find_events(read_input(spark, data_dir, "event_schedule"), SEARCH_TERMS)
 
 
 def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions stored in bronze, with size, file name and latest ingest time."""
+    """What has been ingested so far: a line per session with row count, file name and time."""
     return inventory.describe_sessions(read_input(spark, data_dir, "bronze_laps"))
 
 
@@ -87,12 +87,12 @@ def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count past attempts, telling real failures from requests for sessions that never were."""
+    """Tally the ingest log, so that only the failures worth a retry stand out."""
     return manifests.summarise_attempts(read_input(spark, data_dir, "ingest_log"))
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the logged row counts against what bronze really holds."""
+    """Catch lost or unlogged sessions by comparing the ingest log with stored row counts."""
     return manifests.reconcile_with_bronze(
         read_input(spark, data_dir, "ingest_log"), read_input(spark, data_dir, "bronze_laps")
     )

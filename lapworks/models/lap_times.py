@@ -62,6 +62,6 @@ def predict(rows: DataFrame, model_path: str) -> DataFrame:
     change = clipped("prediction", -2 * _LIMIT, 2 * _LIMIT)
     return MODEL.score(rows, model_path).selectExpr(
         *ROUND,
-        *("driver_number", "lap_number", "actual_s", "baseline_s"),
+        "driver_number", "lap_number", "actual_s", "baseline_s",
         f"usual_s * exp({change} / 100) AS predicted_s",
     )

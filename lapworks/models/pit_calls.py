@@ -22,9 +22,9 @@ MODEL = LinearModel(
         *(f"run_length = {laps}" for laps in (1, 2, 3)),
         *(f"tyre_compound = '{name}'" for name in COMPOUNDS),
         *(f"int(tyre_compound = '{name}') * {_AGE}" for name in COMPOUNDS),
-        *("stint = 2", "stint > 2", "fresh_tyre", "after_caution"),
+        "stint = 2", "stint > 2", "fresh_tyre", "after_caution",
         f"{_ON_FIRST_SET} * {_LAP}",
-        *("field_stops = 0", f"int(field_stops = 0) * {_LAP}", "sqrt(field_stops)"),
+        "field_stops = 0", f"int(field_stops = 0) * {_LAP}", "sqrt(field_stops)",
         f"{_ON_FIRST_SET} * sqrt(field_stops)",
         "sqrt(field_pitting)",
     ],
@@ -40,7 +40,7 @@ def examples(laps: DataFrame) -> DataFrame:
         .selectExpr("*", "pit_in_time IS NOT NULL AS pitted")
         .selectExpr(
             *LAP,
-            *("pitted", "stint", "tyre_compound", "tyre_life", "fresh_tyre"),
+            "pitted", "stint", "tyre_compound", "tyre_life", "fresh_tyre",
             f"lap_number - coalesce({last_stop}, 0) AS run_length",
             f"lag({UNDER_CAUTION}) {over(CAR, ['lap_number'])} AS after_caution",
         )

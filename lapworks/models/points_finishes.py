@@ -41,7 +41,7 @@ def examples(results: DataFrame, official: DataFrame) -> DataFrame:
         .join(qualifying_places(official), [*ROUND, "driver_number"], "left")
         .selectExpr(
             *ROUND,
-            *("driver_number", "qualifying_place", "points > 0 AS scored"),
+            "driver_number", "qualifying_place", "points > 0 AS scored",
             f"avg(place) {earlier} AS usual_place",
             f"sum(if(points > 0, 1, -1)) {earlier} / (count(*) {earlier} + 1) AS scoring_form",
         )

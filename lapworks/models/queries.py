@@ -26,17 +26,17 @@ def _held_out_predictions(task: ModuleType, examples: DataFrame) -> DataFrame:
 
 
 def driver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate drivers across seasons, after every race, against the strength of the field."""
+    """Give every person an Elo-style rating, in which beating a strong field counts for more."""
     return rate_drivers(car_results(read_session_laps(spark, data_dir)))
 
 
 def driver_pace_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each driver's own pace from that of the tracks and conditions they raced in."""
+    """Put drivers who never met on one scale of pace, by factoring out each race's conditions."""
     return pace_factors(read_session_laps(spark, data_dir))
 
 
 def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the drivers who can be compared through chains of shared teams."""
+    """Find who is linked to whom as a teammate of a teammate, and by how many steps."""
     return connected_drivers(car_results(read_session_laps(spark, data_dir)))
 
 
@@ -63,6 +63,6 @@ def impute_trap_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster racing laps into four styles by speed, throttle and brake use."""
+    """Sort clean laps into four kinds by k-means on their speed and pedal use."""
     laps = read_session_laps(spark, data_dir).where("is_clean")
     return cluster_laps(summarise_laps(laps, read_input(spark, data_dir, "car_samples")))

@@ -76,11 +76,11 @@ class Refresh:
             .fillna(0, list(layers))
             .selectExpr(
                 *CHAMPIONSHIP,
-                *("ingested_rows", "bronze_rows", "silver_rows", "report_rows"),
+                "ingested_rows", "bronze_rows", "silver_rows", "report_rows",
                 "leader.driver_number AS leader_number",
                 "leader.driver AS leader_driver",
                 "leader.points AS leader_points",
-                *("top_team", "top_team_points"),
+                "top_team", "top_team_points",
             )
         )
 

@@ -13,14 +13,14 @@ from lapworks.silver.cleaning import CLEANED
 
 # The columns in which a missing value is worth a look, in the order they are reported.
 INSPECTED_COLUMNS = (
-    *("session_time", "driver", "driver_number", "lap_time", "lap_number", "stint"),
-    *("pit_out_time", "pit_in_time", "speed_i1", "speed_i2", "speed_st", "speed_fl"),
-    *("is_personal_best", "tyre_life", "fresh_tyre", "team", "track_status", "track_position"),
-    *("event_name", "session_type"),
+    "session_time", "driver", "driver_number", "lap_time", "lap_number", "stint",
+    "pit_out_time", "pit_in_time", "speed_i1", "speed_i2", "speed_st", "speed_fl",
+    "is_personal_best", "tyre_life", "fresh_tyre", "team", "track_status", "track_position",
+    "event_name", "session_type",
 )
 CATEGORICAL_COLUMNS = (
-    *("tyre_compound", "fresh_tyre", "team"),
-    *("season", "round_number", "event_name", "session_type"),
+    "tyre_compound", "fresh_tyre", "team",
+    "season", "round_number", "event_name", "session_type",
 )
 
 

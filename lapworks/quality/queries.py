@@ -10,42 +10,42 @@ from lapworks.sources.inputs import read_input
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type, null count and filled count of every bronze column in every championship."""
+    """Show how complete each raw column is per championship, to spot a feed that went quiet."""
     return profile.column_profile(read_input(spark, data_dir, "bronze_laps"))
 
 
 def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze laps that lack a value in an inspected column, naming those columns."""
+    """Point to the very laps behind the null counts, with the gaps that each one has."""
     return profile.rows_with_nulls(read_input(spark, data_dir, "bronze_laps"))
 
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the surplus bronze rows under the classic lap key and under stricter ones."""
+    """Measure how many rows each definition of a repeated lap would throw away."""
     return profile.surplus_rows(read_input(spark, data_dir, "bronze_laps"))
 
 
 def driver_lap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count laps per driver code as delivered, which exposes stray spellings."""
+    """Rank the raw driver codes by laps; misspelt ones sink to the bottom and are marked."""
     return profile.laps_per_spelling(read_input(spark, data_dir, "bronze_laps"))
 
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count laps per cleaned value of each categorical column."""
+    """Give the frequency of every compound, team, event and the like, to reveal odd values."""
     return profile.laps_per_value(read_input(spark, data_dir, "bronze_laps"))
 
 
 def lap_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cars with missing laps, a stuck clock or sectors that don't add up."""
+    """Name the cars whose timing cannot be trusted, and count each kind of fault."""
     return audits.faulty_cars(read_session_laps(spark, data_dir))
 
 
 def lap_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag laps at racing speed whose time is far from their session's median."""
+    """Pick out green-flag laps so unusual that a spin or a timing error is the likely cause."""
     return audits.outlying_laps(read_session_laps(spark, data_dir))
 
 
 def report_vs_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile places derived from laps with the official results, which know of penalties."""
+    """Show where the order on the road differs from the one the stewards published."""
     return audits.compare_with_official(
         car_results(read_session_laps(spark, data_dir)),
         current_results(read_input(spark, data_dir, "session_results")),
@@ -53,12 +53,12 @@ def report_vs_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate lap time percentiles per season and tyre compound."""
+    """Sketch the spread of lap times on each compound in each year, without a sort."""
     return sketches.lap_time_percentiles(read_input(spark, data_dir, "bronze_laps"))
 
 
 def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate numbers of distinct drivers and teams, per season and overall."""
+    """Estimate how many people and teams took part, from sketches that merge across years."""
     return sketches.distinct_drivers_and_teams(read_input(spark, data_dir, "bronze_laps"))
 
 

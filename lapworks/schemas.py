@@ -191,8 +191,8 @@ LIVE_LAPS = {
 LAP_VERSIONS = pick(
     LIVE_LAPS,
     [
-        *("lap_seq", *CAR_KEY, "driver", "team"),
-        *("lap_number", "session_time", "lap_time", "track_position"),
+        "lap_seq", *CAR_KEY, "driver", "team",
+        "lap_number", "session_time", "lap_time", "track_position",
     ],
 )
 LIVE_BOARD = {

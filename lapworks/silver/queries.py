@@ -27,7 +27,7 @@ def clean_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one cleaned row per car and lap, with sprint laps kept beside race laps."""
+    """Store the lap table that analysis relies on, in which no race lap hides a sprint lap."""
     return jobs.build_session_laps(Lake.scratch(spark, data_dir))
 
 
@@ -42,7 +42,7 @@ def merge_lap_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sessions delivered again with the stored ones, to see which need a reload."""
+    """Tell whether the source has corrected a stored session enough to justify a reload."""
     feed = read_input(spark, data_dir, "feed_laps")
     bronze = read_input(spark, data_dir, "bronze_laps")
     return compare_deliveries(bronze, feed)
@@ -54,6 +54,6 @@ def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.join(raw.selectExpr("lap_seq", "deleted_reason"), "lap_seq").selectExpr(
         "lap_seq",
         *CAR,
-        *("event_name", "driver", "team", "lap_number", "lap_time", "tyre_compound", "speed_st"),
-        *("is_personal_best", "is_sector_complete", "is_green_flag", "deleted_reason"),
+        "event_name", "driver", "team", "lap_number", "lap_time", "tyre_compound", "speed_st",
+        "is_personal_best", "is_sector_complete", "is_green_flag", "deleted_reason",
     )

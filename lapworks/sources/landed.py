@@ -1,6 +1,6 @@
 """Laps delivered as JSON Lines or CSV text, with the session in the file's path.
 
-The parsers take rows of `line_id`, `file_path` and `line_text` and judge every line on its own,
+The parsers take rows of `line_id`, `file_path` and `line_text` and check every line on its own,
 so one broken line costs one lap and a huge file is parsed by many tasks.
 """
 

@@ -8,12 +8,12 @@ from lapworks.sources.landed import parse_csv_lines, parse_json_lines, store_lan
 
 
 def read_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the laps delivered as JSON Lines, setting broken lines aside."""
+    """Parse JSON Lines deliveries so that one bad line costs one lap and not the file."""
     lines = read_input(spark, data_dir, "landed_lines")
     return store_landed(Lake.scratch(spark, data_dir), parse_json_lines(lines))
 
 
 def read_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the laps delivered as CSV files with differing headers, setting broken lines aside."""
+    """Parse CSV deliveries by each file's own header, keeping bad lines for inspection."""
     lines = read_input(spark, data_dir, "landed_lines")
     return store_landed(Lake.scratch(spark, data_dir), parse_csv_lines(lines))

@@ -12,7 +12,7 @@ WITH lines AS (
     SELECT *, first(fields) OVER (PARTITION BY file_path ORDER BY line_id) AS names
     FROM lines
     QUALIFY line_text <> header
-), judged AS (
+), checked AS (
     SELECT *, is_well_formed AND len(fields) = len(names) AND list_bool_and([
         field IS NULL
             OR (regexp_full_match(field, '[+-]?\d+') AND TRY_CAST(field AS BIGINT) IS NOT NULL)
@@ -30,4 +30,4 @@ SELECT line_id, series_id, season, round_number, session_type, is_valid,
        lap[list_position(names, 'session_time')]::BIGINT AS session_time,
        lap[list_position(names, 'lap_time')]::BIGINT AS lap_time,
        lap[list_position(names, 'tyre_compound')] AS tyre_compound
-FROM (SELECT *, if(is_valid, fields, []) AS lap FROM judged)
+FROM (SELECT *, if(is_valid, fields, []) AS lap FROM checked)

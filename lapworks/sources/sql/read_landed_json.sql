@@ -4,7 +4,7 @@ WITH parsed AS (
     SELECT *, if(json_valid(line_text), line_text, '0') AS doc
     FROM located_lines
     WHERE ends_with(file_path, 'laps.jsonl')
-), judged AS (
+), checked AS (
     SELECT *, json_type(doc) = 'OBJECT' AND list_bool_and([
         field IS NULL OR field = 'null'
             OR (regexp_full_match(field, '-?\d+') AND TRY_CAST(field AS BIGINT) IS NOT NULL)
@@ -21,4 +21,4 @@ SELECT line_id, series_id, season, round_number, session_type, is_valid,
        (lap ->> '$.session_time')::BIGINT AS session_time,
        (lap ->> '$.lap_time')::BIGINT AS lap_time,
        lap ->> '$.tyre_compound' AS tyre_compound
-FROM (SELECT *, if(is_valid, doc, '{}') AS lap FROM judged)
+FROM (SELECT *, if(is_valid, doc, '{}') AS lap FROM checked)

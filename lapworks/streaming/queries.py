@@ -11,7 +11,7 @@ from lapworks.streaming.streams import replay
 
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route arriving laps into bronze or a holding table, and account for every session."""
+    """Ingest laps as they land, parking unscheduled ones, and account for every row."""
     lake = Lake.scratch(spark, data_dir)
     feed = replay(spark, data_dir, "feed_laps")
     schedule = read_input(spark, data_dir, "event_schedule")
@@ -20,21 +20,21 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest ingest attempt of each championship and session type."""
+    """Maintain a status page of ingest: the newest attempt per championship and type."""
     lake = Lake.scratch(spark, data_dir)
     ingest.track_latest_attempts(lake, replay(spark, data_dir, "ingest_log")).awaitTermination()
     return lake.live_manifest.read()
 
 
 def stream_pace_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor each series' lap flow, pace and delivery delay in sliding windows."""
+    """Watch the feed's health per series in overlapping 10-minute windows."""
     lake = Lake.scratch(spark, data_dir)
     ingest.monitor_pace(lake, replay(spark, data_dir, "feed_laps")).awaitTermination()
     return lake.pace_windows.read().drop("season")
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a cleaned lap table without repeats up to date as the feed arrives."""
+    """Clean the feed continuously, ending with the table that a batch run would give."""
     lake = Lake.scratch(spark, data_dir)
     feed = as_raw_laps(replay(spark, data_dir, "feed_laps"))
     timing.keep_laps_clean(lake, feed).awaitTermination()
@@ -42,7 +42,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live timing board with each car's latest lap, position and best time."""
+    """Maintain the timing screen of every session while its laps come in."""
     lake = Lake.scratch(spark, data_dir)
     feed = as_raw_laps(replay(spark, data_dir, "feed_laps"))
     timing.keep_leaderboard(lake, feed).awaitTermination()
@@ -50,21 +50,21 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live drivers' championships that are revised as laps reach bronze."""
+    """Maintain the championship table as it would be if every session ended now."""
     lake = Lake.scratch(spark, data_dir)
     timing.keep_standings(lake, replay(spark, data_dir, "bronze_laps")).awaitTermination()
     return lake.live_standings.read()
 
 
 def stream_telemetry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each car's arriving samples into unbroken runs, to expose logger dropouts."""
+    """Track when each logger was sending and when it fell silent, as samples come in."""
     lake = Lake.scratch(spark, data_dir)
     telemetry.keep_logging_runs(lake, replay(spark, data_dir, "car_samples")).awaitTermination()
     return lake.telemetry_runs.read()
 
 
 def stream_lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the stream of laps with the stream of samples, tagging each sample with its lap."""
+    """Label each incoming sample with the lap it was taken on, by a join of two streams."""
     lake = Lake.scratch(spark, data_dir)
     laps, samples = replay(spark, data_dir, "bronze_laps"), replay(spark, data_dir, "car_samples")
     telemetry.tag_samples(lake, laps, samples).awaitTermination()

@@ -60,7 +60,7 @@ def positioned_samples(
         .where(f"greatest(longest_step_m, last_step_m) <= {settings.max_step} * lap_m")
         .selectExpr(
             *LAP,
-            *("venue", "driver", "speed", "lap_m"),
+            "venue", "driver", "speed", "lap_m",
             f"int(distance_m / lap_m * {settings.bins}) % {settings.bins} AS bin",
             f"speed / 3.6D * {seconds('lap_time')} / lap_m AS relative_speed",
         )

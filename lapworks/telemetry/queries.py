@@ -24,7 +24,7 @@ def speed_trace(
     session_type: str | None = None,
     driver: str | None = None,
 ) -> DataFrame:
-    """Speed against distance on every driver's fastest lap, or only on the chosen ones."""
+    """The data for a speed chart of each car's best lap, optionally for one event or driver."""
     laps, samples = _laps_and_samples(spark, data_dir)
     schedule = read_input(spark, data_dir, "event_schedule") if place is not None else None
     chosen = traces.select_laps(
@@ -36,12 +36,12 @@ def speed_trace(
 
 
 def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance, speed, throttle and braking of every lap, from the samples within it."""
+    """Condense the logger's samples into one line per lap: length, speeds and pedal use."""
     return traces.summarise_laps(*_laps_and_samples(spark, data_dir))
 
 
 def speed_delta_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's fastest lap beside the session's quickest one, every 50 metres."""
+    """Show where on the track a car lost time to the quickest one, every 50 metres."""
     fastest = traces.fastest_lap_traces(*_laps_and_samples(spark, data_dir))
     return traces.compare_with_quickest(fastest)
 
@@ -58,7 +58,7 @@ def simplify_speed_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def braking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's braking events with entry speed and lowest speed."""
+    """Find every application of the brakes, and how much speed it took off."""
     return find_braking_zones(read_input(spark, data_dir, "car_samples"))
 
 
@@ -68,6 +68,6 @@ def gear_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corner_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each venue's corners from telemetry and rank the drivers by speed through each."""
+    """Locate the corners of each track from its speed profile and see who is quickest in them."""
     calendar = calendar_rounds(read_input(spark, data_dir, "event_schedule"))
     return rank_drivers_by_corner(*_laps_and_samples(spark, data_dir), calendar)

@@ -15,9 +15,9 @@ from tests.builders import EM_SPACE, NO_BREAK_SPACE, NOON, SECOND, write_inputs
 NAN = math.nan
 TEAMS = ["Red", "Blue, Sons & Co", 'Garage "Grün"', "レーシング"]
 TIMES = [
-    *("2026-03-01", " 2026-04-30T23:59:59.999999Z", "2026-05-01T02:00:00+02:00"),
-    *("2026-05-01 00:00", "2026-08-31T19:00-05:00", "2026-09-01T00:00:01", "2026-06-01T10+0530"),
-    *("2026-02-30", "2026-03-01T25:00:00", "2026", "TBC", ""),
+    "2026-03-01", " 2026-04-30T23:59:59.999999Z", "2026-05-01T02:00:00+02:00",
+    "2026-05-01 00:00", "2026-08-31T19:00-05:00", "2026-09-01T00:00:01", "2026-06-01T10+0530",
+    "2026-02-30", "2026-03-01T25:00:00", "2026", "TBC", "",
 ]
 ODD_LAP_VALUES = {
     "session_type": [None, "", " r", f"s{NO_BREAK_SPACE}", "Q", "FP1"],
@@ -48,7 +48,7 @@ ODD_LAP_VALUES = {
     "data_source": [None],
 }
 STATUSES = [
-    *("success", "success", "skipped_exists", "failed: timeout", "Failed: shouting", " failed"),
+    "success", "success", "skipped_exists", "failed: timeout", "Failed: shouting", " failed",
     "failed: Does Not Exist\nsuch a SESSION TYPE",
 ]
 
@@ -83,8 +83,8 @@ def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
         points_schemes=[
             {"scheme_name": name, "session_type": kind, "place": place, "points": points}
             for name, kind, place, points in [
-                *(("winner", "R", 1, 9), ("winner", "S", 1, 3), ("deep", "R", 2, 5)),
-                *(("deep", "R", 100, 1), ("never", "Q", 1, 1)),
+                ("winner", "R", 1, 9), ("winner", "S", 1, 3), ("deep", "R", 2, 5),
+                ("deep", "R", 100, 1), ("never", "Q", 1, 1),
             ]
         ],
     )
@@ -100,19 +100,19 @@ def _laps(rng: random.Random, session: dict) -> list[dict]:
             start = NOON + timedelta(seconds=clock / SECOND)
             row = {
                 **session,
-                **{"driver": f"D{number}", "driver_number": str(number), "event_name": "Event"},
+                "driver": f"D{number}", "driver_number": str(number), "event_name": "Event",
                 "team": TEAMS[(number + session["season"] * (number % 2)) % 4],
-                **{"lap_number": lap_number, "session_time": clock + time, "lap_time": time},
-                **{"sector1_time": 10 * SECOND, "sector2_time": 10 * SECOND},
+                "lap_number": lap_number, "session_time": clock + time, "lap_time": time,
+                "sector1_time": 10 * SECOND, "sector2_time": 10 * SECOND,
                 "sector3_time": time - 20 * SECOND + rng.choice([0, 0, 10**6, 10**6 + 1]),
                 **{f"speed_{trap}": rng.randint(200, 204) for trap in ("i1", "i2", "fl", "st")},
-                **{"stint": stint, "tyre_life": age, "fresh_tyre": stint == 1},
+                "stint": stint, "tyre_life": age, "fresh_tyre": stint == 1,
                 "tyre_compound": ["SOFT", "HARD"][stint % 2],
                 "pit_in_time": clock + time - SECOND if stops else None,
                 "pit_out_time": clock + rng.choice([3, 4]) * SECOND if has_stopped else None,
-                **{"track_status": "1", "track_position": rng.randint(1, 12), "is_deleted": False},
-                **{"is_personal_best": rng.random() < 0.6, "deleted_reason": ""},
-                **{"ingested_at_utc": TIMES[0], "data_source": "feed", "lap_start_date": start},
+                "track_status": "1", "track_position": rng.randint(1, 12), "is_deleted": False,
+                "is_personal_best": rng.random() < 0.6, "deleted_reason": "",
+                "ingested_at_utc": TIMES[0], "data_source": "feed", "lap_start_date": start,
                 "landed_at": start + timedelta(minutes=rng.choice([1, 60, 61])),
             }
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 1, 2, 3])):
@@ -132,7 +132,7 @@ def _samples(rng: random.Random, session: dict) -> list[dict]:
             second += rng.choice([1] * 25 + [2, 3, 5, 6])
             row = {
                 **session,
-                **{"driver_number": number, "session_time": second * SECOND, "gear": 3},
+                "driver_number": number, "session_time": second * SECOND, "gear": 3,
                 "sampled_at": NOON + timedelta(seconds=second),
                 "speed": rng.choice([0, 36, 72, 90, 180, 180, 180, 360, -36, None, NAN]),
                 "throttle": rng.choice([0, 50, 97.9, 98, 100, 104, -1, None, NAN]),

@@ -59,11 +59,11 @@ def lap(**values: object) -> dict:
     """A usable raw lap of the first race, for bronze or the feed."""
     return {
         **_FIRST_RACE,
-        **{"driver": "AAA", "driver_number": "1", "team": "Red", "event_name": "Opener"},
-        **{"lap_number": 1.0, "session_time": 90 * SECOND, "lap_time": 90 * SECOND},
-        **{"stint": 1.0, "tyre_life": 1.0, "tyre_compound": "SOFT", "track_status": "1"},
-        **{"track_position": 1.0, "is_personal_best": True, "lap_start_date": NOON},
-        **{"ingested_at_utc": "2026-03-02T00:00:00+00:00", "landed_at": NOON},
+        "driver": "AAA", "driver_number": "1", "team": "Red", "event_name": "Opener",
+        "lap_number": 1.0, "session_time": 90 * SECOND, "lap_time": 90 * SECOND,
+        "stint": 1.0, "tyre_life": 1.0, "tyre_compound": "SOFT", "track_status": "1",
+        "track_position": 1.0, "is_personal_best": True, "lap_start_date": NOON,
+        "ingested_at_utc": "2026-03-02T00:00:00+00:00", "landed_at": NOON,
         **values,
     }
 
@@ -72,8 +72,8 @@ def event(round_number: int | None, **values: object) -> dict:
     """A calendar entry of the first championship that has taken place."""
     return {
         **_FIRST_RACE,
-        **{"round_number": round_number, "event_name": f"Event {round_number}"},
-        **{"event_location": "Hometown", "event_date": "2026-03-01", "is_testing": False},
+        "round_number": round_number, "event_name": f"Event {round_number}",
+        "event_location": "Hometown", "event_date": "2026-03-01", "is_testing": False,
         **values,
     }
 
@@ -82,7 +82,7 @@ def sample(second: float, speed: float | None, **values: object) -> dict:
     """A logger reading of the first race's first car, `second` seconds into the session."""
     return {
         **_FIRST_RACE,
-        **{"driver_number": 1, "session_time": round(second * SECOND), "speed": speed},
+        "driver_number": 1, "session_time": round(second * SECOND), "speed": speed,
         "sampled_at": datetime.fromtimestamp(NOON.timestamp() + second, UTC),
         **values,
     }

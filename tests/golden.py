@@ -3,8 +3,8 @@
 from tests.builders import SECOND, lap
 
 _COLUMNS = (
-    *("round_number", "session_type", "driver", "driver_number", "team"),
-    *("lap_number", "session_time", "lap_time", "track_position"),
+    "round_number", "session_type", "driver", "driver_number", "team",
+    "lap_number", "session_time", "lap_time", "track_position",
 )
 _LAPS = [
     (1, "R", "AAA", "1", "Red", 1, 91, 91, 2),

@@ -19,8 +19,8 @@ def inputs(tmp_path):
 def test_jobs_run_one_by_one(lake, inputs):
     commands = [
         ["ingest", "--inputs", inputs, "--backfill", "--run-time", "2026-09-01"],
-        *(["silver", "--strict"], ["reports", "--seasons", "2026"], ["standings"], ["leader"]),
-        *(["export", "standings"], ["corrected"], ["compact", "driver_standings"]),
+        ["silver", "--strict"], ["reports", "--seasons", "2026"], ["standings"], ["leader"],
+        ["export", "standings"], ["corrected"], ["compact", "driver_standings"],
     ]
     for command in commands:
         assert main([*command, "--lake", lake.root]) == 0

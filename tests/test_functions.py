@@ -65,8 +65,8 @@ def test_points_end_at_tenth_in_races_and_eighth_in_sprints(spark):
     places = spark.range(-1, 12).selectExpr("id", "explode(array('R', 'S')) AS session_type")
     rows = sorted(places.selectExpr("session_type", "id", racing.points_for("id")).collect())
     assert [row[2] for row in rows] == [
-        *(0, 0, 25, 18, 15, 12, 10, 8, 6, 4, 2, 1, 0),
-        *(0, 0, 8, 7, 6, 5, 4, 3, 2, 1, 0, 0, 0),
+        0, 0, 25, 18, 15, 12, 10, 8, 6, 4, 2, 1, 0,
+        0, 0, 8, 7, 6, 5, 4, 3, 2, 1, 0, 0, 0,
     ]
 
 

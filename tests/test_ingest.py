@@ -111,8 +111,8 @@ def test_a_forced_reload_replaces_the_whole_session_and_can_be_repeated(ingest):
     for _ in range(2):
         replace(ingest, policy=IngestPolicy(force=True)).run()
         assert values(ingest.lake.bronze.read(), "round_number", "session_type", "team") == [
-            *((3, " s", "Red"), (3, "R", "Red")),
-            *((4, "R", "Fed"), (4, "R", "Fed")),
+            (3, " s", "Red"), (3, "R", "Red"),
+            (4, "R", "Fed"), (4, "R", "Fed"),
         ]
 
 
@@ -147,8 +147,8 @@ def test_a_restart_finishes_the_same_run(ingest, table):
     manifest = ingest.run("nightly").manifest
     assert values(manifest, "round_number", "run_status") == [(1, "success"), (2, "success")]
     assert inventory(ingest.lake) == [
-        *(("R", 2, 2), ("R", 3, 1), ("R", 4, 2)),
-        *(("S", 1, 2), ("S", 3, 1)),
+        ("R", 2, 2), ("R", 3, 1), ("R", 4, 2),
+        ("S", 1, 2), ("S", 3, 1),
     ]
 
 

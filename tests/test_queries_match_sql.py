@@ -11,9 +11,9 @@ QUERIES = catalogue.queries()
 STATED = sorted(QUERIES.keys() & catalogue.sql_files().keys())
 # Between them, these use every operator that treats large groups differently.
 SIZE_AWARE = [
-    *("race_only_report", "standings_csv_export", "driver_lap_counts", "lap_time_outliers"),
-    *("standings_countback", "season_roster", "driver_careers", "teammate_comparison"),
-    *("pit_stops", "lap_chart", "caution_periods", "lap_telemetry"),
+    "race_only_report", "standings_csv_export", "driver_lap_counts", "lap_time_outliers",
+    "standings_countback", "season_roster", "driver_careers", "teammate_comparison",
+    "pit_stops", "lap_chart", "caution_periods", "lap_telemetry",
 ]
 CASES = [
     *((name, "spark", folder) for folder in ("data_dir", "awkward_dir") for name in STATED),

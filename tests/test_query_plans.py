@@ -40,8 +40,8 @@ def test_the_inventory_reads_keys_only_and_pushes_the_season_down(spark, data_di
 
 def test_profiles_scan_bronze_once(spark, data_dir):
     for profile in (
-        *(quality.table_profile, quality.null_rows, quality.duplicate_key_count),
-        *(quality.group_sizes, quality.approx_distinct_drivers, quality.approx_frequent_teams),
+        quality.table_profile, quality.null_rows, quality.duplicate_key_count,
+        quality.group_sizes, quality.approx_distinct_drivers, quality.approx_frequent_teams,
     ):
         assert len(scans(profile(spark, data_dir))) == 1
 

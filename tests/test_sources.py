@@ -29,9 +29,9 @@ def lines_of(spark, name, *texts):
 def test_a_json_line_must_be_exactly_one_object_with_integer_fields(spark):
     valid = ["{}", ' {"lap_time": null, "extra": [1, {}]} ', '{"lap_time": -9223372036854775808}']
     broken = [
-        *('{"lap_time": 1.0}', '{"lap_time": "1"}', '{"lap_time": 9223372036854775808}'),
-        *('{"lap_time": true}', '{"lap_time": 1', "{'lap_time': 1}", '{"extra": NaN}'),
-        *("[{}]", "null", "7", "{} x", "{}{}", "{},{}", "{}] {}", "{},"),
+        '{"lap_time": 1.0}', '{"lap_time": "1"}', '{"lap_time": 9223372036854775808}',
+        '{"lap_time": true}', '{"lap_time": 1', "{'lap_time': 1}", '{"extra": NaN}',
+        "[{}]", "null", "7", "{} x", "{}{}", "{},{}", "{}] {}", "{},",
     ]
     parsed = landed.parse_json_lines(lines_of(spark, "laps.jsonl", *valid, *broken, " "))
     assert dict(values(parsed, "line_text", "is_valid")) == {
@@ -53,8 +53,8 @@ def test_csv_lines_follow_their_own_header(spark):
     lines = lines_of(
         spark,
         "laps.csv",
-        *("", header, '"A, ""B""",x,1', " C ,,", header, f'"{long_team}",x,"2"'),
-        *('"open,x,1', "D,x", "D,x,1,2", "D,x,1.5", "D,x,1:12.345"),
+        "", header, '"A, ""B""",x,1', " C ,,", header, f'"{long_team}",x,"2"',
+        '"open,x,1', "D,x", "D,x,1,2", "D,x,1.5", "D,x,1:12.345",
     )
     assert values(landed.parse_csv_lines(lines), "line_id", "is_valid", "team", "lap_number") == [
         (3, True, 'A, "B"', 1),
@@ -126,13 +126,13 @@ def test_files_saved_from_pandas_are_imported_despite_drifting_types(lake, tmp_p
     folder.mkdir(parents=True)
     race = pd.DataFrame(
         {
-            **{"Driver": ["AAA", "BBB"], "DriverNumber": ["1", "2"], "TrackStatus": "1"},
-            **{"LapNumber": 1.0, "Stint": 1.0, "TyreLife": 2.0, "Position": [1.0, math.nan]},
+            "Driver": ["AAA", "BBB"], "DriverNumber": ["1", "2"], "TrackStatus": "1",
+            "LapNumber": 1.0, "Stint": 1.0, "TyreLife": 2.0, "Position": [1.0, math.nan],
             "Time": pd.to_timedelta([91, 92], unit="s"),
             "LapTime": pd.to_timedelta([90, None], unit="s"),
             "LapStartDate": pd.Timestamp("2026-03-01 12:00:00.000000123"),
-            **{"Compound": "SOFT", "Deleted": None, "ClientGenerated": True, "source": "api"},
-            **{"season": 2026, "round_number": 3, "session_type": "R", "SpeedST": ["301.5", "x"]},
+            "Compound": "SOFT", "Deleted": None, "ClientGenerated": True, "source": "api",
+            "season": 2026, "round_number": 3, "session_type": "R", "SpeedST": ["301.5", "x"],
         }
     )
     race.to_parquet(folder / "laps.parquet")

@@ -42,7 +42,7 @@ def test_zones_and_runs_end_only_beyond_their_longest_gap(spark):
     readings = [sample(second, 100, brake=True) for second in (0, 2, 4.001, 9.001, 14.002)]
     samples = frame(spark, schemas.CAR_SAMPLES, readings)
     assert values(find_braking_zones(samples), "zone_number", "sample_count") == [
-        *((1, 2), (2, 1), (3, 1), (4, 1))
+        (1, 2), (2, 1), (3, 1), (4, 1)
     ]
     assert values(find_logging_runs(samples), "sample_count") == [1, 4]
 
