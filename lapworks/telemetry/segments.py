@@ -1,4 +1,8 @@
-"""Cutting a car's samples into braking zones, spells in a gear and unbroken runs of logging."""
+"""Cutting a car's samples into braking zones, spells in a gear and unbroken runs of logging.
+
+Samples are shuffled once, in blocks of a few minutes per car, and reduced within each block. Only
+what a block contributes is then put together per car, so no task needs all of a car's samples.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -7,47 +11,36 @@ from lapworks.functions.numbers import without_nan
 from lapworks.keys import CAR
 from lapworks.operators.intervals import with_run_number
 
-
-def _distinct(samples: DataFrame, reading: str) -> DataFrame:
-    speed = f"{without_nan('speed')} AS speed"
-    return samples.selectExpr(*CAR, "session_time", speed, reading).distinct()
+# A block lasts this many times the longest gap that still makes two samples neighbours.
+_GAPS_PER_BLOCK = 100
 
 
 def find_braking_zones(samples: DataFrame, max_gap_s: int = 2) -> DataFrame:
     """Runs of samples with the brake on, ended by a release or by a gap in the logging."""
-    by_time = over(CAR, ["session_time"])
-    continues = f"""lag(brake) {by_time}
-        AND session_time - lag(session_time) {by_time} <= {max_gap_s * 10**9}"""
-    readings = _distinct(samples.where("brake IS NOT NULL"), "brake")
-    starts_zone = f"brake AND ({continues}) IS NOT TRUE"
-    return (
-        with_run_number(readings, CAR, ["session_time"], starts_zone, "zone_number")
-        .where("brake")
-        .groupBy(*CAR, "zone_number")
-        .agg(
-            *named(
-                start_time="min(session_time)",
-                end_time="max(session_time)",
-                sample_count="count(*)",
-                entry_speed="min_by(speed, session_time) FILTER (WHERE speed IS NOT NULL)",
-                min_speed="min(speed)",
-            )
-        )
+    known = samples.where("brake IS NOT NULL")
+    braking = _with_previous(known, "session_time", max_gap_s * 10**9, "brake").where("brake")
+    names = {"run": "zone_number", "first_at": "start_time", "last_at": "end_time"}
+    return _runs(braking, "previous.brake IS NOT TRUE").drop("max_speed").withColumnsRenamed(names)
+
+
+def find_logging_runs(samples: DataFrame, max_gap_s: int = 5) -> DataFrame:
+    """Runs of samples at most `max_gap_s` apart. Between two runs the logger dropped out."""
+    logged = _with_previous(samples, "unix_micros(sampled_at)", max_gap_s * 10**6, "session_time")
+    return _runs(logged, "previous IS NULL").selectExpr(
+        *CAR,
+        "timestamp_micros(first_at) AS run_start",
+        "timestamp_micros(last_at) AS run_end",
+        "sample_count",
+        "max_speed",
     )
 
 
 def time_in_gears(samples: DataFrame, max_gap_s: int = 2) -> DataFrame:
     """Each car's time in every gear and its shifts out of it. A longer gap counts for neither."""
-    by_time = over(CAR, ["session_time"])
     return (
-        _distinct(samples.where("gear IS NOT NULL"), "gear")
-        .selectExpr(
-            *CAR,
-            "gear",
-            f"lead(gear) {by_time} AS next_gear",
-            f"lead(session_time) {by_time} - session_time AS held",
-        )
-        .where(f"held <= {max_gap_s * 10**9}")
+        _with_previous(samples.where("gear IS NOT NULL"), "session_time", max_gap_s * 10**9, "gear")
+        .where("previous IS NOT NULL")
+        .selectExpr(*CAR, "previous.gear", "gear AS next_gear", "at - previous.at AS held")
         .groupBy(*CAR, "gear")
         .agg(
             *named(
@@ -60,20 +53,51 @@ def time_in_gears(samples: DataFrame, max_gap_s: int = 2) -> DataFrame:
     )
 
 
-def find_logging_runs(samples: DataFrame, max_gap_s: int = 5) -> DataFrame:
-    """Runs of samples at most `max_gap_s` apart. Between two runs the logger dropped out."""
-    gap = f"unix_micros(sampled_at) - unix_micros(lag(sampled_at) {over(CAR, ['sampled_at'])})"
-    starts_run = f"({gap} <= {max_gap_s * 10**6}) IS NOT TRUE"
+def _with_previous(samples: DataFrame, time: str, max_gap: int, reading: str) -> DataFrame:
+    """Distinct samples with their time `at`, and the `previous` one if it is within `max_gap`."""
+    width = max_gap * _GAPS_PER_BLOCK
+    # A sample near the end of its block also goes to the next, to serve as a neighbour there.
+    blocks = f"explode(sequence(at div {width}, (at + {max_gap}) div {width})) AS block"
     return (
-        with_run_number(_distinct(samples, "sampled_at"), CAR, ["sampled_at"], starts_run, "run")
-        .groupBy(*CAR, "run")
+        samples.selectExpr(*CAR, f"{time} AS at", f"{without_nan('speed')} AS speed", reading)
+        .selectExpr("*", blocks)
+        .groupBy(*CAR, "block")
+        .agg(*named(packet=f"sort_array(collect_set(struct(at, speed, {reading})))"))
+        .selectExpr("*", "posexplode(packet) AS (place, one)")
+        .selectExpr(*CAR, "block", "place", "one.*", "get(packet, place - 1) AS neighbour")
+        .where(f"at div {width} = block")
+        .selectExpr("*", f"if(at - neighbour.at <= {max_gap}, neighbour, NULL) AS previous")
+    )
+
+
+def _runs(samples: DataFrame, starts_run: str) -> DataFrame:
+    """Summarise runs within each block, then join the pieces of those that cross blocks."""
+    pieces = (
+        with_run_number(samples, [*CAR, "block"], ["place"], starts_run, "piece")
+        .groupBy(*CAR, "block", "piece")
         .agg(
             *named(
-                run_start="min(sampled_at)",
-                run_end="max(sampled_at)",
+                first_at="min(at)",
+                last_at="max(at)",
                 sample_count="count(*)",
+                entry_speed="min_by(speed, at) FILTER (WHERE speed IS NOT NULL)",
+                min_speed="min(speed)",
                 max_speed="max(speed)",
             )
         )
-        .drop("run")
+    )
+    # Piece 0 lies before its block's first start, so it continues a run from the block before.
+    return (
+        with_run_number(pieces, CAR, ["first_at"], "piece > 0", "run")
+        .groupBy(*CAR, "run")
+        .agg(
+            *named(
+                first_at="min(first_at)",
+                last_at="max(last_at)",
+                sample_count="sum(sample_count)",
+                entry_speed="min_by(entry_speed, first_at) FILTER (WHERE entry_speed IS NOT NULL)",
+                min_speed="min(min_speed)",
+                max_speed="max(max_speed)",
+            )
+        )
     )
