@@ -8,6 +8,7 @@ from lapworks.functions.clauses import named, over
 from lapworks.operators.groups import by_group_size
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import SortedGroups
+from lapworks.workspace import written_copy
 
 
 def with_medians(rows: DataFrame, group: Sequence[str], **values: str) -> DataFrame:
@@ -24,7 +25,8 @@ def with_medians(rows: DataFrame, group: Sequence[str], **values: str) -> DataFr
 
     def by_counting(part: DataFrame) -> DataFrame:
         for name, value in values.items():
-            part = attach(part, _median_of_counts(part, group, value, name), group, "left")
+            medians = written_copy(_median_of_counts(part, group, value, name))
+            part = attach(part, medians, group, "left")
         return part
 
     return by_group_size(rows, group, ordinary=by_window, large=by_counting)

@@ -14,7 +14,7 @@ from lapworks.functions.clauses import all_present
 from lapworks.functions.numbers import truncated, whole_part, without_nan
 from lapworks.functions.racing import race_or_sprint
 from lapworks.functions.text import cleaned_code, code_or, stripped
-from lapworks.keys import LAP, ROUND
+from lapworks.keys import ROUND
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import keep_first
 from lapworks.schemas import SECTOR_TIMES, SPEED_TRAPS
@@ -38,7 +38,11 @@ CLEANED = {
 # A lap is unusable if any of these cannot be read as an integer.
 REQUIRED = tuple(_INTEGERS)
 
-CLASSIC_LAP_KEY = [*ROUND, "driver", without_nan("lap_number")]
+# With the season first, removing repeats leaves the rows in the order in which tables are written,
+# which saves sorting them again.
+_ROUND_AS_STORED = ["season", "series_id", "round_number"]
+_CLASSIC_KEY = [*_ROUND_AS_STORED, "driver", without_nan("lap_number")]
+_CORRECTED_KEY = [*_ROUND_AS_STORED, "session_type", "driver_number", "lap_number"]
 
 _PRESENCE_FLAGS = {
     "is_lap_time_not_na": ["lap_time"],
@@ -92,7 +96,7 @@ def first_deliveries(bronze: DataFrame, sprints_last: bool = False) -> DataFrame
     rows within each, and `sprints_last` puts a round's sprint after its race.
     """
     order = [race_or_sprint("session_type"), "lap_seq"] if sprints_last else ["lap_seq"]
-    return keep_first(bronze, CLASSIC_LAP_KEY, order)
+    return keep_first(bronze, _CLASSIC_KEY, order)
 
 
 def classic_laps(bronze: DataFrame, sprints_last: bool = False) -> DataFrame:
@@ -117,7 +121,7 @@ def lap_versions(raw: DataFrame) -> DataFrame:
 
 def first_versions(versions: DataFrame) -> DataFrame:
     """The earliest delivered version of each car's laps."""
-    return keep_first(versions, LAP, ["lap_seq"])
+    return keep_first(versions, _CORRECTED_KEY, ["lap_seq"])
 
 
 def session_laps(raw: DataFrame) -> DataFrame:

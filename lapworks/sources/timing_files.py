@@ -91,7 +91,7 @@ def _folded(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _converted(column: pa.ChunkedArray | pa.Array, kind: str) -> pa.ChunkedArray | pa.Array:
+def _converted(column: pa.Array, kind: str) -> pa.Array:
     if pa.types.is_duration(column.type):
         column = column.cast(pa.duration("ns"))
     elif pa.types.is_string(column.type) and kind == "double":
@@ -101,18 +101,22 @@ def _converted(column: pa.ChunkedArray | pa.Array, kind: str) -> pa.ChunkedArray
     return column.cast(_ARROW_TYPES[kind], safe=kind != "timestamp")
 
 
+def _as_bronze(laps: pa.RecordBatch, path: pa.Scalar, first_seq: int) -> pa.RecordBatch:
+    found = {
+        **{_folded(name): laps[name] for name in laps.column_names},
+        _folded("file_path"): pa.repeat(path, len(laps)),
+        _folded("lap_seq"): pa.array(first_seq + np.arange(len(laps))),
+    }
+    absent = pa.nulls(len(laps))
+    columns = [_converted(found.get(_folded(name), absent), _DECODED[name]) for name in _DECODED]
+    return pa.record_batch(columns, names=list(_DECODED))
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content, offset in zip(batch["path"], batch["content"], batch["seq_offset"]):
-            table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-            found = {
-                **{_folded(name): table[name] for name in table.column_names},
-                _folded("file_path"): pa.repeat(path, len(table)),
-                _folded("lap_seq"): pa.array(offset.as_py() + np.arange(1, len(table) + 1)),
-            }
-            absent = pa.nulls(len(table))
-            columns = {
-                name: _converted(found.get(_folded(name), absent), kind)
-                for name, kind in _DECODED.items()
-            }
-            yield from pa.table(columns).to_batches()
+            next_seq = offset.as_py() + 1
+            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+            for laps in file.iter_batches(use_threads=False):
+                yield _as_bronze(laps, path, next_seq)
+                next_seq += len(laps)

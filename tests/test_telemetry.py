@@ -47,6 +47,15 @@ def test_zones_and_runs_end_only_beyond_their_longest_gap(spark):
     assert values(find_logging_runs(samples), "sample_count") == [1, 4]
 
 
+def test_a_zone_is_joined_up_across_blocks_of_time(spark):
+    held = [sample(second, second + 500, brake=True) for second in range(-301, 1100)]
+    apart = [sample(second, 50, brake=True) for second in (1198, 1200, 1397.9, 1400)]
+    zones = find_braking_zones(frame(spark, schemas.CAR_SAMPLES, held + apart + held[::7]))
+    assert values(zones, "zone_number", "sample_count", "entry_speed") == [
+        (1, 1401, 199), (2, 2, 50), (3, 1, 50), (4, 1, 50),
+    ]
+
+
 def worst_error(times, speeds, kept):
     return np.abs(np.interp(times, times[kept], speeds[kept]) - speeds).max()
 
