@@ -1,4 +1,5 @@
 -- Every bronze and feed row with its text and numbers cleaned. Nothing is removed.
+-- NaN is tested through text, or DuckDB would trust Parquet statistics that leave it out.
 -- uses: white_space
 WITH raw AS (
     SELECT 'bronze' AS origin, * FROM bronze_laps
@@ -17,7 +18,7 @@ WITH raw AS (
                               (FROM white_space)), 'ß', 'SS')) AS '\0',
            trim(COLUMNS('^(driver_number|track_status)$'), (FROM white_space)) AS '\0',
            TRY_CAST(trunc(COLUMNS('^(lap_number|stint|tyre_life)$')) AS BIGINT) AS '\0',
-           if(isnan(COLUMNS('^(speed_..|track_position)$')), NULL,
+           if(isnan(COLUMNS('^(speed_..|track_position)$')::VARCHAR::DOUBLE), NULL,
               COLUMNS('^(speed_..|track_position)$')) AS '\0'
     FROM raw
 ), typed AS (
