@@ -20,14 +20,12 @@ def join_points_to_spans(
     start: str,
     end: str,
     slot_width: int,
-    condition: str = "true",
 ) -> DataFrame:
     """Pair each point with every span of the same key that contains it, both ends included.
 
     `at`, `start` and `end` are integers on one axis. The axis is cut into slots that become part
     of the join key, so a point meets only the spans near it, and a key with very many points is
     spread over many tasks. The width affects cost alone; a typical span's length suits best.
-    Either side may be a stream.
     """
     first, last = f"({start}) div {slot_width}", f"({end}) div {slot_width}"
     covered = f"sequence({first}, least({last}, {first} + {SLOT_COUNT - 1}))"
@@ -41,7 +39,6 @@ def join_points_to_spans(
         *(f"{name} = {alias}" for name, alias in theirs.items()),
         f"pmod(({at}) div {slot_width}, {SLOT_COUNT}) = pmod(_slot, {SLOT_COUNT})",
         f"{at} >= {start} AND {at} <= {end}",
-        f"({condition})",
     ]
     return points.join(slotted, F.expr(" AND ".join(on))).drop("_slot", *theirs.values())
 

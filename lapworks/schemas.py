@@ -224,13 +224,15 @@ PACE_WINDOWS = {
     "late_rows": "bigint",
 }
 SEEN_SAMPLES = pick(CAR_SAMPLES, [*CAR_KEY, "session_time", "sampled_at", "speed"])
-TAGGED_SAMPLES = {
+_TIMED_SAMPLE = {**CAR_KEY, "sample_time": "bigint", "sampled_at": "timestamp", "speed": "double"}
+WAITING_SAMPLES = {**_TIMED_SAMPLE, "arrived_in": "string"}
+WAITING_LAPS = {
     "lap_seq": "bigint",
     **CAR_KEY,
-    "sample_time": "bigint",
-    "sampled_at": "timestamp",
-    "speed": "double",
+    **_of("bigint", "first_us", "last_us"),
+    "arrived_in": "string",
 }
+TAGGED_SAMPLES = {"lap_seq": "bigint", **_TIMED_SAMPLE}
 TELEMETRY_RUNS = {
     **CAR_KEY,
     **_of("timestamp", "run_start", "run_end"),

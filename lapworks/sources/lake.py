@@ -130,3 +130,6 @@ class Lake:
     )
     seen_samples = _table("live/samples", schemas.SEEN_SAMPLES)
     telemetry_runs = _table("live/telemetry_runs", schemas.TELEMETRY_RUNS, key=CAR)
+    waiting_laps = _table("live/waiting_laps", schemas.WAITING_LAPS)
+    waiting_samples = _table("live/waiting_samples", schemas.WAITING_SAMPLES)
+    tagged_samples = _table("live/tagged_samples", schemas.TAGGED_SAMPLES)

@@ -64,8 +64,8 @@ def stream_telemetry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each incoming sample with the lap it was taken on, by a join of two streams."""
+    """Label each incoming sample with the lap it was taken on, whichever arrives first."""
     lake = Lake.scratch(spark, data_dir)
     laps, samples = replay(spark, data_dir, "bronze_laps"), replay(spark, data_dir, "car_samples")
     telemetry.tag_samples(lake, laps, samples).awaitTermination()
-    return telemetry.read_tagged_samples(lake)
+    return lake.tagged_samples.read()

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lapworks import files, schemas
 from lapworks.schemas import Schema, ddl
@@ -44,13 +44,6 @@ def replay(
     return watch_folder(spark, folder, schemas.INPUTS[name], math.ceil(file_count / batches))
 
 
-def stream_writer(lake: Lake, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
-    """A writer that runs at an interval such as '1 minute' or, for None, until it has caught up."""
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    checkpoint = lake.path(f"checkpoints/{name}")
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def for_each_batch(
     lake: Lake,
     name: str,
@@ -61,13 +54,15 @@ def for_each_batch(
     """Start calling `handle` with each batch's new or changed rows and a run id.
 
     A batch that is repeated after a stop has the same run id, so appending under it is safe.
+    The stream runs at the interval `every`, such as '1 minute', or else until it has caught up.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, f"{name}-{batch_id}")
 
-    writer = stream_writer(lake, name, stream, every)
-    return writer.outputMode("update").foreachBatch(handle_batch).start()
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
+    return writer.trigger(**trigger).outputMode("update").foreachBatch(handle_batch).start()
 
 
 def append_and_recall(log: Table, batch: DataFrame, run: str, key: Sequence[str]) -> DataFrame:

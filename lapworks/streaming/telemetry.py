@@ -1,22 +1,21 @@
 """Live telemetry: logger dropouts, and samples tagged with their laps."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapworks import schemas
+from lapworks.functions.clauses import all_present, named
 from lapworks.functions.numbers import whole_part, without_nan
 from lapworks.functions.text import code_or
 from lapworks.keys import CAR, ROUND
 from lapworks.operators.intervals import join_points_to_spans
-from lapworks.sources.inputs import read_parquet
 from lapworks.sources.lake import Lake
-from lapworks.streaming.streams import append_and_recall, for_each_batch, stream_writer
+from lapworks.streaming.streams import append_and_recall, for_each_batch
 from lapworks.telemetry.segments import find_logging_runs
+from lapworks.workspace import run_together, written_copy
 
-_TAGGED_SAMPLES = "live/tagged_samples"
 _SLOT_US = 60 * 10**6
-# With a bounded delay, Spark also needs a bound on a lap's length to know when to forget it.
-_LONGEST_LAP = "INTERVAL 1 DAY"
 
 
 def keep_logging_runs(lake: Lake, samples: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -30,48 +29,51 @@ def keep_logging_runs(lake: Lake, samples: DataFrame, every: str | None = None)
 
 
 def tag_samples(
-    lake: Lake,
-    raw: DataFrame,
-    samples: DataFrame,
-    max_delay: str | None = None,
-    every: str | None = None,
+    lake: Lake, raw: DataFrame, samples: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Join a stream of raw laps with one of samples by wall time, whichever arrives first.
+    """Match a stream of raw laps with one of samples by wall time, into `lake.tagged_samples`.
 
-    Both sides wait in the state store: for good, or with `max_delay`, such as '30 days', only
-    until nothing that late can match them.
+    A pair is appended by the batch that brings its later half. Both sides wait in lake tables:
+    since no row is too late, Spark's own join of streams would hold every sample in its state.
     """
-    laps = raw.where("lap_time > 0").selectExpr(
+    spans = raw.where("lap_time > 0").selectExpr(
         "lap_seq",
         *ROUND,
         f"{code_or('session_type', 'R')} AS session_type",
         f"{whole_part('driver_number')} AS driver_number",
-        "lap_start_date",
-        "lap_time",
+        "unix_micros(lap_start_date) AS first_us",
+        # The last whole microsecond before the lap's end, which belongs to the next lap.
+        "unix_micros(lap_start_date) + (lap_time - 1) div 1000 AS last_us",
     )
     readings = samples.selectExpr(
         *CAR, "session_time AS sample_time", "sampled_at", f"{without_nan('speed')} AS speed"
     )
-    expiry = "true"
-    if max_delay is not None:
-        laps = laps.withWatermark("lap_start_date", max_delay)
-        readings = readings.withWatermark("sampled_at", max_delay)
-        expiry = f"sampled_at >= lap_start_date AND sampled_at < lap_start_date + {_LONGEST_LAP}"
-    tagged = join_points_to_spans(
-        readings.dropDuplicates([*CAR, "sample_time", "sampled_at"]),
-        laps,
-        CAR,
-        at="unix_micros(sampled_at)",
-        start="unix_micros(lap_start_date)",
-        # The last whole microsecond before the lap's end, which belongs to the next lap.
-        end="unix_micros(lap_start_date) + (lap_time - 1) div 1000",
-        slot_width=_SLOT_US,
-        condition=expiry,
-    )
-    writer = stream_writer(lake, "tagging", tagged.selectExpr(*schemas.TAGGED_SAMPLES), every)
-    return writer.format("parquet").start(lake.path(_TAGGED_SAMPLES))
+    placed = spans.where(all_present(["driver_number", "first_us"]))
+    arrivals = placed.unionByName(readings, allowMissingColumns=True)
 
+    def match(batch: DataFrame, run: str) -> None:
+        batch = batch.withColumn("arrived_in", F.lit(run))
+        cars, *_ = run_together(
+            lake.spark,
+            lambda: written_copy(batch.selectExpr(*CAR).distinct()),
+            lambda: lake.waiting_laps.append(batch.where("lap_seq IS NOT NULL"), run),
+            lambda: lake.waiting_samples.append(batch.where("lap_seq IS NULL"), run),
+        )
+        is_new = f"arrived_in = '{run}'"
+        distinct_samples = (
+            lake.waiting_samples.read_matching(cars, CAR)
+            .groupBy(*readings.columns)
+            .agg(*named(is_new_sample=f"every({is_new})"))
+        )
+        pairs = join_points_to_spans(
+            distinct_samples,
+            lake.waiting_laps.read_matching(cars, CAR),
+            CAR,
+            at="unix_micros(sampled_at)",
+            start="first_us",
+            end="last_us",
+            slot_width=_SLOT_US,
+        )
+        lake.tagged_samples.append(pairs.where(f"is_new_sample OR {is_new}"), run)
 
-def read_tagged_samples(lake: Lake) -> DataFrame:
-    """The samples that `tag_samples` has matched so far, one row per lap row and sample."""
-    return read_parquet(lake.spark, lake.path(_TAGGED_SAMPLES), schemas.TAGGED_SAMPLES)
+    return for_each_batch(lake, "tagging", arrivals, match, every)

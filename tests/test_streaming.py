@@ -97,10 +97,17 @@ def test_logging_runs(source):
 
 
 def test_tagged_samples(source):
+    lake = source.lake
+    streams = source.deliver("bronze_laps"), source.deliver("car_samples")
+    stop_and_restart(lake.tagged_samples, lambda: telemetry.tag_samples(lake, *streams))
+    source.check(lake.tagged_samples.read(), "stream_lap_telemetry")
+
+
+def test_samples_are_tagged_when_more_of_both_sides_arrives_after_a_restart(source):
     for half in (1, 0):
         streams = source.deliver("bronze_laps", [half]), source.deliver("car_samples", [1 - half])
         telemetry.tag_samples(source.lake, *streams).awaitTermination()
-    source.check(telemetry.read_tagged_samples(source.lake), "stream_lap_telemetry")
+    source.check(source.lake.tagged_samples.read(), "stream_lap_telemetry")
 
 
 def arriving(spark, folder, name, number, rows):
@@ -119,7 +126,7 @@ def test_points_are_taken_back_and_other_championships_left_alone(spark, lake, t
     assert values(table.read(), "series_id", "points") == [(1, 0), (2, 25)]
 
 
-def test_a_bounded_delay_empties_the_state_of_old_rows(spark, lake, tmp_path):
+def test_old_rows_do_not_pile_up_in_the_state_store(spark, lake, tmp_path):
     for number in (1, 2, 3):
         start = NOON + timedelta(days=10 * number)
         rows = [lap(lap_seq=number, round_number=number, lap_start_date=start)]
@@ -127,14 +134,13 @@ def test_a_bounded_delay_empties_the_state_of_old_rows(spark, lake, tmp_path):
         laps = arriving(spark, tmp_path, "bronze_laps", number, rows)
         feed = arriving(spark, tmp_path, "feed_laps", number, rows)
         samples = arriving(spark, tmp_path, "car_samples", number, readings)
-    tagging = telemetry.tag_samples(lake, laps, samples, max_delay="1 day")
+    tagging = telemetry.tag_samples(lake, laps, samples)
     pace = ingest.monitor_pace(lake, feed, max_delay="1 day")
-    # Only the last race is left: its lap in two slots, its sample in the join and in the set of
-    # those already seen, and its two windows.
-    for query, rows_left in ((tagging, 4), (pace, 2)):
+    # Tagging keeps no state at all, and the monitor only the last race's two windows.
+    for query, rows_left in ((tagging, 0), (pace, 2)):
         query.awaitTermination()
         assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == rows_left
-    assert values(telemetry.read_tagged_samples(lake), "lap_seq") == [1, 2, 3]
+    assert values(lake.tagged_samples.read(), "lap_seq") == [1, 2, 3]
     assert lake.pace_windows.read().count() == 6
 
 
