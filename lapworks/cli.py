@@ -21,7 +21,6 @@ from lapworks.silver.cleaning import as_raw_laps
 from lapworks.sources import landed
 from lapworks.sources.inputs import in_seasons, input_path, read_input, require_rows
 from lapworks.sources.lake import Lake
-from lapworks.sources.timing_files import find_timing_files, import_timing_files
 from lapworks.streaming import ingest as live_ingest
 from lapworks.streaming import telemetry as live_telemetry
 from lapworks.streaming import timing as live_timing
@@ -50,7 +49,6 @@ _OPTIONS = {
     "--title": dict(default=publishing.TITLE),
     "--tagline": dict(default=publishing.TAGLINE),
     "--stages": dict(nargs="+", choices=STAGES, default=STAGES),
-    "--series": dict(type=int, help="series of files whose paths do not name one"),
     "--every": dict(help="trigger interval such as '1 minute'; by default catch up and stop"),
     "--files-per-batch": dict(type=int),
     "--output": dict(help="new folder for the result as Parquet; by default show its first rows"),
@@ -108,12 +106,6 @@ def _ingest(args: Arguments) -> None:
     require_rows(ingest.completed(), "completed round in the schedule")
 
 
-@_command("import-files", "folder", *_LAKE, "--series")
-def _import_files(args: Arguments) -> None:
-    """Store an archive of per-session Parquet files saved from pandas in bronze."""
-    import_timing_files(_lake(args), find_timing_files(_spark(), args.folder), args.series)
-
-
 @_command("import-text", "folder", *_LAKE, "--run-id")
 def _import_text(args: Arguments) -> None:
     """Store laps delivered as JSON Lines or CSV files, setting broken lines aside."""

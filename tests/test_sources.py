@@ -4,20 +4,17 @@ The file contents are made up for the tests, and the broken lines are broken on
 """
 
 import math
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-import pandas as pd
 import pytest
 
 from lapworks import schemas
 from lapworks.errors import MissingInputError
 from lapworks.keys import SESSION
-from lapworks.silver.jobs import build_silver
 from lapworks.sources import landed
 from lapworks.sources.documents import read_csv, with_line_number, write_csv
 from lapworks.sources.folders import laps_by_file_name, scan_files
-from lapworks.sources.timing_files import find_timing_files, import_timing_files
-from tests.builders import NOON, SECOND, frame, lap, values, write_file
+from tests.builders import NOON, frame, lap, values, write_file
 from tests.compare import assert_same_rows
 
 
@@ -113,41 +110,8 @@ def test_a_tree_is_read_by_file_name_and_column_name(spark, tmp_path):
     assert [(row, file.endswith(str(race))) for row, file in places] == [(0, True), (1, True)]
 
 
-@pytest.mark.parametrize("read", [scan_files, find_timing_files])
-def test_a_tree_without_a_matching_file_fails(spark, tmp_path, read):
+def test_a_tree_without_a_matching_file_fails(spark, tmp_path):
     write_file(tmp_path / "laps.parquet.bak", schemas.BRONZE_LAPS, [lap()])
     for folder in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInputError):
-            read(spark, str(folder))
-
-
-def test_files_saved_from_pandas_are_imported_despite_drifting_types(lake, tmp_path):
-    folder = tmp_path / "archive" / "season=2026" / "round=03"
-    folder.mkdir(parents=True)
-    race = pd.DataFrame(
-        {
-            "Driver": ["AAA", "BBB"], "DriverNumber": ["1", "2"], "TrackStatus": "1",
-            "LapNumber": 1.0, "Stint": 1.0, "TyreLife": 2.0, "Position": [1.0, math.nan],
-            "Time": pd.to_timedelta([91, 92], unit="s"),
-            "LapTime": pd.to_timedelta([90, None], unit="s"),
-            "LapStartDate": pd.Timestamp("2026-03-01 12:00:00.000000123"),
-            "Compound": "SOFT", "Deleted": None, "ClientGenerated": True, "source": "api",
-            "season": 2026, "round_number": 3, "session_type": "R", "SpeedST": ["301.5", "x"],
-        }
-    )
-    race.to_parquet(folder / "laps.parquet")
-    sprint = race.drop(columns=["session_type", "round_number", "source"]).head(1)
-    sprint = sprint.assign(LapNumber=2, Compound=None, Deleted=False, LapStartDate=datetime.min)
-    sprint.astype({"LapTime": "timedelta64[ms]"}).to_parquet(folder / "sprint_laps.parquet")
-
-    laps = import_timing_files(lake, find_timing_files(lake.spark, str(folder.parent)), series_id=8)
-    assert values(laps, *SESSION, "lap_seq", "lap_time", "tyre_compound", "is_deleted") == [
-        (8, 2026, 3, "R", 1, 90 * SECOND, "SOFT", None),
-        (8, 2026, 3, "R", 2, None, "SOFT", None),
-        (8, 2026, 3, "S", 2**32 + 1, 90 * SECOND, None, False),
-    ]
-    first = laps.where("data_source = 'api' AND is_reconstructed AND track_position = 1")
-    assert values(first, "session_time", "unix_seconds(lap_start_date)") == [
-        (91 * SECOND, NOON.timestamp())
-    ]
-    assert values(build_silver(lake), "speed_st") == [301.5, 301.5, None]
+            scan_files(spark, str(folder))
