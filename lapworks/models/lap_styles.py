@@ -12,7 +12,7 @@ from lapworks.workspace import checkpointed
 
 TRAITS = ("mean_speed", "full_throttle_share", "brake_share")
 MIN_SAMPLES = 20
-_LAPS_PER_TASK = 250_000
+_LAPS_PER_TASK = 10_000
 
 
 def cluster_laps(summaries: DataFrame, styles: int = 4) -> DataFrame:

@@ -8,16 +8,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lapworks import files
 from lapworks.analysis.careers import RACE_ORDER, race_starts
 from lapworks.functions.clauses import over
 from lapworks.keys import PERSON, ROUND
-from lapworks.operators.groups import by_group_size
+from lapworks.operators.groups import LargeGroups, by_group_size
 from lapworks.operators.joins import attach, with_group_summary
 from lapworks.operators.ordering import with_rank_counts
 from lapworks.schemas import ddl
 from lapworks.session import send_with_tasks
 from lapworks.sources.inputs import no_rows
-from lapworks.workspace import checkpointed, written_copy
+from lapworks.workspace import checkpointed, scratch_folder, written_copy
 
 send_with_tasks(__name__)
 
@@ -38,9 +39,10 @@ _RATINGS = {
 
 def rate_drivers(results: DataFrame) -> DataFrame:
     """Each person's number of rated races, and their latest and highest rating."""
-    starts = race_starts(results).selectExpr(*ROUND, "driver", "place")
+    starts = checkpointed(race_starts(results).selectExpr(*ROUND, "driver", "place"))
+    large_series = LargeGroups.among(starts, ["series_id"])
     scores = (
-        with_rank_counts(starts, ROUND, "place", ["driver"])
+        with_rank_counts(starts, ROUND, "place", ["driver"], large_series)
         .where("ahead + level + behind > 0")
         .selectExpr(*ROUND, "driver", "(behind + level / 2) / (ahead + level + behind) AS score")
     )
@@ -49,6 +51,7 @@ def rate_drivers(results: DataFrame) -> DataFrame:
         ["series_id"],
         ordinary=lambda rows: rows.groupBy("series_id").applyInArrow(_rate_series, ddl(_RATINGS)),
         large=_rate_step_by_step,
+        known=large_series,
     )
 
 
@@ -69,30 +72,39 @@ def _rate_series(scores: pa.Table) -> pa.Table:
 
 
 def _rate_step_by_step(scores: DataFrame) -> DataFrame:
+    """Each new rating is filed under the step of the person's next race, or under 0 after the last.
+
+    A step therefore reads and writes the ratings of its own field and no others.
+    """
+    spark = scores.sparkSession
     races = checkpointed(
         scores.selectExpr(*ROUND)
         .distinct()
         .selectExpr("*", f"row_number() {over(['series_id'], RACE_ORDER)} AS step")
     )
-    steps = races.selectExpr("max(step)").first()[0]
-    scores = written_copy(attach(scores, races, ROUND), partition_by=["step"])
+    steps = races.selectExpr("coalesce(max(step), 0)").first()[0]
+    next_step = f"lead(step, 1, 0) {over(PERSON, ['step'])} AS next_step"
+    scores = written_copy(attach(scores, races, ROUND).selectExpr("*", next_step), ["step"])
     others = "(total - own) / (size - 1)"
     rating = f"own + {K_FACTOR} * (score - 1 / (1 + pow(10, ({others} - own) / {RATING_SCALE})))"
+    folder = scratch_folder(spark)
+
+    def filed_under(step: int) -> DataFrame:
+        if found := files.glob(spark, f"{folder}/*/next_step={step}"):
+            return spark.read.schema(ddl(_RATINGS)).parquet(*found)
+        return no_rows(spark, _RATINGS)
 
-    ratings = no_rows(scores.sparkSession, _RATINGS)
     for step in range(1, steps + 1):
         field = (
             scores.where(f"step = {step}")
-            .join(ratings, PERSON, "left")
+            .join(filed_under(step), PERSON, "left")
             .selectExpr("*", f"coalesce(rating, {START_RATING}) AS own")
         )
-        rated = with_group_summary(
-            field, ["series_id"], total="sum(own)", size="count(*)"
-        ).selectExpr(
+        with_group_summary(field, ["series_id"], total="sum(own)", size="count(*)").selectExpr(
             *PERSON,
             "coalesce(races, 0) + 1 AS races",
             f"{rating} AS rating",
             f"greatest(peak_rating, {rating}) AS peak_rating",
-        )
-        ratings = checkpointed(ratings.join(rated, PERSON, "left_anti").unionByName(rated))
-    return ratings
+            "next_step",
+        ).write.partitionBy("next_step").parquet(f"{folder}/after-{step}")
+    return filed_under(0)

@@ -1,6 +1,8 @@
 """Telling groups that fit one task from those that must be spread over many."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -13,27 +15,50 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class LargeGroups:
+    """The keys that have more rows than the setting `spark.lapworks.maxGroupRows`, or None.
+
+    One count serves a whole job: a key that is not large in the job's input has no large group
+    within it in any table made by dropping or combining those rows.
+    """
+
+    keys: DataFrame | None
+
+    @classmethod
+    def among(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Count the rows by `key`, which reads those columns alone."""
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        large = rows.groupBy(*key).count().where(f"count > {limit}").drop("count")
+        return cls(None if large.isEmpty() else written_copy(large))
+
+
 def split_large_groups(
-    rows: DataFrame, group: Sequence[str]
+    rows: DataFrame, group: Sequence[str], known: LargeGroups | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups and those of large groups, the latter None if there are none.
 
-    A group is large if it has more rows than the setting `spark.lapworks.maxGroupRows`. The
-    rows are checkpointed, so counting them does not repeat the work that produced them.
+    Unless the large groups are `known`, the rows are checkpointed and counted. That suits tables
+    of cars or drivers; for laps, count the job's input instead.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    rows = checkpointed(rows)
-    large = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
-    if large.isEmpty():
+    if known is None:
+        rows = checkpointed(rows)
+        known = LargeGroups.among(rows, group)
+    if known.keys is None:
         return rows, None
-    large = written_copy(large)
-    return attach(rows, large, group, "left_anti"), attach(rows, large, group, "left_semi")
+    key = known.keys.columns
+    return attach(rows, known.keys, key, "left_anti"), attach(rows, known.keys, key, "left_semi")
 
 
 def by_group_size(
-    rows: DataFrame, group: Sequence[str], *, ordinary: Transform, large: Transform
+    rows: DataFrame,
+    group: Sequence[str],
+    *,
+    ordinary: Transform,
+    large: Transform,
+    known: LargeGroups | None = None,
 ) -> DataFrame:
     """Compute one result in two ways: cheaply where a task can hold the group, else spread out."""
-    ordinary_rows, large_rows = split_large_groups(rows, group)
+    ordinary_rows, large_rows = split_large_groups(rows, group, known)
     result = ordinary(ordinary_rows)
     return result if large_rows is None else result.unionByName(large(large_rows))

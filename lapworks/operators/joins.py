@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lapworks.functions.clauses import named
 from lapworks.workspace import checkpointed
 
+# A filter by keys is broadcast only if it has at most this many.
+MAX_BROADCAST_KEYS = 200_000
+
 
 def attach(
     rows: DataFrame,
@@ -29,6 +32,17 @@ def attach(
     return rows.join(other.withColumnsRenamed(theirs), on, how).drop(*theirs.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is not `wanted` while they are scanned, if few enough are wanted.
+
+    Otherwise all rows stay, so this only spares work before a join that decides. `wanted` is
+    counted, and should be a stored table.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return attach(rows, F.broadcast(wanted.selectExpr(*key)), key, "left_semi")
+
+
 def with_group_summary(rows: DataFrame, group: Sequence[str], **aggregates: str) -> DataFrame:
     """Add aggregates of each row's group, without gathering the group as a window would."""
     rows = checkpointed(rows)

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named, over
-from lapworks.operators.groups import by_group_size
+from lapworks.operators.groups import LargeGroups, by_group_size
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import SortedGroups
 from lapworks.workspace import written_copy
 
 
-def with_medians(rows: DataFrame, group: Sequence[str], **values: str) -> DataFrame:
+def with_medians(
+    rows: DataFrame, group: Sequence[str], known: LargeGroups | None = None, **values: str
+) -> DataFrame:
     """Add each value's exact median over the row's group, under the keyword's name.
 
     The median of an even count is the mean of the two middle values. A value may use the medians
@@ -29,7 +31,7 @@ def with_medians(rows: DataFrame, group: Sequence[str], **values: str) -> DataFr
             part = attach(part, medians, group, "left")
         return part
 
-    return by_group_size(rows, group, ordinary=by_window, large=by_counting)
+    return by_group_size(rows, group, ordinary=by_window, large=by_counting, known=known)
 
 
 def _median_of_counts(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapworks.functions.clauses import EARLIER_ROWS, named, over, sort_columns
-from lapworks.operators.groups import split_large_groups
+from lapworks.operators.groups import LargeGroups, split_large_groups
 from lapworks.operators.joins import attach
 from lapworks.workspace import checkpointed
 
@@ -55,9 +55,15 @@ class SortedGroups:
     has_slices: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> SortedGroups:
+    def of(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        known: LargeGroups | None = None,
+    ) -> SortedGroups:
         """Prepare `rows`. The order must tell the rows of a group apart."""
-        ordinary, large = split_large_groups(rows, group)
+        ordinary, large = split_large_groups(rows, group, known)
         sliced = ordinary.selectExpr("*", "int(NULL) AS _slice")
         if large is not None:
             ranges = large.repartitionByRange(*sort_columns([*group, *order]))
@@ -136,7 +142,11 @@ def with_row_number(
 
 
 def with_rank_counts(
-    rows: DataFrame, group: Sequence[str], by: str, unique: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    by: str,
+    unique: Sequence[str],
+    known: LargeGroups | None = None,
 ) -> DataFrame:
     """Count the other rows of the group that sort `ahead` of, `level` with and `behind` a row.
 
@@ -144,7 +154,7 @@ def with_rank_counts(
     term. `unique` tells tied rows apart, so that even a huge tie can be cut into slices.
     """
     counted = (
-        SortedGroups.of(rows, group, [by, *unique])
+        SortedGroups.of(rows, group, [by, *unique], known)
         .with_totals(before={"_earlier": "count(*)"}, overall={"_all": "count(*)"})
         .with_totals(
             before={"_earlier_tied": "count(*)"},
