@@ -3,11 +3,14 @@
 They go through Hadoop's file system layer, so every path that Spark can read works here too.
 """
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BETWEEN_URIS = re.compile(r",(?=[\w+.-]+:/)")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and Hadoop path of a path or URI."""
@@ -18,7 +21,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a pattern, sorted."""
     file_system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    matches = file_system.globStatus(location)
+    if matches is None:
+        return []
+    # Listing the paths as one text saves three calls into the JVM for each of them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(_BETWEEN_URIS.split(listed)) if listed else []
 
 
 def exists(spark: SparkSession, path: str) -> bool:

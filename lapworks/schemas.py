@@ -173,6 +173,7 @@ DRIVER_STANDINGS = {
 }
 TEAM_STANDINGS = {**CHAMPIONSHIP_KEY, "team": "string", **_of("bigint", "points", "row_order")}
 PROGRESS = {**CHAMPIONSHIP_KEY, **_of("bigint", "row_count", "lineage_hash")}
+SITE_INDEX = {"address": "string", **CHAMPIONSHIP_KEY, "file_path": "string"}
 
 # Kept up to date by streams
 

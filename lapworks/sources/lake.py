@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -16,13 +17,17 @@ from lapworks.sources.tables import Table
 from lapworks.workspace import scratch_folder
 
 _BY_ROUND = ("series_id", "round_number")
-_BY_STANDING = ("series_id", "row_order")
+_BY_MOMENT = (*_BY_ROUND, "sampled_at")
 
 
 def _table(folder: str, schema: schemas.Schema, **layout: Any) -> property:
     return property(lambda lake: Table(lake.spark, lake.path(folder), schema, **layout))
 
 
+def _ranking(folder: str, schema: schemas.Schema, group: Sequence[str], **layout: Any) -> property:
+    return _table(folder, schema, sort_by=[*group, "row_order"], is_ordered=True, **layout)
+
+
 @dataclass(frozen=True)
 class Lake:
     """The bronze, silver and gold layers under `root`, a local path or a URI.
@@ -80,6 +85,7 @@ class Lake:
         )
 
     ingest_plans = _table("bronze/plans", schemas.INGEST_PLAN)
+    not_started = _table("bronze/not_started", schemas.CHAMPIONSHIP_KEY)
     manifest = _table("bronze/manifest", schemas.MANIFEST, key=PROGRAMME)
     held_laps = _table("bronze/held_laps", schemas.FEED_LAPS)
     landed_laps = _table("bronze/landed_laps", schemas.LANDED_LAPS)
@@ -93,43 +99,35 @@ class Lake:
         "silver/merge_quarantine", schemas.QUARANTINE, key=[*SESSION, "lap_seq"]
     )
 
-    reports = _table(
-        "gold/reports",
-        schemas.SESSION_REPORT,
-        split_by=["session_type"],
-        sort_by=[*_BY_ROUND, "row_order"],
-    )
-    reports_by_type = _table(
-        "gold/reports_by_type",
-        schemas.SESSION_REPORT,
-        sort_by=[*_BY_ROUND, "session_type", "row_order"],
-    )
-    pooled_reports = _table(
-        "gold/pooled_reports", schemas.POOLED_REPORT, sort_by=[*_BY_ROUND, "row_order"]
+    reports = _ranking("gold/reports", schemas.SESSION_REPORT, _BY_ROUND, split_by=["session_type"])
+    reports_by_type = _ranking(
+        "gold/reports_by_type", schemas.SESSION_REPORT, [*_BY_ROUND, "session_type"]
     )
+    pooled_reports = _ranking("gold/pooled_reports", schemas.POOLED_REPORT, _BY_ROUND)
     classifications = _table("gold/classifications", schemas.CLASSIFICATION, sort_by=_BY_ROUND)
-    driver_standings = _table(
-        "gold/driver_standings", schemas.DRIVER_STANDINGS, sort_by=_BY_STANDING
-    )
-    team_standings = _table("gold/team_standings", schemas.TEAM_STANDINGS, sort_by=_BY_STANDING)
-    published_sessions = _table("gold/published_sessions", schemas.SESSION_KEY, key=SESSION)
+    driver_standings = _ranking("gold/driver_standings", schemas.DRIVER_STANDINGS, ["series_id"])
+    team_standings = _ranking("gold/team_standings", schemas.TEAM_STANDINGS, ["series_id"])
     progress = _table("gold/progress", schemas.PROGRESS)
 
     stream_routes = _table("live/routes", schemas.STREAM_ROUTES)
     routed_counts = _table("live/routed_counts", schemas.ROUTED_COUNTS)
-    live_laps = _table("live/laps", schemas.LIVE_LAPS, key=LAP)
+    live_laps = _table("live/laps", schemas.LIVE_LAPS, key=LAP, sort_by=_BY_ROUND)
     live_quarantine = _table("live/laps_quarantine", schemas.QUARANTINE)
-    live_board = _table("live/board", schemas.LIVE_BOARD, key=SESSION)
-    live_board_laps = _table("live/board_laps", schemas.LAP_VERSIONS)
+    live_board = _table("live/board", schemas.LIVE_BOARD, key=SESSION, sort_by=_BY_ROUND)
+    live_board_laps = _table("live/board_laps", schemas.LAP_VERSIONS, sort_by=_BY_ROUND)
     live_results = _table("live/results", schemas.LIVE_RESULTS, key=CAR)
-    live_standings = _table("live/standings", schemas.LIVE_STANDINGS, sort_by=_BY_STANDING)
-    live_standings_laps = _table("live/standings_laps", schemas.LAP_VERSIONS)
+    live_standings = _table(
+        "live/standings", schemas.LIVE_STANDINGS, sort_by=["series_id", "row_order"]
+    )
+    live_standings_laps = _table("live/standings_laps", schemas.LAP_VERSIONS, sort_by=_BY_ROUND)
     live_manifest = _table("live/manifest", schemas.LIVE_MANIFEST, key=PROGRAMME)
     pace_windows = _table(
         "live/pace_windows", schemas.PACE_WINDOWS, key=["series_id", "window_start"]
     )
-    seen_samples = _table("live/samples", schemas.SEEN_SAMPLES)
-    telemetry_runs = _table("live/telemetry_runs", schemas.TELEMETRY_RUNS, key=CAR)
-    waiting_laps = _table("live/waiting_laps", schemas.WAITING_LAPS)
-    waiting_samples = _table("live/waiting_samples", schemas.WAITING_SAMPLES)
+    seen_samples = _table("live/samples", schemas.SEEN_SAMPLES, sort_by=_BY_MOMENT)
+    telemetry_runs = _table(
+        "live/telemetry_runs", schemas.TELEMETRY_RUNS, key=CAR, sort_by=_BY_ROUND
+    )
+    waiting_laps = _table("live/waiting_laps", schemas.WAITING_LAPS, sort_by=_BY_ROUND)
+    waiting_samples = _table("live/waiting_samples", schemas.WAITING_SAMPLES, sort_by=_BY_MOMENT)
     tagged_samples = _table("live/tagged_samples", schemas.TAGGED_SAMPLES)

@@ -5,6 +5,7 @@ Every write is an ordinary Spark write into a new folder, which counts once Spar
 
     <table>/rows/load=<n>/change=<append|upsert|replace>/run=<id>/season=<year>/part-...
     <table>/replaced/load=<n>/part-...      the championships that a replace load stands for
+    <table>/runs/<id>                       the number of the load that a named run began
 
 Overwriting one folder per session or championship would be shorter, but it is not atomic, cannot
 replace rows by none, and needs more folders than a file system can list. Each table takes one
@@ -27,9 +28,16 @@ from lapworks.keys import CHAMPIONSHIP, ROUND
 from lapworks.operators.joins import attach
 from lapworks.schemas import CHAMPIONSHIP_KEY, Schema, ddl
 from lapworks.sources.inputs import Seasons, in_seasons, no_rows
+from lapworks.workspace import checkpointed
 
-_RUN_ID = r"[A-Za-z0-9_.-]+"
+# This many loads of one tier are merged into one load of the next.
+LOADS_PER_MERGE = 4
+# A read lists up to this many series of a season in its filter. For more, it gives their range.
+MAX_LISTED_SERIES = 1000
+
+_RUN_ID = r"[A-Za-z0-9_][A-Za-z0-9_.-]*"
 _LOAD_FOLDER = re.compile(rf".*/load=(\d+)/change=(\w+)/run=({_RUN_ID})")
+_MERGE_RUN = re.compile(r"merged-tier(\d+)-since(\d+)")
 _LOAD_NUMBER = {"load": "bigint"}
 
 
@@ -47,13 +55,24 @@ class Load:
     change: str
     run: str
 
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged."""
+        return int(merge[1]) if (merge := _MERGE_RUN.fullmatch(self.run)) else 0
+
+    @property
+    def since(self) -> int:
+        """The number of the oldest load that it stands for."""
+        return int(merge[2]) if (merge := _MERGE_RUN.fullmatch(self.run)) else self.number
+
 
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema, partitioned by season.
 
-    `key` is what an upsert replaces. `history` holds rows that were stored elsewhere before the
-    first load; they are read in place and never copied.
+    `key` is what an upsert replaces. Each file is sorted by `sort_by`; if the table `is_ordered`,
+    so is each folder as a whole, with its files taken in name order. `history` holds rows that
+    were stored elsewhere before the first load; they are read in place and never copied.
     """
 
     spark: SparkSession
@@ -62,6 +81,7 @@ class Table:
     key: Sequence[str] = tuple(CHAMPIONSHIP)
     sort_by: Sequence[str] = ("series_id",)
     split_by: Sequence[str] = ()
+    is_ordered: bool = False
     file_format: str = "parquet"
     history: DataFrame | None = None
 
@@ -84,18 +104,29 @@ class Table:
     def read_near(self, other: DataFrame, key: Sequence[str] = tuple(ROUND)) -> DataFrame:
         """Some of the current rows, among them all that share `key` with a row of `other`.
 
-        Only the seasons of `other` are opened, and its range of series and rounds is pushed into
-        the scan. Files are sorted by series, so a small batch skips most of a large table. The
-        series, season and round of `other` must not be null.
+        Only the seasons of `other` are opened, and its series and its range of rounds are pushed
+        into the scan. Files are sorted by series, so a small batch skips most of a large table.
+        The series, season and round of `other` must not be null.
         """
-        numbers = [name for name in ROUND if name in key]
-        bounds = named(**{name: f"struct(min({name}), max({name}))" for name in numbers})
-        seasons = other.groupBy(*named(year="season")).agg(*bounds).collect()
-        within = [
-            " AND ".join(f"{name} BETWEEN {row[name][0]} AND {row[name][1]}" for name in numbers)
-            for row in seasons
-        ]
-        return self.read([row.year for row in seasons]).where(" OR ".join(within) or "false")
+        if self.is_new():
+            return no_rows(self.spark, self.schema)
+        number = "round_number" if "round_number" in key else "NULL"
+        bounds = named(
+            listed=f"slice(collect_set(series_id), 1, {MAX_LISTED_SERIES + 1})",
+            series="concat(min(series_id), ' AND ', max(series_id))",
+            rounds=f"concat(min({number}), ' AND ', max({number}))",
+        )
+        seasons = other.groupBy("season").agg(*bounds).collect()
+        championships, near = ["false"], ["false"]
+        for season, listed, series, rounds in seasons:
+            ids = f"IN ({', '.join(map(str, listed))})"
+            ids = ids if len(listed) <= MAX_LISTED_SERIES else f"BETWEEN {series}"
+            championships.append(f"season = {season} AND series_id {ids}")
+            in_rounds = f"round_number BETWEEN {rounds}" if rounds else "true"
+            near.append(f"{championships[-1]} AND {in_rounds}")
+        whole_keys = near if "round_number" in self.key else championships
+        rows = self._current([row.season for row in seasons], " OR ".join(whole_keys))
+        return rows.where(" OR ".join(near)).selectExpr(*self.schema)
 
     def read_matching(self, other: DataFrame, key: Sequence[str]) -> DataFrame:
         """Exactly the current rows that share `key` with a row of `other`."""
@@ -106,16 +137,42 @@ class Table:
         """The rows that the given loads wrote."""
         return self._scan([load.folder for load in loads]).selectExpr(*self.schema)
 
+    def replaced(self, seasons: Seasons = None) -> DataFrame:
+        """The championships that have been replaced since the first load, with rows or by none."""
+        return self._lists(self.loads()[1:], seasons).selectExpr(*CHAMPIONSHIP)
+
+    def is_new(self) -> bool:
+        """Whether nothing was ever written here."""
+        return self.history is None and not self._numbers()
+
     def loads(self) -> list[Load]:
-        """The finished loads, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/rows/*/*/*/_SUCCESS")
-        names = (_LOAD_FOLDER.fullmatch(dirname(marker)) for marker in markers)
-        loads = (Load(name[0], int(name[1]), name[2], name[3]) for name in names)
-        return sorted(loads, key=lambda load: load.number)
+        """The finished loads, oldest first, without those that were merged into a later one."""
+        found: list[Load] = []
+        for number in reversed(self._numbers()):
+            if (not found or number < found[-1].since) and (load := self._finished(number)):
+                found.append(load)
+        return found[::-1]
 
     def load_of(self, run: str) -> Load | None:
-        """The load that a run finished, if any."""
-        return next((load for load in self.loads() if load.run == run), None)
+        """The load that a named run finished, if any."""
+        number = files.read_marker(self.spark, f"{self.path}/runs/{run}")
+        return self._finished(int(number)) if number else None
+
+    def merge_recent(self) -> None:
+        """Merge the newest loads if enough are of one tier, for a table that gets many small ones.
+
+        Each row is then rewritten, and each read opens loads, a number of times that grows with
+        the logarithm of the number of writes. A merged load is ordered, so reads skip most of it.
+        """
+        while len(recent := self.loads()[-LOADS_PER_MERGE:]) == LOADS_PER_MERGE:
+            first = recent[0]
+            if first.change == "replace" or len({(load.change, load.tier) for load in recent}) > 1:
+                return
+            rows = self._scan(list(self._live_folders(recent, None)))
+            if first.change == "upsert":
+                rows = _without_superseded(rows, rows, self.key)
+            run = f"merged-tier{first.tier + 1}-since{first.since}"
+            self._write(self._in_ranges(rows), first.change, run)
 
     def retire_superseded(self, seasons: Seasons = None) -> list[str]:
         """Mark the season folders that hold no current row, so that reads no longer open them.
@@ -126,14 +183,20 @@ class Table:
         loads = self.loads()
         if len(loads) < 2:
             return []
-        current = self._current(seasons).select("load", "season").distinct().collect()
-        in_use = {(number, _season_folder(year)) for number, year in current}
-        folders = self._live_folders(loads, seasons)
+        folders = self._live_folders(loads[:-1], seasons)
+        current = self._holders(loads, folders, seasons).select("load", "season").distinct()
+        in_use = {(number, _season_folder(year)) for number, year in current.collect()}
         spent = [name for name, number in folders.items() if (number, basename(name)) not in in_use]
         for folder in spent:
             files.write_marker(self.spark, f"{folder}/_RETIRED")
         return spent
 
+    def merged_folders(self) -> list[str]:
+        """The folders of the loads that were merged into later ones. They can be expired too."""
+        merges = [range(load.since, load.number) for load in self.loads()]
+        merged = (number for number in self._numbers() if any(number in span for span in merges))
+        return [f"{self.path}/rows/load={number}" for number in merged]
+
     def compact(self, seasons: Seasons = None) -> list[str]:
         """Rewrite the seasons' rows as one load, and retire the many small ones before it."""
         if not self.loads():
@@ -145,22 +208,23 @@ class Table:
     def _write(
         self, rows: DataFrame, change: str, run: str | None, replaced: DataFrame | None = None
     ) -> Load:
-        run = run or new_run_id()
-        if not re.fullmatch(_RUN_ID, run):
-            raise ValueError(f"a run id may hold letters, digits and '_.-' only, not {run!r}")
-        earlier = self.loads()
-        for load in earlier:
-            if load.run == run:
-                return load
-
-        # Numbering by the clock keeps a write out of the folders of one that was stopped.
-        number = max([time.time_ns() // 1000, *(load.number + 1 for load in earlier)])
-        if replaced is not None and (earlier or self.history is not None):
+        # Numbering by the clock keeps the order of loads even after old ones have been expired.
+        number = max(time.time_ns() // 1000, max(self._numbers(), default=0) + 1)
+        if run is not None:
+            if not re.fullmatch(_RUN_ID, run):
+                raise ValueError(f"a run id may hold letters, digits and '_.-' only, not {run!r}")
+            if earlier := self.load_of(run):
+                return earlier
+            files.write_marker(self.spark, f"{self.path}/runs/{run}", str(number))
+        if replaced is not None and not self.is_new():
             championships = replaced.selectExpr(*CHAMPIONSHIP).distinct()
             championships.write.parquet(f"{self.path}/replaced/load={number}")
+
+        run = run or new_run_id()
         folder = f"{self.path}/rows/load={number}/change={change}/run={run}"
+        rows = rows.selectExpr(*self.schema)
         (
-            rows.selectExpr(*self.schema)
+            (self._in_ranges(rows) if self.is_ordered else rows)
             .sortWithinPartitions("season", *self.split_by, *self.sort_by)
             .write.partitionBy("season", *self.split_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -169,18 +233,31 @@ class Table:
         )
         return Load(folder, number, change, run)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange("season", *self.split_by, *self.sort_by)
+
+    def _numbers(self) -> list[int]:
+        """The numbers of all loads, finished or not, from one listing."""
+        folders = files.glob(self.spark, f"{self.path}/rows/load=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
+    def _finished(self, number: int) -> Load | None:
+        markers = files.glob(self.spark, f"{self.path}/rows/load={number}/*/*/_SUCCESS")
+        name = markers and _LOAD_FOLDER.fullmatch(dirname(markers[0]))
+        return Load(name[0], int(name[1]), name[2], name[3]) if name else None
+
     def _live_folders(self, loads: Sequence[Load], seasons: Seasons) -> dict[str, int]:
         """The seasons' folders that are finished and not retired, each with its load's number."""
+        if not loads:
+            return {}
         numbers = {load.folder: load.number for load in loads}
         wanted = None if seasons is None else set(map(_season_folder, seasons))
-        pattern = f"{self.path}/rows/*/*/*/season=*"
+        pattern = f"{self.path}/rows/load={{{','.join(map(str, numbers.values()))}}}/*/*/season=*"
         retired = {dirname(marker) for marker in files.glob(self.spark, f"{pattern}/_RETIRED")}
         return {
             folder: numbers[dirname(folder)]
             for folder in files.glob(self.spark, pattern)
-            if dirname(folder) in numbers
-            and folder not in retired
-            and (wanted is None or basename(folder) in wanted)
+            if folder not in retired and (wanted is None or basename(folder) in wanted)
         }
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -190,31 +267,58 @@ class Table:
         reader = self.spark.read.schema(ddl(schema)).option("basePath", f"{self.path}/rows")
         return reader.load(list(folders), self.file_format).drop("change", "run")
 
-    def _current(self, seasons: Seasons) -> DataFrame:
+    def _lists(self, loads: Sequence[Load], seasons: Seasons) -> DataFrame:
+        """The championships that the replace loads among these stand for."""
+        schema, root = CHAMPIONSHIP_KEY | _LOAD_NUMBER, f"{self.path}/replaced"
+        lists = [f"{root}/load={load.number}" for load in loads if load.change == "replace"]
+        if not lists:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", root)
+        return in_seasons(reader.parquet(*lists), seasons)
+
+    def _holders(self, loads: list[Load], folders: dict[str, int], seasons: Seasons) -> DataFrame:
+        """The `load` and `season` of current rows, taken from the short lists where they tell."""
+        oldest = min(folders.values(), default=math.inf)
+        later = [load for load in loads[1:] if load.number >= oldest]
+        if any(load.change == "upsert" for load in later):
+            return self._current(seasons)
+        listed = {load.number for load in later if load.change == "replace"}
+        unlisted = self._scan([name for name, number in folders.items() if number not in listed])
+        lists = self._lists(later, seasons)
+        held = lists.unionByName(unlisted.select(lists.columns).distinct())
+        return _without_superseded(held, lists, CHAMPIONSHIP)
+
+    def _current(self, seasons: Seasons, keys: str = "true") -> DataFrame:
+        """The current rows, with their `load`, of the keys that meet the condition `keys`."""
         loads = self.loads()
         folders = self._live_folders(loads, seasons)
-        rows = written = self._scan(list(folders))
+        rows = written = self._scan(list(folders)).where(keys)
         if self.history is None:
             # A load can only supersede older rows, so after a full rebuild this is a plain scan.
             oldest = min(folders.values(), default=math.inf)
             loads = [load for load in loads if load.number > oldest]
         else:
-            rows = in_seasons(self.history, seasons).selectExpr("*", "0L AS load").unionByName(rows)
+            earlier = in_seasons(self.history, seasons).where(keys)
+            rows = earlier.selectExpr("*", "0L AS load").unionByName(rows)
 
         upserts = [str(load.number) for load in loads if load.change == "upsert"]
         if upserts:
             claims = written.where(f"load IN ({', '.join(upserts)})")
             rows = _without_superseded(rows, claims, self.key)
-        lists = [
-            f"{self.path}/replaced/load={load.number}" for load in loads if load.change == "replace"
-        ]
-        if lists:
-            reader = self.spark.read.schema(ddl(CHAMPIONSHIP_KEY | _LOAD_NUMBER))
-            claims = reader.option("basePath", f"{self.path}/replaced").parquet(*lists)
-            rows = _without_superseded(rows, in_seasons(claims, seasons), CHAMPIONSHIP)
+        if any(load.change == "replace" for load in loads):
+            rows = _without_superseded(rows, self._lists(loads, seasons), CHAMPIONSHIP)
         return rows
 
 
+def championships_for(tables: Sequence[Table], rows: DataFrame) -> DataFrame:
+    """The championships of `rows`, found once for replacing them in several tables.
+
+    A new table has nothing to replace, so for new tables alone they are never worked out.
+    """
+    championships = rows.selectExpr(*CHAMPIONSHIP).distinct()
+    return championships if all(table.is_new() for table in tables) else checkpointed(championships)
+
+
 def _season_folder(year: int | None) -> str:
     return f"season={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 

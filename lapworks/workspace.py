@@ -23,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lapworks-")
+        _make_until_exit(spark, folder)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -31,10 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/lapworks-{uuid.uuid4().hex}"
-    file_system, location = files.resolve(spark, folder)
+    _make_until_exit(spark, folder)
+    return folder
+
+
+def _make_until_exit(spark: SparkSession, new_folder: str) -> None:
+    file_system, location = files.resolve(spark, new_folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from lapworks.keys import ROUND
 from lapworks.schemas import ROUND_KEY
+from lapworks.sources import tables
 from lapworks.sources.tables import Table
 from lapworks.workspace import scratch_folder, shared_folder
 from tests.builders import frame, values
@@ -97,6 +98,38 @@ def test_retired_folders_are_not_read_and_not_deleted(table, notes):
     assert list(Path(first.folder).rglob("*.parquet"))
 
 
+def test_rebuilds_are_retired_by_their_lists_without_reading_their_rows(table, notes):
+    table.append(notes((1, 2026, 1, "a")))
+    both = notes((1, 2026, 1, "b"), (2, 2026, 1, "c"))
+    rebuilt = table.replace(both, both)
+    for file in Path(rebuilt.folder).rglob("*.parquet"):
+        file.write_text("damaged on purpose")
+    for series, is_spent in ((1, False), (2, True)):
+        table.replace(notes((series, 2026, 1, "new")), notes((series, 2026)))
+        assert (rebuilt.folder in str(table.retire_superseded())) == is_spent
+    assert values(table.read(), "note") == ["new", "new"]
+
+
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_merging_keeps_the_rows_and_remembers_the_runs(table, notes, monkeypatch, change):
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
+    write = getattr(table, change)
+    for number in range(7):
+        write(notes((1, 2026, number % 3, f"note {number}")), f"batch-{number}")
+        table.merge_recent()
+    write(notes((1, 2026, 9, "a batch done again")), "batch-2")
+    assert [load.tier for load in table.loads()] == [2, 1, 0] and len(table.merged_folders()) == 8
+    kept = range(7) if change == "append" else range(4, 7)
+    assert values(table.read(), "note") == [f"note {number}" for number in kept]
+
+
+def test_many_series_are_matched_by_their_range(table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LISTED_SERIES", 2)
+    table.append(notes(*((series, 2026, 1, "") for series in range(9))))
+    wanted = notes(*((series, 2026, 1) for series in (1, 3, 4, 7)))
+    assert values(table.read_matching(wanted, ROUND), "series_id") == [1, 3, 4, 7]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
     assert scratch_folder(spark).startswith(shared_folder(spark))
