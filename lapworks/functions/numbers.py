@@ -1,7 +1,10 @@
 """Reading numbers from dirty columns. What cannot be read becomes null and never raises."""
 
+from collections.abc import Iterable
+
 _INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"(?U)^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?)\s*\z"
+# The groups are: all before the point, its sign, its digits, the fraction and the exponent.
+_DECIMAL = r"(?U)^\s*(([+-]?)(?=[.]?[0-9])([0-9]*+))[.]?([0-9]*)(?:[eE]([+-]?[0-9]{1,3}))?\s*\z"
 
 
 def without_nan(number: str) -> str:
@@ -22,10 +25,14 @@ def truncated(number: str) -> str:
 
 def whole_part(text: str) -> str:
     """Text such as ' 7', '07' or '7.9' as a bigint, exact to the last of its 64 bits."""
-    decimal = f"try_cast(regexp_extract({text}, r'{_DECIMAL}', 1) AS decimal(38, 19))"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint)
-        WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({decimal} AS bigint) END"""
+    # The digits are cut, or filled up, at the point. Two leading zeros keep the result a number.
+    digits = f"regexp_replace({text}, r'{_DECIMAL}', '$200$3$4')"
+    exponent = f"try_cast(regexp_extract({text}, r'{_DECIMAL}', 5) AS int)"
+    point = f"length(regexp_extract({text}, r'{_DECIMAL}', 1)) + coalesce({exponent}, 0)"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_INTEGER}' THEN {text}
+        WHEN {text} RLIKE r'{_DECIMAL}' THEN rpad({digits}, 2 + greatest({point}, 0), '0')
+        END AS bigint)"""
 
 
 def exact_integer(text: str, kind: str = "bigint") -> str:
@@ -33,6 +40,16 @@ def exact_integer(text: str, kind: str = "bigint") -> str:
     return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS {kind}), NULL)"
 
 
+def widened(integer: str) -> str:
+    """A bigint in a type in which sums and differences cannot overflow."""
+    return f"CAST({integer} AS decimal(20))"
+
+
+def total(integers: Iterable[str]) -> str:
+    """The sum of several bigints; null if one is null or the sum is beyond 64 bits."""
+    return f"try_cast({' + '.join(map(widened, integers))} AS bigint)"
+
+
 def seconds(nanoseconds: str) -> str:
     """A duration in seconds."""
     return f"(({nanoseconds}) / 1e9)"

@@ -21,7 +21,18 @@ SESSION_FROM_PATH = {
     "session_type": f"if(startswith({file_name('file_path')}, 'sprint_'), 'S', 'R')",
 }
 
+
+def championship_path(name: str) -> str:
+    """The path of a file that belongs to a row's championship."""
+    return f"format_string('series=%d/season=%d/{name}', series_id, season)"
+
+
+def session_path(name: str) -> str:
+    """The path of a file that belongs to a row's race, or with a prefix to its sprint."""
+    return f"""format_string(
+        'series=%d/season=%d/round=%02d/%s{name}', series_id, season, round_number,
+        if({RACE}, '', 'sprint_'))"""
+
+
 # The path under which a row's session is exchanged as a single file.
-OBJECT_PATH = f"""format_string(
-    'series=%d/season=%d/round=%02d/%s', series_id, season, round_number,
-    if({RACE}, 'laps.parquet', 'sprint_laps.parquet'))"""
+OBJECT_PATH = session_path("laps.parquet")

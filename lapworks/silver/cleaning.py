@@ -15,10 +15,12 @@ from lapworks.functions.numbers import truncated, whole_part, without_nan
 from lapworks.functions.racing import race_or_sprint
 from lapworks.functions.text import cleaned_code, code_or, stripped
 from lapworks.keys import ROUND
-from lapworks.operators.joins import attach
+from lapworks.operators.groups import LargeGroups
+from lapworks.operators.joins import attach, narrowed_to
 from lapworks.operators.ordering import keep_first
 from lapworks.schemas import SECTOR_TIMES, SPEED_TRAPS
 from lapworks.sources.inputs import read_input
+from lapworks.workspace import written_copy
 
 _INTEGERS = {
     "driver_number": whole_part("driver_number"),
@@ -62,8 +64,12 @@ _IS_CLEAN = """(
 
 
 def _typed(raw: DataFrame, required: Sequence[str], **overrides: str) -> DataFrame:
-    rules = CLEANED | overrides
-    usable = raw.where(all_present(_INTEGERS[name] for name in required))
+    # A generator keeps the optimizer from copying the parsing into the filter, which would double
+    # its cost and make the generated code too long for the JVM to compile.
+    parsed = {name: f"_parsed_{name}" for name in _INTEGERS}
+    parsing = f"stack(1, {', '.join(_INTEGERS.values())}) AS ({', '.join(parsed.values())})"
+    usable = raw.selectExpr("*", parsing).where(all_present(parsed[name] for name in required))
+    rules = CLEANED | parsed | overrides
     return usable.selectExpr(*(f"{rules.get(name, name)} AS {name}" for name in raw.columns))
 
 
@@ -106,11 +112,12 @@ def classic_laps(bronze: DataFrame, sprints_last: bool = False) -> DataFrame:
 
 def classic_quarantine(bronze: DataFrame, sprints_last: bool = False) -> DataFrame:
     """The unusable rows under the classic rules. One that is a mere repeat is not among them."""
-    # Finding the first deliveries separately keeps all but a few columns out of that shuffle.
-    row = [*ROUND, "session_type", "lap_seq"]
-    marked = bronze.selectExpr("*", f"{is_unusable()} AS is_unusable")
-    firsts = first_deliveries(marked, sprints_last).where("is_unusable").selectExpr(*row)
-    return attach(unusable_laps(bronze), firsts, row, "left_semi")
+    # Only the few laps that have an unusable version are searched for their first delivery.
+    row, lap = [*ROUND, "session_type", "lap_seq"], f"struct({', '.join(_CLASSIC_KEY)}) AS lap"
+    unusable = written_copy(unusable_laps(bronze).selectExpr(*schemas.QUARANTINE))
+    rivals = narrowed_to(bronze.selectExpr("*", lap), unusable.selectExpr(lap), ["lap"])
+    firsts = first_deliveries(rivals, sprints_last).selectExpr(*row, "lap")
+    return attach(unusable.selectExpr("*", lap), firsts, [*row, "lap"], "left_semi").drop("lap")
 
 
 def lap_versions(raw: DataFrame) -> DataFrame:
@@ -134,6 +141,11 @@ def read_session_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_laps(read_input(spark, data_dir, "bronze_laps"))
 
 
+def large_rounds(spark: SparkSession, data_dir: str) -> LargeGroups:
+    """The rounds of a folder's bronze table that have too many laps for one task."""
+    return LargeGroups.among(read_input(spark, data_dir, "bronze_laps"), ROUND)
+
+
 def as_raw_laps(feed: DataFrame) -> DataFrame:
     """Feed rows in the shape that cleaning expects. The feed does not name the event."""
     return feed.selectExpr("*", "feed_seq AS lap_seq", "string(NULL) AS event_name")

@@ -10,24 +10,32 @@ from lapworks.silver.corrections import lap_changes
 from lapworks.sources.documents import read_csv, write_csv
 from lapworks.sources.inputs import Seasons, require_columns, require_rows
 from lapworks.sources.lake import Lake
+from lapworks.sources.tables import championships_for
 from lapworks.workspace import run_together, written_copy
 
 
 def load_bronze(lake: Lake, seasons: Seasons = None) -> DataFrame:
     """Bronze of the chosen seasons. Fails if it is empty or lacks a column that silver needs."""
     if history := lake.history_path():
-        require_columns(lake.spark, history, schemas.TYPED_LAP)
+        require_columns(lake.spark, history, [*schemas.TYPED_LAP, "is_deleted"])
     return require_rows(lake.bronze.read(seasons), "bronze laps")
 
 
-def store_silver(lake: Lake, bronze: DataFrame, sprints_last: bool = True) -> DataFrame:
-    """Replace silver and its quarantine for the championships in `bronze`; return the new laps."""
+def store_silver(
+    lake: Lake, bronze: DataFrame, sprints_last: bool = True, championships: DataFrame | None = None
+) -> DataFrame:
+    """Replace silver and its quarantine for the championships in `bronze`; return the new laps.
+
+    A caller that has listed those `championships` already can save a scan by passing them.
+    """
+    if championships is None:
+        championships = championships_for([lake.silver, lake.silver_quarantine], bronze)
     laps = cleaning.classic_laps(bronze, sprints_last)
     load, _ = run_together(
         lake.spark,
-        lambda: lake.silver.replace(laps, bronze),
+        lambda: lake.silver.replace(laps, championships),
         lambda: lake.silver_quarantine.replace(
-            cleaning.classic_quarantine(bronze, sprints_last), bronze
+            cleaning.classic_quarantine(bronze, sprints_last), championships
         ),
     )
     return lake.silver.rows_of(load)
@@ -68,10 +76,11 @@ def build_session_laps(lake: Lake, seasons: Seasons = None) -> DataFrame:
     """Rebuild the chosen seasons' laps by the corrected rules and return them as written."""
     bronze = load_bronze(lake, seasons)
     laps = cleaning.session_laps(bronze).selectExpr("*", "'unchanged' AS merge_action")
+    championships = championships_for([lake.session_laps, lake.session_quarantine], bronze)
     load, _ = run_together(
         lake.spark,
-        lambda: lake.session_laps.replace(laps, bronze),
-        lambda: lake.session_quarantine.replace(cleaning.unusable_laps(bronze), bronze),
+        lambda: lake.session_laps.replace(laps, championships),
+        lambda: lake.session_quarantine.replace(cleaning.unusable_laps(bronze), championships),
     )
     return lake.session_laps.rows_of(load).drop("merge_action")
 

@@ -21,6 +21,10 @@ _STRICT_JSON = """map(
     'columnNameOfCorruptRecord', '_broken',
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false')"""
+# Everything up to the next number that is not within a string, and that number.
+_JSON_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# What a line must contain to have a number that the parser would spell in its own way.
+_RESPELT_NUMBER = r":\s*(-?[0-9]+[.eE]|-0)"
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 # One CSV field and the comma after it, directly behind the previous match.
@@ -40,18 +44,25 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Type the lines of `*laps.jsonl` files.
 
     A line is valid if it is exactly one JSON object whose integer fields are absent, null or
-    integers within 64 bits. Unknown fields are ignored.
+    integers within 64 bits. Unknown fields are ignored. A number in a text field stays as written.
     """
     # from_json ignores whatever follows the first value. Putting the line and its own hash into
     # an array reveals that: the hash is the second element only if nothing follows.
     mark = "string(xxhash64(line_text))"
     is_one_value = f"get_json_object(concat('[', line_text, ',', {mark}, ']'), '$[1]') = {mark}"
     schema = ddl({**LANDED_FIELDS, "_broken": "string"})
+    texts = {name: kind for name, kind in LANDED_FIELDS.items() if kind == "string"}
+    quoted = f"""regexp_replace(line_text, r'{_JSON_NUMBER}', '$1"$2"')"""
+    quoted = f"if(line_text RLIKE r'{_RESPELT_NUMBER}', {quoted}, NULL)"
     parsed = _lines_of(lines, "laps.jsonl").selectExpr(
-        "*", f"from_json(line_text, '{schema}', {_STRICT_JSON}) AS lap"
+        "*",
+        f"from_json(line_text, '{schema}', {_STRICT_JSON}) AS lap",
+        f"from_json({quoted}, '{ddl(texts)}') AS raw",
     )
     is_valid = f"lap IS NOT NULL AND lap._broken IS NULL AND {is_one_value}"
-    return _typed_lines(parsed, is_valid, {name: f"lap.{name}" for name in LANDED_FIELDS})
+    values = {name: f"lap.{name}" for name in LANDED_FIELDS}
+    values |= {name: f"coalesce(raw.{name}, lap.{name})" for name in texts}
+    return _typed_lines(parsed, is_valid, values)
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:

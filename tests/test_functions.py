@@ -29,6 +29,8 @@ def test_codes_are_stripped_and_fully_upper_cased(spark):
 def test_whole_part_reads_decimal_text_exactly(spark):
     readable = {" 7": 7, "07": 7, "7.0": 7, "3.9": 3, "-3.9": -3, "+2.": 2, ".5": 0, "1e2": 100}
     edges = {str(2**63 - 1): 2**63 - 1, f"{2**63 - 1}.9": 2**63 - 1, f"7{NO_BREAK_SPACE}": 7}
+    nines = "9" * 25
+    edges |= {f"7.{nines}": 7, f"-7{nines}e-25": -7, f"0.{nines}E+1": 9, "-5e-9": 0, "0e999": 0}
     unreadable = [None, "", ".", "n/a", "7d", "0x10", "1 2", "NaN", "Infinity", "1e30", str(2**63)]
     check(spark, numbers.whole_part("x"), "string", readable | edges | dict.fromkeys(unreadable))
 

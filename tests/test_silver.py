@@ -38,12 +38,13 @@ def test_a_sprint_ingested_first_still_comes_after_its_race(lake):
     assert values(jobs.build_silver(lake), "session_type") == ["R"]
 
 
-def test_silver_needs_rows_and_columns(lake, tmp_path):
+@pytest.mark.parametrize("lacking", ["stint", "is_deleted"])
+def test_silver_needs_rows_and_columns(lake, tmp_path, lacking):
     with pytest.raises(MissingInputError, match="no bronze"):
         jobs.build_silver(lake)
-    narrow = {name: kind for name, kind in schemas.BRONZE_LAPS.items() if name != "stint"}
+    narrow = {name: kind for name, kind in schemas.BRONZE_LAPS.items() if name != lacking}
     history = write_file(tmp_path / "narrow.parquet", narrow, [lap()])
-    with pytest.raises(MissingInputError, match="stint"):
+    with pytest.raises(MissingInputError, match=lacking):
         jobs.build_silver(replace(lake, bronze_history=history))
 
 

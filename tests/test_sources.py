@@ -44,6 +44,14 @@ def test_json_text_fields_take_numbers_and_booleans_as_text(spark):
     ]
 
 
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "2E+02", "12345678901234567890.123"])
+def test_a_number_in_a_json_text_field_stays_as_written(spark, number):
+    decoys = r'"note": "\"driver\": 9.90 \\", "more": {"driver": 8.80}, "team": "No. 1.0"'
+    line = f'{{{decoys}, "driver" : {number}, "lap_number": 7}}'
+    parsed = landed.parse_json_lines(lines_of(spark, "laps.jsonl", line))
+    assert values(parsed, "driver", "team", "lap_number") == [(number, "No. 1.0", 7)]
+
+
 def test_csv_lines_follow_their_own_header(spark):
     header = f'{chr(0xFEFF)}"team",note,lap_number'
     long_team = '""' * 5000
