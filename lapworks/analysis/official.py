@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapworks.functions.clauses import named, over
-from lapworks.functions.numbers import truncated, without_nan
+from lapworks.functions.numbers import truncated, widened, without_nan
 from lapworks.functions.racing import RACE, SCORING_SESSION, points_for
 from lapworks.keys import CAR, ENTRANT, ROUND, SESSION
-from lapworks.operators.ordering import keep_first, top_rows
+from lapworks.operators.ordering import keep_first, top_rows, with_row_number
+
+_RESULT = ["abbreviation", "team_name", "finish_position"]
+_OFFICIAL_ORDER = ["finish_position", "abbreviation", "driver_number"]
 
 
 def current_results(official: DataFrame) -> DataFrame:
@@ -18,12 +21,17 @@ def current_results(official: DataFrame) -> DataFrame:
 
 def top_finishers(official: DataFrame, count: int = 5) -> DataFrame:
     """The first `count` cars of every session's current classification."""
-    order = ["finish_position", "abbreviation", "driver_number"]
-    return top_rows(current_results(official), SESSION, order, count).selectExpr(
-        *SESSION, "row_order", "driver_number", "abbreviation", "team_name", "finish_position"
+    return top_rows(current_results(official), SESSION, _OFFICIAL_ORDER, count).selectExpr(
+        *SESSION, "row_order", "driver_number", *_RESULT
     )
 
 
+def ordered_results(official: DataFrame) -> DataFrame:
+    """Every session's whole current classification, numbered by `result_order`."""
+    results = current_results(official).selectExpr(*CAR, *_RESULT)
+    return with_row_number(results, SESSION, _OFFICIAL_ORDER, "result_order")
+
+
 def revisions(official: DataFrame) -> DataFrame:
     """Each republished result that changed a car's place or status, and what it did to points."""
     version = f"struct({truncated('finish_position')} AS place, finish_status AS status)"
@@ -55,6 +63,7 @@ def qualifying_places(official: DataFrame) -> DataFrame:
 
 def places_gained_in_races(results: DataFrame, official: DataFrame) -> DataFrame:
     """How each number fared from qualifying to the flag, over the rounds that have both places."""
+    gain = f"{widened('qualifying_place')} - place"
     return (
         results.where(f"{RACE} AND place IS NOT NULL")
         .join(qualifying_places(official), [*ROUND, "driver_number"])
@@ -65,8 +74,8 @@ def places_gained_in_races(results: DataFrame, official: DataFrame) -> DataFrame
                 poles="count_if(qualifying_place = 1)",
                 mean_qualifying="avg(qualifying_place)",
                 mean_finish="avg(place)",
-                places_gained="sum(qualifying_place - place)",
-                best_gain="max(qualifying_place - place)",
+                places_gained=f"try_cast(sum({gain}) AS bigint)",
+                best_gain=f"try_cast(max({gain}) AS bigint)",
             )
         )
     )

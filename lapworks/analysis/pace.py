@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import EARLIER_ROWS, named, over
-from lapworks.functions.numbers import seconds
+from lapworks.functions.numbers import seconds, total
 from lapworks.functions.racing import RACE
 from lapworks.ingest.schedule import with_venue
 from lapworks.keys import CAR, ROUND, SESSION
@@ -26,7 +26,7 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
 def with_gap_to_best(fastest: DataFrame) -> DataFrame:
     """Add how much slower each lap is than the quickest one of its session."""
     compared = with_group_summary(fastest, SESSION, best="min(lap_time)")
-    return compared.selectExpr(*fastest.columns, "lap_time - best AS gap_to_best")
+    return compared.selectExpr(*fastest.columns, "try_subtract(lap_time, best) AS gap_to_best")
 
 
 def ideal_laps(laps: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
         laps.where("is_deleted IS NOT TRUE")
         .groupBy(*CAR)
         .agg(*named(**bests))
-        .selectExpr("*", f"{' + '.join(sectors)} AS ideal_time")
+        .selectExpr("*", f"{total(sectors)} AS ideal_time")
         .selectExpr("*", "best_lap - ideal_time AS time_left")
     )
-    session_ideal = " + ".join(f"min({best})" for best in sectors)
+    session_ideal = total(f"min({best})" for best in sectors)
     return with_group_summary(cars, SESSION, session_ideal=session_ideal)
 
 

@@ -7,7 +7,7 @@ from lapworks.defaults import RUN_TIME
 from lapworks.gold.classification import car_results
 from lapworks.gold.reports import scored_cars
 from lapworks.ingest.schedule import calendar_rounds, completed_rounds
-from lapworks.silver.cleaning import classic_laps, read_session_laps
+from lapworks.silver.cleaning import classic_laps, large_rounds, read_session_laps
 from lapworks.sources.inputs import read_input
 
 
@@ -117,7 +117,7 @@ def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time every visit to the pit lane, rank it in its session and note the tyres swapped."""
-    return tyres.pit_visits(read_session_laps(spark, data_dir))
+    return tyres.pit_visits(read_session_laps(spark, data_dir), large_rounds(spark, data_dir))
 
 
 def tyre_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the order on track at every crossing of the line, with intervals."""
-    return race.chart_laps(read_session_laps(spark, data_dir))
+    return race.chart_laps(read_session_laps(spark, data_dir), large_rounds(spark, data_dir))
 
 
 def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,4 +147,4 @@ def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caution_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out from the cars' laps when racing was neutralised, and for how long."""
-    return race.interruptions(read_session_laps(spark, data_dir))
+    return race.interruptions(read_session_laps(spark, data_dir), large_rounds(spark, data_dir))

@@ -1,40 +1,44 @@
-"""How a race unfolded: running order, leaders, undercuts and interruptions."""
+"""How a race unfolded: running order, leaders, undercuts and interruptions.
+
+Where the `large` rounds are given, the laps need not be stored and counted to find them.
+"""
 
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named, over
 from lapworks.functions.racing import RACE, SCORING_SESSION, UNDER_CAUTION, UNDER_RED_FLAG
 from lapworks.keys import CAR, LAP, ROUND, SESSION
+from lapworks.operators.groups import LargeGroups
 from lapworks.operators.intervals import with_run_number
 from lapworks.operators.ordering import SortedGroups, keep_first
-from lapworks.workspace import checkpointed
+from lapworks.workspace import written_copy
 
 # When a car crossed the line. Of two at the same moment, the lower number is ahead.
 _CROSSING = "struct(session_time, driver_number)"
 
 
-def running_order(laps: DataFrame) -> DataFrame:
+def running_order(laps: DataFrame, large: LargeGroups | None = None) -> DataFrame:
     """Order and gaps of the cars as they completed each lap, by the session clock alone."""
     timed = laps.where("session_time IS NOT NULL").selectExpr(*LAP, "session_time")
     earlier = {"cars": "count(*)", "lead_time": "min(session_time)", "ahead": f"max({_CROSSING})"}
     return (
-        SortedGroups.of(timed, [*SESSION, "lap_number"], ["session_time", "driver_number"])
+        SortedGroups.of(timed, [*SESSION, "lap_number"], ["session_time", "driver_number"], large)
         .with_totals(before=earlier)
         .rows.selectExpr(
             *LAP,
             "cars + 1 AS running_order",
-            "coalesce(session_time - lead_time, 0) AS gap_to_leader",
+            "try_subtract(session_time, coalesce(lead_time, session_time)) AS gap_to_leader",
             "ahead.driver_number AS ahead_number",
-            "session_time - ahead.session_time AS gap_ahead",
+            "try_subtract(session_time, ahead.session_time) AS gap_ahead",
         )
     )
 
 
-def chart_laps(laps: DataFrame) -> DataFrame:
+def chart_laps(laps: DataFrame, large: LargeGroups | None = None) -> DataFrame:
     """The running order of races and sprints, with the places gained since the lap before."""
     by_lap = over(CAR, ["lap_number"])
     follows = f"lag(lap_number) {by_lap} + 1 = lap_number"
-    return running_order(laps.where(SCORING_SESSION)).selectExpr(
+    return running_order(laps.where(SCORING_SESSION), large).selectExpr(
         "*", f"if({follows}, lag(running_order) {by_lap} - running_order, NULL) AS places_gained"
     )
 
@@ -53,11 +57,11 @@ def spells_in_the_lead(laps: DataFrame) -> DataFrame:
 
 def undercuts(laps: DataFrame, reply_laps: int = 3) -> DataFrame:
     """Stops made up to `reply_laps` before the car ahead stopped, and who led once it was out."""
-    laps = checkpointed(
+    laps = written_copy(
         laps.where(RACE).selectExpr(*LAP, "session_time", "pit_in_time IS NOT NULL AS pitted")
     )
     stops = laps.where("pitted").selectExpr(*LAP)
-    chasing = running_order(laps).selectExpr(
+    chasing = running_order(laps, LargeGroups.among(laps, ROUND)).selectExpr(
         *CAR,
         "lap_number + 1 AS lap_number",
         "ahead_number AS rival_number",
@@ -69,7 +73,7 @@ def undercuts(laps: DataFrame, reply_laps: int = 3) -> DataFrame:
             *SESSION,
             "driver_number AS rival_number",
             "lap_number AS rival_lap",
-            f"explode(sequence(lap_number - {reply_laps}, lap_number)) AS lap_number",
+            f"explode(sequence(try_subtract(lap_number, {reply_laps}), lap_number)) AS lap_number",
         )
         .groupBy(*SESSION, "rival_number", "lap_number")
         .agg(*named(rival_lap="min(rival_lap)"))
@@ -81,7 +85,7 @@ def undercuts(laps: DataFrame, reply_laps: int = 3) -> DataFrame:
         out_laps = laps.where("session_time IS NOT NULL").selectExpr(
             *SESSION,
             f"driver_number AS {number}",
-            "lap_number - 1 AS rival_lap",
+            "try_subtract(lap_number, 1) AS rival_lap",
             f"{_CROSSING} AS {crossing}",
         )
         attempts = attempts.join(out_laps, [*SESSION, number, "rival_lap"], "left")
@@ -94,25 +98,26 @@ def undercuts(laps: DataFrame, reply_laps: int = 3) -> DataFrame:
     )
 
 
-def interruptions(laps: DataFrame) -> DataFrame:
+def interruptions(laps: DataFrame, large: LargeGroups | None = None) -> DataFrame:
     """Merge all cars' laps under a safety car or red flag into periods that never touch."""
     spans = laps.where(f"{UNDER_CAUTION} AND lap_time > 0 AND session_time IS NOT NULL").selectExpr(
         *LAP,
-        "session_time - lap_time AS start_time",
+        "try_subtract(session_time, lap_time) AS exact_start",
+        f"coalesce(exact_start, {-(2**63)}L) AS start_time",
         "session_time AS end_time",
         f"{UNDER_RED_FLAG} AS is_red",
     )
     # A span opens a period if it starts after all earlier spans have ended.
     opens = "int(reach IS NULL OR start_time > reach)"
     return (
-        SortedGroups.of(spans, SESSION, ["start_time", "driver_number", "lap_number"])
+        SortedGroups.of(spans, SESSION, ["start_time", "driver_number", "lap_number"], large)
         .with_totals(before={"reach": "max(end_time)"})
         .with_totals(before={"opened": f"sum({opens})"})
         .rows.selectExpr("*", f"opened + {opens} AS period_number")
         .groupBy(*SESSION, "period_number")
         .agg(
             *named(
-                start_time="min(start_time)",
+                start_time="if(every(exact_start IS NOT NULL), min(start_time), NULL)",
                 end_time="max(end_time)",
                 lap_count="count(*)",
                 cars="count(DISTINCT driver_number)",

@@ -10,9 +10,9 @@ WITH cars AS (
     WHERE NOT coalesce(is_deleted, false)
     GROUP BY ALL
 )
-SELECT *, best_sector1 + best_sector2 + best_sector3 AS ideal_time,
+SELECT *, TRY_CAST(best_sector1::HUGEINT + best_sector2 + best_sector3 AS BIGINT) AS ideal_time,
        best_lap - ideal_time AS time_left,
-       min(best_sector1) OVER field + min(best_sector2) OVER field + min(best_sector3) OVER field
-           AS session_ideal
+       TRY_CAST(min(best_sector1::HUGEINT) OVER field + min(best_sector2) OVER field
+                + min(best_sector3) OVER field AS BIGINT) AS session_ideal
 FROM cars
 WINDOW field AS (PARTITION BY series_id, season, round_number, session_type)

@@ -3,9 +3,10 @@
 WITH chart AS (
     SELECT series_id, season, round_number, session_type, driver_number, lap_number,
            rank() OVER line AS running_order,
-           session_time - first(session_time) OVER line AS gap_to_leader,
+           TRY_CAST(session_time::HUGEINT - first(session_time) OVER line AS BIGINT)
+               AS gap_to_leader,
            lag(driver_number) OVER line AS ahead_number,
-           session_time - lag(session_time) OVER line AS gap_ahead
+           TRY_CAST(session_time::HUGEINT - lag(session_time) OVER line AS BIGINT) AS gap_ahead
     FROM car_laps
     WHERE session_type IN ('R', 'S') AND session_time IS NOT NULL
     WINDOW line AS (PARTITION BY series_id, season, round_number, session_type, lap_number

@@ -6,7 +6,8 @@ WITH out_laps AS (
     SELECT series_id, season, round_number, session_type, driver_number, lap_number,
            rank() OVER (PARTITION BY series_id, season, round_number, session_type, driver_number
                         ORDER BY lap_number) AS stop_number,
-           nullif(greatest(out_laps.pit_out_time - car_laps.pit_in_time, 0), 0) AS lane_time,
+           TRY_CAST(nullif(greatest(out_laps.pit_out_time::HUGEINT - car_laps.pit_in_time, 0), 0)
+                    AS BIGINT) AS lane_time,
            car_laps.tyre_compound AS old_compound, out_laps.tyre_compound AS new_compound
     FROM car_laps LEFT JOIN out_laps
         USING (series_id, season, round_number, session_type, driver_number, lap_number)

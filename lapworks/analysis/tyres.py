@@ -7,6 +7,7 @@ from lapworks.functions.numbers import seconds
 from lapworks.functions.racing import RACE, points_for
 from lapworks.gold.classification import LAST_LAP
 from lapworks.keys import CAR, LAP, ROUND, SESSION
+from lapworks.operators.groups import LargeGroups
 from lapworks.operators.ordering import with_rank_counts
 
 # The most frequent compound of a stint. With `true`, a tie goes to the first by code point.
@@ -31,9 +32,10 @@ def stints(laps: DataFrame) -> DataFrame:
     )
 
 
-def pit_visits(laps: DataFrame) -> DataFrame:
+def pit_visits(laps: DataFrame, large: LargeGroups | None = None) -> DataFrame:
     """Each pit entry with the next lap's exit: time in the lane, its rank, and the tyre change."""
     by_lap = over(CAR, ["lap_number"])
+    in_lane = "try_subtract(out.pit_out_time, pit_in_time)"
     stops = (
         laps.selectExpr(
             *LAP,
@@ -47,12 +49,12 @@ def pit_visits(laps: DataFrame) -> DataFrame:
         .selectExpr(
             *LAP,
             "stop_number",
-            "if(out.pit_out_time > pit_in_time, out.pit_out_time - pit_in_time, NULL) AS lane_time",
+            f"if({in_lane} > 0, {in_lane}, NULL) AS lane_time",
             "tyre_compound AS old_compound",
             "out.tyre_compound AS new_compound",
         )
     )
-    counted = with_rank_counts(stops, SESSION, "lane_time", ["driver_number", "lap_number"])
+    counted = with_rank_counts(stops, SESSION, "lane_time", ["driver_number", "lap_number"], large)
     return counted.selectExpr(*stops.columns, "if(lane_time IS NULL, NULL, ahead + 1) AS lane_rank")
 
 

@@ -7,6 +7,7 @@ race otherwise.
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import named
+from lapworks.functions.numbers import widened
 from lapworks.functions.paths import OBJECT_PATH
 from lapworks.functions.racing import RACE, race_or_sprint
 from lapworks.functions.times import iso_instant
@@ -46,7 +47,8 @@ def describe_sessions(bronze: DataFrame) -> DataFrame:
 
 def session_checksums(bronze: DataFrame) -> DataFrame:
     """Counts and a sum of lap times per stored session, which show what a reload changed."""
-    totals = named(row_count="count(*)", timed_rows="count(lap_time)", lap_time_sum="sum(lap_time)")
+    lap_time_sum = f"try_cast(sum({widened('lap_time')}) AS bigint)"
+    totals = named(row_count="count(*)", timed_rows="count(lap_time)", lap_time_sum=lap_time_sum)
     return by_stored_session(bronze, "lap_time").groupBy(*SESSION).agg(*totals)
 
 

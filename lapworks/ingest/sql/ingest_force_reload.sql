@@ -10,6 +10,6 @@ WITH chosen AS (
     FROM feed_laps SEMI JOIN chosen USING (series_id, season, round_number, session_type)
 )
 SELECT series_id, season, round_number, session_type, count(*) AS row_count,
-       count(lap_time) AS timed_rows, sum(lap_time)::BIGINT AS lap_time_sum, reloaded
+       count(lap_time) AS timed_rows, TRY_CAST(sum(lap_time) AS BIGINT) AS lap_time_sum, reloaded
 FROM laps
 GROUP BY ALL

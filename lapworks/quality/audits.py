@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from lapworks.functions.clauses import EARLIER_ROWS, named, over
-from lapworks.functions.numbers import truncated
+from lapworks.functions.numbers import truncated, widened
 from lapworks.keys import CAR, LAP, SESSION
+from lapworks.operators.groups import LargeGroups
 from lapworks.operators.joins import with_group_summary
 from lapworks.operators.medians import with_medians
 from lapworks.schemas import SECTOR_TIMES
@@ -15,7 +16,7 @@ SECTOR_TOLERANCE_NS = 1_000_000
 def faulty_cars(laps: DataFrame) -> DataFrame:
     """Cars with holes in their laps, a clock that fails to advance or sectors that don't add up."""
     previous_clock = f"last(session_time, true) {over(CAR, ['lap_number'], EARLIER_ROWS)}"
-    sector_error = f"abs({' + '.join(SECTOR_TIMES)} - lap_time)"
+    sector_error = f"abs({' + '.join(map(widened, SECTOR_TIMES))} - lap_time)"
     return (
         laps.selectExpr(*LAP, "session_time", f"{sector_error} > {SECTOR_TOLERANCE_NS} AS is_off")
         .selectExpr("*", f"session_time <= {previous_clock} AS is_stuck")
@@ -32,11 +33,14 @@ def faulty_cars(laps: DataFrame) -> DataFrame:
     )
 
 
-def outlying_laps(laps: DataFrame, deviations: float = 5) -> DataFrame:
+def outlying_laps(
+    laps: DataFrame, large: LargeGroups | None = None, deviations: float = 5
+) -> DataFrame:
     """Clean laps more than `deviations` median absolute deviations from their session's median."""
     measured = with_medians(
         laps.where("is_clean").selectExpr(*LAP, "lap_time"),
         SESSION,
+        large,
         median_time="lap_time",
         median_deviation="abs(lap_time - median_time)",
     )

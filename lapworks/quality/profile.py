@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lapworks.functions.clauses import named
 from lapworks.functions.numbers import without_nan
 from lapworks.functions.text import cleaned_code
-from lapworks.keys import CHAMPIONSHIP, SESSION
+from lapworks.keys import CHAMPIONSHIP, ROUND, SESSION
 from lapworks.operators.ordering import with_row_number
 from lapworks.silver.cleaning import CLEANED
 
@@ -66,23 +66,36 @@ def rows_with_nulls(bronze: DataFrame, columns: Sequence[str] = INSPECTED_COLUMN
 
 
 def surplus_rows(bronze: DataFrame) -> DataFrame:
-    """Per championship, how many rows each of four ever stricter lap keys would remove."""
-    values = [f"{sql} AS {name}" for name, sql in _values(bronze).items() if name != "lap_seq"]
-    rows = bronze.selectExpr(*values)
-    keys = {
+    """Per championship, how many rows each of four ever stricter lap keys would remove.
+
+    Only the keys are shuffled, with a 256-bit digest in place of the other columns.
+    """
+    values = _values(bronze.drop("lap_seq"))
+    key = [f"{values.pop(name)} AS {name}" for name in (*SESSION, "driver", "lap_number")]
+    # A hash passes over nulls, so which columns are null is hashed as well.
+    nulls = " | ".join(f"(bigint({sql} IS NULL) << {n})" for n, sql in enumerate(values.values()))
+    hashed = ", ".join(["nulls", *values.values()])
+    rows = bronze.selectExpr("*", f"{nulls} AS nulls").selectExpr(
+        *key, *(f"xxhash64({seed}, {hashed}) AS digest{seed}" for seed in range(4))
+    )
+    # All three keys agree on the lap and the cleaned driver, and differ in a few spellings only.
+    spellings = {
         "surplus_by_round": "driver",
         "surplus_by_session": "driver, session_type",
-        "surplus_cleaned": f"{cleaned_code('driver')}, {cleaned_code('session_type')}",
+        "surplus_cleaned": cleaned_code("session_type"),
     }
-    surplus = {
-        name: f"sum(copies) - count(DISTINCT struct(round_number, lap_number, {key}))"
-        for name, key in keys.items()
+    counts = {
+        "row_count": "sum(count)",
+        **{name: f"sum(count) - size(collect_set(struct({by})))" for name, by in spellings.items()},
+        "exact_copies": "sum(count) - count(*)",
     }
     return (
         rows.groupBy(*rows.columns)
-        .agg(*named(copies="count(*)"))
+        .count()
+        .groupBy(*ROUND, "lap_number", *named(person=cleaned_code("driver")))
+        .agg(*named(**counts))
         .groupBy(*CHAMPIONSHIP)
-        .agg(*named(row_count="sum(copies)", **surplus, exact_copies="sum(copies) - count(*)"))
+        .agg(*named(**{name: f"sum({name})" for name in counts}))
     )
 
 

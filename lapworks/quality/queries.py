@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapworks.analysis.official import current_results
 from lapworks.gold.classification import car_results
 from lapworks.quality import audits, profile, sketches
-from lapworks.silver.cleaning import read_session_laps
+from lapworks.silver.cleaning import large_rounds, read_session_laps
 from lapworks.sources.inputs import read_input
 
 
@@ -41,7 +41,7 @@ def lap_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick out green-flag laps so unusual that a spin or a timing error is the likely cause."""
-    return audits.outlying_laps(read_session_laps(spark, data_dir))
+    return audits.outlying_laps(read_session_laps(spark, data_dir), large_rounds(spark, data_dir))
 
 
 def report_vs_results(spark: SparkSession, data_dir: str) -> DataFrame:

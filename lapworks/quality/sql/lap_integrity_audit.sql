@@ -4,8 +4,8 @@ SELECT series_id, season, round_number, session_type, driver_number, count(*) AS
        coalesce(max(lap_number) FILTER (lap_number >= 1), 0) - count(*) FILTER (lap_number >= 1)
            AS missing_laps,
        count(*) FILTER (session_time <= earlier_clock) AS clock_faults,
-       count(*) FILTER (abs(sector1_time + sector2_time + sector3_time - lap_time) > 1000000)
-           AS sector_mismatches
+       count(*) FILTER (abs(sector1_time::HUGEINT + sector2_time + sector3_time - lap_time)
+                        > 1000000) AS sector_mismatches
 FROM (
     SELECT *, lag(session_time IGNORE NULLS) OVER (
         PARTITION BY series_id, season, round_number, session_type, driver_number

@@ -6,7 +6,7 @@ what a block contributes is then put together per car, so no task needs all of a
 
 from pyspark.sql import DataFrame
 
-from lapworks.functions.clauses import named, over
+from lapworks.functions.clauses import EARLIER_ROWS, named, over
 from lapworks.functions.numbers import without_nan
 from lapworks.keys import CAR
 from lapworks.operators.intervals import with_run_number
@@ -35,6 +35,25 @@ def find_logging_runs(samples: DataFrame, max_gap_s: int = 5) -> DataFrame:
     )
 
 
+def join_logging_runs(runs: DataFrame, max_gap_s: int = 5) -> DataFrame:
+    """Join runs of different samples that overlap or lie at most `max_gap_s` apart."""
+    order = ["run_start", "run_end", "sample_count", "max_speed"]
+    gap = f"unix_micros(run_start) - unix_micros(max(run_end) {over(CAR, order, EARLIER_ROWS)})"
+    return (
+        with_run_number(runs, CAR, order, f"{gap} > {max_gap_s * 10**6}", "run")
+        .groupBy(*CAR, "run")
+        .agg(
+            *named(
+                run_start="min(run_start)",
+                run_end="max(run_end)",
+                sample_count="sum(sample_count)",
+                max_speed="max(max_speed)",
+            )
+        )
+        .drop("run")
+    )
+
+
 def time_in_gears(samples: DataFrame, max_gap_s: int = 2) -> DataFrame:
     """Each car's time in every gear and its shifts out of it. A longer gap counts for neither."""
     return (
@@ -57,7 +76,8 @@ def _with_previous(samples: DataFrame, time: str, max_gap: int, reading: str) ->
     """Distinct samples with their time `at`, and the `previous` one if it is within `max_gap`."""
     width = max_gap * _GAPS_PER_BLOCK
     # A sample near the end of its block also goes to the next, to serve as a neighbour there.
-    blocks = f"explode(sequence(at div {width}, (at + {max_gap}) div {width})) AS block"
+    reach = f"coalesce(try_add(at, {max_gap}), {2**63 - 1})"
+    blocks = f"explode(sequence(at div {width}, {reach} div {width})) AS block"
     return (
         samples.selectExpr(*CAR, f"{time} AS at", f"{without_nan('speed')} AS speed", reading)
         .selectExpr("*", blocks)

@@ -1,8 +1,8 @@
 -- Each car's runs of samples with the brake on.
 -- uses: samples
 WITH marked AS (
-    SELECT *, NOT coalesce(
-        lag(brake) OVER car AND session_time - lag(session_time) OVER car <= 2e9, false) AS opens
+    SELECT *, session_time::HUGEINT - lag(session_time) OVER car AS gap,
+           NOT coalesce(lag(brake) OVER car AND gap <= 2e9, false) AS opens
     FROM samples
     WHERE brake IS NOT NULL
     WINDOW car AS (PARTITION BY series_id, season, round_number, session_type, driver_number

@@ -12,7 +12,7 @@ WITH geared AS (
            count(*) FILTER (later.gear < now.gear) AS downshifts, now.car
     FROM geared AS now
     ASOF JOIN geared AS later ON later.car = now.car AND now.session_time < later.session_time
-    WHERE later.session_time - now.session_time <= 2e9
+    WHERE later.session_time::HUGEINT - now.session_time <= 2e9
     GROUP BY ALL
 )
 SELECT * EXCLUDE (car), time_in_gear / sum(time_in_gear) OVER (PARTITION BY car) AS time_share

@@ -2,7 +2,7 @@
 -- uses: speed_trace, driver_fastest_lap
 WITH points AS (
     SELECT series_id, season, round_number, session_type, driver_number, lap_time, speed,
-           distance_m, (sample_time - (session_time - lap_time)) / 1e9 AS elapsed_s,
+           distance_m, (sample_time - (session_time - lap_time::HUGEINT)) / 1e9 AS elapsed_s,
            dense_rank() OVER (ORDER BY series_id, season, round_number, session_type, driver_number)
                AS car
     FROM speed_trace
@@ -11,7 +11,8 @@ WITH points AS (
         PARTITION BY series_id, season, round_number, session_type, driver_number, distance_m)
 ), cars AS (
     SELECT series_id, season, round_number, session_type, driver_number, car,
-           generate_series(50, floor(max(distance_m))::BIGINT, 50) AS marks,
+           generate_series(50 * greatest(ceil(min(distance_m) / 50), 1)::BIGINT,
+                           floor(max(distance_m))::BIGINT, 50) AS marks,
            first(driver_number) OVER (PARTITION BY series_id, season, round_number, session_type
                                       ORDER BY lap_time, driver_number) AS reference_number
     FROM points

@@ -10,9 +10,12 @@ from datetime import timedelta
 from itertools import product
 from pathlib import Path
 
+from lapworks.schemas import RAW_LAP
 from tests.builders import EM_SPACE, NO_BREAK_SPACE, NOON, SECOND, write_inputs
 
 NAN = math.nan
+EXTREMES = [-(2**63), 2**63 - 1]
+DURATIONS = [name for name in RAW_LAP if name.endswith("_time")]
 TEAMS = ["Red", "Blue, Sons & Co", 'Garage "Grün"', "レーシング"]
 TIMES = [
     "2026-03-01", " 2026-04-30T23:59:59.999999Z", "2026-05-01T02:00:00+02:00",
@@ -71,10 +74,11 @@ def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
         for row in _laps(rng, session)
     ]
     feed += [row for row in bronze[:300] if row["session_type"] is not None]
+    extreme = _extreme_laps(random.Random(seed), stored[:6])
     return write_inputs(
         folder,
-        bronze_laps=bronze,
-        feed_laps=feed,
+        bronze_laps=bronze + extreme,
+        feed_laps=feed + extreme,
         event_schedule=_schedule(rng, sessions),
         landed_lines=_lines(rng),
         car_samples=[row for session in stored[:6] for row in _samples(rng, session)],
@@ -124,6 +128,20 @@ def _laps(rng: random.Random, session: dict) -> list[dict]:
     return rows
 
 
+def _extreme_laps(rng: random.Random, sessions: list[dict]) -> list[dict]:
+    """Further laps of sampled cars, with each 64-bit extreme in each duration and in all."""
+    changes = [{name: value} for name in DURATIONS for value in EXTREMES]
+    changes += [dict.fromkeys(DURATIONS, EXTREMES[0])]
+    changes += [dict.fromkeys(DURATIONS, EXTREMES[1]) | {"session_time": EXTREMES[0]}]
+    rows = []
+    for session in sessions:
+        sampled = [row for row in _laps(rng, session) if row["driver_number"] in ("1", "2", "3")]
+        for change in rng.sample(changes, len(changes)):
+            place = {"lap_number": rng.randint(11, 22), "track_status": rng.choice("114")}
+            rows.append(rng.choice(sampled) | session | place | change)
+    return rows
+
+
 def _samples(rng: random.Random, session: dict) -> list[dict]:
     rows = []
     for number in (1, 2, 3, 4):
@@ -140,7 +158,7 @@ def _samples(rng: random.Random, session: dict) -> list[dict]:
             }
             rows += [row] * rng.choice([1, 1, 1, 2])
     rng.shuffle(rows)
-    return rows
+    return rows + [rows[0] | {"session_time": time, "speed": 90} for time in EXTREMES]
 
 
 def _schedule(rng: random.Random, sessions: list[dict]) -> list[dict]:
