@@ -7,15 +7,16 @@ a venue are averaged into one speed profile, and the profile's clear dips are th
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapworks.functions.clauses import named, over
+from lapworks.functions.clauses import ROWS_SO_FAR, named, over
 from lapworks.functions.numbers import seconds
 from lapworks.ingest.schedule import with_venue
 from lapworks.keys import LAP, PERSON, ROUND
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import with_row_number
-from lapworks.telemetry.traces import samples_by_lap, with_distance
-from lapworks.workspace import checkpointed, written_copy
+from lapworks.telemetry.traces import samples_by_lap
+from lapworks.workspace import written_copy
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class CornerSettings:
     apex_reach: bins on either side of the apex in which a driver's lowest speed is taken.
     min_dip: share by which speed must be higher somewhere within reach on both sides.
     max_speed: km/h above which a reading is a logger fault.
-    max_step: share of the lap beyond which a dropout makes the lap's distances unreliable.
+    dropout: share of the lap time beyond which a silence is bridged, and not taken to be
+        covered at the speed of the reading next to it.
     """
 
     bins: int = 100
@@ -35,45 +37,75 @@ class CornerSettings:
     apex_reach: int = 1
     min_dip: float = 0.02
     max_speed: float = 450.0
-    max_step: float = 0.06
+    dropout: float = 0.06
 
 
-def positioned_samples(
+def binned_laps(
     laps: DataFrame, samples: DataFrame, calendar: DataFrame, settings: CornerSettings
 ) -> DataFrame:
-    """The plausible samples of well-covered clean laps, each with its venue and position `bin`."""
+    """The lowest `speed` and the mean `pace` of each clean lap in every `bin` that was logged.
+
+    A lap's dropouts cover the distance that it lacks against the round's fully logged laps, or,
+    where there are none, are driven at its mean logged speed. Pace is speed relative to the
+    lap's mean, so that quick and slow series can share a profile.
+    """
     venues = with_venue(calendar).selectExpr(*ROUND, "venue")
     spans = attach(laps.where("is_clean"), venues, ROUND).selectExpr(
         *LAP, "venue", "driver", "session_time", "lap_time"
     )
     plausible = samples.where(f"speed > 0 AND speed <= {settings.max_speed}")
-    to_the_line = f"speed / 3.6D * {seconds('session_time - sample_time')}"
+    steps = _with_coverage(samples_by_lap(spans, plausible), settings.dropout)
+    tracks = (
+        steps.where("is_first AND silent_s = 0")
+        .groupBy(*ROUND)
+        .agg(*named(track_m="round(avg(logged_m), 3)"))
+    )
+    is_short = "silent_s > 0 AND track_m > logged_m"
+    bridging = f"if({is_short}, (track_m - logged_m) / silent_s, mean_speed)"
+    share = "try_divide(logged_so_far_m + silent_so_far_s * bridging, lap_m)"
     return (
-        with_distance(samples_by_lap(spans, plausible))
-        .selectExpr(
+        attach(steps, tracks, ROUND, "left")
+        .selectExpr("*", f"{bridging} AS bridging", "logged_m + silent_s * bridging AS lap_m")
+        .selectExpr("*", f"int({share} * {settings.bins}) % {settings.bins} AS bin")
+        .groupBy(*LAP, "venue", "driver", "bin")
+        .agg(
+            *named(
+                speed="min(speed)",
+                pace=f"avg(try_divide(speed / 3.6D * {seconds('lap_time')}, lap_m))",
+                lap_m="max(lap_m)",
+                is_first="any(is_first)",
+            )
+        )
+    )
+
+
+def _with_coverage(steps: DataFrame, dropout: float) -> DataFrame:
+    """Split each lap into logged metres and silent seconds, up to each sample and in all."""
+    so_far = over(LAP, ["sample_time"], ROWS_SO_FAR)
+    longest_s = f"{dropout} * {seconds('lap_time')}"
+    return (
+        steps.selectExpr(
             "*",
-            f"max(distance_m) {over(LAP)} AS logged_m",
-            f"max(step_m) {over(LAP)} AS longest_step_m",
-            f"max_by({to_the_line}, sample_time) {over(LAP)} AS last_step_m",
+            f"count(*) {so_far} = 1 AS is_first",
+            f"sum(if(step_s > {longest_s}, 0, step_m)) {so_far} AS logged_so_far_m",
+            f"sum(if(step_s > {longest_s}, step_s, 0)) {so_far} AS silent_so_far_s",
+            f"{seconds('session_time - sample_time')} AS left_s",
         )
-        .selectExpr("*", "nullif(logged_m + last_step_m, 0) AS lap_m")
-        .where(f"greatest(longest_step_m, last_step_m) <= {settings.max_step} * lap_m")
         .selectExpr(
-            *LAP,
-            "venue", "driver", "speed", "lap_m",
-            f"int(distance_m / lap_m * {settings.bins}) % {settings.bins} AS bin",
-            f"speed / 3.6D * {seconds('lap_time')} / lap_m AS relative_speed",
+            "*",
+            f"""max_by(logged_so_far_m + if(left_s > {longest_s}, 0, left_s * speed / 3.6D),
+                sample_time) {over(LAP)} AS logged_m""",
+            f"""max_by(silent_so_far_s + if(left_s > {longest_s}, left_s, 0),
+                sample_time) {over(LAP)} AS silent_s""",
+            f"avg(speed / 3.6D) {over(LAP)} AS mean_speed",
         )
     )
 
 
-def find_corners(positioned: DataFrame, settings: CornerSettings) -> DataFrame:
-    """Each venue's corners, numbered from the start line, with the `bin` and metre of the apex.
-
-    Speeds are relative to each lap's mean, so that quick and slow series can share a profile.
-    """
-    profile = positioned.groupBy("venue", "bin").agg(
-        *named(pace="round(avg(relative_speed), 9)", lap_m="avg(lap_m)")
+def find_corners(binned: DataFrame, settings: CornerSettings) -> DataFrame:
+    """Each venue's corners, numbered from the start line, with the `bin` and metre of the apex."""
+    profile = binned.groupBy("venue", "bin").agg(
+        *named(pace="round(avg(pace), 9)", lap_m="avg(lap_m)")
     )
     # Each bin reports to those around it. The lap is a loop, so positions wrap at the line.
     offsets = f"explode(sequence(-{settings.reach}, {settings.reach})) AS step"
@@ -105,18 +137,20 @@ def rank_drivers_by_corner(
     calendar: DataFrame,
     settings: CornerSettings = CornerSettings(),
 ) -> DataFrame:
-    """Rank each series' drivers in every corner by their mean lowest speed around its apex."""
-    positioned = checkpointed(positioned_samples(laps, samples, calendar, settings))
-    offsets = f"explode(sequence(-{settings.apex_reach}, {settings.apex_reach})) AS step"
+    """Rank each series' drivers in every corner by their mean lowest speed around its apex.
+
+    `unlogged_laps` counts the driver's sampled laps that have no reading there. A driver with
+    no other lap still has a row, without speeds or rank.
+    """
+    binned = written_copy(binned_laps(laps, samples, calendar, settings))
+    corners = written_copy(find_corners(binned, settings))
     corner = ["venue", "corner_number", "apex_m"]
-    apex_bins = written_copy(
-        find_corners(positioned, settings)
-        .selectExpr("*", offsets)
-        .selectExpr(*corner, f"pmod(bin + step, {settings.bins}) AS bin")
+    offsets = f"explode(sequence(-{settings.apex_reach}, {settings.apex_reach})) AS step"
+    apex_bins = corners.selectExpr("*", offsets).selectExpr(
+        *corner, f"pmod(bin + step, {settings.bins}) AS bin"
     )
-    drivers = (
-        attach(positioned, apex_bins, ["venue", "bin"])
-        .where("driver IS NOT NULL")
+    speeds = (
+        attach(binned, apex_bins, ["venue", "bin"])
         .groupBy(*corner, *LAP, "driver")
         .agg(*named(speed="min(speed)"))
         .groupBy(*corner, *PERSON)
@@ -124,5 +158,13 @@ def rank_drivers_by_corner(
             *named(laps="count(*)", apex_speed="round(avg(speed), 6)", best_apex_speed="max(speed)")
         )
     )
+    visitors = binned.where("is_first AND driver IS NOT NULL").groupBy("venue", *PERSON).count()
+    drivers = (
+        attach(visitors, corners, ["venue"])
+        .join(speeds, [*corner, *PERSON], "left")
+        .fillna(0, "laps")
+        .selectExpr(*speeds.columns, "count - laps AS unlogged_laps")
+    )
     field = ["venue", "corner_number", "series_id"]
-    return with_row_number(drivers, field, ["apex_speed DESC", "driver"], "speed_rank")
+    ranked = with_row_number(drivers, field, ["apex_speed DESC", "driver"], "speed_rank")
+    return ranked.withColumn("speed_rank", F.expr("if(laps > 0, speed_rank, NULL)"))

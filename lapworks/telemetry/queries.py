@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapworks.ingest.schedule import calendar_rounds
-from lapworks.keys import CAR
 from lapworks.silver.cleaning import read_session_laps
 from lapworks.sources.inputs import read_input
 from lapworks.telemetry import traces
@@ -30,9 +29,8 @@ def speed_trace(
     chosen = traces.select_laps(
         laps, schedule, place=place, session_type=session_type, driver=driver
     )
-    return traces.fastest_lap_traces(chosen, samples).selectExpr(
-        *CAR, "sample_time", "driver", "lap_number", "speed", "distance_m"
-    )
+    is_selection = place is not None or driver is not None
+    return traces.fastest_lap_traces(chosen, samples, is_selection).select(traces.TRACE_COLUMNS)
 
 
 def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

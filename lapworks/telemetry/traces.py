@@ -9,21 +9,25 @@ from lapworks.functions.numbers import finite, seconds
 from lapworks.ingest.schedule import find_events
 from lapworks.keys import CAR, LAP, ROUND, SESSION
 from lapworks.operators.intervals import join_points_to_spans
-from lapworks.operators.joins import attach
+from lapworks.operators.joins import attach, narrowed_to
 from lapworks.operators.ordering import top_rows
-from lapworks.workspace import checkpointed
+from lapworks.workspace import written_copy
 
 FULL_THROTTLE = 98
+TRACE_COLUMNS = [*CAR, "sample_time", "driver", "lap_number", "speed", "distance_m"]
 _MINUTE_NS = 60 * 10**9
 
 
 def samples_by_lap(laps: DataFrame, samples: DataFrame, *readings: str) -> DataFrame:
     """Each lap's distinct samples that have a speed, from its start to its end inclusive.
 
-    A row has the lap's columns, `sample_time`, `speed`, the other `readings` asked for, and
-    `step_m`: the metres covered at this speed since the lap's previous sample or its start.
+    A row has the lap's columns, `sample_time`, `speed`, the other `readings` asked for, the
+    time `elapsed` in the lap, and the seconds and metres of the step since the lap's previous
+    sample or its start, `step_s` and `step_m`. There must be one row per lap.
     """
-    spans = laps.selectExpr("*", "session_time - lap_time AS lap_start")
+    # A start before the least bigint is as good as that, since no sample can be earlier.
+    lap_start = f"coalesce(try_subtract(session_time, lap_time), {-(2**63)}L)"
+    spans = laps.where("lap_time >= 0").selectExpr("*", f"{lap_start} AS lap_start")
     # Samples travel in packets of one car's minute. Packing drops copies before the shuffle and
     # leaves the join few rows to sort. The logger's rate bounds both a packet and a lap.
     reading = f"struct({', '.join(['session_time AS sample_time', 'speed', *readings])})"
@@ -42,15 +46,20 @@ def samples_by_lap(laps: DataFrame, samples: DataFrame, *readings: str) -> DataF
         slot_width=1,
     )
     in_lap = "one -> one.sample_time >= lap_start AND one.sample_time <= session_time"
-    previous = "coalesce(get(trace, place - 1).sample_time, lap_start)"
+    trace = f"sort_array(flatten(collect_list(filter(packet, {in_lap}))))"
+    # Grouping by the key alone leaves the rows partitioned as windows over a lap need them.
+    described = {name: f"first({name})" for name in laps.columns if name not in LAP}
+    step = "coalesce(one.sample_time - get(trace, place - 1).sample_time, elapsed)"
     return (
-        matched.groupBy(*spans.columns)
-        .agg(*named(trace=f"sort_array(flatten(collect_list(filter(packet, {in_lap}))))"))
+        matched.groupBy(*LAP)
+        .agg(*named(**described, trace=trace))
         .selectExpr("*", "posexplode(trace) AS (place, one)")
         .selectExpr(
-            *spans.columns,
+            *laps.columns,
             "one.*",
-            f"one.speed / 3.6D * {seconds(f'one.sample_time - {previous}')} AS step_m",
+            "lap_time - (session_time - one.sample_time) AS elapsed",
+            f"{seconds(step)} AS step_s",
+            "one.speed / 3.6D * step_s AS step_m",
         )
     )
 
@@ -78,9 +87,18 @@ def select_laps(
     return laps
 
 
-def fastest_lap_traces(laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """Speed against distance over each car's fastest lap."""
+def fastest_lap_traces(
+    laps: DataFrame, samples: DataFrame, is_selection: bool = False
+) -> DataFrame:
+    """Speed against distance over each car's fastest lap.
+
+    If the laps are a selection, their cars are found first, and the other cars' samples are
+    dropped in the scan.
+    """
     fastest = fastest_laps(laps).selectExpr(*LAP, "driver", "session_time", "lap_time")
+    if is_selection:
+        fastest = written_copy(fastest)
+        samples = narrowed_to(samples, fastest, CAR)
     return with_distance(samples_by_lap(fastest, samples))
 
 
@@ -107,7 +125,7 @@ def summarise_laps(laps: DataFrame, samples: DataFrame) -> DataFrame:
 def resample_by_distance(traces: DataFrame, spacing_m: int) -> DataFrame:
     """Speed and elapsed time interpolated at every multiple of `spacing_m` that a trace covers."""
     by_distance = over(CAR, ["distance_m", "sample_time"])
-    point = f"struct(distance_m, speed, {seconds('sample_time - lap_start')} AS elapsed_s)"
+    point = f"struct(distance_m, speed, {seconds('elapsed')} AS elapsed_s)"
     segments = (
         traces.where(f"{finite('distance_m')} IS NOT NULL")
         .selectExpr("*", f"distance_m <=> lag(distance_m) {by_distance} AS is_standing")
@@ -136,13 +154,13 @@ def resample_by_distance(traces: DataFrame, spacing_m: int) -> DataFrame:
 
 def compare_with_quickest(traces: DataFrame, spacing_m: int = 50) -> DataFrame:
     """Each trace beside the session's quickest traced lap, at the same points of the track."""
-    traces = checkpointed(
-        traces.selectExpr(*CAR, "lap_start", "lap_time", "sample_time", "speed", "distance_m")
+    traces = written_copy(
+        traces.selectExpr(*CAR, "elapsed", "lap_time", "sample_time", "speed", "distance_m")
     )
     quickest = traces.groupBy(*SESSION).agg(
         *named(reference_number="min(struct(lap_time, driver_number)).driver_number")
     )
-    marks = checkpointed(attach(resample_by_distance(traces, spacing_m), quickest, SESSION))
+    marks = written_copy(attach(resample_by_distance(traces, spacing_m), quickest, SESSION))
     yardstick = marks.where("driver_number = reference_number").selectExpr(
         *SESSION, "mark_m", "speed AS reference_speed", "elapsed_s AS reference_elapsed_s"
     )

@@ -13,6 +13,8 @@ from lapworks.telemetry.segments import find_braking_zones, find_logging_runs
 from lapworks.telemetry.thinning import fewest_points
 from tests.builders import SECOND, event, frame, lap, sample, values, write_inputs
 
+APEXES = [40, 900, 2100]
+
 
 def test_constant_speed_gives_speed_times_time(spark, tmp_path):
     readings = [sample(second, 180) for second in (1, 2, 2, 3, 4)] + [sample(1.5, math.nan)]
@@ -93,8 +95,8 @@ def test_thinned_traces_stay_within_the_tolerance(spark, any_dir):
         assert worst_error(trace.sample_time.to_numpy(), trace.speed.to_numpy(), kept) <= 5
 
 
-def test_corners_of_a_made_up_track_are_found_and_drivers_ranked(spark, tmp_path):
-    length, apexes = 3000, [40, 900, 2100]
+def made_up_race(length=3000, apexes=APEXES):
+    """The laps and samples of three cars that differ in their speed through the corners."""
 
     def speed(metre, grip):
         gaps = (min(abs(metre - apex), length - abs(metre - apex)) for apex in apexes)
@@ -114,19 +116,38 @@ def test_corners_of_a_made_up_track_are_found_and_drivers_ranked(spark, tmp_path
                 laps.append(lap(driver=driver, driver_number=str(number), lap_number=lap_number))
                 laps[-1].update(times)
                 metres, lap_start, lap_number = metres - length, tick, lap_number + 1
+    return laps, samples
 
-    folder = write_inputs(
-        tmp_path, event_schedule=[event(1)], bronze_laps=laps, car_samples=samples
-    )
-    ranking = queries.corner_catalogue(spark, folder).toArrow().to_pandas()
+
+def corners_of(spark, folder, laps, samples):
+    write_inputs(folder, event_schedule=[event(1)], bronze_laps=laps, car_samples=samples)
+    return queries.corner_catalogue(spark, str(folder))
+
+
+def test_corners_of_a_made_up_track_are_found_and_drivers_ranked(spark, tmp_path):
+    ranking = corners_of(spark, tmp_path, *made_up_race()).toArrow().to_pandas()
     corners = ranking.sort_values("speed_rank").groupby("corner_number")
-    assert list(corners.apex_m.first()) == pytest.approx(apexes, abs=45)
+    assert list(corners.apex_m.first()) == pytest.approx(APEXES, abs=45)
     assert list(corners.driver.agg(list)) == [["FAST", "MID", "SLOW"]] * 3
 
 
+def test_a_dropout_costs_a_lap_only_the_corner_that_was_not_logged(spark, tmp_path):
+    laps, samples = made_up_race()
+    laps = [row for row in laps if row["driver"] != "FAST" or row["lap_number"] == 2]
+    [start] = [row["session_time"] - row["lap_time"] for row in laps if row["driver"] == "FAST"]
+    silence = range(start + 9 * SECOND, start + 26 * SECOND)
+    samples = [s for s in samples if s["driver_number"] != 2 or s["session_time"] not in silence]
+    ranking = corners_of(spark, tmp_path, laps, samples).where("driver = 'FAST'")
+    assert values(ranking, "corner_number", "laps", "unlogged_laps", "speed_rank") == [
+        (1, 1, 0, 1), (2, 0, 1, None), (3, 1, 0, 1),
+    ]
+
+
 def test_corner_rankings_are_complete(spark, any_dir):
     ranking = queries.corner_catalogue(spark, any_dir).toArrow().to_pandas()
-    for _, field in ranking.groupby(["venue", "corner_number", "series_id"]):
+    assert (ranking.speed_rank.isna() == (ranking.laps == 0)).all()
+    assert (ranking.unlogged_laps >= 0).all()
+    for _, field in ranking[ranking.laps > 0].groupby(["venue", "corner_number", "series_id"]):
         field = field.sort_values("speed_rank")
         assert list(field.speed_rank) == list(range(1, len(field) + 1))
         assert field.apex_speed.is_monotonic_decreasing and field.driver.is_unique
