@@ -28,17 +28,20 @@ from lapworks.sources.tables import new_run_id
 from lapworks.workspace import checkpointed, run_together, written_copy
 
 DATA_SOURCE = "timing_feed"
-_NAMES_IN_WARNING = 20
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What a run stored, read back: the laps, and one manifest row per attempted session."""
+    """What a run stored, read back: the laps, and one manifest row per attempted session.
+
+    `not_started` has the championships for which nothing could be attempted.
+    """
 
     laps: DataFrame
     manifest: DataFrame
+    not_started: DataFrame
 
     def raise_on_failure(self) -> None:
         """Signal how many sessions failed. Everything else is stored by now."""
@@ -85,10 +88,19 @@ class Ingest:
         return cls(lake, *paths, run_time, seasons, policy)
 
     def run(self, run_id: str | None = None) -> IngestResult:
-        """Plan and store. Repeating a `run_id` finishes that run and chooses nothing new."""
-        run_id = run_id or new_run_id()
-        plan, _ = run_together(self.lake.spark, lambda: self.plan(run_id), self._warn_not_started)
-        return self.store(plan, run_id)
+        """Plan and store. Repeating a `run_id` finishes that run and chooses nothing new.
+
+        All championships without a completed round are reported in `lake.not_started`, except
+        by a backfill that finds nothing to do, which leaves the lake untouched.
+        """
+        run_id, spark = run_id or new_run_id(), self.lake.spark
+        plan, waiting = run_together(spark, lambda: self.plan(run_id), self._find_waiting)
+        if self.policy.backfill and not has_rows(plan):
+            return self.store(plan, run_id)
+        stored, _ = run_together(
+            spark, lambda: self.store(plan, run_id), lambda: self._report_waiting(waiting)
+        )
+        return stored
 
     def completed(self) -> DataFrame:
         """The rounds that this ingest may choose from."""
@@ -113,7 +125,7 @@ class Ingest:
         """Write the planned sessions in one load, then replace their championships' manifests."""
         bronze = self.lake.bronze
         if not has_rows(plan):
-            return IngestResult(bronze.rows_of(), self.lake.manifest.rows_of())
+            return IngestResult(bronze.rows_of(), self.lake.manifest.rows_of(), self.not_started())
         attempts = self._with_skip_flag(plan)
         due = attempts.where("NOT is_skipped")
         laps = with_lineage(self._feed().join(due, SESSION), self.run_time, self.data_source)
@@ -135,15 +147,18 @@ class Ingest:
             }
         )
         saved = self.lake.manifest.upsert(manifest, run_id)
-        return IngestResult(written, self.lake.manifest.rows_of(saved))
-
-    def _warn_not_started(self) -> None:
-        waiting = self.not_started().orderBy(*CHAMPIONSHIP).take(_NAMES_IN_WARNING + 1)
-        if waiting:
-            names = [f"series {series} in {season}" for series, season in waiting]
-            if len(names) > _NAMES_IN_WARNING:
-                names[-1] = "and more, which Ingest.not_started lists"
-            log.warning("no completed round, so nothing to ingest, for %s", ", ".join(names))
+        return IngestResult(written, self.lake.manifest.rows_of(saved), self.not_started())
+
+    def _find_waiting(self) -> DataFrame:
+        waiting = checkpointed(self.not_started())
+        if count := waiting.count():
+            log.warning("%d championship(s) have no completed round to ingest", count)
+        return waiting
+
+    def _report_waiting(self, waiting: DataFrame) -> None:
+        table = self.lake.not_started
+        table.replace(waiting, waiting.unionByName(table.read(self.seasons)))
+        table.retire_superseded(self.seasons)
 
     def _with_skip_flag(self, plan: DataFrame) -> DataFrame:
         """Look at bronze once more, since another run may have stored a session meanwhile."""

@@ -89,7 +89,18 @@ def test_the_lake_remembers_its_history(ingest):
 def test_a_season_that_has_not_started_is_reported_and_left_alone(ingest, caplog):
     assert values(ingest.not_started(), "series_id", "season") == [(1, 2027)]
     assert replace(ingest, seasons=[2027]).run().manifest.isEmpty()
-    assert "series 1 in 2027" in caplog.text
+    assert values(ingest.lake.not_started.read(), "series_id", "season") == [(1, 2027)]
+    assert "1 championship(s) have no completed round" in caplog.text
+
+
+def test_all_championships_that_wait_are_reported_until_they_start(lake, tmp_path):
+    dates = {series: "2026-09-02" if series < 10 else "2026-12-01" for series in range(50)}
+    schedule = [event(1, series_id=series, event_date=date) for series, date in dates.items()]
+    folder = write_inputs(tmp_path, event_schedule=schedule)
+    for day, waiting in ((1, range(50)), (3, range(10, 50))):
+        result = Ingest.from_folder(lake, folder, RUN_TIME.replace(day=day)).run()
+        assert values(result.not_started, "series_id") == list(waiting)
+        assert values(lake.not_started.read(), "series_id") == list(waiting)
 
 
 def test_a_run_after_a_backfill_writes_nothing(ingest):
