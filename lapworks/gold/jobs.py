@@ -15,9 +15,16 @@ from lapworks.gold.classification import classify_sessions
 from lapworks.gold.standings import rank_drivers, rank_teams
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.sources.documents import write_json_arrays
-from lapworks.sources.inputs import Seasons, has_rows, in_seasons, read_parquet, require_rows
+from lapworks.sources.inputs import (
+    Seasons,
+    has_rows,
+    in_seasons,
+    read_parquet,
+    require_columns,
+    require_rows,
+)
 from lapworks.sources.lake import Lake
-from lapworks.sources.tables import Table
+from lapworks.sources.tables import Table, championships_for
 from lapworks.workspace import run_together
 
 
@@ -28,6 +35,7 @@ def load_silver(lake: Lake, seasons: Seasons = None, fallback_file: str | None =
         return stored
     if fallback_file is None or not files.exists(lake.spark, fallback_file):
         raise MissingInputError("found no silver laps, and no file to read instead")
+    require_columns(lake.spark, fallback_file, reports.NEEDED_COLUMNS)
     from_file = read_parquet(lake.spark, fallback_file, schemas.SILVER_LAPS)
     return require_rows(in_seasons(from_file, seasons), f"silver laps in {fallback_file}")
 
@@ -108,6 +116,7 @@ def _store(table: Table, rows: DataFrame, championships: DataFrame) -> DataFrame
 
 
 def _store_with_json_lines(table: Table, rows: DataFrame, championships: DataFrame) -> DataFrame:
+    championships = championships_for([table, json_copy(table)], championships)
     written = _store(table, rows, championships)
     json_copy(table).replace(written, championships)
     return written

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapworks import schemas
+from lapworks import files, schemas
 from lapworks.functions.times import iso_text
 from lapworks.gold.standings import BY_POINTS, driver_totals
 from lapworks.keys import CHAMPIONSHIP, SESSION
@@ -31,12 +31,15 @@ def _without_order(schema: schemas.Schema) -> schemas.Schema:
 def current_leaders(lake: Lake, seasons: Seasons = None) -> DataFrame:
     """Each championship's leader, from its stored standings however old they are.
 
-    Where none are stored, the leader is worked out from the stored reports and nothing is saved.
+    Standings that were stored empty have no leader. Where none were ever stored, the leader is
+    worked out from the stored reports and nothing is saved.
     """
-    stored = lake.driver_standings.read(seasons).where("row_order = 1").drop("row_order")
-    unranked = attach(
-        lake.reports.read(seasons), stored.selectExpr(*CHAMPIONSHIP), CHAMPIONSHIP, "left_anti"
-    )
+    table = lake.driver_standings
+    if table.loads():
+        require_rows(table.read(), "rows in the stored standings")
+    stored = table.read(seasons).where("row_order = 1").drop("row_order")
+    ranked = stored.selectExpr(*CHAMPIONSHIP).union(table.replaced(seasons))
+    unranked = attach(lake.reports.read(seasons), ranked, CHAMPIONSHIP, "left_anti")
     return stored.unionByName(keep_first(driver_totals(unranked), CHAMPIONSHIP, BY_POINTS))
 
 
@@ -47,7 +50,10 @@ def publish_leaders(
     title: str = TITLE,
     tagline: str = TAGLINE,
 ) -> DataFrame:
-    """Write one JSON document per championship and return the documents as read back."""
+    """Write one JSON document per championship and return these documents as read back.
+
+    The earlier document of a championship that has since lost its standings becomes `null`.
+    """
     leaders = require_rows(checkpointed(current_leaders(lake, seasons)), "standings or reports")
     texts = {"title": title, "tagline": tagline, "lastUpdated": iso_text(run_time, zone="Z")}
     leader = "struct(1 AS position, driver, team, points) AS leader"
@@ -56,9 +62,15 @@ def publish_leaders(
         *CHAMPIONSHIP, "1 AS line_order", f"{document} AS value"
     )
     path = lake.path("site/leader")
+    if files.exists(lake.spark, path):
+        published = documents.list_documents(lake.spark, path, schemas.CHAMPIONSHIP_KEY)
+        withdrawn = in_seasons(published, seasons).join(leaders, CHAMPIONSHIP, "left_anti")
+        blanks = withdrawn.selectExpr(*CHAMPIONSHIP, "1 AS line_order", "'null' AS value")
+        lines = lines.unionByName(checkpointed(blanks))
     documents.write_documents(lines, path, CHAMPIONSHIP)
     return (
         in_seasons(documents.read_documents(lake.spark, path, schemas.CHAMPIONSHIP_KEY), seasons)
+        .where("value <> 'null'")
         .selectExpr("*", f"from_json(value, '{_LEADER_DOCUMENT}') AS document")
         .selectExpr(
             *CHAMPIONSHIP,
@@ -70,18 +82,21 @@ def publish_leaders(
     )
 
 
-def publish_reports(lake: Lake, reports: DataFrame) -> None:
+def publish_reports(lake: Lake, reports: DataFrame, championships: DataFrame | None = None) -> None:
     """Write each session's stored report as one JSON array, with times in milliseconds.
 
-    `lake.published_sessions` lists the documents. If a championship has since lost a session,
-    that session's document becomes an empty array instead of going stale.
+    If one of the `championships`, by default those reported, has since lost a session, that
+    session's document becomes an empty array instead of going stale.
     """
-    index = lake.published_sessions
-    sessions = reports.where("row_order = 1").selectExpr(*SESSION)
-    index.upsert(sessions)
-    due = index.read().join(sessions, CHAMPIONSHIP, "left_semi")
+    path = lake.path("site/reports")
+    due = reports.where("row_order = 1").selectExpr(*SESSION)
+    if files.exists(lake.spark, path):
+        published = documents.list_documents(lake.spark, path, schemas.SESSION_KEY)
+        processed = due if championships is None else championships
+        earlier = published.join(processed, CHAMPIONSHIP, "left_semi").selectExpr(*SESSION)
+        due = checkpointed(due.union(earlier).distinct())
     in_milliseconds = reports.withColumn("personal_best", F.expr("personal_best div 1000000"))
-    documents.write_json_arrays(in_milliseconds, due, lake.path("site/reports"))
+    documents.write_json_arrays(in_milliseconds, due, path)
 
 
 def read_published_reports(lake: Lake) -> DataFrame:

@@ -12,13 +12,18 @@ from lapworks import schemas
 from lapworks.functions.clauses import named
 from lapworks.functions.numbers import truncated
 from lapworks.functions.racing import FASTEST_NUMBER, points_for, race_or_sprint
-from lapworks.keys import CAR, ENTRY, PROGRAMME, SESSION
+from lapworks.keys import CAR, ENTRY, PROGRAMME, ROUND, SESSION
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import keep_first, with_row_number
 from lapworks.workspace import checkpointed
 
 # The place given to a car without one. A true 100th place cannot be told from it.
 UNPLACED = 100
+# What a report is made from. Laps without a session type are race laps.
+NEEDED_COLUMNS = [
+    "lap_seq", *ROUND, *ENTRY,
+    "event_name", "lap_number", "session_time", "lap_time", "track_position",
+]
 
 
 def session_reports(silver: DataFrame) -> DataFrame:
@@ -47,16 +52,21 @@ def scored_cars(silver: DataFrame) -> DataFrame:
 def _race_and_sprint_laps(silver: DataFrame) -> DataFrame:
     session_type = race_or_sprint("session_type") if "session_type" in silver.columns else "'R'"
     laps = silver.withColumn("session_type", F.expr(session_type))
+    # One shuffle serves this step and `_entries`. Laps without a driver may belong to any number
+    # of cars, so they are spread by lap number.
+    driver = [*SESSION, "driver", "spread"]
+    laps = laps.selectExpr("*", "if(driver IS NULL, lap_number, 0) AS spread").repartition(*driver)
     # Silver still holds laps twice if their driver was spelt in two ways before cleaning.
-    return keep_first(laps, [*SESSION, "driver", "lap_number"], ["lap_seq"])
+    return keep_first(laps, [*driver, "lap_number"], ["lap_seq"])
 
 
 def _entries(laps: DataFrame) -> DataFrame:
-    """Reduce laps to one row per session and entry, with its last lap and best time."""
+    """Reduce laps to a row per session, entry and `spread`, with its last lap and best time."""
     last_lap = f"""max(struct(
         session_time, ~lap_seq AS earliness,
         driver, team, event_name, lap_number, {truncated("track_position")} AS place))"""
-    return laps.groupBy(*SESSION, *ENTRY).agg(*named(last=last_lap, best="min(lap_time)"))
+    key = [name for name in (*SESSION, *ENTRY, "spread") if name in laps.columns]
+    return laps.groupBy(*key).agg(*named(last=last_lap, best="min(lap_time)"))
 
 
 def _last_laps(entries: DataFrame) -> DataFrame:

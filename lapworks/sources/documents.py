@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapworks import files
 from lapworks.operators.ordering import with_row_number
 from lapworks.schemas import Schema, ddl
+from lapworks.sources.inputs import no_rows
 
 # RFC 4180 quoting. Values keep their padding, line breaks and microseconds.
 _CSV_OPTIONS = {
@@ -20,6 +22,7 @@ _CSV_OPTIONS = {
 }
 # A file whose values may hold line breaks cannot be split for reading, so files are kept short.
 _CSV_ROWS_PER_FILE = 1_000_000
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def json_object(fields: Iterable[str]) -> str:
@@ -49,8 +52,22 @@ def write_documents(lines: DataFrame, path: str, key: Sequence[str]) -> None:
 
 
 def read_documents(spark: SparkSession, path: str, key: Schema) -> DataFrame:
-    """The lines of the documents under a path, as `value` beside the key."""
-    return spark.read.schema(ddl({"value": "string", **key})).text(path)
+    """The lines of the documents under a path, as `value` beside the key and the `file_path`."""
+    lines = spark.read.schema(ddl({"value": "string", **key})).text(path)
+    return lines.withColumn("file_path", _file_path(path, key))
+
+
+def list_documents(spark: SparkSession, path: str, key: Schema) -> DataFrame:
+    """The key and `file_path` of every document under a path. No file is opened."""
+    if not files.exists(spark, path):
+        return no_rows(spark, {**key, "file_path": "string"})
+    listed = spark.read.schema(f"{_FILE_COLUMNS}, {ddl(key)}").load(path, "binaryFile")
+    return listed.select(*key, _file_path(path, key).alias("file_path"))
+
+
+def _file_path(path: str, key: Schema) -> Column:
+    folders = (F.expr(f"concat('{name}=', {name})") for name in key)
+    return F.concat_ws("/", F.lit(path), *folders, "_metadata.file_name")
 
 
 def write_json_arrays(rows: DataFrame, documents: DataFrame, path: str) -> None:

@@ -3,17 +3,19 @@
 import re
 
 from lapworks import schemas
+from lapworks.analysis import queries as analysis
+from lapworks.gold import reports
 from lapworks.gold.classification import car_results
 from lapworks.gold.reports import scored_cars
 from lapworks.ingest.inventory import stored_sessions
 from lapworks.keys import SESSION
 from lapworks.quality import queries as quality
-from lapworks.silver.cleaning import REQUIRED, classic_laps, read_session_laps
+from lapworks.silver.cleaning import REQUIRED, classic_laps, classic_quarantine, read_session_laps
 from lapworks.silver.jobs import build_silver
 from lapworks.sources.inputs import read_input
 from lapworks.sources.lake import Lake
 from lapworks.telemetry import queries as telemetry
-from tests.builders import lap, store_bronze
+from tests.builders import frame, lap, store_bronze, values
 
 
 def plan_of(rows, mode="formatted"):
@@ -27,6 +29,18 @@ def scans(rows):
     return [set(re.findall(r"(\w+):", schema)) for schema in read]
 
 
+def is_narrowed_in_the_scan(rows, table):
+    """Whether a broadcast join follows the table's scan before any shuffle does."""
+    after_scan = plan_of(rows).partition(f"{table}.parquet")[2]
+    return re.search(r"\) (BroadcastHashJoin|Exchange)\n", after_scan)[1] == "BroadcastHashJoin"
+
+
+def shuffles(rows):
+    """The columns that each shuffle in the plan carries."""
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in carried]
+
+
 def test_results_read_only_the_columns_they_need(spark, data_dir):
     used = {"lap_seq", "driver", "team", "session_time", "lap_time", "track_position"}
     assert scans(car_results(read_session_laps(spark, data_dir))) == [{*SESSION, *REQUIRED, *used}]
@@ -46,6 +60,46 @@ def test_profiles_scan_bronze_once(spark, data_dir):
         assert len(scans(profile(spark, data_dir))) == 1
 
 
+def test_counting_repeats_shuffles_keys_and_a_digest_only(spark, data_dir):
+    carried = set().union(*shuffles(quality.duplicate_key_count(spark, data_dir)))
+    assert carried & set(schemas.BRONZE_LAPS) == {*SESSION, "driver", "lap_number"}
+
+
+def test_laps_are_scanned_once_and_shuffled_twice_on_their_way_to_points(spark, data_dir):
+    points = scored_cars(classic_laps(read_input(spark, data_dir, "bronze_laps")))
+    # The third shuffle is of cars.
+    assert len(scans(points)) == 1
+    assert ["lap_seq" in columns for columns in shuffles(points)] == [True, True, False]
+
+
+def test_laps_without_a_driver_are_spread_over_tasks(cramped_spark):
+    laps = [lap(driver=None, lap_number=number) for number in range(50)]
+    silver = classic_laps(frame(cramped_spark, schemas.BRONZE_LAPS, laps))
+    assert len(set(values(reports._race_and_sprint_laps(silver), "spark_partition_id()"))) == 5
+
+
+def test_the_quarantine_shuffles_only_laps_that_have_an_unusable_version(spark, data_dir):
+    quarantine = classic_quarantine(read_input(spark, data_dir, "bronze_laps"))
+    assert is_narrowed_in_the_scan(quarantine, "bronze_laps")
+
+
+def test_a_chosen_trace_drops_other_cars_samples_in_the_scan(spark, data_dir):
+    trace = telemetry.speed_trace(spark, data_dir, place="park", session_type="R")
+    assert is_narrowed_in_the_scan(trace, "car_samples")
+
+
+def test_distances_are_summed_without_a_further_shuffle_of_samples(spark, data_dir):
+    carried = set().union(*shuffles(telemetry.speed_trace(spark, data_dir)))
+    assert "step_m" not in carried
+
+
+def test_rankings_of_laps_store_no_copy_of_them(spark, data_dir):
+    for query in (
+        analysis.lap_chart, analysis.pit_stops, analysis.caution_periods, quality.lap_time_outliers,
+    ):
+        assert "ExistingRDD" not in plan_of(query(spark, data_dir))
+
+
 def test_copies_of_a_lap_are_dropped_before_the_shuffle(spark, data_dir):
     bronze = read_input(spark, data_dir, "bronze_laps")
     for laps in (classic_laps(bronze), read_session_laps(spark, data_dir)):
