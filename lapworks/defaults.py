@@ -6,5 +6,9 @@ from datetime import UTC, datetime
 RUN_TIME = datetime(2026, 9, 1, tzinfo=UTC)
 # The moment of the earlier of the two runs that the incremental refresh query makes.
 PREVIOUS_RUN_TIME = datetime(2026, 5, 1, tzinfo=UTC)
-# Place names for the event lookup.
+# The moment at which the website is first published, a week before the run.
+FIRST_PUBLICATION_TIME = datetime(2026, 8, 25, tzinfo=UTC)
+# The moment at which laps are released that had to wait at the run time.
+RELEASE_TIME = datetime(2026, 9, 20, tzinfo=UTC)
+# Place names for the event lookup and the event briefing.
 SEARCH_TERMS = ("Velmorath", "PARK", "CÔTE")

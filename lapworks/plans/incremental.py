@@ -40,7 +40,8 @@ def refresh_changed(
     processed = lake.progress.read(seasons)
     changed = written_copy(fingerprints.join(processed, list(schemas.PROGRESS), "left_anti"))
     if not changed.isEmpty():
-        silver = store_silver(lake, bronze.join(changed, CHAMPIONSHIP, "left_semi"), sprints_last)
+        touched = bronze.join(changed, CHAMPIONSHIP, "left_semi")
+        silver = store_silver(lake, touched, sprints_last, changed)
         store_standings(lake, store_reports(lake, silver, changed), changed)
         lake.progress.upsert(changed)
     return changed.selectExpr(*CHAMPIONSHIP)

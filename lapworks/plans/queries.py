@@ -3,21 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapworks import schemas
-from lapworks.defaults import PREVIOUS_RUN_TIME, RUN_TIME
+from lapworks.defaults import FIRST_PUBLICATION_TIME, PREVIOUS_RUN_TIME, RUN_TIME, SEARCH_TERMS
+from lapworks.gold.site import describe_site
 from lapworks.ingest.jobs import Ingest
+from lapworks.ingest.selection import IngestPolicy
 from lapworks.keys import CHAMPIONSHIP, ENTRANT
 from lapworks.plans.incremental import refresh_changed
-from lapworks.plans.refresh import Refresh
+from lapworks.plans.refresh import STAGES, Refresh
 from lapworks.sources.lake import Lake
+from lapworks.telemetry.briefing import EventChoice, brief_events
+from lapworks.workspace import written_copy
 
 
 def season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from ingest to leader documents, and summarise what was stored."""
     refresh = Refresh(Ingest.from_folder(Lake.scratch(spark, data_dir), data_dir, RUN_TIME))
-    refresh.run()
+    refresh.run([stage for stage in STAGES if stage != "site"])
     return refresh.summary()
 
 
+def publish_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the website before and after an ingest, and check every document in its index."""
+    lake = Lake.scratch(spark, data_dir)
+    Refresh(Ingest.from_folder(lake, data_dir, FIRST_PUBLICATION_TIME)).run(STAGES[1:])
+    previous = written_copy(describe_site(lake).selectExpr("address", "points AS previous_points"))
+    Refresh(Ingest.from_folder(lake, data_dir, RUN_TIME)).run()
+    return describe_site(lake).join(previous, "address", "left")
+
+
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish standings as of an earlier run, then rebuild only what later laps touch."""
     lake = Lake.scratch(spark, data_dir)
@@ -30,3 +43,11 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(refreshed, CHAMPIONSHIP, "left")
         .selectExpr(*schemas.DRIVER_STANDINGS, "previous_points", "refreshed IS TRUE AS refreshed")
     )
+
+
+def event_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch a lake up, then sum up qualifying and race at three places, car by car."""
+    lake = Lake.scratch(spark, data_dir)
+    Ingest.from_folder(lake, data_dir, RUN_TIME, policy=IngestPolicy(backfill=True)).run()
+    choice = EventChoice(SEARCH_TERMS, session_types=["Q", "R"])
+    return brief_events(lake, data_dir, choice, lake.path("exports/traces"))

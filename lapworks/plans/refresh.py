@@ -1,23 +1,33 @@
-"""The full scheduled run: ingest, silver, reports, standings and leader documents."""
+"""The full scheduled run: ingest, silver, reports, standings and the website's documents."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 
 from lapworks import files
 from lapworks.functions.times import iso_text
 from lapworks.gold import jobs as gold
-from lapworks.gold.publishing import publish_leaders
+from lapworks.gold.publishing import publish_leaders, publish_reports
+from lapworks.gold.site import publish_index
 from lapworks.ingest.jobs import Ingest
 from lapworks.keys import CHAMPIONSHIP
-from lapworks.silver.jobs import build_silver, rows_per_championship
+from lapworks.silver.jobs import load_bronze, rows_per_championship, store_silver
 from lapworks.sources.tables import Table
 from lapworks.workspace import checkpointed
 
-STAGES = ("ingest", "silver", "reports", "standings", "leader")
+# The stages in order, each with the lake tables that it reads.
+_INPUTS = {
+    "ingest": [],
+    "silver": ["bronze"],
+    "reports": ["silver"],
+    "standings": ["reports"],
+    "leader": ["reports", "driver_standings"],
+    "site": ["reports", "driver_standings", "team_standings"],
+}
+STAGES = tuple(_INPUTS)
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +37,8 @@ class Refresh:
     """One run through all layers, for the lake, seasons and run time of `ingest`.
 
     Every stage reads what the one before it stored, and leaves a marker when it is done. The run
-    time and the seasons name the run, so starting it again continues where it stopped.
+    time and the seasons name the run, so starting it again continues where it stopped. A marker
+    records the loads that the stage read, and holds only as long as they are the newest.
     """
 
     ingest: Ingest
@@ -43,15 +54,15 @@ class Refresh:
         unknown = set(stages) - set(STAGES)
         if unknown:
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
-        lake = self.ingest.lake
+        lake, championships = self.ingest.lake, cache(self._championships)
         for stage in sorted(set(stages), key=STAGES.index):
-            marker = lake.path(f"runs/{self.run_id}/{stage}.done")
-            if files.exists(lake.spark, marker):
+            marker, inputs = self._marker(stage), self._state_before(stage)
+            if files.read_marker(lake.spark, marker) == inputs:
                 log.info("%s: stage %s is already done", self.run_id, stage)
                 continue
             log.info("%s: running stage %s", self.run_id, stage)
-            self._run_stage(stage)
-            files.write_marker(lake.spark, marker)
+            self._run_stage(stage, championships)
+            files.write_marker(lake.spark, marker, inputs)
 
     def summary(self) -> DataFrame:
         """Per championship, the size of each layer as stored, and who leads."""
@@ -84,28 +95,41 @@ class Refresh:
             )
         )
 
-    @cached_property
+    def _marker(self, stage: str) -> str:
+        return self.ingest.lake.path(f"runs/{self.run_id}/{stage}.done")
+
+    def _state_before(self, stage: str) -> str:
+        """The newest load of each table that the stage reads, and the marker before its own."""
+        lake, place = self.ingest.lake, STAGES.index(stage)
+        tables = (getattr(lake, name) for name in _INPUTS[stage])
+        newest = [load.folder for table in tables for load in table.loads()[-1:]]
+        earlier = place and files.read_marker(lake.spark, self._marker(STAGES[place - 1]))
+        return "\n".join([stage, *newest, earlier or ""])
+
     def _championships(self) -> DataFrame:
         """Taken from bronze, so that one whose laps all became unusable is cleared in gold."""
         bronze = self.ingest.lake.bronze.read(self.ingest.seasons)
         return checkpointed(bronze.selectExpr(*CHAMPIONSHIP).distinct())
 
-    def _run_stage(self, stage: str) -> None:
+    def _run_stage(self, stage: str, championships: Callable[[], DataFrame]) -> None:
         lake, seasons = self.ingest.lake, self.ingest.seasons
         match stage:
             case "ingest":
                 self.ingest.run(self.run_id).raise_on_failure()
             case "silver":
-                build_silver(lake, seasons)
+                store_silver(lake, load_bronze(lake, seasons), championships=championships())
                 self._retire(lake.silver, lake.silver_quarantine)
             case "reports":
-                gold.store_reports(lake, gold.load_silver(lake, seasons), self._championships)
+                gold.store_reports(lake, gold.load_silver(lake, seasons), championships())
                 self._retire(lake.reports, gold.json_copy(lake.reports))
             case "standings":
-                gold.store_standings(lake, gold.load_reports(lake, seasons), self._championships)
+                gold.store_standings(lake, gold.load_reports(lake, seasons), championships())
                 self._retire(lake.driver_standings, lake.team_standings)
             case "leader":
                 publish_leaders(lake, self.ingest.run_time, seasons)
+            case "site":
+                publish_reports(lake, gold.load_reports(lake, seasons), championships())
+                publish_index(lake, seasons)
 
     def _retire(self, *rebuilt: Table) -> None:
         """Spare later readers the copies that earlier runs left of these tables."""

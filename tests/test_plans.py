@@ -1,6 +1,8 @@
 """The scheduled runs: their results, and stopping and restarting them."""
 
+import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +10,13 @@ from lapworks.catalogue import sql_for, with_steps
 from lapworks.defaults import RUN_TIME
 from lapworks.ingest.jobs import Ingest
 from lapworks.plans.incremental import refresh_changed
-from lapworks.plans.queries import incremental_gold_refresh, season_refresh
-from lapworks.plans.refresh import Refresh
+from lapworks.plans.queries import (
+    event_briefing,
+    incremental_gold_refresh,
+    publish_site,
+    season_refresh,
+)
+from lapworks.plans.refresh import STAGES, Refresh
 from tests.builders import event, lap, store_bronze, values, write_inputs
 from tests.compare import assert_same_rows, connect, fetch
 from tests.faults import Stopped, stop_before_writing
@@ -21,6 +28,13 @@ SELECT * REPLACE (row_number() OVER (
 ) AS lap_seq)
 FROM (FROM bronze_laps UNION ALL BY NAME SELECT *, true AS is_new FROM ingested_laps)
 """
+BRONZE_AFTER_BACKFILL = """-- uses: candidates
+FROM bronze_laps
+UNION ALL BY NAME
+SELECT feed_seq AS lap_seq, * EXCLUDE (feed_seq, landed_at)
+FROM feed_laps SEMI JOIN (FROM candidates WHERE stored_rows = 0)
+    USING (series_id, season, round_number, session_type)
+"""
 LAYER_SUMMARY = """-- uses: clean_silver, round_report, driver_standings, team_standings
 SELECT series_id, season, ingested_rows, bronze_rows, coalesce(laps, 0) AS silver_rows,
        coalesce(lines, 0) AS report_rows, driver_number AS leader_number, driver AS leader_driver,
@@ -47,6 +61,25 @@ def test_full_refresh_equals_the_rules_applied_to_the_grown_bronze(spark, any_di
     assert_same_rows(season_refresh(spark, any_dir), fetch(duck, with_steps(LAYER_SUMMARY)))
 
 
+def test_the_site_holds_the_documents_of_the_grown_bronze(spark, any_dir):
+    duck = connect(any_dir)
+    duck.sql(f"CREATE TABLE grown AS {with_steps(BRONZE_AFTER_INGEST)}")
+    duck.sql("CREATE OR REPLACE VIEW bronze_laps AS FROM grown WHERE is_new IS NULL")
+    duck.sql(f"CREATE TABLE earlier AS {sql_for('site_documents')}")
+    duck.sql("CREATE OR REPLACE VIEW bronze_laps AS FROM grown")
+    expected = f"""
+        SELECT later.*, earlier.points AS previous_points
+        FROM ({sql_for("site_documents")}) AS later LEFT JOIN earlier USING (address)"""
+    assert_same_rows(publish_site(spark, any_dir).drop("file_path"), fetch(duck, expected))
+
+
+def test_the_briefing_takes_in_the_backfilled_laps(spark, any_dir):
+    duck = connect(any_dir)
+    duck.sql(f"CREATE TABLE grown AS {with_steps(BRONZE_AFTER_BACKFILL)}")
+    duck.sql("CREATE OR REPLACE VIEW bronze_laps AS FROM grown")
+    assert_same_rows(event_briefing(spark, any_dir), fetch(duck, sql_for("briefed_cars")))
+
+
 def test_incremental_refresh_equals_a_full_rebuild(spark, any_dir):
     duck = connect(any_dir)
     duck.sql(f"CREATE TABLE final AS {sql_for('driver_standings')}")
@@ -86,6 +119,44 @@ def test_a_stopped_refresh_resumes_and_the_next_one_moves_on(refresh, lake):
     assert summary(next_day) == [(8, 13, 11, "AAA")]
 
 
+def visit_site(lake):
+    """Every document by its address, found as a website would: from the one fixed file."""
+    index = json.loads(Path(lake.path("site/index.json")).read_text())
+    parts = [Path(index["folder"], name).read_text() for name in index["files"]]
+    entries = map(json.loads, "".join(parts).splitlines())
+    return {entry["address"]: json.loads(Path(entry["file_path"]).read_text()) for entry in entries}
+
+
+def test_stages_that_ran_ahead_of_the_ingest_are_run_again(refresh, lake):
+    store_bronze(lake, golden_laps()[:8])
+    refresh.run(STAGES[1:])
+    refresh.run()
+    counts = values(refresh.summary(), "ingested_rows", "bronze_rows", "silver_rows", "report_rows")
+    assert counts == [(5, 13, 11, 11)]
+    site = visit_site(lake)
+    assert site["series=1/season=2026/hero.json"]["leader"]["points"] == 43
+    assert len(site["series=1/season=2026/round=02/sprint_report.json"]) == 1
+
+
+def test_the_site_withdraws_what_is_gone_and_leaves_other_seasons_alone(refresh, lake):
+    def publish(day, seasons):
+        moment = RUN_TIME.replace(day=day)
+        Refresh(replace(refresh.ingest, run_time=moment, seasons=seasons)).run(STAGES[1:])
+        return visit_site(lake)
+
+    doomed = [lap(session_type="S", lap_number=2), lap(series_id=2)]
+    store_bronze(lake, [lap(), lap(season=2025), *doomed])
+    before = publish(1, None)
+    store_bronze(lake, [row | {"stint": None} for row in [*doomed, lap(season=2025)]])
+    after = publish(2, [2026])
+    assert after.keys() == {key for key in before if "sprint" not in key and "series=2" not in key}
+    assert [key for key in after if after[key] != before[key]] == [
+        f"series=1/season=2026/{name}.json" for name in ("hero", "standings", "team_standings")
+    ]
+    left = Path(lake.path("site")).glob("*/series_id=2/**/part-*")
+    assert [bool(json.loads(file.read_text())) for file in left] == [False] * 4
+
+
 def test_an_unknown_stage_is_refused(refresh):
     with pytest.raises(ValueError, match="unknown stages"):
         refresh.run(["platinum"])
