@@ -9,14 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lapworks.functions.clauses import named
 from lapworks.functions.numbers import seconds
 from lapworks.functions.times import iso_instant
-from lapworks.ingest.inventory import stored_sessions
 from lapworks.ingest.jobs import with_lineage
 from lapworks.ingest.manifests import IS_FAILED
-from lapworks.ingest.schedule import completed_rounds
-from lapworks.ingest.selection import expected_sessions
+from lapworks.ingest.routing import RELEASE, plan_routes, release_laps
 from lapworks.keys import PROGRAMME, SESSION
 from lapworks.sources.lake import Lake
-from lapworks.streaming.streams import for_each_batch
+from lapworks.streaming.streams import for_each_batch, was_cut_short
 from lapworks.workspace import run_together
 
 _INGEST = "ingest-stream"
@@ -27,15 +25,15 @@ def route_laps(
 ) -> StreamingQuery:
     """Append arriving laps to bronze, skipping stored sessions and holding unscheduled ones.
 
-    The routes are saved when the stream first starts. A restart keeps to them, so the rows that
-    the stream has stored never make the rest of their session look stored already.
+    Every start plans the routes anew and first releases the held laps whose round has taken
+    place. Only after a stop within a batch does it keep to the routes that the batch began with.
     """
-    planned = (
-        expected_sessions(completed_rounds(schedule, run_time))
-        .join(stored_sessions(lake.bronze.read()), SESSION, "left")
-        .selectExpr("*", "if(stored_rows IS NULL, 'stored', 'skipped') AS route")
-    )
-    routes = lake.stream_routes.rows_of(lake.stream_routes.append(planned, _INGEST))
+    table = lake.stream_routes
+    if was_cut_short(lake, _INGEST):
+        routes = table.rows_of(table.loads()[-1])
+    else:
+        routes = table.rows_of(table.upsert(plan_routes(lake, schedule, run_time)))
+        release_laps(lake, routes, run_time)
 
     def store(batch: DataFrame, run: str) -> None:
         routed = batch.join(routes, SESSION, "left").fillna("held", "route")
@@ -48,12 +46,12 @@ def route_laps(
             lambda: lake.routed_counts.append(counts, run),
         )
 
-    return for_each_batch(lake, _INGEST, feed, store, every)
+    return for_each_batch(lake, _INGEST, feed, store, [lake.held_laps, lake.routed_counts], every)
 
 
 def routing_report(lake: Lake) -> DataFrame:
     """Per session seen by `route_laps`: its route, the rows that came and those now stored."""
-    loads = [load for load in lake.bronze.loads() if load.run.startswith(_INGEST)]
+    loads = [load for load in lake.bronze.loads() if load.run.startswith((_INGEST, RELEASE))]
     written = (
         lake.bronze.rows_of(*loads)
         .selectExpr(*SESSION)
@@ -61,10 +59,12 @@ def routing_report(lake: Lake) -> DataFrame:
         .groupBy(*SESSION)
         .agg(*named(written="count(*)"))
     )
+    # A session that was held at first has a second route once it is released.
+    route = "coalesce(max(nullif(route, 'held')), 'held')"
     return (
         lake.routed_counts.read()
-        .groupBy(*SESSION, "route", "event_name")
-        .agg(*named(row_count="sum(row_count)"))
+        .groupBy(*SESSION)
+        .agg(*named(route=route, event_name="max(event_name)", row_count="sum(row_count)"))
         .join(written, SESSION, "left")
         .selectExpr(
             *SESSION, "route", "row_count", "coalesce(written, 0) AS written_rows", "event_name"
@@ -82,8 +82,9 @@ def track_latest_attempts(lake: Lake, log: DataFrame, every: str | None = None)
         .agg(*named(latest=f"max({attempt})"))
         .selectExpr(*PROGRAMME, "latest.*")
     )
+    table = lake.live_manifest
     return for_each_batch(
-        lake, "manifest", latest, lambda changed, _: lake.live_manifest.upsert(changed), every
+        lake, "manifest", latest, lambda changed, _: table.upsert(changed), [table], every
     )
 
 
@@ -116,6 +117,7 @@ def monitor_pace(
             "year(window.start) AS season",
         )
     )
+    table = lake.pace_windows
     return for_each_batch(
-        lake, "pace", windows, lambda changed, _: lake.pace_windows.upsert(changed), every
+        lake, "pace", windows, lambda changed, _: table.upsert(changed), [table], every
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapworks.defaults import RUN_TIME
+from lapworks.defaults import RELEASE_TIME, RUN_TIME
+from lapworks.ingest import routing
 from lapworks.silver.cleaning import as_raw_laps
 from lapworks.sources.inputs import read_input
 from lapworks.sources.lake import Lake
@@ -10,13 +11,26 @@ from lapworks.streaming import ingest, telemetry, timing
 from lapworks.streaming.streams import replay
 
 
-def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest laps as they land, parking unscheduled ones, and account for every row."""
+def _lake_after_streaming(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark, data_dir)
     feed = replay(spark, data_dir, "feed_laps")
     schedule = read_input(spark, data_dir, "event_schedule")
     ingest.route_laps(lake, feed, schedule, RUN_TIME).awaitTermination()
-    return ingest.routing_report(lake)
+    return lake
+
+
+def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest laps as they land, parking unscheduled ones, and account for every row."""
+    return ingest.routing_report(_lake_after_streaming(spark, data_dir))
+
+
+def release_held_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some weeks after that ingest, store the parked laps whose round has now taken place."""
+    lake = _lake_after_streaming(spark, data_dir)
+    parked = lake.held_laps.read()
+    routes = routing.plan_routes(lake, read_input(spark, data_dir, "event_schedule"), RELEASE_TIME)
+    routing.release_laps(lake, routes, RELEASE_TIME)
+    return routing.trace_held_laps(lake, parked, RELEASE_TIME)
 
 
 def stream_latest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapworks import files, schemas
+from lapworks.errors import JobError
 from lapworks.schemas import Schema, ddl
 from lapworks.sources.inputs import input_path, read_input
 from lapworks.sources.lake import Lake
-from lapworks.sources.tables import Table
-from lapworks.workspace import scratch_folder
+from lapworks.sources.tables import LOADS_PER_MERGE, Table
+from lapworks.workspace import run_together, scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -49,22 +50,41 @@ def for_each_batch(
     name: str,
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
+    tables: Sequence[Table],
     every: str | None,
 ) -> StreamingQuery:
     """Start calling `handle` with each batch's new or changed rows and a run id.
 
     A batch that is repeated after a stop has the same run id, so appending under it is safe.
-    The stream runs at the interval `every`, such as '1 minute', or else until it has caught up.
+    The small loads that batches add to `tables` are merged as they pile up. The stream runs at
+    the interval `every`, such as '1 minute', or else until it has caught up.
     """
+    checkpoint, last = lake.path(f"checkpoints/{name}"), _last_batch(lake, name)
+    if last and not files.exists(lake.spark, f"{checkpoint}/offsets/{last}"):
+        # Batches would be numbered from 0 again, and be taken for ones that are already stored.
+        raise JobError(f"the lake holds batch {last} of stream {name}, which {checkpoint} lacks")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        files.write_marker(lake.spark, lake.path(f"live/last_batch/{name}"), str(batch_id))
         handle(batch, f"{name}-{batch_id}")
+        if (batch_id + 1) % LOADS_PER_MERGE == 0:
+            run_together(lake.spark, *(table.merge_recent for table in tables))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).outputMode("update").foreachBatch(handle_batch).start()
 
 
+def was_cut_short(lake: Lake, name: str) -> bool:
+    """Whether a stream stopped within a batch, which it will do again when it starts."""
+    checkpoint, last = lake.path(f"checkpoints/{name}"), _last_batch(lake, name)
+    return bool(last) and not files.exists(lake.spark, f"{checkpoint}/commits/{last}")
+
+
+def _last_batch(lake: Lake, name: str) -> str | None:
+    return files.read_marker(lake.spark, lake.path(f"live/last_batch/{name}"))
+
+
 def append_and_recall(log: Table, batch: DataFrame, run: str, key: Sequence[str]) -> DataFrame:
     """Append a batch to a log, and return all logged rows of the keys that the batch touches."""
     return log.read_matching(log.rows_of(log.append(batch, run)), key)

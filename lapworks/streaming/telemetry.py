@@ -11,21 +11,33 @@ from lapworks.functions.text import code_or
 from lapworks.keys import CAR, ROUND
 from lapworks.operators.intervals import join_points_to_spans
 from lapworks.sources.lake import Lake
-from lapworks.streaming.streams import append_and_recall, for_each_batch
-from lapworks.telemetry.segments import find_logging_runs
+from lapworks.sources.tables import Table
+from lapworks.streaming.streams import for_each_batch
+from lapworks.telemetry.segments import find_logging_runs, join_logging_runs
 from lapworks.workspace import run_together, written_copy
 
 _SLOT_US = 60 * 10**6
 
 
 def keep_logging_runs(lake: Lake, samples: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each car's unbroken runs of samples. A late sample that closes a gap joins two runs."""
+    """Keep each car's unbroken runs of samples. A late sample that closes a gap joins two runs.
+
+    A batch's new samples are joined to the stored runs. Earlier samples are read only to know
+    the repeats, and only from the stretch of time that the batch covers.
+    """
 
     def update(batch: DataFrame, run: str) -> None:
-        seen = append_and_recall(lake.seen_samples, batch, run, CAR)
-        lake.telemetry_runs.upsert(find_logging_runs(seen), run)
+        cars = _cars_and_times(batch, "unix_micros(sampled_at)", "unix_micros(sampled_at)")
+        seen = _samples_near(lake.seen_samples, cars)
+        new = batch.join(seen, [*CAR, "session_time"], "left_anti")
+        runs = find_logging_runs(new).unionByName(lake.telemetry_runs.read_matching(cars, CAR))
+        # In this order, a repeated batch never finds its own samples among the earlier ones.
+        lake.telemetry_runs.upsert(join_logging_runs(runs), run)
+        lake.seen_samples.append(batch, run)
 
-    return for_each_batch(lake, "runs", samples.selectExpr(*schemas.SEEN_SAMPLES), update, every)
+    readings = samples.selectExpr(*schemas.SEEN_SAMPLES)
+    tables = [lake.seen_samples, lake.telemetry_runs]
+    return for_each_batch(lake, "runs", readings, update, tables, every)
 
 
 def tag_samples(
@@ -50,18 +62,19 @@ def tag_samples(
     )
     placed = spans.where(all_present(["driver_number", "first_us"]))
     arrivals = placed.unionByName(readings, allowMissingColumns=True)
+    first, last = (f"coalesce({end}, unix_micros(sampled_at))" for end in ("first_us", "last_us"))
 
     def match(batch: DataFrame, run: str) -> None:
         batch = batch.withColumn("arrived_in", F.lit(run))
         cars, *_ = run_together(
             lake.spark,
-            lambda: written_copy(batch.selectExpr(*CAR).distinct()),
+            lambda: _cars_and_times(batch, first, last),
             lambda: lake.waiting_laps.append(batch.where("lap_seq IS NOT NULL"), run),
             lambda: lake.waiting_samples.append(batch.where("lap_seq IS NULL"), run),
         )
         is_new = f"arrived_in = '{run}'"
         distinct_samples = (
-            lake.waiting_samples.read_matching(cars, CAR)
+            _samples_near(lake.waiting_samples, cars)
             .groupBy(*readings.columns)
             .agg(*named(is_new_sample=f"every({is_new})"))
         )
@@ -76,4 +89,19 @@ def tag_samples(
         )
         lake.tagged_samples.append(pairs.where(f"is_new_sample OR {is_new}"), run)
 
-    return for_each_batch(lake, "tagging", arrivals, match, every)
+    tables = [lake.waiting_laps, lake.waiting_samples, lake.tagged_samples]
+    return for_each_batch(lake, "tagging", arrivals, match, tables, every)
+
+
+def _cars_and_times(batch: DataFrame, first_us: str, last_us: str) -> DataFrame:
+    times = named(first_us=f"min({first_us})", last_us=f"max({last_us})")
+    return written_copy(batch.groupBy(*CAR).agg(*times))
+
+
+def _samples_near(log: Table, cars: DataFrame) -> DataFrame:
+    """The cars' logged samples from the earliest to the latest of their times."""
+    if log.is_new():
+        return log.read()
+    first, last = cars.selectExpr("coalesce(min(first_us), 0)", "coalesce(max(last_us), 0)").first()
+    covered = f"sampled_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+    return log.read_matching(cars, CAR).where(covered)

@@ -30,7 +30,7 @@ def keep_laps_clean(lake: Lake, raw: DataFrame, every: str | None = None) -> Str
             lambda: lake.live_quarantine.append(unusable_laps(batch), run),
         )
 
-    return for_each_batch(lake, "laps", raw, merge, every)
+    return for_each_batch(lake, "laps", raw, merge, [lake.live_laps, lake.live_quarantine], every)
 
 
 def keep_leaderboard(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,7 +47,8 @@ def keep_leaderboard(lake: Lake, raw: DataFrame, every: str | None = None) -> St
         cars = unmoved.unionByName(moved.selectExpr(*board.columns))
         lake.live_board.upsert(with_fastest_lap_flag(cars), run)
 
-    return for_each_batch(lake, "board", _versions(raw), update, every)
+    tables = [lake.live_board_laps, lake.live_board]
+    return for_each_batch(lake, "board", _versions(raw), update, tables, every)
 
 
 def keep_standings(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -62,7 +63,8 @@ def keep_standings(lake: Lake, raw: DataFrame, every: str | None = None) -> Stre
         rescored = results.rows_of(results.upsert(car_results(laps), run))
         lake.live_standings.upsert(driver_table(results.read_matching(rescored, CHAMPIONSHIP)), run)
 
-    return for_each_batch(lake, "standings", _versions(raw), update, every)
+    tables = [lake.live_standings_laps, lake.live_results, lake.live_standings]
+    return for_each_batch(lake, "standings", _versions(raw), update, tables, every)
 
 
 def _versions(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Every stream, stopped between two writes of a batch and restarted, ends with the right table."""
 
+import os
+import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,15 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from lapworks import schemas
 from lapworks.catalogue import sql_for, with_steps
-from lapworks.defaults import RUN_TIME
+from lapworks.defaults import RELEASE_TIME, RUN_TIME
+from lapworks.errors import JobError
+from lapworks.ingest.routing import plan_routes, release_laps
 from lapworks.silver.cleaning import as_raw_laps
 from lapworks.sources.inputs import input_path, read_input
 from lapworks.sources.lake import Lake
+from lapworks.sources.tables import Table
 from lapworks.streaming import ingest, telemetry, timing
 from lapworks.streaming.streams import replay, watch_folder
-from tests.builders import NOON, SECOND, lap, sample, values, write_file
+from tests.builders import NOON, SECOND, event, frame, lap, sample, store_bronze, values, write_file
 from tests.compare import assert_same_rows, connect, fetch
-from tests.faults import stop_before_writing
+from tests.faults import Stopped, stop_before_writing
 
 
 class Deliveries:
@@ -126,6 +132,87 @@ def test_points_are_taken_back_and_other_championships_left_alone(spark, lake, t
     assert values(table.read(), "series_id", "points") == [(1, 0), (2, 25)]
 
 
+def rows_scanned(rows):
+    """How many rows come out of the files when a frame is computed."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaves = plan.collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_batch_reads_no_more_when_the_history_has_grown(spark, tmp_path, monkeypatch):
+    """Each batch has a new round of two series far apart, and a late lap of the round before."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("parquet.page.row.count.limit", "100")
+    for batch in range(33):
+        laps = [
+            lap(series_id=series, round_number=batch, lap_number=number)
+            for series in (1, 900)
+            for number in range(100)
+        ]
+        late = lap(round_number=batch - 1, lap_number=200)
+        write_file(tmp_path / "feed" / f"{batch:02}.parquet", schemas.BRONZE_LAPS, [*laps, late])
+        os.utime(tmp_path / "feed" / f"{batch:02}.parquet", (10**9 + batch,) * 2)
+
+    costs, read_near = [], Table.read_near
+
+    def measured(table, *args):
+        rows = read_near(table, *args)
+        costs.append((len(rows.inputFiles()), rows_scanned(rows)))
+        return rows
+
+    monkeypatch.setattr(Table, "read_near", measured)
+    lake = Lake(session, str(tmp_path / "lake"))
+    feed = watch_folder(session, str(tmp_path / "feed"), schemas.BRONZE_LAPS, files_per_batch=1)
+    timing.keep_laps_clean(lake, feed).awaitTermination()
+    assert lake.live_laps.read().count() == 33 * 201 and len(costs) == 33
+    assert max(files for files, _ in costs) <= 7
+    assert max(rows for _, rows in costs[16:]) <= 2 * max(rows for _, rows in costs[:5])
+
+
+def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, lake, tmp_path):
+    feed = arriving(spark, tmp_path, "bronze_laps", 0, [lap()])
+    timing.keep_laps_clean(lake, feed).awaitTermination()
+    restored = shutil.copytree(lake.root, tmp_path / "copy", ignore=lambda *_: ["checkpoints"])
+    with pytest.raises(JobError, match="holds batch 0"):
+        timing.keep_laps_clean(Lake(spark, str(restored)), feed)
+
+
+def test_a_later_start_releases_held_laps_and_stores_their_late_ones(spark, lake, tmp_path):
+    schedule = frame(spark, schemas.EVENT_SCHEDULE, [event(1), event(2, event_date="2026-09-10")])
+    for start, run_time in enumerate([RUN_TIME, RELEASE_TIME]):
+        laps = [lap(feed_seq=10 * start + number, round_number=number) for number in (1, 2, 3)]
+        feed = arriving(spark, tmp_path, "feed_laps", start, laps)
+        ingest.route_laps(lake, feed, schedule, run_time).awaitTermination()
+    assert values(lake.bronze.read(), "lap_seq") == [1, 2, 11, 12]
+    assert values(lake.held_laps.read(), "feed_seq") == [3, 13]
+    report = ingest.routing_report(lake)
+    assert values(report, "round_number", "route", "row_count", "written_rows") == [
+        (1, "stored", 2, 2), (2, "stored", 2, 2), (3, "held", 2, 2),
+    ]
+
+
+@pytest.mark.parametrize("table", ["bronze", "held_laps"])
+def test_a_stopped_release_is_finished_later_and_then_moves_nothing(spark, lake, table):
+    schedule = frame(spark, schemas.EVENT_SCHEDULE, [event(1), event(2, event_date="2026-09-10")])
+    store_bronze(lake, [lap(lap_seq=9, session_type="S")])
+    waiting = [lap(), lap(session_type="S"), lap(round_number=2), lap(session_type="Q")]
+    lake.held_laps.append(frame(spark, schemas.FEED_LAPS, waiting))
+
+    def release(run_time):
+        release_laps(lake, plan_routes(lake, schedule, run_time), run_time)
+        return set(Path(lake.root).rglob("*"))
+
+    with stop_before_writing(getattr(lake, table)), pytest.raises(Stopped):
+        release(RUN_TIME)
+    assert release(RELEASE_TIME) == release(RELEASE_TIME)
+    assert values(lake.bronze.read(), "lap_seq") == [1, 3, 9]
+    assert values(lake.held_laps.read(), "feed_seq") == [4]
+
+
 def test_old_rows_do_not_pile_up_in_the_state_store(spark, lake, tmp_path):
     for number in (1, 2, 3):
         start = NOON + timedelta(days=10 * number)
