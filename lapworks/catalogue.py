@@ -35,6 +35,12 @@ def queries() -> dict[str, Query]:
     }
 
 
+def only_reads(query: Query) -> bool:
+    """Whether a query just computes from its tables, and does not play a job through on them."""
+    package = query.__module__.split(".")[1]
+    return package in ("quality", "analysis", "telemetry", "models")
+
+
 def sql_files() -> dict[str, Path]:
     """The SQL files by the name of what they compute, shared steps included."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -1,6 +1,7 @@
 """Run lap timing jobs against a lake, or ready-made queries on a folder of tables."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -11,7 +12,9 @@ from lapworks import catalogue, schemas
 from lapworks.errors import JobError
 from lapworks.gold import jobs as gold
 from lapworks.gold import publishing
+from lapworks.gold.site import publish_index
 from lapworks.ingest.jobs import Ingest
+from lapworks.ingest.routing import plan_routes, release_laps
 from lapworks.ingest.selection import SESSION_TYPES, IngestPolicy
 from lapworks.plans.incremental import refresh_changed
 from lapworks.plans.refresh import STAGES, Refresh
@@ -19,12 +22,13 @@ from lapworks.session import build_session
 from lapworks.silver import jobs as silver
 from lapworks.silver.cleaning import as_raw_laps
 from lapworks.sources import landed
-from lapworks.sources.inputs import in_seasons, input_path, read_input, require_rows
+from lapworks.sources.inputs import Selection, in_seasons, input_path, read_input, require_rows
 from lapworks.sources.lake import Lake
 from lapworks.streaming import ingest as live_ingest
 from lapworks.streaming import telemetry as live_telemetry
 from lapworks.streaming import timing as live_timing
 from lapworks.streaming.streams import watch_folder
+from lapworks.telemetry.briefing import EventChoice, brief_events
 
 log = logging.getLogger("lapworks")
 
@@ -52,6 +56,14 @@ _OPTIONS = {
     "--every": dict(help="trigger interval such as '1 minute'; by default catch up and stop"),
     "--files-per-batch": dict(type=int),
     "--output": dict(help="new folder for the result as Parquet; by default show its first rows"),
+    "--from-lake": dict(help="lake whose bronze takes the place of the bronze_laps table"),
+    "--place": dict(help="part of an event's name or venue"),
+    "--session-type": dict(help="such as Q or R"),
+    "--driver": dict(help="driver code"),
+    "--places": dict(nargs="+", required=True, help="parts of events' names or venues"),
+    "--types": dict(nargs="+", help="session types such as Q and R; by default all"),
+    "--drivers": dict(nargs="+", help="driver codes; by default all"),
+    "--traces": dict(required=True, help="new folder for the speed traces as Parquet"),
     "folder": dict(help="folder to read, at any depth"),
     "export": dict(choices=["reports", "standings", "laps"]),
     "stream": dict(choices=STREAMS),
@@ -59,6 +71,7 @@ _OPTIONS = {
     "query": dict(choices=sorted(catalogue.queries()), metavar="query"),
 }
 _LAKE = ("--lake", "--bronze-history")
+_TRACE_FILTERS = ("place", "session_type", "driver")
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], Sequence[str]]] = {}
 
 
@@ -80,7 +93,7 @@ def _lake(args: Arguments) -> Lake:
 
 @_command("refresh", *_LAKE, "--inputs", "--seasons", "--run-time", "--stages")
 def _refresh(args: Arguments) -> None:
-    """Run all stages from ingest to leader documents. The same run time resumes a stopped run."""
+    """Run all stages from ingest to the website. The same run time resumes a stopped run."""
     refresh = Refresh(Ingest.from_folder(_lake(args), args.inputs, args.run_time, args.seasons))
     refresh.run(args.stages)
     refresh.summary().show()
@@ -89,7 +102,11 @@ def _refresh(args: Arguments) -> None:
 @_command("refresh-changed", *_LAKE, "--seasons")
 def _refresh_changed(args: Arguments) -> None:
     """Rebuild silver, reports and standings of the championships whose bronze has changed."""
-    log.info("rebuilt %d championship(s)", refresh_changed(_lake(args), args.seasons).count())
+    lake = _lake(args)
+    count = refresh_changed(lake, args.seasons).count()
+    log.info("rebuilt %d championship(s)", count)
+    if count:
+        publish_index(lake, args.seasons)
 
 
 @_command(
@@ -106,6 +123,13 @@ def _ingest(args: Arguments) -> None:
     require_rows(ingest.completed(), "completed round in the schedule")
 
 
+@_command("release", *_LAKE, "--inputs", "--run-time")
+def _release(args: Arguments) -> None:
+    """Move the held laps whose round has taken place into bronze."""
+    lake, schedule = _lake(args), read_input(_spark(), args.inputs, "event_schedule")
+    release_laps(lake, plan_routes(lake, schedule, args.run_time), args.run_time)
+
+
 @_command("import-text", "folder", *_LAKE, "--run-id")
 def _import_text(args: Arguments) -> None:
     """Store laps delivered as JSON Lines or CSV files, setting broken lines aside."""
@@ -157,12 +181,15 @@ def _standings(args: Arguments) -> None:
     """Sum the reports into the drivers' and teams' championships."""
     lake = _lake(args)
     gold.store_standings(lake, gold.load_reports(lake, args.seasons))
+    publish_index(lake, args.seasons)
 
 
 @_command("leader", *_LAKE, "--seasons", "--run-time", "--title", "--tagline")
 def _leader(args: Arguments) -> None:
     """Publish each championship's leader as a JSON document."""
-    publishing.publish_leaders(_lake(args), args.run_time, args.seasons, args.title, args.tagline)
+    lake = _lake(args)
+    publishing.publish_leaders(lake, args.run_time, args.seasons, args.title, args.tagline)
+    publish_index(lake, args.seasons)
 
 
 @_command("export", "export", *_LAKE, "--seasons")
@@ -171,6 +198,7 @@ def _export(args: Arguments) -> None:
     lake = _lake(args)
     if args.export == "reports":
         publishing.publish_reports(lake, gold.load_reports(lake, args.seasons))
+        publish_index(lake, args.seasons)
     elif args.export == "standings":
         drivers = require_rows(lake.driver_standings.read(args.seasons), "standings")
         publishing.export_standings_csv(lake, drivers, lake.team_standings.read(args.seasons))
@@ -211,16 +239,40 @@ def _stream(args: Arguments) -> None:
 @_command("compact", "table", *_LAKE, "--seasons")
 def _compact(args: Arguments) -> None:
     """Rewrite a table's many loads as one, and print the folders that are no longer read."""
-    for folder in getattr(_lake(args), args.table).compact(args.seasons):
+    table = getattr(_lake(args), args.table)
+    for folder in [*table.compact(args.seasons), *table.merged_folders()]:
         print(folder)
 
 
-@_command("query", "query", "--inputs", "--output")
+@_command(
+    "briefing", *_LAKE, "--inputs", "--seasons", "--places", "--types", "--drivers", "--traces",
+    "--output",
+)
+def _briefing(args: Arguments) -> None:
+    """Show the order and best laps of the events at some places, and write their speed traces."""
+    choice = EventChoice(args.places, args.seasons, args.types, args.drivers)
+    _deliver(brief_events(_lake(args), args.inputs, choice, args.traces), args.output)
+
+
+@_command(
+    "query", "query", "--inputs", "--from-lake", "--seasons", "--place", "--session-type",
+    "--driver", "--output",
+)
 def _query(args: Arguments) -> None:
-    """Run a ready-made query on a folder of tables."""
-    result = catalogue.queries()[args.query](_spark(), args.inputs)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a ready-made query on a folder of tables, or with the laps of a lake."""
+    query = catalogue.queries()[args.query]
+    if (args.from_lake or args.seasons) and not catalogue.only_reads(query):
+        raise JobError(f"{args.query} plays a job through; to run that on a lake, use its command")
+    filters = {name: value for name in _TRACE_FILTERS if (value := getattr(args, name))}
+    if unknown := filters.keys() - inspect.signature(query).parameters.keys():
+        raise JobError(f"{args.query} cannot be narrowed by {', '.join(sorted(unknown))}")
+    bronze = silver.load_bronze(Lake(_spark(), args.from_lake)) if args.from_lake else None
+    _deliver(query(_spark(), Selection(args.inputs, args.seasons, bronze), **filters), args.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 

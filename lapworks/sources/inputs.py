@@ -1,6 +1,7 @@
 """Readers for the delivered tables, which lie side by side as `<name>.parquet`."""
 
 from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,18 @@ from lapworks.schemas import Schema, ddl
 Seasons = Sequence[int] | None
 
 
+class Selection(str):
+    """A folder of tables, of which `read_input` gives only some seasons or other bronze laps."""
+
+    seasons: Seasons
+    bronze: DataFrame | None
+
+    def __new__(cls, folder: str, seasons: Seasons = None, bronze: DataFrame | None = None) -> Self:
+        selection = super().__new__(cls, folder)
+        selection.seasons, selection.bronze = seasons, bronze
+        return selection
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where a delivered table lies: a Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -24,7 +37,13 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `schemas.INPUTS` with its declared schema."""
-    return read_parquet(spark, input_path(data_dir, name), schemas.INPUTS[name])
+    schema = schemas.INPUTS[name]
+    chosen = data_dir if isinstance(data_dir, Selection) else Selection(data_dir)
+    if name == "bronze_laps" and chosen.bronze is not None:
+        rows = chosen.bronze.selectExpr(*schema)
+    else:
+        rows = read_parquet(spark, input_path(data_dir, name), schema)
+    return in_seasons(rows, chosen.seasons if "season" in schema else None)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -1,12 +1,13 @@
 """The command line, driven through a small season from feed to exports."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from lapworks import catalogue, schemas
 from lapworks.cli import main
-from tests.builders import event, values, write_file, write_inputs
+from tests.builders import event, lap, sample, store_bronze, values, write_file, write_inputs
 from tests.golden import golden_laps
 
 
@@ -46,3 +47,34 @@ def test_queries_are_listed_and_run(spark, inputs, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(catalogue.queries())
     main(["query", "driver_careers", "--inputs", inputs, "--output", str(tmp_path / "out")])
     assert values(spark.read.parquet(str(tmp_path / "out")), "points") == [0, 7, 43, 51]
+
+
+def test_a_lake_is_queried_and_briefed_by_season_place_type_and_driver(spark, lake, tmp_path):
+    cars = [
+        {"season": season, "round_number": number, "session_type": kind, "driver": f"D{car}"}
+        for season, number, kind, car in product((2025, 2026), (1, 2), "RS", (1, 2))
+    ]
+    store_bronze(lake, [lap(**car, driver_number=car["driver"][1]) for car in cars])
+    numbered = [sample(1, 100, **car, driver_number=int(car["driver"][1])) for car in cars]
+    inputs = write_inputs(
+        tmp_path / "in",
+        event_schedule=[event(2, season=year, event_location="Harbour") for year in (2025, 2026)],
+        car_samples=numbered,
+        session_results=numbered,
+    )
+    chosen = ["--inputs", inputs, "--seasons", "2026", "--output"]
+    query = ["query", "speed_trace", "--from-lake", lake.root, *chosen, str(tmp_path / "trace")]
+    assert main([*query, "--place", "harbour", "--session-type", "s", "--driver", "d2"]) == 0
+    briefing = ["briefing", "--lake", lake.root, *chosen, str(tmp_path / "cars")]
+    briefing += ["--places", "harbour", "--types", "s", "--drivers", "d2"]
+    assert main([*briefing, "--traces", str(tmp_path / "traces")]) == 0
+
+    for name in ("trace", "traces", "cars"):
+        rows = spark.read.parquet(str(tmp_path / name))
+        assert values(rows, *cars[0]) == [(2026, 2, "S", "D2")]
+    assert values(rows, "result_order", "sample_count") == [(2, 1)]
+
+
+@pytest.mark.parametrize("words", ["pit_stops --driver AAA", "clean_silver --seasons 2026"])
+def test_a_choice_that_a_query_would_ignore_is_refused(spark, inputs, words):
+    assert main(["query", *words.split(), "--inputs", inputs]) == 1
