@@ -18,9 +18,9 @@ BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 # DuckDB: what `top_inner_products` returns, by scoring every pair.
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS terms
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS terms
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.terms, v.terms)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
