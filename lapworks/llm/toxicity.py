@@ -35,21 +35,24 @@ STEM_LENGTHS = (5, 7)
 # A term counts fully from once in this many words.
 FULL_DENSITY_WORDS = 200
 # The log-likelihood ratio by which a term must be commoner in toxic texts than in all texts.
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 5.0
 
 _SLICE_BYTES = 2 * MEGABYTE
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The first three fields bound all that leaves the executors."""
+    """How a model is fitted. The first three fields bound all that leaves the executors.
+
+    The penalty on weights is in units of one toxic example's loss, so it fades as they grow many.
+    """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 50_000
     max_terms: int = 8192
     steps: int = 200
     learning_rate: float = 0.2
-    l1_penalty: float = 1e-5
+    l1_penalty: float = 0.1
     seed: int = 0
 
 
@@ -129,6 +132,7 @@ def minimise_risk(
     """The weights and bias with the least non-negative risk under logistic loss, found by Adam."""
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
+    penalty = training.l1_penalty * as_toxic.max()
     model = np.append(np.zeros(terms), math.log(prior / (1 - prior)))
     mean, mean_square = np.zeros((2, terms + 1))
     for step in range(1, training.steps + 1):
@@ -140,7 +144,7 @@ def minimise_risk(
             # A negative risk on clean text means that the toxic examples were learnt by heart.
             slopes = -as_clean * scores
         by_term = np.bincount(features.term, features.value * slopes[features.row], terms)
-        gradient = np.append(by_term + training.l1_penalty, slopes.sum())
+        gradient = np.append(by_term + penalty, slopes.sum())
         mean += 0.1 * (gradient - mean)
         mean_square += 0.01 * (gradient**2 - mean_square)
         spread = np.sqrt(mean_square / (1 - 0.99**step)) + 1e-8
