@@ -12,13 +12,13 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ class Packing:
     capacity: int = 2048
     open_windows: int = 32
     max_padding: int = 16
-    merged_partitions: int = 64
+    merged_partitions: int = 8
     end_id: int = 1
     pad_id: int = 0
 
@@ -60,9 +60,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     power of two. A piece says which ids of which document lie at which `offset`. Sequence ids
     are unique but not consecutive. `tokenizer_file` is read where the job is submitted.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = arrow_schema(_WINDOWS)
-    pack = partial(_pack_partition, definition, packing, schema)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    pack = partial(_pack_partition, shared, packing, schema)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     windows = written_copy(texts.mapInArrow(pack, _WINDOWS))
 
@@ -157,15 +158,13 @@ def merge_windows(leftovers: Iterable[Window], packing: Packing) -> Iterator[Win
 
 
 def _pack_partition(
-    definition: str, packing: Packing, schema: pa.Schema, batches: Batches
+    encoder: Broadcast[Encoder], packing: Packing, schema: pa.Schema, batches: Batches
 ) -> Batches:
-    if (first := next(batches, None)) is None:
-        return iter(())
-    encoder, end = Encoder(definition), np.array([packing.end_id], TOKEN_ID)
+    end = np.array([packing.end_id], TOKEN_ID)
     documents = (
         Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
-        for batch in chain([first], batches)
-        for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"]))
+        for batch in batches
+        for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.value.encode(batch["text"]))
     )
     numbered = enumerate(best_fit(documents, packing), TaskContext.get().partitionId() << 32)
     return as_batches((_record(*window, packing) for window in numbered), schema)

@@ -1,7 +1,9 @@
 """Token ids for a column of texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ TOKEN_ID = np.dtype("<u4")
 # The ids of at most about this many distinct words are remembered.
 MAX_KNOWN_WORDS = 1_000_000
 
+_PROBE = " It's  a\tPROBE,\r\n 42 \v\fwords... e.g.,x"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Where a vocabulary file lies: in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -26,21 +30,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts without adding special tokens. A null text is an empty one.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct
-    word is then encoded once, which on prose saves most of the work.
+    If the tokenizer ignores white space and case, a text's ids are those of its words in turn.
+    Each distinct word is then encoded once, which on prose saves most of the work. The vocabulary
+    is loaded on first use, so a broadcast encoder loads it once per worker and keeps its words
+    from task to task.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " It's  a\tprobe,\r\n 42 \v\fwords "
-        by_word = np.concatenate([self._ids(word) for word in probe.split()])
-        self._by_word = np.array_equal(self._ids(probe), by_word)
-        if self._by_word:
-            # No word holds a line break, so it can keep apart the words of one call.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            self._forget_words()
+        self._definition = definition
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -48,20 +46,37 @@ class Encoder:
             some = texts[part].fill_null("").cast(pa.string())
             yield from self._from_words(some) if self._by_word else map(self._ids, some.tolist())
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_word(self) -> bool:
+        [words] = _words(pa.array([_PROBE])).tolist()
+        if not np.array_equal(self._ids(_PROBE), np.concatenate(list(map(self._ids, words)))):
+            return False
+        # No word holds a line break, so it can keep apart the words of one call.
+        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        return True
+
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)
 
     def _from_words(self, texts: pa.Array) -> list[np.ndarray]:
-        if len(self._words) > MAX_KNOWN_WORDS:
+        if len(self._known) > MAX_KNOWN_WORDS:
             self._forget_words()
-        words, known = pc.ascii_split_whitespace(texts), len(self._words)
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        words, count = _words(texts, filter(str.strip, special)), len(self._known)
         # Known words come first and so keep their numbers.
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = coded.dictionary
-        learnt = map(self._ids_by_word, _runs(self._words[known:], 500))
-        self._word_ids = pa.concat_arrays([self._word_ids, *learnt])
-        ids = self._word_ids.take(coded.indices[known:])
+        coded = pa.concat_arrays([self._known, words.flatten()]).dictionary_encode()
+        learnt = map(self._ids_by_word, _runs(coded.dictionary[count:], 500))
+        self._known_ids = pa.concat_arrays([self._known_ids, *learnt])
+        self._known = coded.dictionary
+        ids = self._known_ids.take(coded.indices[count:])
         text_ends = ids.offsets.to_numpy()[words.offsets.to_numpy()[1:-1]]
         return np.split(ids.values.to_numpy(), text_ends)
 
@@ -72,8 +87,20 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, ids[~is_break])
 
     def _forget_words(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+
+def _words(texts: pa.Array, special_tokens: Iterable[str] = ()) -> pa.ListArray:
+    """Split at white space and before the commonest punctuation, with A to Z lower-cased.
+
+    Case matters in a special token and before a combining mark, so a text that may have either
+    is only split at white space.
+    """
+    spaced = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,])", r"\1 \2")
+    delicate = "|".join([r"\pM", *map(re.escape, special_tokens)])
+    is_delicate = pc.match_substring_regex(texts, delicate, ignore_case=True)
+    return pc.ascii_split_whitespace(pc.if_else(is_delicate, texts, spaced))
 
 
 def _runs(values: pa.Array, length: int) -> Iterator[list]:
