@@ -16,29 +16,7 @@ from lapworks.sources.inputs import read_input
 from lapworks.sources.lake import Lake
 from lapworks.telemetry import queries as telemetry
 from tests.builders import frame, lap, store_bronze, values
-
-
-def plan_of(rows, mode="formatted"):
-    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(rows._jdf.queryExecution(), mode)
-
-
-def scans(rows):
-    """The columns that each scan in the plan reads."""
-    read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
-    return [set(re.findall(r"(\w+):", schema)) for schema in read]
-
-
-def is_narrowed_in_the_scan(rows, table):
-    """Whether a broadcast join follows the table's scan before any shuffle does."""
-    after_scan = plan_of(rows).partition(f"{table}.parquet")[2]
-    return re.search(r"\) (BroadcastHashJoin|Exchange)\n", after_scan)[1] == "BroadcastHashJoin"
-
-
-def shuffles(rows):
-    """The columns that each shuffle in the plan carries."""
-    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
-    return [set(re.findall(r"(\w+)#", columns)) for columns in carried]
+from tests.plans import is_narrowed_in_the_scan, plan_of, scans, shuffles
 
 
 def test_results_read_only_the_columns_they_need(spark, data_dir):
