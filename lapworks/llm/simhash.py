@@ -89,8 +89,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, slice_rows: int =
     A cell with more than `slice_rows` points is cut into slices, and each two of its slices
     meet in a tile of their own. A tile returns fewer pairs than it has points.
     """
-    if not 0 <= max_distance < SEGMENTS:
-        raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}, not {max_distance}")
+    if not 0 <= max_distance <= SEGMENTS - 2:
+        raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 2}, not {max_distance}")
     grids = ", ".join(f"{mask}L" for mask in grid_masks(fingerprints.count(), max_distance))
     points = (
         fingerprints.selectExpr("simhash", f"{_embedding('simhash')} AS counts")
@@ -121,7 +121,8 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
         cell_points = points * equal_counts ** (SEGMENTS * (1 - max_distance / bands))
         return math.comb(bands, max_distance) * (COMPARISONS_PER_SHUFFLE + cell_points / 2)
 
-    count = min(range(max_distance + 1, SEGMENTS + 1), key=cost)
+    # Starting from grids of two bands, no refinement multiplies their number by much more than two.
+    count = min(range(max_distance + 2, SEGMENTS + 1), key=cost)
     segments = [_SEGMENT_MASK << shift for shift in range(0, 64, SEGMENT_BITS)]
     bands = [sum(segments[band::count]) for band in range(count)]
     masks = [sum(chosen) for chosen in combinations(bands, count - max_distance)]
