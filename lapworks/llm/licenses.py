@@ -12,7 +12,6 @@ so no text or word position is shuffled.
 import json
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,10 +20,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are runs of digits, a to z, and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of a to z, digits, and anything beyond ASCII. The JVM matches this class several
+# times faster than the negated class of the separators.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# The one character beyond ASCII whose lower case is an ASCII letter, and a stand-in for it.
+_KELVIN, _NOT_A_K = "\N{KELVIN SIGN}", "\N{CIRCLED LATIN SMALL LETTER K}"
 _INDEX_TYPE = "map<string, array<struct<template: bigint, position: bigint>>>"
 _TEMPLATE_TYPE = """struct<
     name: string, label: string,
@@ -54,7 +55,7 @@ class Template:
     @property
     def words(self) -> list[Word]:
         """All words in order."""
-        parts = enumerate(re.split(r"[][]", self.wording.translate(_LOWER_CASE)))
+        parts = enumerate(re.split(r"[][]", self.wording.lower()))
         marked = [(word, n % 2 == 1) for n, part in parts for word in re.findall(WORD, part)]
         first = next((place for place, (_, needed) in enumerate(marked) if needed), None)
         if first is None:
@@ -102,8 +103,8 @@ TEMPLATES = (
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text with A to Z lower-cased. A null text has none."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """The words of a text in lower case; only A to Z become ASCII. A null text has none."""
+    lowered = F.lower(F.replace(text, F.lit(_KELVIN), F.lit(_NOT_A_K)))
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
