@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,16 @@ Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
 
 MEGABYTE = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default suits narrow rows. A batch is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * MEGABYTE))
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
@@ -76,6 +86,7 @@ def as_batches(records: Iterable[Record], schema: pa.Schema) -> Batches:
 
 def flat_map(rows: DataFrame, expand: Callable[[Record], Iterable[Record]], ddl: str) -> DataFrame:
     """Replace each row by the records that `expand` makes of it, streamed in bounded batches."""
+    prefer_small_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Batches) -> Batches:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapworks.llm.batches import Batches, text_slices
+from lapworks.llm.batches import Batches, prefer_small_batches, text_slices
 from lapworks.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -82,6 +82,7 @@ def phrase_signatures(docs: DataFrame, min_length: int = 64) -> DataFrame:
                     }
                     yield pa.record_batch(found).filter(phrases.length >= min_length)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
         parse, "doc_id bigint, level int, start bigint, length bigint, signature bigint"
     )

@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapworks.llm.batches import Batches, Record, arrow_schema, as_batches
+from lapworks.llm.batches import Batches, Record, arrow_schema, as_batches, prefer_small_batches
 from lapworks.llm.tokens import TOKEN_ID, Encoder
 from lapworks.session import send_with_tasks
 from lapworks.workspace import written_copy
@@ -60,6 +60,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     power of two. A piece says which ids of which document lie at which `offset`. Sequence ids
     are unique but not consecutive. `tokenizer_file` is read where the job is submitted.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = arrow_schema(_WINDOWS)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)

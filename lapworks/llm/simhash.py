@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from lapworks.functions.clauses import named
-from lapworks.llm.batches import Batches, whole_groups
+from lapworks.llm.batches import Batches, prefer_small_batches, whole_groups
 from lapworks.llm.components import Forest, connected_components
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import keep_first
@@ -139,6 +139,7 @@ def _embedding(bits: str) -> str:
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `key` and `simhash`, and the least fingerprint of its group as `root`."""
+    prefer_small_batches(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("simhash")
     rows = written_copy(docs.select(F.expr(f"{_ROW_KEY} AS key"), fingerprint))
     links = spanning_links(written_copy(rows.select("simhash").distinct()), max_distance)

@@ -42,7 +42,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for part in text_slices(texts, 8 * MEGABYTE):
+        for part in text_slices(texts, 5 * MEGABYTE):
             some = texts[part].fill_null("").cast(pa.string())
             yield from self._from_words(some) if self._by_word else map(self._ids, some.tolist())
 
@@ -70,16 +70,26 @@ class Encoder:
         if len(self._known) > MAX_KNOWN_WORDS:
             self._forget_words()
         special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        words, count = _words(texts, filter(str.strip, special)), len(self._known)
-        # Known words come first and so keep their numbers.
-        coded = pa.concat_arrays([self._known, words.flatten()]).dictionary_encode()
-        learnt = map(self._ids_by_word, _runs(coded.dictionary[count:], 500))
-        self._known_ids = pa.concat_arrays([self._known_ids, *learnt])
-        self._known = coded.dictionary
-        ids = self._known_ids.take(coded.indices[count:])
+        words = _words(texts, filter(str.strip, special))
+        coded = words.flatten().dictionary_encode()
+        numbers = self._numbers_of(coded.dictionary)
+        ids = self._known_ids.take(numbers).take(coded.indices)
         text_ends = ids.offsets.to_numpy()[words.offsets.to_numpy()[1:-1]]
         return np.split(ids.values.to_numpy(), text_ends)
 
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place among the known ones, after learning those that are new."""
+        # Looking the known words up among these keeps the hash table small.
+        places = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
+        learnt = map(self._ids_by_word, _runs(new, 500))
+        self._known_ids = pa.concat_arrays([self._known_ids, *learnt])
+        self._known = pa.concat_arrays([self._known, new])
+        return numbers
+
     def _ids_by_word(self, words: list[str]) -> pa.ListArray:
         ids = self._ids("\n".join(["", *words, ""]))
         is_break = ids == ids[0]

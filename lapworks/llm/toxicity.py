@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapworks.functions.clauses import named
-from lapworks.llm.batches import MEGABYTE, Batches, text_slices
+from lapworks.llm.batches import MEGABYTE, Batches, prefer_small_batches, text_slices
 from lapworks.operators.ordering import keep_first
 from lapworks.session import send_with_tasks
 from lapworks.workspace import written_copy
@@ -101,6 +101,7 @@ def fit_toxicity(
     ignored, and an id is one example however often it is repeated. Without a toxic example the
     model scores every text 0.
     """
+    prefer_small_batches(docs.sparkSession)
     labels = labels.select("doc_id", "toxic").dropna()
     examples = _examples(docs, labels.where("toxic = 1"), training)
     toxic, unlabelled = examples.selectExpr("count_if(toxic)", "count_if(unlabelled)").first()
