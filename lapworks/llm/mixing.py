@@ -9,13 +9,14 @@ Weights are whole slots of a cycle, so the order of turns repeats. It is worked
 and every row then finds its own slot by arithmetic. Built from SQL functions alone.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapworks.functions.clauses import named
-from lapworks.llm.shuffling import lot, with_rank
+from lapworks.llm.shuffling import with_lots, with_rank
 from lapworks.operators.joins import attach
 from lapworks.workspace import written_copy
 
@@ -47,7 +48,12 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return sizes.select("source", F.least(size, mean * (size / mean) ** exponent).alias("weight"))
 
 
-def schedule_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
+def schedule_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    mixing: Mixing = Mixing(),
+    content: Sequence[str] = ("text",),
+) -> DataFrame:
     """Give every row its place in the mixture, in the `SCHEDULE_COLUMNS`.
 
     `weights` has a `source` and a `weight` on any scale. The mixture ends when a source has no
@@ -56,16 +62,22 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixin
     returned is the rounded share, and `position` orders the rows.
 
     A null source is a source of its own, and weights of absent sources are ignored. Repeated
-    rows are scheduled one by one. Input columns named like the new ones are replaced.
+    rows are scheduled one by one; the `content` columns order those that share an id or have
+    none. Input columns named like the new ones are replaced.
     """
-    sources = _weighted_sources(docs, weights, mixing.cycle_slots)
+    rows = with_lots(docs.drop(*SCHEDULE_COLUMNS), mixing.seed, content)
+    return _scheduled(rows, weights, mixing).select("doc.*", *SCHEDULE_COLUMNS)
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
+    """The rows that `schedule_sources` selects, in its order and with their own columns alone."""
+    scheduled = _scheduled(with_lots(docs, mixing.seed, ["text"]), weights, mixing)
+    return scheduled.where("is_selected").orderBy("position").select("doc.*")
+
+
+def _scheduled(rows: DataFrame, weights: DataFrame, mixing: Mixing) -> DataFrame:
+    sources = _weighted_sources(rows, weights, mixing.cycle_slots)
     lanes = _lanes(sources, mixing)
-    rows = docs.drop(*SCHEDULE_COLUMNS).selectExpr(
-        "struct(*) AS doc",
-        "source",
-        f"{lot(mixing.seed, 'doc_id')} AS lot",
-        "struct(doc_id, xxhash64(text) AS content) AS tie",
-    )
     in_lanes = attach(rows, sources.select("source", "lane"), ["source"], "left")
     return (
         with_rank(in_lanes, "lane", "lot", ["tie", "source"])
@@ -74,7 +86,7 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixin
         .selectExpr("*", f"{_slot_of('block')} AS slot")
         .withColumn("horizon", lanes.agg(F.min("dry_slot")).scalar())
         .selectExpr(
-            "doc.*",
+            "doc",
             "quota / cycle AS weight",
             "block",
             f"{_release('block', 'quota')} AS release",
@@ -86,13 +98,6 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixin
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
-    """The rows that `schedule_sources` selects, in its order and with their own columns alone."""
-    wrapped = docs.selectExpr("doc_id", "source", "xxhash64(text) AS text", "struct(*) AS original")
-    selected = schedule_sources(wrapped, weights, mixing).where("is_selected")
-    return selected.orderBy("position").select("original.*")
-
-
 def _release(block: str, quota: str) -> str:
     return f"({block} * cycle div {quota})"
 

@@ -62,8 +62,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture that curbs the sources above the mean size."""
     docs = read_table(spark, data_dir, "documents")
-    keys = docs.selectExpr("doc_id", "source", "xxhash64(text) AS text")
-    return mixing.schedule_sources(keys, mixing.tempered_weights(docs)).drop("text")
+    keys = docs.selectExpr("doc_id", "source", "crc32(coalesce(text, '')) AS text_crc32")
+    return mixing.schedule_sources(keys, mixing.tempered_weights(docs), content=["text_crc32"])
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

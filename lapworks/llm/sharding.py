@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lapworks.llm.shuffling import lot, with_rank
+from lapworks.llm.shuffling import lot, with_lots, with_rank
 
 
 def assign_shards(
@@ -24,12 +24,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
-    rows = docs.drop("shard", "slot").selectExpr(
-        "struct(*) AS doc",
-        "source",
-        f"{lot(seed, 'doc_id')} AS lot",
-        f"struct(doc_id, xxhash64({', '.join(content)}) AS content) AS tie",
-    )
+    rows = with_lots(docs.drop("shard", "slot"), seed, content)
     # Each source starts at a phase of its own, or all small sources would meet in the middle.
     spread = with_rank(rows, "source", "lot", ["tie"]).selectExpr(
         "doc", "source", f"(rank + {lot(seed, 'source')}) / peers AS fraction"

@@ -15,6 +15,19 @@ def lot(seed: int, *values: str) -> str:
     return f"(xxhash64({seed}L, {', '.join(values)}) >>> 11) / {float(1 << 53)}D"
 
 
+def with_lots(docs: DataFrame, seed: int, content: Sequence[str]) -> DataFrame:
+    """Each row as one value `doc`, beside its `source`, its `lot` and what settles a `tie`.
+
+    The lot is drawn from `doc_id`. The `content` columns order rows that share an id or have none.
+    """
+    return docs.selectExpr(
+        "struct(*) AS doc",
+        "source",
+        f"{lot(seed, 'doc_id')} AS lot",
+        f"struct(doc_id, xxhash64({', '.join(content)}) AS content) AS tie",
+    )
+
+
 def with_rank(rows: DataFrame, group: str, key: str, ties: Sequence[str]) -> DataFrame:
     """Add each row's `rank` from 0 in its group, and the group's row count as `peers`.
 
