@@ -29,7 +29,7 @@ def assign_shards(
     spread = with_rank(rows, "source", "lot", ["tie"]).selectExpr(
         "doc", "source", f"(rank + {lot(seed, 'source')}) / peers AS fraction"
     )
-    return with_rank(spread, "0", "fraction", ["source"]).selectExpr(
+    return with_rank(spread, "int(NULL)", "fraction", ["source"]).selectExpr(
         "doc.*",
         f"int(rank * {shards} div peers) AS shard",
         f"rank * {shards} % peers div {shards} AS slot",

@@ -38,7 +38,8 @@ SEGMENTS = 64 // SEGMENT_BITS
 COMPARISONS_PER_SHUFFLE = 100
 
 _SEGMENT_MASK = (1 << SEGMENT_BITS) - 1
-_ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
+# Both fields are nullable, as they are when read back, so that a join on the key needs no cast.
+_ROW_KEY = "struct(doc_id, if(text IS NULL, NULL, xxhash64(text)) AS text_hash)"
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -80,7 +81,7 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance)
     kept = keep_first(members, ["root"], ["key.doc_id", "key.text_hash"]).select("key")
     rows = keep_first(docs.selectExpr(f"{_ROW_KEY} AS key", "struct(*) AS doc"), ["key"], ["key"])
-    return rows.join(kept, "key", "left_semi").select("doc.*")
+    return rows.join(kept, "key").select("doc.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, slice_rows: int = 2048) -> DataFrame:

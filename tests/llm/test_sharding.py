@@ -11,6 +11,7 @@ from lapworks.llm.sharding import assign_shards, write_shards
 from lapworks.llm.shuffling import lot, with_rank
 from tests.builders import values
 from tests.llm.corpora import ODD_TEXTS, documents, runs_python, stored, with_clashing_columns
+from tests.plans import shuffles
 
 SIZES = {"hot": 701, "mid": 200, "small": 33, "one": 1, None: 68}
 ROWS = [{"source": source} for source, size in SIZES.items() for _ in range(size)]
@@ -52,6 +53,11 @@ def test_odd_rows_and_fewer_rows_than_shards(spark, rows):
     assert values(assigned, "text", "rank.kept") == values(docs, "text", "rank.kept")
 
 
+def test_each_of_the_two_rankings_shuffles_the_rows_once(scattered_spark):
+    assigned = assign_shards(documents(scattered_spark, ROWS), 2)
+    assert sum("doc" in columns for columns in shuffles(assigned)) == 2
+
+
 def test_shards_are_written_in_slot_order(scattered_spark, tmp_path):
     write_shards(assign_shards(documents(scattered_spark, ROWS), 2), str(tmp_path / "out"))
     for shard, size in enumerate([502, 501]):

@@ -12,6 +12,7 @@ from lapworks.llm import components, simhash
 from lapworks.llm.queries import simhash_groups
 from tests.builders import frame, values
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, with_clashing_columns
+from tests.plans import shuffles
 
 
 def plain_fingerprint(text):
@@ -94,5 +95,10 @@ def test_one_row_of_each_group_stays_despite_repeats_and_missing_ids(spark):
     assert kept.count() == 3
 
 
+def test_texts_are_shuffled_once(scattered_spark):
+    kept = simhash.drop_near_duplicates(documents(scattered_spark, ["a", "b"]))
+    assert sum("doc" in columns for columns in shuffles(kept)) == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
