@@ -29,8 +29,8 @@ from lapworks.workspace import written_copy
 
 send_with_tasks(__name__)
 
-# Up to this many unseen contents are broadcast, so that only their texts are shuffled.
-MAX_BROADCAST_BLOBS = 100_000
+# Up to this many unseen contents, or findings, are broadcast to spare the texts a shuffle.
+MAX_BROADCAST_ROWS = 100_000
 
 _ENTRY = {
     "blob_id": "binary",
@@ -110,7 +110,7 @@ class Ledger:
         count = unseen.count()
         if count == 0:
             return 0
-        if count <= MAX_BROADCAST_BLOBS:
+        if count <= MAX_BROADCAST_ROWS:
             blobs = blobs.join(F.broadcast(unseen.select("blob_id")), "blob_id", "left_semi")
         work = keep_first(blobs, ["blob_id"], ["blob_id"]).join(unseen, "blob_id")
         scan = partial(_scan_blob, {rule.version: rule for rule in rules})
@@ -179,7 +179,10 @@ def redact_secrets(docs: DataFrame, ledger: Ledger, rules: Sequence[Rule] = RULE
 def _with_findings(versions: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:
     ledger.update(versions, rules)
     addressed = versions.selectExpr(f"{_BLOB_ID} AS blob_id", "struct(*) AS version")
-    return attach(addressed, written_copy(ledger.findings(rules)), ["blob_id"], "left")
+    found = written_copy(ledger.findings(rules))
+    if found.selectExpr("explode(findings)").count() <= MAX_BROADCAST_ROWS:
+        found = F.broadcast(found)
+    return attach(addressed, found, ["blob_id"], "left")
 
 
 def _scan_blob(rules: dict[str, Rule], blob: Record) -> Iterator[Record]:
