@@ -31,9 +31,10 @@ send_with_tasks(__name__)
 THRESHOLD = 0.7
 # The share of toxic documents to assume if the labels cannot tell, because none says "clean".
 DEFAULT_PRIOR = 0.1
-STEM_LENGTHS = (5, 7)
-# A term counts fully from once in this many words.
-FULL_DENSITY_WORDS = 200
+STEM_LENGTHS = (3, 5, 7)
+# Density is occurrences per so many words, up to a limit. Every text counts as a little longer
+# than it is, so that one doubtful word does not condemn a short one.
+DENSITY_WORDS, MAX_DENSITY, ADDED_WORDS = 200, 3, 100
 # The log-likelihood ratio by which a term must be commoner in toxic texts than in all texts.
 MIN_EVIDENCE = 5.0
 
@@ -234,8 +235,8 @@ def _densities(texts: pa.Array, terms: pa.Array) -> Features:
     row, word, words = _words(texts)
     term = [pc.index_in(forms, terms).fill_null(-1).to_numpy()[word] for forms in _forms(words)]
     counts = _occurrences(len(texts), np.tile(row, len(term)), np.concatenate(term))
-    density = counts.value * FULL_DENSITY_WORDS / np.bincount(row)[counts.row]
-    return counts._replace(value=density.clip(max=1))
+    density = counts.value * DENSITY_WORDS / (np.bincount(row)[counts.row] + ADDED_WORDS)
+    return counts._replace(value=density.clip(max=MAX_DENSITY))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
