@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +15,12 @@ from lapworks.llm import mixing, packing, secret_scan, simhash, toxicity
 from lapworks.llm.corpus import read_table
 from lapworks.llm.queries import TOKENIZER, training_labels
 from lapworks.llm.tokens import tokenizer_path
+from lapworks.session import build_session
 from lapworks.workspace import scratch_folder, written_copy
 
+# A folder in which to keep the secret scan's ledger, so that later runs scan only new texts.
+LEDGER_SETTING = "spark.lapworks.secretLedger"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on these documents rejects. Without toxic labels, all stay."""
@@ -26,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials and count the characters anew. Every row stays, and null stays null."""
-    redacted = secret_scan.redact_secrets(docs, secret_scan.Ledger(spark, scratch_folder(spark)))
+    folder = spark.conf.get(LEDGER_SETTING, None) or scratch_folder(spark)
+    redacted = secret_scan.redact_secrets(docs, secret_scan.Ledger(spark, folder))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -55,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_copy(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
