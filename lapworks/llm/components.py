@@ -45,9 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of its length. A node with very many links meets only a partial aggregate and
     joins that adaptive execution can split.
     """
-    links = _merged_in_tasks(links.toDF("node", "parent").selectExpr("*", "true AS moved"))
+    # Storing the links first keeps a task from needing two Python workers at once.
+    links = written_copy(links.toDF("node", "parent").selectExpr("*", "true AS moved"))
+    links = _merged_in_tasks(links, links.count())
     while has_rows(links.where("moved")):
-        links = _merged_in_tasks(_closer_to_roots(links))
+        links = _merged_in_tasks(_closer_to_roots(links), links.count())
     return links.selectExpr("node", "parent AS root").distinct()
 
 
@@ -62,8 +64,10 @@ def _closer_to_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _merged_in_tasks(links: DataFrame) -> DataFrame:
-    return written_copy(links.mapInArrow(_merge, "node bigint, parent bigint, moved boolean"))
+def _merged_in_tasks(links: DataFrame, count: int) -> DataFrame:
+    """The more of the `count` links a task has at hand, the more of them it can merge."""
+    shares = links.coalesce(1 + count // LINKS_IN_MEMORY)
+    return written_copy(shares.mapInArrow(_merge, "node bigint, parent bigint, moved boolean"))
 
 
 def _merge(batches: Batches) -> Batches:

@@ -26,6 +26,7 @@ from lapworks.llm.components import Forest, connected_components
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import keep_first
 from lapworks.session import send_with_tasks
+from lapworks.sources.inputs import has_rows
 from lapworks.workspace import written_copy
 
 send_with_tasks(__name__)
@@ -84,11 +85,14 @@ def drop_near_duplicates(
     return rows.join(kept, "key").select("doc.*")
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, slice_rows: int = 2048) -> DataFrame:
-    """Pairs that connect the distinct values of `simhash` just as all links between them would.
+def linked_fingerprints(
+    fingerprints: DataFrame, max_distance: int, slice_rows: int = 2048
+) -> DataFrame:
+    """The `connected_components` of distinct `simhash` values under links of `max_distance` bits.
 
-    A cell with more than `slice_rows` points is cut into slices, and each two of its slices
-    meet in a tile of their own. A tile returns fewer pairs than it has points.
+    A cell with more than `slice_rows` points is crowded, as a large group of near copies makes
+    it. It is first joined slice by slice, which already connects most of such a group. Only the
+    points that this leaves outside the cell's largest component then meet the other slices.
     """
     if not 0 <= max_distance <= SEGMENTS - 2:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 2}, not {max_distance}")
@@ -98,15 +102,52 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, slice_rows: int =
         .selectExpr("*", f"explode(array({grids})) AS grid")
         .selectExpr("simhash", "counts", "xxhash64(grid, counts & grid) AS cell")
     )
-    crowded = points.groupBy("cell").agg(*named(slices=f"ceil(count(*) / {slice_rows})"))
-    tiles = (
-        attach(points, written_copy(crowded.where("slices > 1")), ["cell"], "left")
-        .fillna({"slices": 1})
-        .selectExpr("*", "explode(sequence(1, greatest(slices - 1, 1))) AS step")
-        .selectExpr("*", "pmod(xxhash64(simhash), slices) AS own", "(own + step) % slices AS other")
-        .withColumn("tile", F.expr("xxhash64(cell, least(own, other), greatest(own, other))"))
-        .select("tile", "counts", "simhash")
+    cells = points.groupBy("cell").agg(*named(slices=f"ceil(count(*) / {slice_rows})"))
+    crowded = written_copy(cells.where("slices > 1"))
+    slices = attach(points, crowded, ["cell"], "left").selectExpr(
+        f"xxhash64(cell, {_slice_among('slices')}) AS tile", "counts", "simhash"
+    )
+    roots = connected_components(_spanning_links(slices, max_distance))
+    if not has_rows(crowded):
+        return roots
+    crowd = written_copy(_with_roots(attach(points, crowded, ["cell"], "left_semi"), roots))
+    further = _spanning_links(_meetings(crowd, slice_rows), max_distance)
+    return connected_components(roots.union(further))
+
+
+def _slice_among(slices: str) -> str:
+    return f"pmod(xxhash64(cell, simhash), {slices})"
+
+
+def _meetings(crowd: DataFrame, slice_rows: int) -> DataFrame:
+    """Tiles in which each slice of a cell's loose points meets every slice of that cell."""
+    cells = (
+        crowd.groupBy("cell", "root")
+        .count()
+        .groupBy("cell")
+        .agg(
+            *named(
+                largest="max(struct(count, root)).root",
+                settled=f"ceil(max(count) / {slice_rows})",
+                loose=f"ceil((sum(count) - max(count)) / {slice_rows})",
+            )
+        )
     )
+    own = f"if(root = largest, loose + {_slice_among('settled')}, {_slice_among('loose')})"
+    others = "sequence(0, if(root = largest, loose, loose + settled) - 1)"
+    tile = "xxhash64(cell, least(own, other), greatest(own, other))"
+    return (
+        attach(crowd, cells.where("loose > 0"), ["cell"])
+        .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+        .selectExpr(f"{tile} AS tile", "counts", "simhash", "root")
+    )
+
+
+def _spanning_links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Fewer pairs than a tile has points, which connect them just as all their links would.
+
+    The columns are `tile`, `counts` and `simhash`. Pairs name their points by the last column.
+    """
     return (
         tiles.repartition("tile")
         .sortWithinPartitions("tile", F.bit_count("counts"))
@@ -143,10 +184,13 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prefer_small_batches(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("simhash")
     rows = written_copy(docs.select(F.expr(f"{_ROW_KEY} AS key"), fingerprint))
-    links = spanning_links(written_copy(rows.select("simhash").distinct()), max_distance)
-    roots = connected_components(links).toDF("simhash", "root")
-    members = attach(rows, roots, ["simhash"], "left")
-    return members.withColumn("root", F.coalesce("root", "simhash"))
+    distinct = written_copy(rows.select("simhash").distinct())
+    return _with_roots(rows, linked_fingerprints(distinct, max_distance))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = attach(rows, roots.toDF("simhash", "root"), ["simhash"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "simhash"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -163,7 +207,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _link_tiles(max_distance: int, batches: Batches) -> Batches:
     """Sweep each tile by total count, since points whose totals differ more are too far apart."""
     for batch in whole_groups(batches, "tile"):
-        tile, counts, bits = (column.to_numpy().view(np.uint64) for column in batch.columns)
+        tile, counts, bits = (column.to_numpy().view(np.uint64) for column in batch.columns[:3])
         tile_number = np.cumsum(np.append(False, tile[1:] != tile[:-1]))
         axis = 128 * tile_number + np.bitwise_count(counts)
         left = np.arange(len(batch))
@@ -174,4 +218,4 @@ def _link_tiles(max_distance: int, batches: Batches) -> Batches:
             near = left[np.bitwise_count(counts[left] ^ counts[left + step]) <= max_distance]
             linked = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= max_distance]
             forest.unite(linked, linked + step)
-        yield pa.record_batch(forest.links(bits.view(np.int64)))
+        yield pa.record_batch(forest.links(batch.columns[-1].to_numpy()))

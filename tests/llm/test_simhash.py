@@ -54,8 +54,9 @@ def test_crowded_cells_lose_no_link(scattered_spark, distance, slice_rows):
     near = (rng.sample(flips, rng.randint(0, 7)) for _ in range(400))
     points = {reduce(xor, chosen, rng.choice(centres)) for chosen in near}
     rows = frame(scattered_spark, {"simhash": "bigint"}, [{"simhash": point} for point in points])
-    links = values(simhash.spanning_links(rows, distance, slice_rows), "node", "parent")
-    assert least_reachable(points, links) == plain_groups({p: p for p in points}, distance)
+    roots = dict(values(simhash.linked_fingerprints(rows, distance, slice_rows), "node", "root"))
+    unlinked = {point: point for point in points}
+    assert unlinked | roots == plain_groups(unlinked, distance)
 
 
 @pytest.mark.parametrize("points", [10, 10**6, 10**8, 10**11])
