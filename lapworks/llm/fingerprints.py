@@ -26,6 +26,9 @@ send_with_tasks(__name__)
 SKETCH_BINS = 128
 # Unrelated texts of one language share many phrases shorter than this, in code points.
 MIN_PHRASE_LENGTH = 8
+# A longer text is parsed in sections of this many code points, which bounds a task's memory. Only
+# the few phrases that would span a cut are lost by it.
+SECTION_LENGTH = 1 << 20
 
 # Four tosses bring 64-bit names down to six colours, whose peaks are at most ten symbols apart.
 _TOSSES = 4
@@ -72,10 +75,10 @@ def phrase_signatures(docs: DataFrame, min_length: int = 64) -> DataFrame:
     def parse(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
-                for level, phrases in enumerate(_phrases(batch["text"][part], min_length)):
+                for phrases in _phrases(batch["text"][part], min_length):
                     found = {
                         "doc_id": batch["doc_id"][part].take(phrases.text),
-                        "level": np.full(len(phrases.name), level, np.int32),
+                        "level": np.full(len(phrases.name), phrases.level, np.int32),
                         "start": phrases.start,
                         "length": phrases.length,
                         "signature": phrases.name.view(np.int64),
@@ -89,6 +92,7 @@ def phrase_signatures(docs: DataFrame, min_length: int = 64) -> DataFrame:
 
 
 class _Phrases(NamedTuple):
+    level: int
     text: np.ndarray
     start: np.ndarray
     length: np.ndarray
@@ -101,9 +105,9 @@ def _sketches(texts: pa.Array, min_length: int) -> np.ndarray:
     rows = np.zeros(len(texts), _FINGERPRINT)
     unused = np.iinfo(np.uint64).max
     least = np.full(len(texts) * SKETCH_BINS, unused, np.uint64)
-    for text, _, _, name, is_whole in _phrases(texts, min_length):
+    for _, text, _, _, name, is_whole in _phrases(texts, min_length):
         np.minimum.at(least, text * SKETCH_BINS + (name % SKETCH_BINS).view(np.int64), name)
-        rows["root"][text[is_whole]] = name[is_whole]
+        rows["root"][text[is_whole]] = _appended(rows["root"][text[is_whole]], name[is_whole])
     rows["bins"] = np.where(least == unused, 0, least % 0xFFFF + 1).reshape(-1, SKETCH_BINS)
     return rows.view(np.uint8).reshape(len(texts), -1)
 
@@ -114,8 +118,15 @@ def _bins(fingerprints: pa.Array) -> np.ndarray:
 
 
 def _phrases(texts: pa.Array, min_length: int) -> Iterator[_Phrases]:
-    """Level by level, the new phrases that are long enough or are a whole text."""
+    """Level by level, the new phrases that are long enough or are a whole section."""
     strings = texts.fill_null("").tolist()
+    for offset in range(0, max(map(len, strings)), SECTION_LENGTH):
+        sections = [text[offset : offset + SECTION_LENGTH] for text in strings]
+        for found in _parse(sections, min_length):
+            yield found._replace(start=offset + found.start)
+
+
+def _parse(strings: list[str], min_length: int) -> Iterator[_Phrases]:
     bounds = np.cumsum([0, *map(len, strings)])
     names = _mixed(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4") + np.uint64(1))
     # Both arrays end in a mark that stands behind the last text.
@@ -124,12 +135,12 @@ def _phrases(texts: pa.Array, min_length: int) -> Iterator[_Phrases]:
     opens_text[bounds] = True
 
     is_new = True
-    for group in cycle([_runs, _blocks]):
+    for level, group in enumerate(cycle([_runs, _blocks])):
         lengths, is_whole = np.diff(starts), opens_text[:-1] & opens_text[1:]
         kept = np.flatnonzero(is_new & ((lengths >= min_length) | is_whole))
         text = np.searchsorted(bounds, starts[kept], side="right") - 1
         start = starts[kept] - bounds[text]
-        yield _Phrases(text, start, lengths[kept], names[kept], is_whole[kept])
+        yield _Phrases(level, text, start, lengths[kept], names[kept], is_whole[kept])
         if is_whole.all():
             return
         cuts, names = group(names, opens_text)
@@ -161,7 +172,7 @@ def _blocks(names: np.ndarray, opens_text: np.ndarray) -> tuple[np.ndarray, np.n
     longer = np.arange(len(sizes))
     for place in range(1, sizes.max()):
         longer = longer[sizes[longer] > place]
-        block_names[longer] = _mixed(3 * block_names[longer] + names[cuts[longer] + place])
+        block_names[longer] = _appended(block_names[longer], names[cuts[longer] + place])
     return cuts, block_names
 
 
@@ -173,6 +184,10 @@ def _tossed(colours: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     return 2 * np.bitwise_count(lowest - 1) + ((colours & lowest) != 0)
 
 
+def _appended(names: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return _mixed(3 * names + following)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, a one-to-one scrambling of 64 bits."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
