@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapworks.llm.corpus import TABLES
 from lapworks.sources.inputs import input_path
 from tests.builders import frame
+from tests.plans import plan_of
 
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sé", "bor", "ña", "pi", "dal", "ge", "vo", "ßa", "ul"]
 
@@ -50,5 +51,4 @@ def records(rows: DataFrame) -> list[dict]:
 
 def runs_python(rows: DataFrame) -> bool:
     """Whether any step of the plan leaves the JVM."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(name in plan for name in ("Python", "Pandas", "InArrow"))
+    return any(name in plan_of(rows) for name in ("Python", "Pandas", "InArrow"))
