@@ -99,13 +99,16 @@ def _refresh(args: Arguments) -> None:
     refresh.summary().show()
 
 
-@_command("refresh-changed", *_LAKE, "--seasons")
+@_command("refresh-changed", *_LAKE, "--seasons", "--run-time")
 def _refresh_changed(args: Arguments) -> None:
-    """Rebuild silver, reports and standings of the championships whose bronze has changed."""
+    """Rebuild and publish only the championships whose bronze has changed."""
     lake = _lake(args)
-    count = refresh_changed(lake, args.seasons).count()
-    log.info("rebuilt %d championship(s)", count)
-    if count:
+    changed = refresh_changed(lake, args.seasons)
+    log.info("rebuilt %d championship(s)", changed.count())
+    if not changed.isEmpty():
+        reports = lake.reports.read_matching(changed, changed.columns)
+        publishing.publish_reports(lake, reports, changed)
+        publishing.publish_leaders(lake, args.run_time, args.seasons)
         publish_index(lake, args.seasons)
 
 

@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,15 +165,15 @@ class Table:
         Each row is then rewritten, and each read opens loads, a number of times that grows with
         the logarithm of the number of writes. A merged load is ordered, so reads skip most of it.
         """
-        while len(recent := self.loads()[-LOADS_PER_MERGE:]) == LOADS_PER_MERGE:
-            first = recent[0]
-            if first.change == "replace" or len({(load.change, load.tier) for load in recent}) > 1:
+        for tier in count():
+            recent = _newest_alike(self.loads(), tier)
+            if sum(load.tier == tier for load in recent) < LOADS_PER_MERGE:
                 return
-            rows = self._scan(list(self._live_folders(recent, None)))
-            if first.change == "upsert":
+            oldest, rows = recent[-1], self._scan(list(self._live_folders(recent, None)))
+            if oldest.change == "upsert":
                 rows = _without_superseded(rows, rows, self.key)
-            run = f"merged-tier{first.tier + 1}-since{first.since}"
-            self._write(self._in_ranges(rows), first.change, run)
+            run = f"merged-tier{tier + 1}-since{oldest.since}"
+            self._write(self._in_ranges(rows), oldest.change, run)
 
     def retire_superseded(self, seasons: Seasons = None) -> list[str]:
         """Mark the season folders that hold no current row, so that reads no longer open them.
@@ -319,6 +320,15 @@ def championships_for(tables: Sequence[Table], rows: DataFrame) -> DataFrame:
     return championships if all(table.is_new() for table in tables) else checkpointed(championships)
 
 
+def _newest_alike(loads: Sequence[Load], tier: int) -> list[Load]:
+    """The last unbroken row of appends, or of upserts, of at most this tier, newest first."""
+
+    def is_alike(load: Load) -> bool:
+        return load.tier <= tier and load.change == loads[-1].change != "replace"
+
+    return list(takewhile(is_alike, reversed(loads)))
+
+
 def _season_folder(year: int | None) -> str:
     return f"season={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 

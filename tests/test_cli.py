@@ -7,6 +7,7 @@ import pytest
 
 from lapworks import catalogue, schemas
 from lapworks.cli import main
+from lapworks.gold.site import read_index
 from tests.builders import event, lap, sample, store_bronze, values, write_file, write_inputs
 from tests.golden import golden_laps
 
@@ -22,12 +23,14 @@ def test_jobs_run_one_by_one(lake, inputs):
         ["ingest", "--inputs", inputs, "--backfill", "--run-time", "2026-09-01"],
         ["silver", "--strict"], ["reports", "--seasons", "2026"], ["standings"], ["leader"],
         ["export", "standings"], ["corrected"], ["compact", "driver_standings"],
+        ["release", "--inputs", inputs], ["refresh-changed"],
     ]
     for command in commands:
         assert main([*command, "--lake", lake.root]) == 0
     assert values(lake.driver_standings.read(), "points") == [0, 7, 43, 43]
     assert lake.classifications.read().count() == 10
     assert list(Path(lake.path("site/leader")).rglob("part-*"))
+    assert read_index(lake).count() == 6
 
 
 def test_a_failed_job_gives_a_failing_status(lake, inputs):
