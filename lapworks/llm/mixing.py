@@ -62,8 +62,8 @@ def schedule_sources(
     returned is the rounded share, and `position` orders the rows.
 
     A null source is a source of its own, and weights of absent sources are ignored. Repeated
-    rows are scheduled one by one; the `content` columns order those that share an id or have
-    none. Input columns named like the new ones are replaced.
+    rows are scheduled one by one. The shuffle goes by `doc_id` and the `content` columns, any of
+    which may be null. Input columns named like the new ones are replaced.
     """
     rows = with_lots(docs.drop(*SCHEDULE_COLUMNS), mixing.seed, content)
     return _scheduled(rows, weights, mixing).select("doc.*", *SCHEDULE_COLUMNS)

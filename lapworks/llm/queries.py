@@ -15,6 +15,8 @@ IS_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 # The short licence statements whose places are reported one by one.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
+_DIGEST = ["size", "text_crc32"]
+
 # DuckDB: what `top_inner_products` returns, by scoring every pair.
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
@@ -39,6 +41,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
 
 
+def _digested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with `_DIGEST` in place of their texts, which are read this once."""
+    digests = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id",
+        "source",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+    )
+    return written_copy(digests)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the least id among those it is linked to within four bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -61,9 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture that curbs the sources above the mean size."""
-    docs = read_table(spark, data_dir, "documents")
-    keys = docs.selectExpr("doc_id", "source", "crc32(coalesce(text, '')) AS text_crc32")
-    return mixing.schedule_sources(keys, mixing.tempered_weights(docs), content=["text_crc32"])
+    docs = _digested_documents(spark, data_dir)
+    return mixing.schedule_sources(docs, mixing.tempered_weights(docs), content=_DIGEST)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +129,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of equal row counts and equal mixtures of sources."""
-    keys = read_table(spark, data_dir, "documents").selectExpr(
-        "doc_id",
-        "source",
-        "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-    )
-    assigned = sharding.assign_shards(written_copy(keys), SHARDS, content=["size", "text_crc32"])
+    assigned = sharding.assign_shards(_digested_documents(spark, data_dir), SHARDS, content=_DIGEST)
     return assigned.selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law",
         "shard", "slot", "int(NULL) AS grown_shard", "source",

@@ -17,10 +17,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard` and its `slot` there, both from 0 and without gaps.
 
-    Shard sizes differ by at most one row. The result depends on `doc_id`, `source` and the
-    seed, and not on how the input is partitioned. The `content` columns order rows that share
-    an id or have none. A null source is a source of its own. Repeated rows and equal texts each
-    get a slot, and are not kept together. Columns named `shard` or `slot` are replaced.
+    Shard sizes differ by at most one row. The result depends on `doc_id`, `source`, the `content`
+    columns and the seed, and not on how the input is partitioned. Null is a value like any other.
+    Repeated rows and equal texts each get a slot, and are not kept together. Columns named
+    `shard` or `slot` are replaced.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")

@@ -18,12 +18,13 @@ def lot(seed: int, *values: str) -> str:
 def with_lots(docs: DataFrame, seed: int, content: Sequence[str]) -> DataFrame:
     """Each row as one value `doc`, beside its `source`, its `lot` and what settles a `tie`.
 
-    The lot is drawn from `doc_id`. The `content` columns order rows that share an id or have none.
+    The lot is drawn from `doc_id` and the `content` columns, so that rows which share an id or
+    have none are spread like any others.
     """
     return docs.selectExpr(
         "struct(*) AS doc",
         "source",
-        f"{lot(seed, 'doc_id')} AS lot",
+        f"{lot(seed, 'doc_id', *content)} AS lot",
         f"struct(doc_id, xxhash64({', '.join(content)}) AS content) AS tie",
     )
 

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,15 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch, name, max_words):
         assert [ids.tolist() for ids in encoder.encode(texts[part])] == expected[part]
 
 
+def test_random_unicode_is_encoded_as_the_tokenizer_would(plain_ids):
+    rng = random.Random(1)
+    common = [*"aAsSzZ'.,<|> \n\t1", "'LL", "<|endoftext|>"]
+    alphabet = common * 1000 + list(map(chr, range(0x3200)))
+    texts = ["".join(rng.choices(alphabet, k=12)) for _ in range(20_000)]
+    encoder = tokens.Encoder(Path(tokens.tokenizer_path(TOKENIZER)).read_text(encoding="utf-8"))
+    assert [[*ids, 1] for ids in encoder.encode(pa.array(texts))] == list(map(plain_ids, texts))
+
+
 def test_a_document_takes_the_tightest_window_or_forces_out_the_fullest():
     packing = Packing(capacity=10, open_windows=2, max_padding=10)
     assert layout(best_fit(sized([5, 7, 2, 6, 5, 23]), packing)) == [

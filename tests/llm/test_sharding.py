@@ -8,7 +8,7 @@ import pytest
 
 from lapworks.llm.queries import stratified_shards
 from lapworks.llm.sharding import assign_shards, write_shards
-from lapworks.llm.shuffling import lot, with_rank
+from lapworks.llm.shuffling import lot, with_lots, with_rank
 from tests.builders import values
 from tests.llm.corpora import ODD_TEXTS, documents, runs_python, stored, with_clashing_columns
 from tests.plans import shuffles
@@ -33,6 +33,11 @@ def test_bucketed_ranks_equal_a_window_over_the_whole_group(scattered_spark):
     )
 
 
+def test_rows_without_an_id_do_not_all_draw_one_lot(spark):
+    docs = documents(spark, [{"doc_id": None, "text": str(number)} for number in range(100)])
+    assert len(set(values(with_lots(docs, 0, ["text"]), "int(10 * lot)"))) == 10
+
+
 def test_every_shard_matches_the_mixture_on_any_partitioning(spark, scattered_spark):
     assigned = assign_shards(documents(spark, ROWS), 7)
     assert_even_and_gapless(assigned, 7, len(ROWS))
