@@ -9,21 +9,20 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import accumulate
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapworks.llm.batches import Batches, Record, arrow_schema, as_batches, prefer_small_batches
-from lapworks.llm.tokens import TOKEN_ID, Encoder
+from lapworks.llm.tokens import TOKEN_ID, Encoder, shared_encoder
 from lapworks.session import send_with_tasks
 from lapworks.workspace import written_copy
 
@@ -61,10 +60,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     are unique but not consecutive. `tokenizer_file` is read where the job is submitted.
     """
     prefer_small_batches(docs.sparkSession)
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = arrow_schema(_WINDOWS)
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    pack = partial(_pack_partition, shared, packing, schema)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+    pack = partial(_pack_partition, encoder, packing, schema)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     windows = written_copy(texts.mapInArrow(pack, _WINDOWS))
 
@@ -159,13 +157,13 @@ def merge_windows(leftovers: Iterable[Window], packing: Packing) -> Iterator[Win
 
 
 def _pack_partition(
-    encoder: Broadcast[Encoder], packing: Packing, schema: pa.Schema, batches: Batches
+    encoder: Callable[[], Encoder], packing: Packing, schema: pa.Schema, batches: Batches
 ) -> Batches:
     end = np.array([packing.end_id], TOKEN_ID)
     documents = (
         Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
         for batch in batches
-        for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.value.encode(batch["text"]))
+        for doc_id, ids in zip(batch["doc_id"].tolist(), encoder().encode(batch["text"]))
     )
     numbered = enumerate(best_fit(documents, packing), TaskContext.get().partitionId() << 32)
     return as_batches((_record(*window, packing) for window in numbered), schema)

@@ -2,12 +2,13 @@
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from lapworks.llm.batches import MEGABYTE, text_slices
@@ -31,14 +32,21 @@ class Encoder:
     """Encodes texts without adding special tokens. A null text is an empty one.
 
     If the tokenizer ignores white space and case, a text's ids are those of its words in turn.
-    Each distinct word is then encoded once, which on prose saves most of the work. The vocabulary
-    is loaded on first use, so a broadcast encoder loads it once per worker and keeps its words
-    from task to task.
+    Each distinct word is then encoded once, which on prose saves most of the work.
     """
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._forget_words()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special_tokens = [token.content for token in added.values()]
+        [words] = _words(pa.array([_PROBE])).tolist()
+        self._by_word = np.array_equal(self._ids(_PROBE), np.concatenate([*map(self._ids, words)]))
+        if self._by_word:
+            # No word holds a line break, so it can keep apart the words of one call.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            self._forget_words()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -46,22 +54,6 @@ class Encoder:
             some = texts[part].fill_null("").cast(pa.string())
             yield from self._from_words(some) if self._by_word else map(self._ids, some.tolist())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _by_word(self) -> bool:
-        [words] = _words(pa.array([_PROBE])).tolist()
-        if not np.array_equal(self._ids(_PROBE), np.concatenate(list(map(self._ids, words)))):
-            return False
-        # No word holds a line break, so it can keep apart the words of one call.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return True
-
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)
@@ -69,8 +61,7 @@ class Encoder:
     def _from_words(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self._known) > MAX_KNOWN_WORDS:
             self._forget_words()
-        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        words = _words(texts, filter(str.strip, special))
+        words = _words(texts, self._special_tokens)
         coded = words.flatten().dictionary_encode()
         numbers = self._numbers_of(coded.dictionary)
         ids = self._known_ids.take(numbers).take(coded.indices)
@@ -101,6 +92,22 @@ class Encoder:
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
 
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """Broadcast a vocabulary file of a few megabytes, and give tasks a way to its encoder.
+
+    A Python worker keeps a broadcast value from task to task, and with it the encoder's words.
+    """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _words(texts: pa.Array, special_tokens: Iterable[str] = ()) -> pa.ListArray:
     """Split at white space and before the commonest punctuation, with A to Z lower-cased.
 
