@@ -5,8 +5,11 @@ at slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes t
 block with the earliest deadline. After any t slots, each source has then had w * t blocks, give
 or take less than one (Baruah et al., 1996, "Proportionate Progress").
 
-Weights are whole slots of a cycle, so the order of turns repeats. It is worked out for one cycle,
-and every row then finds its own slot by arithmetic. Built from SQL functions alone.
+Which blocks are waiting at a slot depends only on as many earlier slots as a block can wait. So
+the slots are cut into frames of that length, and each frame is scheduled on its own after a run-up
+through the one before it. The result is that of one scheduler going through all slots.
+
+The schedule is made on the rows' keys, without their texts. Built from SQL functions alone.
 """
 
 from collections.abc import Sequence
@@ -15,25 +18,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapworks.functions.clauses import named
-from lapworks.llm.shuffling import with_lots, with_rank
+from lapworks.functions.clauses import named, over
+from lapworks.llm.shuffling import lot, with_lots, with_rank
 from lapworks.operators.joins import attach
 from lapworks.workspace import written_copy
 
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "is_selected")
+# Weights are read to this many digits of the greatest one. All later arithmetic is exact.
+WEIGHT_DIGITS = 15
+
+_ROW_KEY = ("tie", "source")
 
 
 @dataclass(frozen=True)
 class Mixing:
     """The grain of a schedule.
 
-    Shares are rounded down to whole slots of `cycle_slots`. Sources too light for one slot take
-    their turns together, as one source, so `cycle_slots` also bounds what is broadcast. If even
-    together they are too light, they get one slot per cycle, which stays empty once they run out.
+    A source that is due at least one slot in `frame_slots` has a lane of its own. The lighter
+    ones share one more, so `frame_slots` also bounds what is broadcast and what a task holds.
+    That lane as a whole stays within a block of its weight, and its sources alternate in it by
+    their weights; one that runs out leaves its turns to the others there.
     """
 
     block_rows: int = 1
-    cycle_slots: int = 3600
+    frame_slots: int = 3600
     seed: int = 0
 
 
@@ -56,103 +64,178 @@ def schedule_sources(
 ) -> DataFrame:
     """Give every row its place in the mixture, in the `SCHEDULE_COLUMNS`.
 
-    `weights` has a `source` and a `weight` on any scale. The mixture ends when a source has no
+    `weights` has a `source` and a `weight` on any scale. The mixture ends when a lane has no
     block left for its turn, so nothing is repeated; later rows are not `is_selected`. Nor are the
-    rows of a source without a positive weight, whose other new columns are null. The `weight`
-    returned is the rounded share, and `position` orders the rows.
+    rows of a source without a positive weight, or those whose position would not fit a bigint:
+    they get no slot. The `weight` returned is the lane's share, and `position` orders the rows.
+    The work grows with the last slot, which lies far out for a large source of little weight.
 
     A null source is a source of its own, and weights of absent sources are ignored. Repeated
     rows are scheduled one by one. The shuffle goes by `doc_id` and the `content` columns, any of
     which may be null. Input columns named like the new ones are replaced.
     """
     rows = with_lots(docs.drop(*SCHEDULE_COLUMNS), mixing.seed, content)
-    return _scheduled(rows, weights, mixing).select("doc.*", *SCHEDULE_COLUMNS)
+    blocks, lanes = _blocks_and_lanes(rows, weights, mixing)
+    return _rejoined(rows, _places(blocks, lanes, mixing)).select("doc.*", "place.*")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
-    """The rows that `schedule_sources` selects, in its order and with their own columns alone."""
-    scheduled = _scheduled(with_lots(docs, mixing.seed, ["text"]), weights, mixing)
-    return scheduled.where("is_selected").orderBy("position").select("doc.*")
+    """The rows that `schedule_sources` selects, in its order and with their own columns alone.
 
-
-def _scheduled(rows: DataFrame, weights: DataFrame, mixing: Mixing) -> DataFrame:
-    sources = _weighted_sources(rows, weights, mixing.cycle_slots)
-    lanes = _lanes(sources, mixing)
-    in_lanes = attach(rows, sources.select("source", "lane"), ["source"], "left")
-    return (
-        with_rank(in_lanes, "lane", "lot", ["tie", "source"])
-        .join(F.broadcast(lanes), "lane", "left")
-        .selectExpr("*", f"if(lane IS NULL, NULL, rank div {mixing.block_rows}) AS block")
-        .selectExpr("*", f"{_slot_of('block')} AS slot")
-        .withColumn("horizon", lanes.agg(F.min("dry_slot")).scalar())
-        .selectExpr(
-            "doc",
-            "quota / cycle AS weight",
-            "block",
-            f"{_release('block', 'quota')} AS release",
-            f"{_deadline('block', 'quota')} AS deadline",
-            "slot",
-            f"slot * {mixing.block_rows} + rank % {mixing.block_rows} AS position",
-            "(slot < horizon) IS TRUE AS is_selected",
-        )
+    No slots are worked out beyond the end of the mixture.
+    """
+    rows = with_lots(docs, mixing.seed, ["text"])
+    blocks, lanes = _blocks_and_lanes(rows, weights, mixing)
+    placed = _rejoined(rows, _places(_released_in_time(blocks, lanes), lanes, mixing))
+    return placed.where("place.is_selected").orderBy("place.position").select("doc.*")
+
+
+def _blocks_and_lanes(
+    rows: DataFrame, weights: DataFrame, mixing: Mixing
+) -> tuple[DataFrame, DataFrame]:
+    """The window of each row's block, and that of the first block which each lane lacks."""
+    keys = written_copy(rows.select(*_ROW_KEY, "lot"))
+    sources = _weighted_sources(keys, weights, mixing.frame_slots)
+    lanes = sources.groupBy("lane", "total").agg(
+        *named(quota="sum(quota)", block=f"ceil(sum(count) / {mixing.block_rows})")
+    )
+    lanes = written_copy(_with_windows(lanes, mixing))
+    blocks = (
+        _ranked_in_lanes(keys, sources, mixing.seed)
+        .join(F.broadcast(lanes.select("lane", "quota", "total")), "lane")
+        .selectExpr("*", f"rank div {mixing.block_rows} AS block")
     )
+    return written_copy(_with_windows(blocks, mixing).drop("quota", "total")), lanes
 
 
-def _release(block: str, quota: str) -> str:
-    return f"({block} * cycle div {quota})"
+def _weighted_sources(keys: DataFrame, weights: DataFrame, frame_slots: int) -> DataFrame:
+    """The sources that take part: their `count` of rows, `quota` of the `total` and `lane`."""
+    positive = weights.select("source", "weight").where("weight > 0 AND weight < double('inf')")
+    summed = positive.groupBy("source").agg(*named(weight="sum(double(weight))"))
+    sources = written_copy(attach(keys.groupBy("source").count(), summed, ["source"]))
+    unit = sources.selectExpr(f"pow(10, floor(log10(max(weight))) + 1 - {WEIGHT_DIGITS})").scalar()
+    quota = F.greatest(F.col("weight") / unit, F.lit(1)).cast(f"decimal({WEIGHT_DIGITS + 1})")
+    is_light = f"quota * {frame_slots} < total"
+    lane = f"struct({is_light} AS is_shared, if({is_light}, NULL, source) AS source)"
+    sources = sources.withColumn("quota", quota)
+    total = sources.agg(F.sum("quota")).scalar()
+    return sources.withColumn("total", total).withColumn("lane", F.expr(lane))
+
+
+def _ranked_in_lanes(keys: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each row's `lane` and its `rank` there."""
+    in_lanes = attach(keys, sources.select("source", "lane", "quota", "total"), ["source"])
+    ranked = written_copy(with_rank(in_lanes, "source", "lot", ["tie"]))
+    # A phase per source spreads the small ones out. By the logarithm, each bucket of the ranking
+    # holds a sliver of any source, however unequal the weights are.
+    due = f"log1p((rank + {lot(seed, 'source')}) * double(total) / double(quota))"
+    light = ranked.where("lane.is_shared").selectExpr(*_ROW_KEY, "lane", f"{due} AS due")
+    columns = [*_ROW_KEY, "lane", "rank"]
+    shared = with_rank(light, "lane", "due", _ROW_KEY).select(columns)
+    return ranked.where("NOT lane.is_shared").select(columns).union(shared)
+
+
+def _with_windows(blocks: DataFrame, mixing: Mixing) -> DataFrame:
+    fits = f"(block + 1) / weight * {mixing.block_rows} < {2**62}"
+    release = _release("block", "quota", mixing.frame_slots)
+    return blocks.selectExpr("*", "double(quota) / double(total) AS weight").selectExpr(
+        "*",
+        f"if({fits}, {release}, NULL) AS release",
+        f"if({fits}, {_deadline('block', 'quota')}, NULL) AS deadline",
+    )
 
 
 def _deadline(block: str, quota: str) -> str:
-    return f"((({block} + 1) * cycle + {quota} - 1) div {quota})"
+    return f"((({block} + 1) * total + {quota} - 1) div {quota})"
 
 
-def _slot_of(block: str) -> str:
-    return f"({block} div quota * cycle + own_slots[int({block} % quota)])"
+def _release(block: str, quota: str, frame_slots: int) -> str:
+    """The shared lane may be too light for a slot per frame. Its blocks are then held back.
 
+    With one lane held back, the others still fill every slot and meet every deadline.
+    """
+    return f"greatest({block} * total div {quota}, {_deadline(block, quota)} - {frame_slots + 1})"
 
-def _weighted_sources(docs: DataFrame, weights: DataFrame, cycle_slots: int) -> DataFrame:
-    """The sources that take part: their `count` of rows, `due` slots per cycle and `lane`."""
-    positive = weights.select("source", "weight").where("weight > 0 AND weight < double('inf')")
-    summed = positive.groupBy("source").agg(*named(weight="sum(double(weight))"))
-    sources = attach(docs.groupBy("source").count(), summed, ["source"])
-    # The small addition keeps a share such as 0.1 from losing a slot to floating point.
-    due = F.col("weight") * cycle_slots / sources.agg(F.sum("weight")).scalar() + 1e-9
-    return written_copy(
-        sources.withColumn("due", due).selectExpr(
-            "*", "struct(due < 1 AS is_shared, if(due < 1, NULL, source) AS source) AS lane"
-        )
-    )
 
+def _released_before(slot: str, quota: str, frame_slots: int) -> str:
+    """How many of a lane's blocks have their `_release` before a slot."""
+    begun = f"({slot} * {quota} + total - 1) div total"
+    return f"least({begun}, ({slot} + {frame_slots}) * {quota} div total)"
 
-def _lanes(sources: DataFrame, mixing: Mixing) -> DataFrame:
-    """Per lane: its `quota` of the `cycle`, its `own_slots` in it, and when it runs dry."""
-    earliest_deadline = f"""array_min(transform(state.served, (block, lane) -> if(
-        {_release("block", "quotas[lane]")} <= slot,
-        named_struct('deadline', {_deadline("block", "quotas[lane]")}, 'lane', lane),
-        NULL))).lane"""
-    turns = f"""aggregate(
-        sequence(0, cycle - 1),
-        named_struct('served', array_repeat(0L, size(quotas)), 'turns', array_repeat(0, 0)),
-        (state, slot) -> transform(array({earliest_deadline}), chosen -> named_struct(
-            'served', transform(state.served, (blocks, lane) -> blocks + int(lane = chosen)),
-            'turns', array_append(state.turns, chosen)))[0],
-        state -> state.turns)"""
-    lanes = sources.groupBy("lane").agg(
-        *named(
-            quota="greatest(floor(sum(due)), 1)",
-            blocks=f"ceil(sum(count) / {mixing.block_rows})",
-            is_rounded_up="sum(due) < 1",
-        )
+
+def _released_in_time(blocks: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Leave out what is released only after some lane must have run dry."""
+    return blocks.where(F.col("release") < lanes.agg(F.min("deadline")).scalar())
+
+
+def _places(blocks: DataFrame, lanes: DataFrame, mixing: Mixing) -> DataFrame:
+    """Each row's key with its `SCHEDULE_COLUMNS` as one value, `place`."""
+    spanned = f"sequence(release div {mixing.frame_slots}, (deadline - 1) div {mixing.frame_slots})"
+    windows = blocks.unionByName(_released_in_time(lanes, lanes), allowMissingColumns=True)
+    frames = windows.selectExpr(f"explode({spanned}) AS frame").distinct()
+    turns = written_copy(_turns(frames, lanes, mixing.frame_slots))
+    unfilled = turns.join(F.broadcast(lanes), ["lane", "block"])
+    return (
+        blocks.join(turns, ["lane", "block"], "left")
+        .selectExpr("*", f"slot * {mixing.block_rows} + rank % {mixing.block_rows} AS position")
+        .withColumn("horizon", unfilled.agg(F.min("slot")).scalar())
+        .selectExpr("*", "(slot < horizon) IS TRUE AS is_selected")
+        .select(*_ROW_KEY, F.struct(*SCHEDULE_COLUMNS).alias("place"))
     )
-    return written_copy(
-        lanes.agg(*named(lanes="sort_array(collect_list(struct(*)))", cycle="sum(quota)"))
-        .selectExpr("*", "transform(lanes, lane -> lane.quota) AS quotas")
-        .selectExpr("*", f"{turns} AS turns")
-        .selectExpr("cycle", "turns", "posexplode(lanes) AS (number, own)")
+
+
+def _turns(frames: DataFrame, lanes: DataFrame, frame_slots: int) -> DataFrame:
+    """The `lane` and `block` that get each `slot` of the frames.
+
+    In order of deadline, each block takes the first free slot from its release. Blocks released
+    before the run-up are all due within it, so it matters only how many slots they take.
+    """
+    earlier, until = (_released_before(at, "own.quota", frame_slots) for at in ("start", "stop"))
+    waiting = f"""sort_array(flatten(transform(lanes, own -> transform(
+        filter(sequence({earlier}, {until}), block -> block < {until}),
+        block -> named_struct(
+            'deadline', {_deadline("block", "own.quota")}, 'lane', own.lane, 'block', block,
+            'release', {_release("block", "own.quota", frame_slots)})))))"""
+    # `free` lists the free slots up to one beyond all that are taken.
+    first_free = "coalesce(array_min(filter(state.free, s -> s >= next.release)), next.release)"
+    top = "element_at(state.free, -1)"
+    extended = f"concat(state.free, sequence({top} + 1, greatest({top}, next.release) + 1))"
+    slots = f"""aggregate(
+        waiting,
+        named_struct(
+            'free', array(aggregate(lanes, 0L, (taken, own) -> taken + {earlier})),
+            'slots', array_repeat(0L, 0)),
+        (state, next) -> named_struct(
+            'free', array_remove({extended}, {first_free}),
+            'slots', array_append(state.slots, {first_free})),
+        state -> state.slots)"""
+    paired = f"""zip_with(waiting, {slots}, (next, slot) ->
+        named_struct('lane', next.lane, 'block', next.block, 'slot', slot))"""
+    # A frame is one short row but much work, so its tasks must not be merged for their size.
+    tasks = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = lanes.selectExpr("struct(collect_list(struct(lane, quota)) lanes, max(total) total)")
+    return (
+        frames.repartition(tasks)
+        .withColumn("listed", listed.scalar())
         .selectExpr(
-            "cycle",
-            "own.*",
-            "filter(sequence(0, size(turns) - 1), slot -> turns[slot] = number) AS own_slots",
+            "frame",
+            "listed.*",
+            f"greatest(frame - 1, 0) * {frame_slots} AS start",
+            f"(frame + 1) * {frame_slots} AS stop",
         )
-        .selectExpr("*", f"if(is_rounded_up, NULL, {_slot_of('blocks')}) AS dry_slot")
+        .selectExpr("frame", f"inline(transform(array({waiting}), waiting -> {paired})[0])")
+        .where(f"slot div {frame_slots} = frame")
+        .drop("frame")
+    )
+
+
+def _rejoined(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Each `doc` with its `place`, in one shuffle. Repeated rows take their places in turn."""
+    copy = f"row_number() {over([*_ROW_KEY, 'doc IS NULL'], ['place.position'])}"
+    return (
+        rows.unionByName(places, allowMissingColumns=True)
+        .repartition(*_ROW_KEY)
+        .selectExpr("*", f"{copy} AS copy")
+        .selectExpr("doc", f"first(place, true) {over([*_ROW_KEY, 'copy'])} AS place")
+        .where("doc IS NOT NULL")
     )

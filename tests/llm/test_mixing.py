@@ -1,6 +1,7 @@
 """Pfair mixing against a scheduler that goes slot by slot."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -10,6 +11,7 @@ from lapworks.llm import mixing
 from lapworks.llm.queries import mixture_schedule
 from tests.builders import frame, values
 from tests.llm.corpora import ODD_TEXTS, documents, records, runs_python, with_clashing_columns
+from tests.plans import shuffles
 
 
 def corpus(spark, sizes):
@@ -21,6 +23,10 @@ def weighted(spark, weights):
     return frame(spark, {"source": "string", "weight": "double"}, rows)
 
 
+def shares_of(weights):
+    return {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
+
+
 def earliest_deadline_first(shares, blocks):
     served = dict.fromkeys(sorted(shares), 0)
     while True:
@@ -49,7 +55,7 @@ def test_blocks_go_by_earliest_deadline_and_never_a_block_off_target(scattered_s
     schedule = mixing.schedule_sources(
         corpus(scattered_spark, sizes),
         weighted(scattered_spark, weights),
-        mixing.Mixing(block_rows, cycle_slots=40),
+        mixing.Mixing(block_rows, frame_slots=40),
     )
     rows = sorted(records(schedule), key=lambda row: row["position"])
     assert len({row["position"] for row in rows}) == len(rows) == sum(sizes.values())
@@ -77,7 +83,7 @@ def test_light_sources_share_turns_and_never_cut_the_mixture_short(spark):
     many = {"big": 50} | {f"tiny{number}": 1 for number in range(50)}
     for sizes in (many, {"big": 99, "lone": 1}):
         docs, weights = corpus(spark, sizes), weighted(spark, sizes)
-        assert mixing.mix_sources(docs, weights, mixing.Mixing(cycle_slots=10)).count() == 100
+        assert mixing.mix_sources(docs, weights, mixing.Mixing(frame_slots=10)).count() == 100
 
 
 def test_odd_rows_and_odd_weights(spark):
@@ -101,3 +107,46 @@ def test_the_query_schedules_every_document_in_the_jvm(spark, data_dir):
     assert [row["slot"] for row in selected] == list(range(len(selected))) != []
     shares = {row["source"]: row["weight"] for row in rows}
     assert greatest_deviation([row["source"] for row in selected], shares) < 1
+
+
+def test_weights_that_divide_no_round_number_do_not_drift(spark):
+    weights = {"web": 7919, "books": 2003, "code": 997, "rare": 5}
+    docs = corpus(spark, {name: 2 * weight for name, weight in weights.items()})
+    turns = [row["source"] for row in records(mixing.mix_sources(docs, weighted(spark, weights)))]
+    assert greatest_deviation(turns, shares_of(weights)) < 1
+    assert len(turns) == 2 * sum(weights.values())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_frames_scheduled_apart_join_up_as_one_schedule(scattered_spark, seed):
+    rng = random.Random(seed)
+    weights = {f"s{n}": rng.choice([11, 13, 17, 19, 83, 307]) for n in range(rng.randint(8, 14))}
+    sizes, shares = {name: 3 * weight + 1 for name, weight in weights.items()}, shares_of(weights)
+    shortest = mixing.Mixing(frame_slots=math.ceil(1 / min(shares.values())))
+    docs = corpus(scattered_spark, sizes)
+    mixed = records(mixing.mix_sources(docs, weighted(scattered_spark, weights), shortest))
+    assert [row["source"] for row in mixed] == list(earliest_deadline_first(shares, sizes))
+
+
+def test_a_shared_lane_keeps_its_weights_and_disturbs_no_other(spark):
+    weights = {"a": 211, "b": 97, "c": 53, "light": 3, "lighter": 1}
+    docs = corpus(spark, {"a": 2110, "b": 970, "c": 530, "light": 100, "lighter": 400})
+    mixed = mixing.mix_sources(docs, weighted(spark, weights), mixing.Mixing(frame_slots=7))
+    turns, shares = [row["source"] for row in records(mixed)], shares_of(weights)
+    assert Counter(turns) == {name: 10 * weight for name, weight in weights.items()}
+    shares["light"] += shares.pop("lighter")
+    assert greatest_deviation([name.removesuffix("er") for name in turns], shares) < 1
+
+
+def test_a_vanishing_weight_selects_nothing_and_overflows_nothing(spark):
+    docs, weights = corpus(spark, {"a": 5, "b": 3}), weighted(spark, {"a": 1e200, "b": 1e-200})
+    schedule = mixing.schedule_sources(docs, weights, mixing.Mixing(block_rows=100_000))
+    assert values(schedule, "position", "is_selected") == [
+        *((position, True) for position in range(5)), *[(None, False)] * 3
+    ]
+
+
+def test_texts_are_shuffled_once_to_meet_their_places(scattered_spark):
+    docs = corpus(scattered_spark, {"a": 5, "b": 3})
+    schedule = mixing.schedule_sources(docs, mixing.tempered_weights(docs))
+    assert sum("doc" in columns for columns in shuffles(schedule)) == 1
