@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from lapworks import files
 from lapworks.llm.batches import MEGABYTE, Record, flat_map
-from lapworks.llm.warc import digest, encode_record, opened, read_files, split_http, write_members
+from lapworks.llm.inflating import stretches
+from lapworks.llm.warc import digest, encode_record, read_files, split_http, write_members
 from lapworks.operators.joins import attach
 from lapworks.operators.ordering import keep_first
 from lapworks.schemas import ddl
@@ -40,6 +42,8 @@ HEADER_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNPARSED_URL = "urn:arc:unparsed"
+# More bytes than this that are no record become several resources.
+MAX_UNPARSED_BYTES = 16 * MEGABYTE
 INDEX = {
     "arc_file": "string",
     "arc_offset": "bigint",
@@ -79,7 +83,8 @@ def convert_arc(
 
     Identifiers depend on the record and its place under `source`, so a rerun gives the same.
     Nothing is dropped: a block that ends early is marked as truncated, and bytes that are no
-    record become a resource under `UNPARSED_URL`. Damaged gzip stops the job.
+    record become a resource under `UNPARSED_URL`. So does a damaged gzip member, as it is stored,
+    and reading goes on with the next member.
     """
     archives = read_files(spark, source)
     parse = partial(_parse_file, files.full_path(spark, source))
@@ -122,7 +127,7 @@ def _encoded(record: Record, block: bytes) -> Record:
 def _parse_file(root: str, file: Record) -> Iterator[Record]:
     """The file's records, with the fields that their WARC equivalents need."""
     name = file["path"].removeprefix(root).lstrip("/") or file["path"].rpartition("/")[2]
-    for offset, header, block in _captures(opened(file["content"])):
+    for offset, header, block in _captures(file["content"]):
         url = header["url"]
         identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{name} {offset} {header['date']} {url}")
         record = header | {
@@ -144,28 +149,33 @@ def _parse_file(root: str, file: Record) -> Iterator[Record]:
         yield record | {"payload_bytes": len(payload), "payload_digest": digest(payload)}
 
 
-def _captures(stream: BinaryIO) -> Iterator[tuple[int, Record, bytes]]:
+def _captures(content: bytes) -> Iterator[tuple[int, Record, bytes]]:
     """The offset, header and block of each record. Lines that are no header are kept together."""
-    version, offset, date, stray = 1, 0, "1970-01-01T00:00:00Z", bytearray()
-    while True:
-        line = stream.readline()
-        if line.startswith(_FILE_HEADER):
-            header = _parse_header(line, 2) or _parse_header(line, 1)
-        else:
-            header = _parse_header(line, version)
-        if line and header is None:
-            stray += line
-            continue
-        if stray.strip():
-            yield offset, _UNPARSED | {"date": date}, bytes(stray)
-        if not line:
-            return
-        block, date = _read_block(stream, header["length"]), header["date"]
-        yield offset + len(stray), header, block
-        if line.startswith(_FILE_HEADER):
-            version = 2 if block.startswith(b"2") else 1
-        offset += len(stray) + len(line) + len(block)
-        stray.clear()
+    version, offset, date, stray = None, 0, "1970-01-01T00:00:00Z", bytearray()
+    for is_readable, stream in stretches(content):
+        for line in chain(iter(partial(stream.readline, MEGABYTE), b""), [b""]):
+            header = _find_header(line, version) if is_readable else None
+            if header is None:
+                stray += line
+                if line and len(stray) < MAX_UNPARSED_BYTES:
+                    continue
+            if stray.strip():
+                yield offset, _UNPARSED | {"date": date}, bytes(stray)
+            offset += len(stray)
+            stray.clear()
+            if header is not None:
+                block, date = _read_block(stream, header["length"]), header["date"]
+                yield offset, header, block
+                offset += len(line) + len(block)
+                if line.startswith(_FILE_HEADER):
+                    version = 2 if block.startswith(b"2") else 1
+
+
+def _find_header(line: bytes, version: int | None) -> Record | None:
+    """A file's own header, and the lines of a file that has lost it, may be of either version."""
+    if version is None or line.startswith(_FILE_HEADER):
+        return _parse_header(line, 2) or _parse_header(line, 1)
+    return _parse_header(line, version)
 
 
 def _parse_header(line: bytes, version: int) -> Record | None:

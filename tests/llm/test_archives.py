@@ -3,12 +3,13 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from lapworks.llm import arc, warc
+from lapworks.llm import arc, inflating, warc
 from tests.builders import values
 from tests.llm.corpora import records
 
@@ -119,6 +120,34 @@ def test_nothing_of_a_damaged_archive_is_dropped(spark, tmp_path):
     ]
 
 
+def test_a_damaged_gzip_member_costs_its_own_record_alone(spark, tmp_path):
+    noise = random.Random(0).randbytes(4000)
+    parts = archive(2, *(page(2, name, name.encode()) for name in "abc"), page(2, "cut", noise))
+    head, a, b, c, cut = map(gzip.compress, parts)
+    head, b = (member[:-8] + bytes(8) for member in (head, b))
+    _, read = convert(spark, tmp_path, {"a.arc.damaged": [head, a, b, c, cut[:2000]]})
+    *whole, partial, first, second = values(read, "url", "truncated", "payload")
+    assert whole == [(f"http://example.org/{name}", None, name.encode()) for name in "ac"]
+    assert partial[1] == "unspecified" and len(partial[2]) > 1000 and noise.startswith(partial[2])
+    assert {first, second} == {(arc.UNPARSED_URL, None, member) for member in (head, b)}
+
+
+def test_no_altered_or_missing_byte_of_a_member_reaches_its_neighbours():
+    texts = [b"before " * 20, b"the damaged one " * 20, b"after " * 20]
+    before, member, after = map(gzip.compress, texts)
+    for at in range(len(member)):
+        for damaged in (member[:at], member[:at] + bytes([member[at] ^ 0xFF]) + member[at + 1 :]):
+            parts = inflating.stretches(before + damaged + after)
+            read = b"".join(stream.read() for is_readable, stream in parts if is_readable)
+            assert read in (b"".join(texts), texts[0] + texts[2])
+
+
+def test_a_large_file_that_is_no_archive_is_kept_in_bounded_records(spark, tmp_path):
+    size = arc.MAX_UNPARSED_BYTES
+    index, _ = convert(spark, tmp_path, {"disk.img.gz": [bytes(2 * size + 5)]})
+    assert values(index, "arc_offset", "payload_bytes") == [(0, size), (size, size), (2 * size, 5)]
+
+
 def test_no_archives_give_no_records(spark, tmp_path):
     assert [rows.count() for rows in convert(spark, tmp_path, {})] == [0, 0]
 
