@@ -53,6 +53,8 @@ class Encoder:
         for part in text_slices(texts, 5 * MEGABYTE):
             some = texts[part].fill_null("").cast(pa.string())
             yield from self._from_words(some) if self._by_word else map(self._ids, some.tolist())
+        # The worker outlives its task, and Arrow would keep the freed memory for it.
+        pa.default_memory_pool().release_unused()
 
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
