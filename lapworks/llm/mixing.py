@@ -154,7 +154,8 @@ def _release(block: str, quota: str, frame_slots: int) -> str:
 
     With one lane held back, the others still fill every slot and meet every deadline.
     """
-    return f"greatest({block} * total div {quota}, {_deadline(block, quota)} - {frame_slots + 1})"
+    held_back = f"{_deadline(block, quota)} - {frame_slots + 1}"
+    return f"if({quota} * {frame_slots} < total, {held_back}, {block} * total div {quota})"
 
 
 def _released_before(slot: str, quota: str, frame_slots: int) -> str:
@@ -191,24 +192,12 @@ def _turns(frames: DataFrame, lanes: DataFrame, frame_slots: int) -> DataFrame:
     before the run-up are all due within it, so it matters only how many slots they take.
     """
     earlier, until = (_released_before(at, "own.quota", frame_slots) for at in ("start", "stop"))
-    waiting = f"""sort_array(flatten(transform(lanes, own -> transform(
-        filter(sequence({earlier}, {until}), block -> block < {until}),
+    numbers = f"transform(array_repeat({earlier}, int({until} - {earlier})), (base, n) -> base + n)"
+    waiting = f"""sort_array(flatten(transform(lanes, own -> transform({numbers},
         block -> named_struct(
             'deadline', {_deadline("block", "own.quota")}, 'lane', own.lane, 'block', block,
             'release', {_release("block", "own.quota", frame_slots)})))))"""
-    # `free` lists the free slots up to one beyond all that are taken.
-    first_free = "coalesce(array_min(filter(state.free, s -> s >= next.release)), next.release)"
-    top = "element_at(state.free, -1)"
-    extended = f"concat(state.free, sequence({top} + 1, greatest({top}, next.release) + 1))"
-    slots = f"""aggregate(
-        waiting,
-        named_struct(
-            'free', array(aggregate(lanes, 0L, (taken, own) -> taken + {earlier})),
-            'slots', array_repeat(0L, 0)),
-        (state, next) -> named_struct(
-            'free', array_remove({extended}, {first_free}),
-            'slots', array_append(state.slots, {first_free})),
-        state -> state.slots)"""
+    slots = _first_free_slots("waiting", f"aggregate(lanes, 0L, (taken, own) -> taken + {earlier})")
     paired = f"""zip_with(waiting, {slots}, (next, slot) ->
         named_struct('lane', next.lane, 'block', next.block, 'slot', slot))"""
     # A frame is one short row but much work, so its tasks must not be merged for their size.
@@ -229,6 +218,26 @@ def _turns(frames: DataFrame, lanes: DataFrame, frame_slots: int) -> DataFrame:
     )
 
 
+def _first_free_slots(blocks: str, start: str) -> str:
+    """The slots from `start` that an array of blocks take in turn, none before its `release`.
+
+    `free` lists the free slots up to one beyond all that are taken. Appending copies an array,
+    so the result is gathered in short runs.
+    """
+    slot = "coalesce(array_min(filter(state.free, s -> s >= next.release)), next.release)"
+    top, is_full = "element_at(state.free, -1)", "size(state.run) = 32"
+    extended = f"concat(state.free, sequence({top} + 1, greatest({top}, next.release) + 1))"
+    return f"""aggregate(
+        {blocks},
+        named_struct(
+            'free', array({start}), 'runs', array_repeat(array(0L), 0), 'run', array_repeat(0L, 0)),
+        (state, next) -> named_struct(
+            'free', array_remove({extended}, {slot}),
+            'runs', if({is_full}, concat(state.runs, array(state.run)), state.runs),
+            'run', if({is_full}, array({slot}), array_append(state.run, {slot}))),
+        state -> concat(flatten(state.runs), state.run))"""
+
+
 def _rejoined(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Each `doc` with its `place`, in one shuffle. Repeated rows take their places in turn."""
     copy = f"row_number() {over([*_ROW_KEY, 'doc IS NULL'], ['place.position'])}"
