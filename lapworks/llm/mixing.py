@@ -5,9 +5,10 @@ at slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes t
 block with the earliest deadline. After any t slots, each source has then had w * t blocks, give
 or take less than one (Baruah et al., 1996, "Proportionate Progress").
 
-Which blocks are waiting at a slot depends only on as many earlier slots as a block can wait. So
-the slots are cut into frames of that length, and each frame is scheduled on its own after a run-up
-through the one before it. The result is that of one scheduler going through all slots.
+The slots in which some block waits are numbered as turns, and the turns are cut into frames. How
+many blocks wait at a turn follows from the releases alone, and these counts tell which blocks still
+wait when a frame begins. So each frame is scheduled on its own, however long a block may wait. The
+result is that of one scheduler going through all slots, for any number of sources.
 
 The schedule is made on the rows' keys, without their texts. Built from SQL functions alone.
 """
@@ -18,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapworks.functions.clauses import named, over
-from lapworks.llm.shuffling import lot, with_lots, with_rank
+from lapworks.functions.clauses import EARLIER_ROWS, ROWS_SO_FAR, named, over
+from lapworks.llm.shuffling import BUCKETS_PER_PARTITION, with_lots, with_rank
 from lapworks.operators.joins import attach
 from lapworks.workspace import written_copy
 
@@ -28,16 +29,15 @@ SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position"
 WEIGHT_DIGITS = 15
 
 _ROW_KEY = ("tie", "source")
+_BLOCK_KEY = ("source", "block")
 
 
 @dataclass(frozen=True)
 class Mixing:
     """The grain of a schedule.
 
-    A source that is due at least one slot in `frame_slots` has a lane of its own. The lighter
-    ones share one more, so `frame_slots` also bounds what is broadcast and what a task holds.
-    That lane as a whole stays within a block of its weight, and its sources alternate in it by
-    their weights; one that runs out leaves its turns to the others there.
+    A task fills `frame_slots` slots at a time, or one more than there are sources if that is more.
+    This divides the work and has no effect on the result.
     """
 
     block_rows: int = 1
@@ -64,19 +64,19 @@ def schedule_sources(
 ) -> DataFrame:
     """Give every row its place in the mixture, in the `SCHEDULE_COLUMNS`.
 
-    `weights` has a `source` and a `weight` on any scale. The mixture ends when a lane has no
+    `weights` has a `source` and a `weight` on any scale. The mixture ends when a source has no
     block left for its turn, so nothing is repeated; later rows are not `is_selected`. Nor are the
     rows of a source without a positive weight, or those whose position would not fit a bigint:
-    they get no slot. The `weight` returned is the lane's share, and `position` orders the rows.
-    The work grows with the last slot, which lies far out for a large source of little weight.
+    they get no slot. The `weight` returned is the source's share, and `position` orders the rows.
+    Past the end of the mixture, blocks keep to their windows and some slots stay empty.
 
     A null source is a source of its own, and weights of absent sources are ignored. Repeated
     rows are scheduled one by one. The shuffle goes by `doc_id` and the `content` columns, any of
     which may be null. Input columns named like the new ones are replaced.
     """
     rows = with_lots(docs.drop(*SCHEDULE_COLUMNS), mixing.seed, content)
-    blocks, lanes = _blocks_and_lanes(rows, weights, mixing)
-    return _rejoined(rows, _places(blocks, lanes, mixing)).select("doc.*", "place.*")
+    blocks, lacking = _blocks_and_lacking(rows, weights, mixing)
+    return _rejoined(rows, _places(blocks, lacking, mixing)).select("doc.*", "place.*")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
@@ -85,156 +85,184 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing())
     No slots are worked out beyond the end of the mixture.
     """
     rows = with_lots(docs, mixing.seed, ["text"])
-    blocks, lanes = _blocks_and_lanes(rows, weights, mixing)
-    placed = _rejoined(rows, _places(_released_in_time(blocks, lanes), lanes, mixing))
+    blocks, lacking = _blocks_and_lacking(rows, weights, mixing)
+    placed = _rejoined(rows, _places(_released_in_time(blocks, lacking), lacking, mixing))
     return placed.where("place.is_selected").orderBy("place.position").select("doc.*")
 
 
-def _blocks_and_lanes(
+def _blocks_and_lacking(
     rows: DataFrame, weights: DataFrame, mixing: Mixing
 ) -> tuple[DataFrame, DataFrame]:
-    """The window of each row's block, and that of the first block which each lane lacks."""
+    """The window of each row's block, and that of the first block which each source lacks."""
     keys = written_copy(rows.select(*_ROW_KEY, "lot"))
-    sources = _weighted_sources(keys, weights, mixing.frame_slots)
-    lanes = sources.groupBy("lane", "total").agg(
-        *named(quota="sum(quota)", block=f"ceil(sum(count) / {mixing.block_rows})")
-    )
-    lanes = written_copy(_with_windows(lanes, mixing))
-    blocks = (
-        _ranked_in_lanes(keys, sources, mixing.seed)
-        .join(F.broadcast(lanes.select("lane", "quota", "total")), "lane")
-        .selectExpr("*", f"rank div {mixing.block_rows} AS block")
-    )
-    return written_copy(_with_windows(blocks, mixing).drop("quota", "total")), lanes
+    sources = _weighted_sources(keys, weights)
+    lacking = sources.selectExpr("*", f"ceil(count / {mixing.block_rows}) AS block").drop("count")
+    ranked = with_rank(attach(keys, sources.drop("count"), ["source"]), "source", "lot", ["tie"])
+    blocks = ranked.selectExpr("*", f"rank div {mixing.block_rows} AS block").drop("lot", "peers")
+    return written_copy(_with_windows(blocks, mixing)), written_copy(_with_windows(lacking, mixing))
 
 
-def _weighted_sources(keys: DataFrame, weights: DataFrame, frame_slots: int) -> DataFrame:
-    """The sources that take part: their `count` of rows, `quota` of the `total` and `lane`."""
+def _weighted_sources(keys: DataFrame, weights: DataFrame) -> DataFrame:
+    """The sources that take part: their `count` of rows and their `quota` of the `total`."""
     positive = weights.select("source", "weight").where("weight > 0 AND weight < double('inf')")
     summed = positive.groupBy("source").agg(*named(weight="sum(double(weight))"))
     sources = written_copy(attach(keys.groupBy("source").count(), summed, ["source"]))
     unit = sources.selectExpr(f"pow(10, floor(log10(max(weight))) + 1 - {WEIGHT_DIGITS})").scalar()
     quota = F.greatest(F.col("weight") / unit, F.lit(1)).cast(f"decimal({WEIGHT_DIGITS + 1})")
-    is_light = f"quota * {frame_slots} < total"
-    lane = f"struct({is_light} AS is_shared, if({is_light}, NULL, source) AS source)"
-    sources = sources.withColumn("quota", quota)
-    total = sources.agg(F.sum("quota")).scalar()
-    return sources.withColumn("total", total).withColumn("lane", F.expr(lane))
-
-
-def _ranked_in_lanes(keys: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each row's `lane` and its `rank` there."""
-    in_lanes = attach(keys, sources.select("source", "lane", "quota", "total"), ["source"])
-    ranked = written_copy(with_rank(in_lanes, "source", "lot", ["tie"]))
-    # A phase per source spreads the small ones out. By the logarithm, each bucket of the ranking
-    # holds a sliver of any source, however unequal the weights are.
-    due = f"log1p((rank + {lot(seed, 'source')}) * double(total) / double(quota))"
-    light = ranked.where("lane.is_shared").selectExpr(*_ROW_KEY, "lane", f"{due} AS due")
-    columns = [*_ROW_KEY, "lane", "rank"]
-    shared = with_rank(light, "lane", "due", _ROW_KEY).select(columns)
-    return ranked.where("NOT lane.is_shared").select(columns).union(shared)
+    sources = sources.withColumn("quota", quota).drop("weight")
+    return sources.withColumn("total", sources.agg(F.sum("quota")).scalar())
 
 
 def _with_windows(blocks: DataFrame, mixing: Mixing) -> DataFrame:
     fits = f"(block + 1) / weight * {mixing.block_rows} < {2**62}"
-    release = _release("block", "quota", mixing.frame_slots)
-    return blocks.selectExpr("*", "double(quota) / double(total) AS weight").selectExpr(
-        "*",
-        f"if({fits}, {release}, NULL) AS release",
-        f"if({fits}, {_deadline('block', 'quota')}, NULL) AS deadline",
+    return (
+        blocks.selectExpr("*", "double(quota) / double(total) AS weight")
+        .selectExpr(
+            "*",
+            f"if({fits}, block * total div quota, NULL) AS release",
+            f"if({fits}, (block + 1) * total div quota, NULL) AS next_release",
+            f"if({fits}, ((block + 1) * total + quota - 1) div quota, NULL) AS deadline",
+        )
+        .drop("quota", "total")
     )
 
 
-def _deadline(block: str, quota: str) -> str:
-    return f"((({block} + 1) * total + {quota} - 1) div {quota})"
+def _released_in_time(blocks: DataFrame, lacking: DataFrame) -> DataFrame:
+    """Leave out what is released only after some source must have run dry."""
+    return blocks.where(F.col("release") < lacking.agg(F.min("deadline")).scalar())
 
 
-def _release(block: str, quota: str, frame_slots: int) -> str:
-    """The shared lane may be too light for a slot per frame. Its blocks are then held back.
+def _places(blocks: DataFrame, lacking: DataFrame, mixing: Mixing) -> DataFrame:
+    """Each row's key with its `SCHEDULE_COLUMNS` as one value, `place`."""
+    firsts = blocks.where(f"rank % {mixing.block_rows} = 0").select(lacking.columns)
+    windows = firsts.union(lacking).where("release IS NOT NULL")
+    # At most one block per source is carried into a frame, so every full frame sees a release.
+    slots = written_copy(_slots(windows, max(mixing.frame_slots, lacking.count() + 1)))
+    unfilled = attach(slots, lacking.select(*_BLOCK_KEY), _BLOCK_KEY, "left_semi")
+    return (
+        attach(blocks, slots, _BLOCK_KEY, "left")
+        .selectExpr("*", f"slot * {mixing.block_rows} + rank % {mixing.block_rows} AS position")
+        .withColumn("horizon", unfilled.agg(F.min("slot")).scalar())
+        .selectExpr("*", "(slot < horizon) IS TRUE AS is_selected")
+        .select(*_ROW_KEY, F.struct(*SCHEDULE_COLUMNS).alias("place"))
+    )
 
-    With one lane held back, the others still fill every slot and meet every deadline.
-    """
-    held_back = f"{_deadline(block, quota)} - {frame_slots + 1}"
-    return f"if({quota} * {frame_slots} < total, {held_back}, {block} * total div {quota})"
 
+def _slots(windows: DataFrame, frame_turns: int) -> DataFrame:
+    """The `slot` of each block. In order of deadline, each takes its first free turn."""
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    releases = written_copy(_with_room(_releases(windows, tasks), frame_turns))
+    # A frame is few bytes but much work, so its tasks must not be merged for their size.
+    entrants = _entrants(windows, releases, frame_turns).repartition(tasks, "frame")
+    paired = f"""zip_with(waiting, {_first_free_turns("waiting.ready")}, (next, turn) ->
+        struct(next.source AS source, next.block AS block, next.idle AS idle, turn AS turn))"""
+    return (
+        _with_run_up(entrants, frame_turns)
+        .groupBy("frame")
+        .agg(*named(waiting="sort_array(collect_list((deadline, source, block, ready, idle)))"))
+        .selectExpr("frame", f"inline({paired})")
+        .where(f"turn >= frame * {frame_turns} AND turn < (frame + 1) * {frame_turns}")
+        .selectExpr(*_BLOCK_KEY, "turn + idle AS slot")
+    )
 
-def _released_before(slot: str, quota: str, frame_slots: int) -> str:
-    """How many of a lane's blocks have their `_release` before a slot."""
-    begun = f"({slot} * {quota} + total - 1) div total"
-    return f"least({begun}, ({slot} + {frame_slots}) * {quota} div total)"
 
+def _releases(windows: DataFrame, tasks: int) -> DataFrame:
+    """Each `release` with its `count` of blocks, and the `earlier` blocks and `idle` slots."""
+    # By the logarithm, each bucket holds a sliver of any source, however unequal the weights are.
+    bucket = f"int(log1p(release) * {BUCKETS_PER_PARTITION * tasks})"
+    so_far = over(["bucket"], ["release"], ROWS_SO_FAR)
+    in_buckets = written_copy(
+        windows.groupBy("release")
+        .count()
+        .selectExpr("*", f"{bucket} AS bucket")
+        .selectExpr("*", f"sum(count) {so_far} - count AS earlier")
+        .selectExpr("*", f"max(release - earlier) {so_far} AS idle")
+    )
+    before = f"OVER (ORDER BY bucket {EARLIER_ROWS})"
+    starts = (
+        in_buckets.groupBy("bucket")
+        .agg(*named(count="sum(count)", idle="max(idle)"))
+        .selectExpr("*", f"coalesce(sum(count) {before}, 0) AS blocks_before")
+        .selectExpr("bucket", "blocks_before", f"max(idle - blocks_before) {before} AS idle_before")
+    )
+    return in_buckets.join(starts, "bucket").selectExpr(
+        "release",
+        "count",
+        "blocks_before + earlier AS earlier",
+        "greatest(idle - blocks_before, idle_before) AS idle",
+    )
 
-def _released_in_time(blocks: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Leave out what is released only after some lane must have run dry."""
-    return blocks.where(F.col("release") < lanes.agg(F.min("deadline")).scalar())
 
+def _with_room(releases: DataFrame, frame_turns: int) -> DataFrame:
+    """Add the turn at which a release is `ready`, its `frame` and the `backlog` that it meets.
 
-def _places(blocks: DataFrame, lanes: DataFrame, mixing: Mixing) -> DataFrame:
-    """Each row's key with its `SCHEDULE_COLUMNS` as one value, `place`."""
-    spanned = f"sequence(release div {mixing.frame_slots}, (deadline - 1) div {mixing.frame_slots})"
-    windows = blocks.unionByName(_released_in_time(lanes, lanes), allowMissingColumns=True)
-    frames = windows.selectExpr(f"explode({spanned}) AS frame").distinct()
-    turns = written_copy(_turns(frames, lanes, mixing.frame_slots))
-    unfilled = turns.join(F.broadcast(lanes), ["lane", "block"])
+    Its `room` is the least backlog after it, up to the end of the frame.
+    """
+    later = f"min(backlog) {over(['frame'], ['ready DESC'], EARLIER_ROWS)}"
+    at_end = f"max(earlier + count) {over(['frame'])} - (frame + 1) * {frame_turns}"
     return (
-        blocks.join(turns, ["lane", "block"], "left")
-        .selectExpr("*", f"slot * {mixing.block_rows} + rank % {mixing.block_rows} AS position")
-        .withColumn("horizon", unfilled.agg(F.min("slot")).scalar())
-        .selectExpr("*", "(slot < horizon) IS TRUE AS is_selected")
-        .select(*_ROW_KEY, F.struct(*SCHEDULE_COLUMNS).alias("place"))
+        releases.selectExpr("*", "release - idle AS ready")
+        .selectExpr("*", f"ready div {frame_turns} AS frame", "earlier - ready AS backlog")
+        .selectExpr("*", f"least({later}, {at_end}) AS room")
     )
 
 
-def _turns(frames: DataFrame, lanes: DataFrame, frame_slots: int) -> DataFrame:
-    """The `lane` and `block` that get each `slot` of the frames.
+def _entrants(windows: DataFrame, releases: DataFrame, frame_turns: int) -> DataFrame:
+    """Each block in every `frame` that may serve it, which is until its source's next release.
 
-    In order of deadline, each block takes the first free slot from its release. Blocks released
-    before the run-up are all due within it, so it matters only how many slots they take.
+    In a later frame than its first, `room` is the least backlog from its release to that frame.
     """
-    earlier, until = (_released_before(at, "own.quota", frame_slots) for at in ("start", "stop"))
-    numbers = f"transform(array_repeat({earlier}, int({until} - {earlier})), (base, n) -> base + n)"
-    waiting = f"""sort_array(flatten(transform(lanes, own -> transform({numbers},
-        block -> named_struct(
-            'deadline', {_deadline("block", "own.quota")}, 'lane', own.lane, 'block', block,
-            'release', {_release("block", "own.quota", frame_slots)})))))"""
-    slots = _first_free_slots("waiting", f"aggregate(lanes, 0L, (taken, own) -> taken + {earlier})")
-    paired = f"""zip_with(waiting, {slots}, (next, slot) ->
-        named_struct('lane', next.lane, 'block', next.block, 'slot', slot))"""
-    # A frame is one short row but much work, so its tasks must not be merged for their size.
-    tasks = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = lanes.selectExpr("struct(collect_list(struct(lane, quota)) lanes, max(total) total)")
+    ends = releases.selectExpr("release AS next_release", "frame AS last_frame")
+    final_frame = releases.selectExpr(f"(sum(count) - 1) div {frame_turns}").scalar()
+    frames = releases.groupBy("frame").agg(*named(least_backlog="min(least(backlog, room))"))
+    passed = f"if(frame > ready div {frame_turns}, least_backlog, NULL)"
+    room = f"least(room, min({passed}) {over(_BLOCK_KEY, ['frame'], EARLIER_ROWS)})"
     return (
-        frames.repartition(tasks)
-        .withColumn("listed", listed.scalar())
-        .selectExpr(
-            "frame",
-            "listed.*",
-            f"greatest(frame - 1, 0) * {frame_slots} AS start",
-            f"(frame + 1) * {frame_slots} AS stop",
-        )
-        .selectExpr("frame", f"inline(transform(array({waiting}), waiting -> {paired})[0])")
-        .where(f"slot div {frame_slots} = frame")
-        .drop("frame")
+        attach(attach(windows, releases, ["release"]), ends, ["next_release"], "left")
+        .withColumn("last_frame", F.coalesce("last_frame", final_frame))
+        .withColumn("frame", F.explode(F.sequence("frame", "last_frame")))
+        .join(frames, "frame", "left")
+        .selectExpr("frame", *_BLOCK_KEY, "deadline", "ready", "idle", f"{room} AS room")
     )
 
 
-def _first_free_slots(blocks: str, start: str) -> str:
-    """The slots from `start` that an array of blocks take in turn, none before its `release`.
+def _with_run_up(entrants: DataFrame, frame_turns: int) -> DataFrame:
+    """Shorten the past of each frame to the turns that went to its own entrants.
+
+    Of the blocks released up to a given one, all but its `room` have been served. Making the next
+    one `ready` after that many turns of the run-up leaves the same blocks waiting at its end.
+    """
+    start, order = f"frame * {frame_turns}", ["ready", *_BLOCK_KEY]
+    served = f"if(ready < {start}, greatest(row_number() {over(['frame'], order)} - room, 0), 0)"
+    gone = f"coalesce(max(served) {over(['frame'], order, EARLIER_ROWS)}, 0)"
+    ready = f"if(ready < {start}, {start} - max(served) {over(['frame'])} + {gone}, ready)"
+    return entrants.selectExpr("*", f"{served} AS served").withColumn("ready", F.expr(ready))
+
+
+def _first_free_turns(earliest: str) -> str:
+    """For each of an array of `earliest` turns in order, the first one from there that is free.
 
-    `free` lists the free slots up to one beyond all that are taken. Appending copies an array,
-    so the result is gathered in short runs.
+    Changing an array copies it, so the free turns are kept in pages and the result in short runs.
     """
-    slot = "coalesce(array_min(filter(state.free, s -> s >= next.release)), next.release)"
-    top, is_full = "element_at(state.free, -1)", "size(state.run) = 32"
-    extended = f"concat(state.free, sequence({top} + 1, greatest({top}, next.release) + 1))"
+    first, count = f"array_min({earliest})", f"size({earliest})"
+    width = f"int(sqrt({count})) + 1"
+    # No turn is left out while a block waits, so the blocks take one unbroken row of turns.
+    pages = f"""transform(sequence({first}, {first} + {count}, {width}),
+        base -> sequence(base, base + {width} - 1))"""
+    page = "filter(state.free, page -> try_element_at(page, -1) >= ready)[0]"
+    at, is_full = "int((turn - old.first) div old.width)", "size(old.run) = 32"
+    free = f"""concat(slice(old.free, 1, {at}), array(array_remove(old.free[{at}], turn)),
+        slice(old.free, {at} + 2, size(old.free)))"""
     return f"""aggregate(
-        {blocks},
-        named_struct(
-            'free', array({start}), 'runs', array_repeat(array(0L), 0), 'run', array_repeat(0L, 0)),
-        (state, next) -> named_struct(
-            'free', array_remove({extended}, {slot}),
-            'runs', if({is_full}, concat(state.runs, array(state.run)), state.runs),
-            'run', if({is_full}, array({slot}), array_append(state.run, {slot}))),
+        {earliest},
+        named_struct('first', {first}, 'width', {width}, 'free', {pages},
+            'runs', array_repeat(array(0L), 0), 'run', array_repeat(0L, 0)),
+        (state, ready) -> aggregate(
+            array(filter({page}, turn -> turn >= ready)[0]),
+            state,
+            (old, turn) -> named_struct('first', old.first, 'width', old.width, 'free', {free},
+                'runs', if({is_full}, concat(old.runs, array(old.run)), old.runs),
+                'run', if({is_full}, array(turn), array_append(old.run, turn)))),
         state -> concat(flatten(state.runs), state.run))"""
 
 

@@ -128,14 +128,50 @@ def test_frames_scheduled_apart_join_up_as_one_schedule(scattered_spark, seed):
     assert [row["source"] for row in mixed] == list(earliest_deadline_first(shares, sizes))
 
 
-def test_a_shared_lane_keeps_its_weights_and_disturbs_no_other(spark):
+def test_light_sources_keep_their_weights_and_disturb_no_other(spark):
     weights = {"a": 211, "b": 97, "c": 53, "light": 3, "lighter": 1}
     docs = corpus(spark, {"a": 2110, "b": 970, "c": 530, "light": 100, "lighter": 400})
     mixed = mixing.mix_sources(docs, weighted(spark, weights), mixing.Mixing(frame_slots=7))
     turns, shares = [row["source"] for row in records(mixed)], shares_of(weights)
     assert Counter(turns) == {name: 10 * weight for name, weight in weights.items()}
-    shares["light"] += shares.pop("lighter")
-    assert greatest_deviation([name.removesuffix("er") for name in turns], shares) < 1
+    assert greatest_deviation(turns, shares) < 1
+    assert turns == list(earliest_deadline_first(shares, Counter(values(docs, "source"))))
+
+
+def test_thousands_of_unequal_sources_each_keep_their_own_share(spark):
+    sizes = {f"small{n}": 2 for n in range(3800)} | {f"large{n}": 9 for n in range(200)}
+    weights = {name: 2 if size == 9 else 1 for name, size in sizes.items()}
+    schedule = mixing.schedule_sources(corpus(spark, sizes), weighted(spark, weights))
+    rows, shares = records(schedule), shares_of(weights)
+    for row in rows:
+        share = shares[row["source"]]
+        assert row["weight"] == pytest.approx(float(share))
+        assert row["release"] == math.floor(row["block"] / share) <= row["slot"]
+        assert row["deadline"] == math.ceil((row["block"] + 1) / share) > row["slot"]
+    selected = [row for row in rows if row["is_selected"]]
+    assert sorted(row["slot"] for row in selected) == list(range(len(selected)))
+    assert Counter(row["source"] for row in selected) == {
+        name: min(size, 5) for name, size in sizes.items()
+    }
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_blocks_that_wait_through_many_frames_go_by_earliest_deadline(scattered_spark, seed):
+    rng = random.Random(seed)
+    weights = {f"s{n}": rng.choice([1, 2, 3, 7, 19, 83, 307]) for n in range(rng.randint(8, 30))}
+    sizes = {name: 3 * weight + rng.randint(0, 9) for name, weight in weights.items()}
+    docs, short = corpus(scattered_spark, sizes), mixing.Mixing(frame_slots=5)
+    rows = records(mixing.schedule_sources(docs, weighted(scattered_spark, weights), short))
+    turns = {row["slot"]: row["source"] for row in rows if row["is_selected"]}
+    assert turns == dict(enumerate(earliest_deadline_first(shares_of(weights), sizes)))
+    assert len({row["slot"] for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
+def test_empty_slots_between_far_apart_blocks_cost_nothing(spark):
+    docs, weights = corpus(spark, {"a": 5, "b": 3}), weighted(spark, {"a": 10**12 - 1, "b": 1})
+    rare = mixing.schedule_sources(docs, weights).where("source = 'b'")
+    assert values(rare, "release", "slot") == [(0, 6), (10**12, 10**12), (2 * 10**12, 2 * 10**12)]
 
 
 def test_a_vanishing_weight_selects_nothing_and_overflows_nothing(spark):
