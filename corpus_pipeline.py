@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns of `documents`.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--weights WEIGHTS]
 """
 
 import argparse
@@ -20,6 +20,8 @@ from lapworks.workspace import scratch_folder, written_copy
 
 # A folder in which to keep the secret scan's ledger, so that later runs scan only new texts.
 LEDGER_SETTING = "spark.lapworks.secretLedger"
+# A Parquet table of each `source` with its target `weight` in the mixture, on any scale.
+WEIGHTS_SETTING = "spark.lapworks.sourceWeights"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +42,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the sources above the mean size and interleave all. Null is a source of its own."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    """Interleave the sources at the stated weights until one runs dry, and drop all other rows.
+
+    Without stated weights, those above the mean size are thinned. Null is a source of its own.
+    """
+    stated = spark.conf.get(WEIGHTS_SETTING, None)
+    weights = spark.read.parquet(stated) if stated else mixing.tempered_weights(docs)
+    return mixing.mix_sources(docs, weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +77,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences as Parquet")
+    parser.add_argument("--weights", help="Parquet table of each source and its target weight")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    settings = {WEIGHTS_SETTING: arguments.weights} if arguments.weights else {}
+    run(build_session(settings=settings), arguments.tables).write.parquet(arguments.output)

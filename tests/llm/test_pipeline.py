@@ -8,7 +8,7 @@ import corpus_pipeline
 from lapworks.llm.corpus import TABLES, read_table
 from lapworks.workspace import written_copy
 from tests.builders import values, write_file
-from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 CLEAN = [
     {"doc_id": n, "text": prose(300, n), "source": "hot" if n < 120 else f"small{n % 4}"}
@@ -65,6 +65,17 @@ def test_mixing_thins_the_hot_source_alone(after):
     assert 50 < len(dropped) < 70 and max(dropped) < 120
 
 
+@pytest.mark.parametrize("hot_weight, kept", [(9.0, 90), (1.0, 10)])
+def test_mixing_follows_stated_weights(spark, tmp_path, hot_weight, kept):
+    weights = [{"source": "hot", "weight": hot_weight}, {"source": "cold", "weight": 1.0}]
+    write_file(tmp_path / "weights.parquet", {"source": "string", "weight": "double"}, weights)
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.WEIGHTS_SETTING, str(tmp_path / "weights.parquet"))
+    docs = documents(session, [{"source": "hot"}] * 90 + [{"source": "cold"}] * 10)
+    mixed = corpus_pipeline.mix_sources(session, docs, str(tmp_path))
+    assert Counter(values(mixed, "source")) == {"hot": kept, "cold": 10}
+
+
 def test_every_mixed_document_is_packed(after):
     pieces = after["packing"].selectExpr("inline(pieces)").where("start = 0")
     assert values(pieces, "doc_id") == values(after["mixing"], "doc_id")
