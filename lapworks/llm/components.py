@@ -45,11 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of its length. A node with very many links meets only a partial aggregate and
     joins that adaptive execution can split.
     """
-    # Storing the links first keeps a task from needing two Python workers at once.
-    links = written_copy(links.toDF("node", "parent").selectExpr("*", "true AS moved"))
-    links = _merged_in_tasks(links, links.count())
+    links = _merged_in_tasks(links.toDF("node", "parent").selectExpr("*", "true AS moved"))
     while has_rows(links.where("moved")):
-        links = _merged_in_tasks(_closer_to_roots(links), links.count())
+        links = _merged_in_tasks(_closer_to_roots(links))
     return links.selectExpr("node", "parent AS root").distinct()
 
 
@@ -64,9 +62,11 @@ def _closer_to_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _merged_in_tasks(links: DataFrame, count: int) -> DataFrame:
-    """The more of the `count` links a task has at hand, the more of them it can merge."""
-    shares = links.coalesce(1 + count // LINKS_IN_MEMORY)
+def _merged_in_tasks(links: DataFrame) -> DataFrame:
+    """Spread the distinct links evenly over tasks, each of which merges those that it holds."""
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = links.groupBy("node", "parent").agg(*named(moved="bool_or(moved)"))
+    shares = distinct.repartition(tasks)
     return written_copy(shares.mapInArrow(_merge, "node bigint, parent bigint, moved boolean"))
 
 

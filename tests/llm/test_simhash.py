@@ -78,6 +78,20 @@ def test_components_follow_long_chains_and_large_stars(scattered_spark, monkeypa
     )
 
 
+def test_even_few_links_are_merged_in_several_tasks(spark, monkeypatch):
+    closer, tasks = components._closer_to_roots, []
+
+    def watched(links):
+        tasks.append(len(links.inputFiles()))
+        return closer(links)
+
+    monkeypatch.setattr(components, "_closer_to_roots", watched)
+    chain = spark.range(0, 60, numPartitions=1).selectExpr("id", "id + 1")
+    found = values(components.connected_components(chain), "node", "root")
+    assert found == [(node, 0) for node in range(1, 61)]
+    assert min(tasks) > 1 and 1 < len(tasks) < 10
+
+
 def test_odd_texts_get_the_plain_fingerprint_and_blank_ones_are_one_group(spark):
     groups = simhash.near_duplicate_groups(documents(spark, ODD_TEXTS))
     found = values(groups, "doc_id", "simhash", "component_id")
