@@ -9,6 +9,7 @@ neighbours only, so equal substrings get equal names in their interior wherever
 A fingerprint is the name of the whole text, then a one-permutation MinHash of its phrase names.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import cycle
 from typing import NamedTuple
@@ -26,16 +27,21 @@ send_with_tasks(__name__)
 SKETCH_BINS = 128
 # Unrelated texts of one language share many phrases shorter than this, in code points.
 MIN_PHRASE_LENGTH = 8
-# A longer text is parsed in sections of this many code points, which bounds a task's memory. Only
-# the few phrases that would span a cut are lost by it.
+# A longer text is parsed in sections of this many code points, which bounds a task's memory. The
+# phrases are the same as if it were parsed at once.
 SECTION_LENGTH = 1 << 20
 
 # Four tosses bring 64-bit names down to six colours, whose peaks are at most ten symbols apart.
 _TOSSES = 4
+# Whether a block begins at a symbol depends on this many symbols before it, and one after it.
+_CONTEXT = _TOSSES + 1
 _FINGERPRINT = np.dtype([("root", ">u8"), ("bins", ">u2", SKETCH_BINS)])
 # Texts are parsed side by side in runs that fit the processor's cache.
 _SLICE_BYTES = 1 << 16
 
+# A level's names, their starts followed by the last one's end, and which of them are new phrases.
+_Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def fingerprint(text: Column, min_length: int = MIN_PHRASE_LENGTH) -> Column:
     """The binary fingerprint of a whole text. Equal texts get equal ones, and null is empty."""
@@ -100,6 +106,45 @@ class _Phrases(NamedTuple):
     is_whole: np.ndarray
 
 
+class _Unfinished:
+    """The last symbols of a level, whose phrase may go on in the next section."""
+
+    def __init__(self) -> None:
+        self.names, self.starts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        # Leading symbols that are only context, and the symbols of a run beyond the one held.
+        self.context = self.repeats = 0
+
+    def runs(self, names: np.ndarray, starts: np.ndarray, is_last: bool) -> _Symbols:
+        """The runs that further symbols finish."""
+        names, starts, opens_text = self._followed_by(names, starts)
+        cuts, run_names = _runs(names, opens_text, self.repeats)
+        sizes = np.diff(cuts)
+        sizes[0] += self.repeats
+        if is_last:
+            return run_names, starts[cuts], sizes > 1
+        self.names, self.starts = names[cuts[-2:-1]], starts[cuts[-2:-1]]
+        self.repeats = int(sizes[-1]) - 1
+        return run_names[:-1], starts[cuts[:-1]], sizes[:-1] > 1
+
+    def blocks(self, names: np.ndarray, starts: np.ndarray, is_last: bool) -> _Symbols:
+        """The blocks that further symbols finish."""
+        names, starts, opens_text = self._followed_by(names, starts)
+        cuts, block_names = _blocks(names, opens_text)
+        cuts, block_names = cuts[cuts >= self.context], block_names[cuts[:-1] >= self.context]
+        if not is_last:
+            cuts, block_names = cuts[:-1], block_names[:-1]
+            self.context = min(cuts[-1], _CONTEXT)
+            held = np.arange(cuts[-1] - self.context, len(names))
+            self.names, self.starts = names[held], starts[held]
+        return block_names, starts[cuts], np.diff(cuts) > 1
+
+    def _followed_by(self, names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        names, starts = np.concatenate([self.names, names]), np.concatenate([self.starts, starts])
+        opens_text = np.zeros(len(starts), bool)
+        opens_text[[0, -1]] = True
+        return names, starts, opens_text
+
+
 def _sketches(texts: pa.Array, min_length: int) -> np.ndarray:
     """A row of bytes per text. An empty bin is 0; the others hold 16 bits of their least name."""
     rows = np.zeros(len(texts), _FINGERPRINT)
@@ -107,7 +152,7 @@ def _sketches(texts: pa.Array, min_length: int) -> np.ndarray:
     least = np.full(len(texts) * SKETCH_BINS, unused, np.uint64)
     for _, text, _, _, name, is_whole in _phrases(texts, min_length):
         np.minimum.at(least, text * SKETCH_BINS + (name % SKETCH_BINS).view(np.int64), name)
-        rows["root"][text[is_whole]] = _appended(rows["root"][text[is_whole]], name[is_whole])
+        rows["root"][text[is_whole]] = _mixed(name[is_whole])
     rows["bins"] = np.where(least == unused, 0, least % 0xFFFF + 1).reshape(-1, SKETCH_BINS)
     return rows.view(np.uint8).reshape(len(texts), -1)
 
@@ -118,17 +163,35 @@ def _bins(fingerprints: pa.Array) -> np.ndarray:
 
 
 def _phrases(texts: pa.Array, min_length: int) -> Iterator[_Phrases]:
-    """Level by level, the new phrases that are long enough or are a whole section."""
+    """Level by level, the new phrases that are long enough or are a whole text."""
     strings = texts.fill_null("").tolist()
-    for offset in range(0, max(map(len, strings)), SECTION_LENGTH):
-        sections = [text[offset : offset + SECTION_LENGTH] for text in strings]
-        for found in _parse(sections, min_length):
-            yield found._replace(start=offset + found.start)
+    yield from _parse([text if len(text) <= SECTION_LENGTH else "" for text in strings], min_length)
+    for number, text in enumerate(strings):
+        if len(text) > SECTION_LENGTH:
+            yield from _parse_in_sections(text, number, min_length)
+
+
+def _parse_in_sections(text: str, number: int, min_length: int) -> Iterator[_Phrases]:
+    """Each level hands up the phrases that a section finishes, and keeps the rest for the next."""
+    unfinished = defaultdict(_Unfinished)
+    for offset in range(0, len(text), SECTION_LENGTH):
+        names = _letters(text[offset : offset + SECTION_LENGTH])
+        starts, is_new = offset + np.arange(len(names) + 1), True
+        is_last = starts[-1] == len(text)
+        for level, group in enumerate(cycle([_Unfinished.runs, _Unfinished.blocks])):
+            lengths = np.diff(starts)
+            is_whole = lengths == len(text)
+            kept = np.flatnonzero(is_new & ((lengths >= min_length) | is_whole))
+            owner = np.full(len(kept), number)
+            yield _Phrases(level, owner, starts[kept], lengths[kept], names[kept], is_whole[kept])
+            if not len(names) or is_whole.any():
+                break
+            names, starts, is_new = group(unfinished[level], names, starts, is_last)
 
 
 def _parse(strings: list[str], min_length: int) -> Iterator[_Phrases]:
     bounds = np.cumsum([0, *map(len, strings)])
-    names = _mixed(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4") + np.uint64(1))
+    names = _letters("".join(strings))
     # Both arrays end in a mark that stands behind the last text.
     starts = np.arange(len(names) + 1)
     opens_text = np.zeros(len(starts), bool)
@@ -147,12 +210,22 @@ def _parse(strings: list[str], min_length: int) -> Iterator[_Phrases]:
         starts, opens_text, is_new = starts[cuts], opens_text[cuts], np.diff(cuts) > 1
 
 
-def _runs(names: np.ndarray, opens_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut between unequal symbols, and name each run by its symbol and its length."""
+def _letters(text: str) -> np.ndarray:
+    return _mixed(np.frombuffer(text.encode("utf-32-le"), "<u4") + np.uint64(1))
+
+
+def _runs(
+    names: np.ndarray, opens_text: np.ndarray, repeats: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut between unequal symbols, and name each run by its symbol and its length.
+
+    The first run is longer by the `repeats` that earlier sections held.
+    """
     opens_run = opens_text.copy()
     opens_run[1:-1] |= names[1:] != names[:-1]
     cuts = np.flatnonzero(opens_run)
     names, sizes = names[cuts[:-1]], np.diff(cuts).view(np.uint64)
+    sizes[0] += repeats
     repeated = np.flatnonzero(sizes > 1)
     names[repeated] = _mixed(~names[repeated] + sizes[repeated])
     return cuts, names
