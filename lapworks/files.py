@@ -42,6 +42,13 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None in a store that only Hadoop can open."""
+    file_system, location = resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that records a fact."""
     file_system, location = resolve(spark, path)

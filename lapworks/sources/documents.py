@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapworks import files
 from lapworks.operators.ordering import with_row_number
 from lapworks.schemas import Schema, ddl
+from lapworks.sources import mounted
 from lapworks.sources.inputs import no_rows
 
 # RFC 4180 quoting. Values keep their padding, line breaks and microseconds.
@@ -23,6 +24,8 @@ _CSV_OPTIONS = {
 # A file whose values may hold line breaks cannot be split for reading, so files are kept short.
 _CSV_ROWS_PER_FILE = 1_000_000
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_TASKS_PER_CORE = 2
 
 
 def json_object(fields: Iterable[str]) -> str:
@@ -34,16 +37,20 @@ def write_documents(lines: DataFrame, path: str, key: Sequence[str]) -> None:
     """Write one text file per key from rows of `line_order` and `value`, replacing that key's.
 
     The lines are sorted with spilling and streamed to the file, so no document is ever held in
-    memory. The task count is fixed because the cost lies in the number of files, not in bytes.
+    memory. Tasks write straight into a mounted folder; any other store takes Spark's writer.
     """
     spark = lines.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The task count is fixed because the cost lies in the number of files, not in bytes.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    ordered = lines.repartition(tasks, *key).sortWithinPartitions(*key, "line_order")
+    if root := files.mounted_path(spark, path):
+        mounted.write_files(ordered.select(_folder(key).alias("folder"), "value"), root)
+        return
     # With nothing to replace, Spark can commit whole trees instead of one folder at a time.
     mode = "overwrite" if files.exists(spark, path) else "errorifexists"
     (
-        lines.repartition(tasks, *key)
-        .sortWithinPartitions(*key, "line_order")
-        .selectExpr(*key, "value")
+        ordered.selectExpr(*key, "value")
         .write.partitionBy(*key)
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .mode(mode)
@@ -51,23 +58,52 @@ def write_documents(lines: DataFrame, path: str, key: Sequence[str]) -> None:
     )
 
 
-def read_documents(spark: SparkSession, path: str, key: Schema) -> DataFrame:
-    """The lines of the documents under a path, as `value` beside the key and the `file_path`."""
+def read_documents(
+    spark: SparkSession, path: str, key: Schema, numbered: bool = False
+) -> DataFrame:
+    """The lines of the documents under a path, as `value` beside the key and the `file_path`.
+
+    If they are `numbered`, each also has its `line_number` in the document, from 1.
+    """
+    if root := files.mounted_path(spark, path):
+        lines = mounted.read_files(mounted.list_files(spark, root), root)
+        return _with_key_and_path(lines if numbered else lines.drop("line_number"), path, key)
     lines = spark.read.schema(ddl({"value": "string", **key})).text(path)
-    return lines.withColumn("file_path", _file_path(path, key))
+    lines = lines.withColumn("file_path", _file_path(path, key))
+    return with_line_number(lines, list(key)) if numbered else lines
 
 
 def list_documents(spark: SparkSession, path: str, key: Schema) -> DataFrame:
     """The key and `file_path` of every document under a path. No file is opened."""
     if not files.exists(spark, path):
         return no_rows(spark, {**key, "file_path": "string"})
+    if root := files.mounted_path(spark, path):
+        return _with_key_and_path(mounted.list_files(spark, root), path, key)
     listed = spark.read.schema(f"{_FILE_COLUMNS}, {ddl(key)}").load(path, "binaryFile")
     return listed.select(*key, _file_path(path, key).alias("file_path"))
 
 
+def _folder(key: Iterable[str]) -> Column:
+    """The folder of a row's key, in the form that Spark reads as partition values."""
+    names = []
+    for name in key:
+        escaped = f"replace(url_encode(nullif(string({name}), '')), '+', '%20')"
+        names.append(F.expr(f"concat('{name}=', coalesce({escaped}, '{_NULL_FOLDER}'))"))
+    return F.concat_ws("/", *names)
+
+
 def _file_path(path: str, key: Schema) -> Column:
-    folders = (F.expr(f"concat('{name}=', {name})") for name in key)
-    return F.concat_ws("/", F.lit(path), *folders, "_metadata.file_name")
+    return F.concat_ws("/", F.lit(path), _folder(key), "_metadata.file_name")
+
+
+def _with_key_and_path(rows: DataFrame, path: str, key: Schema) -> DataFrame:
+    """Turn the name of a `file` under the path into its key and its `file_path`."""
+    columns = {}
+    for name, kind in key.items():
+        escaped = f"nullif(regexp_extract(file, '(?:^|/){name}=([^/]*)/', 1), '{_NULL_FOLDER}')"
+        columns[name] = F.expr(f"CAST(url_decode(replace({escaped}, '+', '%2B')) AS {kind})")
+    columns["file_path"] = F.concat_ws("/", F.lit(path), "file")
+    return rows.withColumns(columns).drop("file")
 
 
 def write_json_arrays(rows: DataFrame, documents: DataFrame, path: str) -> None:
@@ -91,11 +127,11 @@ def write_json_arrays(rows: DataFrame, documents: DataFrame, path: str) -> None:
 
 def read_json_arrays(spark: SparkSession, path: str, key: Schema, element: Schema) -> DataFrame:
     """Parse what `write_json_arrays` wrote: one row per element, with `array_index` from 0."""
-    lines = read_documents(spark, path, key).where("value NOT IN ('[', ']')")
     return (
-        with_line_number(lines, list(key))
+        read_documents(spark, path, key, numbered=True)
+        .where("value NOT IN ('[', ']')")
         .selectExpr("line_number", f"from_json(substr(value, 2), '{ddl(element)}') AS element")
-        .selectExpr("line_number - 1 AS array_index", "element.*")
+        .selectExpr("line_number - 2 AS array_index", "element.*")
     )
 
 
