@@ -7,6 +7,7 @@ import pytest
 
 from lapworks.sources import documents, mounted
 from tests.builders import frame, values
+from tests.plans import shuffles
 
 KEY = {"series_id": "bigint", "name": "string"}
 
@@ -86,3 +87,18 @@ def test_a_failed_write_leaves_the_earlier_file_whole(tmp_path):
     with pytest.raises(OSError, match="disk full"):
         mounted._replace_file(str(tmp_path), failing_lines())
     assert [file.read_text() for file in tmp_path.iterdir()] == ["whole\n"]
+
+
+def test_long_arrays_are_read_back_whole_and_in_order_without_a_shuffle_of_lines(spark, folder):
+    rows = spark.range(60_000).selectExpr("id % 2 AS series_id", "id div 2 + 1 AS row_order", "id")
+    documents.write_json_arrays(rows, spark.range(3).toDF("series_id"), folder)
+    parsed = documents.read_json_arrays(spark, folder, {"series_id": "bigint"}, {"id": "bigint"})
+    assert values(parsed, "id", "array_index") == [(n, n // 2) for n in range(60_000)]
+    assert shuffles(parsed) == []
+
+
+def test_array_elements_count_from_zero_in_any_store(spark, any_path):
+    rows = spark.range(3).selectExpr("1L AS series_id", "3 - id AS row_order", "id")
+    documents.write_json_arrays(rows, spark.range(2).toDF("series_id"), any_path)
+    parsed = documents.read_json_arrays(spark, any_path, {"series_id": "bigint"}, {"id": "bigint"})
+    assert values(parsed, "array_index", "id") == [(0, 2), (1, 1), (2, 0)]
