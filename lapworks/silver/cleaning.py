@@ -115,8 +115,10 @@ def classic_quarantine(bronze: DataFrame, sprints_last: bool = False) -> DataFra
     # Only the few laps that have an unusable version are searched for their first delivery.
     row, lap = [*ROUND, "session_type", "lap_seq"], f"struct({', '.join(_CLASSIC_KEY)}) AS lap"
     unusable = written_copy(unusable_laps(bronze).selectExpr(*schemas.QUARANTINE))
-    rivals = narrowed_to(bronze.selectExpr("*", lap), unusable.selectExpr(lap), ["lap"])
-    firsts = first_deliveries(rivals, sprints_last).selectExpr(*row, "lap")
+    # A number is cheaper to look up than the key. The last join drops laps that match by chance.
+    hashed = f"xxhash64({', '.join(_CLASSIC_KEY)}) AS lap_hash"
+    rivals = narrowed_to(bronze.selectExpr("*", hashed), unusable.selectExpr(hashed), ["lap_hash"])
+    firsts = first_deliveries(rivals, sprints_last).selectExpr(*row, lap)
     return attach(unusable.selectExpr("*", lap), firsts, [*row, "lap"], "left_semi").drop("lap")
 
 

@@ -12,6 +12,7 @@ from lapworks.sources.documents import read_csv
 from tests.builders import NOON, SECOND, frame, lap, store_bronze, values, write_file
 from tests.faults import Stopped, stop_before_writing
 from tests.golden import golden_laps
+from tests.plans import shuffles
 
 
 def test_classic_rules_lose_a_sprint_lap_that_corrected_rules_keep(spark):
@@ -33,6 +34,15 @@ def test_classic_rules_compare_raw_values_and_let_a_bad_row_displace_a_good_one(
     assert values(cleaning.session_laps(bronze), "lap_seq") == [1, 4]
 
 
+def test_the_quarantine_finds_equal_laps_without_carrying_their_key_twice(spark):
+    rows = [lap(lap_number=0.0), lap(lap_number=-0.0, stint=None)]
+    rows += [lap(driver=None), lap(driver=None, stint=None), lap(lap_number=2, stint=None)]
+    quarantine = cleaning.classic_quarantine(frame(spark, schemas.BRONZE_LAPS, rows))
+    assert values(quarantine, "lap_seq") == [5]
+    searched = [columns for columns in shuffles(quarantine) if "offending_columns" not in columns]
+    assert ["lap" in columns for columns in searched if "driver" in columns] == [False]
+
+
 def test_a_sprint_ingested_first_still_comes_after_its_race(lake):
     store_bronze(lake, [lap(session_type="S", lap_seq=1), lap(lap_seq=2)])
     assert values(jobs.build_silver(lake), "session_type") == ["R"]
