@@ -1,6 +1,6 @@
 """ISO 8601 times. Nothing here depends on the time zone of the session or the machine."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SECONDS = ":[0-9]{2}(?:[.][0-9]+)?"
@@ -35,3 +35,14 @@ def iso_text(moment: datetime, zone: str = "+00:00") -> str:
 def instant_literal(moment: datetime) -> str:
     """A moment as a SQL constant."""
     return f"TIMESTAMP_LTZ '{iso_text(moment)}'"
+
+
+def at_or_after(text: str, moment: datetime) -> str:
+    """Whether ISO 8601 text is at or after a moment; false if it is unreadable.
+
+    No offset reaches a whole day, so text dated before the moment's eve is not parsed at all.
+    """
+    eve = iso_text(moment - timedelta(days=1))[:10]
+    return f"""CASE
+        WHEN {text} >= '0' AND {text} < '{eve}' THEN false
+        ELSE coalesce({iso_instant(text)} >= {instant_literal(moment)}, false) END"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from lapworks import schemas
 from lapworks.functions.clauses import named
-from lapworks.functions.times import instant_literal, iso_instant
+from lapworks.functions.times import at_or_after
 from lapworks.gold.jobs import store_reports, store_standings
 from lapworks.keys import CHAMPIONSHIP
+from lapworks.operators.joins import MAX_BROADCAST_KEYS
 from lapworks.silver.jobs import load_bronze, store_silver
 from lapworks.sources.inputs import Seasons
 from lapworks.sources.lake import Lake
@@ -30,8 +31,7 @@ def refresh_changed(
     """
     bronze = load_bronze(lake, seasons)
     if ingested_before is not None:
-        is_later = f"{iso_instant('ingested_at_utc')} >= {instant_literal(ingested_before)}"
-        bronze = bronze.where(f"({is_later}) IS NOT TRUE")
+        bronze = bronze.where(f"NOT {at_or_after('ingested_at_utc', ingested_before)}")
 
     lineage = "xxhash64(round_number, session_type, lap_seq, ingested_at_utc)"
     fingerprints = bronze.groupBy(*CHAMPIONSHIP).agg(
@@ -39,8 +39,10 @@ def refresh_changed(
     )
     processed = lake.progress.read(seasons)
     changed = written_copy(fingerprints.join(processed, list(schemas.PROGRESS), "left_anti"))
-    if not changed.isEmpty():
-        touched = bronze.join(changed, CHAMPIONSHIP, "left_semi")
+    if count := changed.count():
+        # Without a broadcast, every pass over these laps would first shuffle all of bronze.
+        keys = changed.hint("broadcast") if count <= MAX_BROADCAST_KEYS else changed
+        touched = bronze.join(keys, CHAMPIONSHIP, "left_semi")
         silver = store_silver(lake, touched, sprints_last, changed)
         store_standings(lake, store_reports(lake, silver, changed), changed)
         lake.progress.upsert(changed)

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -17,10 +18,12 @@ from lapworks.plans.queries import (
     season_refresh,
 )
 from lapworks.plans.refresh import STAGES, Refresh
+from lapworks.sources.lake import Lake
 from tests.builders import event, lap, store_bronze, values, write_inputs
 from tests.compare import assert_same_rows, connect, fetch
 from tests.faults import Stopped, stop_before_writing
 from tests.golden import golden_laps
+from tests.plans import shuffles
 
 BRONZE_AFTER_INGEST = """-- uses: ingested_laps, white_space
 SELECT * REPLACE (row_number() OVER (
@@ -175,3 +178,16 @@ def test_only_changed_championships_are_rebuilt_and_none_is_missed(lake):
     assert values(lake.driver_standings.read(), "series_id", "points") == [(1, 25), (2, 18)]
     assert values(lake.silver.rows_of(lake.silver.loads()[-1]), "series_id") == [2]
     assert refresh_changed(lake).isEmpty()
+
+
+def test_laps_from_before_a_moment_are_picked_without_a_shuffle(cramped_spark, tmp_path):
+    earlier = ["2020-01-01", "2026-08-30T23:59-18:00", "2026-09-01T01:00+02:00", "2026-13-01", ""]
+    later = ["2026-08-31T06:00-18:00", "2026-09-01", " 2026-09-02", "\u20032027-01-01"]
+    laps = [lap(ingested_at_utc=text) for text in earlier + later]
+    lake = Lake.scratch(cramped_spark, write_inputs(tmp_path, bronze_laps=laps))
+    stop = patch("lapworks.plans.incremental.store_silver", side_effect=Stopped)
+    with stop as store_silver, pytest.raises(Stopped):
+        refresh_changed(lake, ingested_before=RUN_TIME)
+    touched = store_silver.call_args.args[1]
+    assert values(touched, "ingested_at_utc") == sorted(earlier)
+    assert shuffles(touched) == []
