@@ -66,7 +66,7 @@ def read_documents(
     If they are `numbered`, each also has its `line_number` in the document, from 1.
     """
     if root := files.mounted_path(spark, path):
-        lines = mounted.read_files(mounted.list_files(spark, root), root)
+        lines = mounted.read_files(spark, root)
         return _with_key_and_path(lines if numbered else lines.drop("line_number"), path, key)
     lines = spark.read.schema(ddl({"value": "string", **key})).text(path)
     lines = lines.withColumn("file_path", _file_path(path, key))

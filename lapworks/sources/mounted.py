@@ -7,11 +7,14 @@ find and read the files themselves. Folders and files are named relative to a `r
 
 import os
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from lapworks.session import send_with_tasks
@@ -19,9 +22,13 @@ from lapworks.session import send_with_tasks
 send_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
+Piece = tuple[str, str | None, int, int, int]
 
 _FILE_PREFIX = "part-"
+_FIRST_NAME = f"{_FILE_PREFIX}00000.txt"
 _BATCH_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
+_PIECE_COLUMNS = "file string, version string, start bigint, length bigint, first_line bigint"
 
 
 def write_files(lines: DataFrame, root: str) -> None:
@@ -31,8 +38,8 @@ def write_files(lines: DataFrame, root: str) -> None:
     """
 
     def write(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for folder, own in groupby(rows, itemgetter(0)):
+        passages = (passage for batch in batches for passage in _passages(batch))
+        for folder, own in groupby(passages, itemgetter(0)):
             _replace_file(f"{root}/{folder}", map(itemgetter(1), own))
         yield from ()
 
@@ -43,58 +50,113 @@ def write_files(lines: DataFrame, root: str) -> None:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every `file` in the folders under the root, as they are when the rows are computed."""
-
-    def folders_in(top: str) -> Iterator[str]:
-        with os.scandir(top) as entries:
-            yield from (entry.name for entry in entries if _is_visible_folder(entry))
-
-    tasks = spark.sparkContext.defaultParallelism
-    folders = spark.sparkContext.parallelize([root], 1).flatMap(folders_in).repartition(tasks)
-    found = folders.flatMap(lambda folder: ((file,) for file in _files_under(root, folder)))
+    found = _files(spark, root).map(lambda file: (file,))
     return spark.createDataFrame(found, "file string", verifySchema=False)
 
 
-def read_files(listed: DataFrame, root: str) -> DataFrame:
-    """The lines of each listed `file` as `value`, with their `line_number` from 1."""
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of each `file` under the root as `value`, with their `line_number` from 1.
 
-    def read(batches: Batches) -> Batches:
-        held, size = [], 0
-        for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            with open(f"{root}/{file}", encoding="utf-8") as stream:
-                for number, line in enumerate(stream, 1):
-                    held.append((file, number, line.removesuffix("\n")))
-                    size += len(file) + len(line)
-                    if size >= _BATCH_BYTES:
-                        yield _as_batch(held)
-                        held, size = [], 0
-        if held:
-            yield _as_batch(held)
+    Files are dealt to the tasks in pieces, so that no long file or full folder falls to one task.
+    The read fails if a long file is replaced meanwhile, since its pieces would not fit together.
+    """
 
+    def read(batches: Batches) -> Batches:
+        names, numbers, values, size = [], [], [], 0
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for file, version, start, length, first_line in rows:
+            text = _read_piece(f"{root}/{file}", version, start, length)
+            lines = text.splitlines()
+            names += [file] * len(lines)
+            numbers += range(first_line, first_line + len(lines))
+            values += lines
+            size += len(text) + len(file) * len(lines)
+            if size >= _BATCH_BYTES:
+                yield _as_batch(names, numbers, values)
+                names, numbers, values, size = [], [], [], 0
+        if values:
+            yield _as_batch(names, numbers, values)
+
+    # Unlike `repartition`, a key sends each piece to the same task again if an executor is lost.
+    def keyed_pieces(file: str) -> Iterator[tuple[int, Piece]]:
+        return enumerate(_pieces(root, file), zlib.crc32(os.fsencode(file)))
+
+    pieces = _files(spark, root).flatMap(keyed_pieces)
+    dealt = pieces.partitionBy(spark.sparkContext.defaultParallelism).values()
+    listed = spark.createDataFrame(dealt, _PIECE_COLUMNS, verifySchema=False)
     return listed.mapInArrow(read, "file string, line_number bigint, value string")
 
 
-def _as_batch(lines: list[tuple[str, int, str]]) -> pa.RecordBatch:
-    columns = [pa.array(column) for column in zip(*lines, strict=True)]
+def _pieces(root: str, file: str) -> Iterator[Piece]:
+    """Cut a file at line ends. A short one is one piece, of any version and length."""
+    if os.path.getsize(path := f"{root}/{file}") <= _PIECE_BYTES:
+        yield file, None, 0, -1, 1
+        return
+    with open(path, "rb") as stream:
+        version, start, first_line = _version(stream.fileno()), 0, 1
+        while text := stream.read(_PIECE_BYTES) + stream.readline():
+            yield file, version, start, len(text), first_line
+            start += len(text)
+            first_line += len(text.splitlines())
+
+
+def _read_piece(path: str, version: str | None, start: int, length: int) -> bytes:
+    with open(path, "rb") as stream:
+        if version and version != _version(stream.fileno()):
+            raise OSError(f"{path} was replaced while it was being read")
+        stream.seek(start)
+        return stream.read(length)
+
+
+def _version(descriptor: int) -> str:
+    status = os.fstat(descriptor)
+    return f"{status.st_size}-{status.st_mtime_ns}"
+
+
+def _as_batch(names: list[str], numbers: list[int], values: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(names), pa.array(numbers), pa.array(values, pa.string())]
     return pa.record_batch(columns, names=["file", "line_number", "value"])
 
 
+def _passages(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each folder of a batch with its lines joined, so that Python handles no single line."""
+    folders = pc.run_end_encode(batch["folder"])
+    lines = pa.ListArray.from_arrays([0, *folders.run_ends.to_pylist()], batch["line"])
+    joined = pc.binary_join(lines, pa.scalar(b"", batch["line"].type))
+    return zip(folders.values.to_pylist(), joined.to_pylist(), strict=True)
+
+
 def _replace_file(folder: str, lines: Iterable[bytes]) -> None:
     """Fill a hidden draft and rename it, so that no reader or repeated task sees half a file."""
-    os.makedirs(folder, exist_ok=True)
-    earlier = (name for name in os.listdir(folder) if name.startswith(_FILE_PREFIX))
-    name = min(earlier, default=f"{_FILE_PREFIX}00000.txt")
+    try:
+        os.makedirs(folder)
+        present = []
+    except FileExistsError:
+        present = os.listdir(folder)
+    name = min((name for name in present if name.startswith(_FILE_PREFIX)), default=_FIRST_NAME)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     try:
         with open(draft, "xb") as stream:
             stream.writelines(lines)
         os.replace(draft, f"{folder}/{name}")
-    finally:
+    except BaseException:
         if os.path.exists(draft):
             os.remove(draft)
+        raise
     # Hadoop would check the new text against the checksum of a file that it once wrote here.
     # It ignores an empty one.
-    if os.path.exists(checksum := f"{folder}/.{name}.crc"):
-        os.truncate(checksum, 0)
+    if (checksum := f".{name}.crc") in present:
+        os.truncate(f"{folder}/{checksum}", 0)
+
+
+def _files(spark: SparkSession, root: str) -> RDD:
+    def folders_in(top: str) -> Iterator[str]:
+        with os.scandir(top) as entries:
+            yield from (entry.name for entry in entries if _is_visible_folder(entry))
+
+    tasks = spark.sparkContext.defaultParallelism
+    folders = spark.sparkContext.parallelize([root], 1).flatMap(folders_in).repartition(tasks)
+    return folders.flatMap(lambda folder: _files_under(root, folder))
 
 
 def _files_under(root: str, folder: str) -> Iterator[str]:

@@ -1,9 +1,12 @@
 """Writing, finding and reading one file per key, in a mounted folder and in another store."""
 
 import re
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PythonException
 
 from lapworks.sources import documents, mounted
 from tests.builders import frame, values
@@ -102,3 +105,31 @@ def test_array_elements_count_from_zero_in_any_store(spark, any_path):
     documents.write_json_arrays(rows, spark.range(2).toDF("series_id"), any_path)
     parsed = documents.read_json_arrays(spark, any_path, {"series_id": "bigint"}, {"id": "bigint"})
     assert values(parsed, "array_index", "id") == [(0, 2), (1, 1), (2, 0)]
+
+
+def test_one_long_array_is_parsed_by_all_tasks_and_keeps_its_order(spark, folder, monkeypatch):
+    monkeypatch.setattr(mounted, "_PIECE_BYTES", 256, raising=False)
+    rows = spark.range(30_000).selectExpr("0L AS series_id", "id + 1 AS row_order", "id", "'é' t")
+    documents.write_json_arrays(rows, spark.range(1).toDF("series_id"), folder)
+    element = {"id": "bigint", "t": "string"}
+    parsed = documents.read_json_arrays(spark, folder, {"series_id": "bigint"}, element)
+    found = values(parsed, "array_index", "id", "t", "spark_partition_id()")
+    assert [row[:3] for row in found] == [(n, n, "é") for n in range(30_000)]
+    shares = Counter(row[3] for row in found)
+    assert max(shares.values()) < 1.5 * len(found) / spark.sparkContext.defaultParallelism
+
+
+def test_pieces_of_two_versions_of_a_document_are_never_mixed(spark, folder, monkeypatch):
+    monkeypatch.setattr(mounted, "_PIECE_BYTES", 4)
+    write(spark, folder, {(1, "a"): ["a line longer than a piece", "", "end"]})
+    lines = documents.read_documents(spark, folder, KEY, numbered=True)
+    assert values(lines, "line_number", "length(value)") == [(1, 26), (2, 0), (3, 3)]
+    write(spark, folder, {(1, "a"): ["other", "text"]})
+    with pytest.raises(PythonException, match="was replaced while it was being read"):
+        values(lines, "value")
+
+
+def test_a_new_document_is_written_without_a_search_for_earlier_files(tmp_path):
+    with patch("os.listdir", side_effect=AssertionError("listed a new folder")):
+        mounted._replace_file(f"{tmp_path}/a/b", [b"text\n"])
+    assert [file.read_text() for file in (tmp_path / "a/b").iterdir()] == ["text\n"]
