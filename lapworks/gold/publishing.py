@@ -82,14 +82,25 @@ def publish_leaders(
     )
 
 
-def publish_reports(lake: Lake, reports: DataFrame, championships: DataFrame | None = None) -> None:
+def reported_sessions(reports: DataFrame) -> DataFrame:
+    """The sessions that have a report, each once."""
+    return reports.where("row_order = 1").selectExpr(*SESSION)
+
+
+def publish_reports(
+    lake: Lake,
+    reports: DataFrame,
+    championships: DataFrame | None = None,
+    reported: DataFrame | None = None,
+) -> None:
     """Write each session's stored report as one JSON array, with times in milliseconds.
 
     If one of the `championships`, by default those reported, has since lost a session, that
-    session's document becomes an empty array instead of going stale.
+    session's document becomes an empty array instead of going stale. A caller that has listed the
+    `reported` sessions already can save a scan by passing them.
     """
     path = lake.path("site/reports")
-    due = reports.where("row_order = 1").selectExpr(*SESSION)
+    due = reported_sessions(reports) if reported is None else reported
     if files.exists(lake.spark, path):
         published = documents.list_documents(lake.spark, path, schemas.SESSION_KEY)
         processed = due if championships is None else championships

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from lapworks import files, schemas
 from lapworks.functions.clauses import named
 from lapworks.functions.paths import championship_path, session_path
-from lapworks.keys import CHAMPIONSHIP, SESSION
+from lapworks.gold.publishing import reported_sessions
+from lapworks.keys import CHAMPIONSHIP
 from lapworks.sources import documents
 from lapworks.sources.inputs import Seasons, no_rows
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import new_run_id
+from lapworks.workspace import checkpointed
 
 INDEX_FILE = "site/index.json"
 
@@ -32,9 +34,13 @@ _KINDS = {
 _ENTRY = "driver: string, team: string, points: bigint"
 
 
-def publish_index(lake: Lake, seasons: Seasons = None) -> None:
-    """Index the documents of what is reported in the seasons. Other seasons' entries stay."""
-    reported = lake.reports.read(seasons).where("row_order = 1").selectExpr(*SESSION)
+def publish_index(lake: Lake, seasons: Seasons = None, reported: DataFrame | None = None) -> None:
+    """Index the documents of what is reported in the seasons. Other seasons' entries stay.
+
+    A caller that has listed the `reported` sessions already spares reading the reports.
+    """
+    if reported is None:
+        reported = reported_sessions(lake.reports.read(seasons))
     entries = [
         documents.list_documents(lake.spark, lake.path(folder), key)
         .join(reported, list(key), "left_semi")
@@ -44,7 +50,8 @@ def publish_index(lake: Lake, seasons: Seasons = None) -> None:
     if seasons is not None:
         entries.append(read_index(lake).where(~F.col("season").isin(list(seasons))))
     folder = lake.path(f"site/index/{new_run_id()}")
-    reduce(DataFrame.unionByName, entries).orderBy("address").write.json(folder)
+    # A sort first samples its input, which would list every folder of the site a second time.
+    checkpointed(reduce(DataFrame.unionByName, entries)).orderBy("address").write.json(folder)
     parts = files.glob(lake.spark, f"{folder}/part-*")
     listing = json.dumps({"folder": folder, "files": [part.rpartition("/")[2] for part in parts]})
     files.write_marker(lake.spark, lake.path(INDEX_FILE), listing)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from lapworks import files
 from lapworks.functions.times import iso_text
 from lapworks.gold import jobs as gold
-from lapworks.gold.publishing import publish_leaders, publish_reports
+from lapworks.gold.publishing import publish_leaders, publish_reports, reported_sessions
 from lapworks.gold.site import publish_index
 from lapworks.ingest.jobs import Ingest
 from lapworks.keys import CHAMPIONSHIP
+from lapworks.silver.cleaning import take_census
 from lapworks.silver.jobs import load_bronze, rows_per_championship, store_silver
 from lapworks.sources.tables import Table
 from lapworks.workspace import checkpointed
@@ -54,14 +55,15 @@ class Refresh:
         unknown = set(stages) - set(STAGES)
         if unknown:
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
-        lake, championships = self.ingest.lake, cache(self._championships)
+        lake, census = self.ingest.lake, cache(self._census)
+        championships = cache(lambda: self._championships(census()))
         for stage in sorted(set(stages), key=STAGES.index):
             marker, inputs = self._marker(stage), self._state_before(stage)
             if files.read_marker(lake.spark, marker) == inputs:
                 log.info("%s: stage %s is already done", self.run_id, stage)
                 continue
             log.info("%s: running stage %s", self.run_id, stage)
-            self._run_stage(stage, championships)
+            self._run_stage(stage, census, championships)
             files.write_marker(lake.spark, marker, inputs)
 
     def summary(self) -> DataFrame:
@@ -106,18 +108,23 @@ class Refresh:
         earlier = place and files.read_marker(lake.spark, self._marker(STAGES[place - 1]))
         return "\n".join([stage, *newest, earlier or ""])
 
-    def _championships(self) -> DataFrame:
+    def _census(self) -> DataFrame:
+        return take_census(self.ingest.lake.bronze.read(self.ingest.seasons))
+
+    def _championships(self, census: DataFrame) -> DataFrame:
         """Taken from bronze, so that one whose laps all became unusable is cleared in gold."""
-        bronze = self.ingest.lake.bronze.read(self.ingest.seasons)
-        return checkpointed(bronze.selectExpr(*CHAMPIONSHIP).distinct())
+        return checkpointed(census.selectExpr(*CHAMPIONSHIP).distinct())
 
-    def _run_stage(self, stage: str, championships: Callable[[], DataFrame]) -> None:
+    def _run_stage(
+        self, stage: str, census: Callable[[], DataFrame], championships: Callable[[], DataFrame]
+    ) -> None:
         lake, seasons = self.ingest.lake, self.ingest.seasons
         match stage:
             case "ingest":
                 self.ingest.run(self.run_id).raise_on_failure()
             case "silver":
-                store_silver(lake, load_bronze(lake, seasons), championships=championships())
+                bronze = load_bronze(lake, seasons)
+                store_silver(lake, bronze, championships=championships(), census=census())
                 self._retire(lake.silver, lake.silver_quarantine)
             case "reports":
                 gold.store_reports(lake, gold.load_silver(lake, seasons), championships())
@@ -128,8 +135,10 @@ class Refresh:
             case "leader":
                 publish_leaders(lake, self.ingest.run_time, seasons)
             case "site":
-                publish_reports(lake, gold.load_reports(lake, seasons), championships())
-                publish_index(lake, seasons)
+                reports = gold.load_reports(lake, seasons)
+                reported = checkpointed(reported_sessions(reports))
+                publish_reports(lake, reports, championships(), reported)
+                publish_index(lake, seasons, reported)
 
     def _retire(self, *rebuilt: Table) -> None:
         """Spare later readers the copies that earlier runs left of these tables."""

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapworks import schemas
-from lapworks.functions.clauses import all_present
+from lapworks.functions.clauses import ROWS_SO_FAR, all_present, named, over
 from lapworks.functions.numbers import truncated, whole_part, without_nan
 from lapworks.functions.racing import race_or_sprint
 from lapworks.functions.text import cleaned_code, code_or, stripped
-from lapworks.keys import ROUND
+from lapworks.keys import CHAMPIONSHIP, ROUND
 from lapworks.operators.groups import LargeGroups
 from lapworks.operators.joins import attach, narrowed_to
 from lapworks.operators.ordering import keep_first
@@ -45,6 +45,8 @@ REQUIRED = tuple(_INTEGERS)
 _ROUND_AS_STORED = ["season", "series_id", "round_number"]
 _CLASSIC_KEY = [*_ROUND_AS_STORED, "driver", without_nan("lap_number")]
 _CORRECTED_KEY = [*_ROUND_AS_STORED, "session_type", "driver_number", "lap_number"]
+# A number is cheaper to look up than the key. Laps that match by chance are told apart afterwards.
+_LAP_HASH = f"xxhash64({', '.join(_CLASSIC_KEY)})"
 
 _PRESENCE_FLAGS = {
     "is_lap_time_not_na": ["lap_time"],
@@ -101,8 +103,18 @@ def first_deliveries(bronze: DataFrame, sprints_last: bool = False) -> DataFrame
     `lap_seq` decides which is first. Where sessions were ingested separately it only orders the
     rows within each, and `sprints_last` puts a round's sprint after its race.
     """
-    order = [race_or_sprint("session_type"), "lap_seq"] if sprints_last else ["lap_seq"]
-    return keep_first(bronze, _CLASSIC_KEY, order)
+    return keep_first(bronze, _CLASSIC_KEY, _delivery_order(sprints_last))
+
+
+def _delivery_order(sprints_last: bool) -> list[str]:
+    return [race_or_sprint("session_type"), "lap_seq"] if sprints_last else ["lap_seq"]
+
+
+def _first_deliveries_with_copies(bronze: DataFrame, sprints_last: bool) -> DataFrame:
+    """Like `first_deliveries`, but a first delivery that is stored twice stays twice."""
+    lap = over(_CLASSIC_KEY, _delivery_order(sprints_last), ROWS_SO_FAR)
+    is_first = f"rank() {lap} = 1 AND session_type <=> first(session_type) {lap}"
+    return bronze.selectExpr("*", f"{is_first} AS _is_first").where("_is_first").drop("_is_first")
 
 
 def classic_laps(bronze: DataFrame, sprints_last: bool = False) -> DataFrame:
@@ -110,14 +122,37 @@ def classic_laps(bronze: DataFrame, sprints_last: bool = False) -> DataFrame:
     return flagged_laps(first_deliveries(bronze, sprints_last))
 
 
-def classic_quarantine(bronze: DataFrame, sprints_last: bool = False) -> DataFrame:
-    """The unusable rows under the classic rules. One that is a mere repeat is not among them."""
+def take_census(bronze: DataFrame, **totals: str) -> DataFrame:
+    """Store in one scan which championships there are, and which laps have an unusable version.
+
+    A championship has one row for the unusable versions of each such lap, with its `lap_hash`, and
+    one with a null hash for all its usable rows. Each has a `row_count` and the given `totals`.
+    """
+    marked = bronze.selectExpr("*", f"if({is_unusable()}, {_LAP_HASH}, NULL) AS lap_hash")
+    parts = marked.groupBy(*CHAMPIONSHIP, "lap_hash")
+    return written_copy(parts.agg(*named(row_count="count(*)", **totals)))
+
+
+def classic_quarantine(
+    bronze: DataFrame, sprints_last: bool = False, census: DataFrame | None = None
+) -> DataFrame:
+    """The unusable rows under the classic rules. One that is a mere repeat is not among them.
+
+    A `census` of this bronze, from `take_census`, saves one of the two scans.
+    """
     # Only the few laps that have an unusable version are searched for their first delivery.
+    hashed = f"{_LAP_HASH} AS lap_hash"
+    all_laps = bronze.selectExpr("*", hashed)
+    if census is not None:
+        rivals = narrowed_to(all_laps, census.where("lap_hash IS NOT NULL"), ["lap_hash"])
+        # Whole rows are shuffled only if they are few. The search below shuffles keys alone.
+        if rivals is not all_laps:
+            firsts = _first_deliveries_with_copies(rivals, sprints_last)
+            return unusable_laps(firsts).selectExpr(*schemas.QUARANTINE)
+
     row, lap = [*ROUND, "session_type", "lap_seq"], f"struct({', '.join(_CLASSIC_KEY)}) AS lap"
     unusable = written_copy(unusable_laps(bronze).selectExpr(*schemas.QUARANTINE))
-    # A number is cheaper to look up than the key. The last join drops laps that match by chance.
-    hashed = f"xxhash64({', '.join(_CLASSIC_KEY)}) AS lap_hash"
-    rivals = narrowed_to(bronze.selectExpr("*", hashed), unusable.selectExpr(hashed), ["lap_hash"])
+    rivals = narrowed_to(all_laps, unusable.selectExpr(hashed), ["lap_hash"])
     firsts = first_deliveries(rivals, sprints_last).selectExpr(*row, lap)
     return attach(unusable.selectExpr("*", lap), firsts, [*row, "lap"], "left_semi").drop("lap")
 

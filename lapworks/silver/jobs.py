@@ -22,11 +22,16 @@ def load_bronze(lake: Lake, seasons: Seasons = None) -> DataFrame:
 
 
 def store_silver(
-    lake: Lake, bronze: DataFrame, sprints_last: bool = True, championships: DataFrame | None = None
+    lake: Lake,
+    bronze: DataFrame,
+    sprints_last: bool = True,
+    championships: DataFrame | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Replace silver and its quarantine for the championships in `bronze`; return the new laps.
 
-    A caller that has listed those `championships` already can save a scan by passing them.
+    A caller that has listed those `championships` already can save a scan by passing them, and
+    another by passing the `census` of these laps.
     """
     if championships is None:
         championships = championships_for([lake.silver, lake.silver_quarantine], bronze)
@@ -35,7 +40,7 @@ def store_silver(
         lake.spark,
         lambda: lake.silver.replace(laps, championships),
         lambda: lake.silver_quarantine.replace(
-            cleaning.classic_quarantine(bronze, sprints_last), championships
+            cleaning.classic_quarantine(bronze, sprints_last, census), championships
         ),
     )
     return lake.silver.rows_of(load)

@@ -18,12 +18,14 @@ from lapworks.plans.queries import (
     season_refresh,
 )
 from lapworks.plans.refresh import STAGES, Refresh
+from lapworks.sources.documents import list_documents
 from lapworks.sources.lake import Lake
 from tests.builders import event, lap, store_bronze, values, write_inputs
 from tests.compare import assert_same_rows, connect, fetch
 from tests.faults import Stopped, stop_before_writing
 from tests.golden import golden_laps
 from tests.plans import shuffles
+from tests.reads import counted, rows_read_from
 
 BRONZE_AFTER_INGEST = """-- uses: ingested_laps, white_space
 SELECT * REPLACE (row_number() OVER (
@@ -160,6 +162,31 @@ def test_the_site_withdraws_what_is_gone_and_leaves_other_seasons_alone(refresh,
     assert [bool(json.loads(file.read_text())) for file in left] == [False] * 4
 
 
+def test_a_refresh_scans_bronze_three_times_after_finding_it_not_empty(refresh, lake):
+    laps = [lap(), lap(stint=None), lap(lap_number=2, stint=None), lap(lap_number=3)]
+    store_bronze(lake, laps)
+    with rows_read_from(lake.bronze) as read:
+        refresh.run(["silver"])
+    assert read.value <= (1 + 3) * len(laps)
+    assert values(lake.silver.read(), "lap_seq") == [1, 4]
+    assert values(lake.silver_quarantine.read(), "lap_seq") == [3]
+
+
+def test_publishing_scans_the_reports_twice_and_lists_each_document_once(spark, refresh, lake):
+    store_bronze(lake, [lap()])
+    refresh.run(STAGES[1:-1])
+    listed = spark.sparkContext.accumulator(0)
+    counted_listing = patch(
+        "lapworks.sources.documents.list_documents",
+        lambda *args: counted(list_documents(*args), listed),
+    )
+    with rows_read_from(lake.reports) as read, counted_listing:
+        refresh.run(["site"])
+    # The first read only makes sure that there are reports.
+    assert read.value <= 1 + 2
+    assert listed.value == len(visit_site(lake)) == 4
+
+
 def test_an_unknown_stage_is_refused(refresh):
     with pytest.raises(ValueError, match="unknown stages"):
         refresh.run(["platinum"])

@@ -12,7 +12,7 @@ from lapworks.sources.documents import read_csv
 from tests.builders import NOON, SECOND, frame, lap, store_bronze, values, write_file
 from tests.faults import Stopped, stop_before_writing
 from tests.golden import golden_laps
-from tests.plans import shuffles
+from tests.plans import plan_of, shuffles
 
 
 def test_classic_rules_lose_a_sprint_lap_that_corrected_rules_keep(spark):
@@ -43,6 +43,32 @@ def test_the_quarantine_finds_equal_laps_without_carrying_their_key_twice(spark)
     assert ["lap" in columns for columns in searched if "driver" in columns] == [False]
 
 
+@pytest.mark.parametrize("max_keys", [100, 1])
+@pytest.mark.parametrize(("sprints_last", "sprint"), [(False, [9]), (True, [])])
+def test_a_census_changes_nothing_in_the_quarantine(
+    spark, monkeypatch, max_keys, sprints_last, sprint
+):
+    monkeypatch.setattr("lapworks.operators.joins.MAX_BROADCAST_KEYS", max_keys)
+    keyless = dict.fromkeys(["series_id", "season", "round_number", "session_type", "driver"])
+    rows = [lap(lap_number=0.0), lap(lap_number=-0.0, stint=None)]
+    rows += [lap(lap_number=math.nan), lap(lap_number=None)]
+    rows += [lap(**keyless, stint=None), lap(**keyless)]
+    rows += [lap(lap_seq=7, lap_number=2, stint=None)] * 2
+    rows += [lap(lap_number=3, session_type="S", stint=None), lap(lap_number=3)]
+    bronze = frame(spark, schemas.BRONZE_LAPS, rows)
+    quarantine = cleaning.classic_quarantine(bronze, sprints_last, cleaning.take_census(bronze))
+    assert values(quarantine, "lap_seq") == [3, 5, 7, 7, *sprint]
+    without = cleaning.classic_quarantine(bronze, sprints_last)
+    assert values(quarantine, "to_json(struct(*))") == values(without, "to_json(struct(*))")
+    assert ", 1, Partial" in plan_of(quarantine)
+
+
+@pytest.mark.parametrize("rows", [[], [lap()]])
+def test_a_census_without_unusable_laps_leaves_the_quarantine_empty(spark, rows):
+    bronze = frame(spark, schemas.BRONZE_LAPS, rows)
+    assert cleaning.classic_quarantine(bronze, census=cleaning.take_census(bronze)).isEmpty()
+
+
 def test_a_sprint_ingested_first_still_comes_after_its_race(lake):
     store_bronze(lake, [lap(session_type="S", lap_seq=1), lap(lap_seq=2)])
     assert values(jobs.build_silver(lake), "session_type") == ["R"]
