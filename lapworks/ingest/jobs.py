@@ -24,7 +24,7 @@ from lapworks.ingest.selection import (
 from lapworks.keys import CHAMPIONSHIP, SESSION
 from lapworks.sources.inputs import Seasons, has_rows, in_seasons, input_path, read_parquet
 from lapworks.sources.lake import Lake
-from lapworks.sources.tables import new_run_id
+from lapworks.sources.tables import Load, new_run_id
 from lapworks.workspace import checkpointed, run_together, written_copy
 
 DATA_SOURCE = "timing_feed"
@@ -94,11 +94,16 @@ class Ingest:
         by a backfill that finds nothing to do, which leaves the lake untouched.
         """
         run_id, spark = run_id or new_run_id(), self.lake.spark
-        plan, waiting = run_together(spark, lambda: self.plan(run_id), self._find_waiting)
+        # A plan that was recorded before a stop may be older than some of these loads.
+        seen = None if self.lake.ingest_plans.load_of(run_id) else self.lake.bronze.loads()
+        delivered = written_copy(self._feed().selectExpr(*SESSION).distinct())
+        plan, waiting = run_together(
+            spark, lambda: self.plan(run_id, delivered), lambda: self._find_waiting(delivered)
+        )
         if self.policy.backfill and not has_rows(plan):
             return self.store(plan, run_id)
         stored, _ = run_together(
-            spark, lambda: self.store(plan, run_id), lambda: self._report_waiting(waiting)
+            spark, lambda: self.store(plan, run_id, seen), lambda: self._report_waiting(waiting)
         )
         return stored
 
@@ -106,27 +111,39 @@ class Ingest:
         """The rounds that this ingest may choose from."""
         return completed_rounds(self._schedule(), self.run_time)
 
-    def not_started(self) -> DataFrame:
-        """The championships in the schedule or the feed that have no completed round."""
-        listed, delivered = (rows.select(CHAMPIONSHIP) for rows in (self._schedule(), self._feed()))
-        return listed.union(delivered).distinct().join(self.completed(), CHAMPIONSHIP, "left_anti")
+    def not_started(self, delivered: DataFrame | None = None) -> DataFrame:
+        """The championships in the schedule or the feed that have no completed round.
+
+        A caller that has listed the `delivered` sessions already spares reading the feed.
+        """
+        feed = self._feed() if delivered is None else delivered
+        known = self._schedule().select(CHAMPIONSHIP).union(feed.select(CHAMPIONSHIP))
+        return known.distinct().join(self.completed(), CHAMPIONSHIP, "left_anti")
+
+    def plan(self, run_id: str, delivered: DataFrame | None = None) -> DataFrame:
+        """Choose the run's sessions and record them, if any, so that a restart keeps to them.
 
-    def plan(self, run_id: str) -> DataFrame:
-        """Choose the run's sessions and record them, if any, so that a restart keeps to them."""
+        The choice asks only whether the feed has laps of a session, so a list of the `delivered`
+        sessions spares reading it.
+        """
         plans = self.lake.ingest_plans
         if recorded := plans.load_of(run_id):
             return plans.rows_of(recorded)
         expected = expected_sessions(self.completed(), self.policy.session_types)
-        states = session_states(expected, self.lake.bronze.read(self.seasons), self._feed())
+        feed = self._feed() if delivered is None else delivered
+        states = session_states(expected, self.lake.bronze.read(self.seasons), feed)
         chosen = checkpointed(choose_sessions(states, self.policy).selectExpr(*plans.schema))
         return plans.rows_of(plans.append(chosen, run_id)) if has_rows(chosen) else chosen
 
-    def store(self, plan: DataFrame, run_id: str) -> IngestResult:
-        """Write the planned sessions in one load, then replace their championships' manifests."""
+    def store(self, plan: DataFrame, run_id: str, seen: list[Load] | None = None) -> IngestResult:
+        """Write the planned sessions in one load, then replace their championships' manifests.
+
+        Bronze is not read again if its loads are still those `seen` before the plan was made.
+        """
         bronze = self.lake.bronze
         if not has_rows(plan):
             return IngestResult(bronze.rows_of(), self.lake.manifest.rows_of(), self.not_started())
-        attempts = self._with_skip_flag(plan)
+        attempts = self._with_skip_flag(plan, seen)
         due = attempts.where("NOT is_skipped")
         laps = with_lineage(self._feed().join(due, SESSION), self.run_time, self.data_source)
         # Sessions known to be new supersede nothing, which keeps reading bronze a plain scan.
@@ -149,8 +166,8 @@ class Ingest:
         saved = self.lake.manifest.upsert(manifest, run_id)
         return IngestResult(written, self.lake.manifest.rows_of(saved), self.not_started())
 
-    def _find_waiting(self) -> DataFrame:
-        waiting = checkpointed(self.not_started())
+    def _find_waiting(self, delivered: DataFrame) -> DataFrame:
+        waiting = checkpointed(self.not_started(delivered))
         if count := waiting.count():
             log.warning("%d championship(s) have no completed round to ingest", count)
         return waiting
@@ -160,9 +177,9 @@ class Ingest:
         table.replace(waiting, waiting.unionByName(table.read(self.seasons)))
         table.retire_superseded(self.seasons)
 
-    def _with_skip_flag(self, plan: DataFrame) -> DataFrame:
-        """Look at bronze once more, since another run may have stored a session meanwhile."""
-        if not self.policy.keeps_stored:
+    def _with_skip_flag(self, plan: DataFrame, seen: list[Load] | None) -> DataFrame:
+        """Look at bronze once more, if another run may have stored a session meanwhile."""
+        if not self.policy.keeps_stored or seen == self.lake.bronze.loads():
             return plan.selectExpr("*", "false AS is_skipped")
         stored = stored_sessions(self.lake.bronze.read(self.seasons))
         checked = plan.join(stored, SESSION, "left")

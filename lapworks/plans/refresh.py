@@ -125,6 +125,7 @@ class Refresh:
             case "silver":
                 bronze = load_bronze(lake, seasons)
                 store_silver(lake, bronze, championships=championships(), census=census())
+                lake.silver.list_first_load(championships())
                 self._retire(lake.silver, lake.silver_quarantine)
             case "reports":
                 gold.store_reports(lake, gold.load_silver(lake, seasons), championships())

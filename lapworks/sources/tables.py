@@ -175,6 +175,15 @@ class Table:
             run = f"merged-tier{tier + 1}-since{oldest.since}"
             self._write(self._in_ranges(rows), oldest.change, run)
 
+    def list_first_load(self, championships: DataFrame) -> None:
+        """Record the championships just replaced, if that was the table's first load.
+
+        Only later loads are listed as they are written. Without a list, retiring reads the rows.
+        """
+        first, *later = self.loads()
+        if not later and not files.exists(self.spark, self._list_folder(first.number)):
+            championships.selectExpr(*CHAMPIONSHIP).write.parquet(self._list_folder(first.number))
+
     def retire_superseded(self, seasons: Seasons = None) -> list[str]:
         """Mark the season folders that hold no current row, so that reads no longer open them.
 
@@ -219,7 +228,7 @@ class Table:
             files.write_marker(self.spark, f"{self.path}/runs/{run}", str(number))
         if replaced is not None and not self.is_new():
             championships = replaced.selectExpr(*CHAMPIONSHIP).distinct()
-            championships.write.parquet(f"{self.path}/replaced/load={number}")
+            championships.write.parquet(self._list_folder(number))
 
         run = run or new_run_id()
         folder = f"{self.path}/rows/load={number}/change={change}/run={run}"
@@ -268,10 +277,13 @@ class Table:
         reader = self.spark.read.schema(ddl(schema)).option("basePath", f"{self.path}/rows")
         return reader.load(list(folders), self.file_format).drop("change", "run")
 
+    def _list_folder(self, number: int) -> str:
+        return f"{self.path}/replaced/load={number}"
+
     def _lists(self, loads: Sequence[Load], seasons: Seasons) -> DataFrame:
         """The championships that the replace loads among these stand for."""
         schema, root = CHAMPIONSHIP_KEY | _LOAD_NUMBER, f"{self.path}/replaced"
-        lists = [f"{root}/load={load.number}" for load in loads if load.change == "replace"]
+        lists = [self._list_folder(load.number) for load in loads if load.change == "replace"]
         if not lists:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", root)
@@ -280,7 +292,8 @@ class Table:
     def _holders(self, loads: list[Load], folders: dict[str, int], seasons: Seasons) -> DataFrame:
         """The `load` and `season` of current rows, taken from the short lists where they tell."""
         oldest = min(folders.values(), default=math.inf)
-        later = [load for load in loads[1:] if load.number >= oldest]
+        first_listed = files.exists(self.spark, f"{self._list_folder(loads[0].number)}/_SUCCESS")
+        later = [load for load in (loads if first_listed else loads[1:]) if load.number >= oldest]
         if any(load.change == "upsert" for load in later):
             return self._current(seasons)
         listed = {load.number for load in later if load.change == "replace"}

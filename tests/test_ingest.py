@@ -17,9 +17,10 @@ from lapworks.ingest.queries import ingest_with_manifest
 from lapworks.ingest.selection import IngestPolicy
 from lapworks.sources.inputs import input_path, read_input
 from lapworks.sources.lake import Lake
-from tests.builders import event, lap, values, write_inputs
+from tests.builders import event, lap, store_bronze, values, write_inputs
 from tests.compare import assert_same_rows, connect, fetch
 from tests.faults import Stopped, stop_before_writing
+from tests.reads import counted, rows_read_from
 
 
 @pytest.fixture
@@ -151,6 +152,44 @@ def test_a_session_stored_after_planning_is_skipped(ingest):
     ]
 
 
+def test_a_run_skips_what_another_stores_while_it_plans(ingest, monkeypatch):
+    plan = Ingest.plan
+
+    def overtaken(*args):
+        chosen = plan(*args)
+        store_bronze(ingest.lake, [lap(round_number=2)])
+        return chosen
+
+    monkeypatch.setattr(Ingest, "plan", overtaken)
+    statuses = values(ingest.run().manifest, "session_type", "run_status")
+    assert statuses == [("R", "skipped_exists"), ("S", "success")]
+
+
+def test_a_restart_skips_what_was_stored_since_the_stop(ingest):
+    with stop_before_writing(ingest.lake.bronze), pytest.raises(Stopped):
+        ingest.run("slow")
+    store_bronze(ingest.lake, [lap(round_number=2)])
+    statuses = values(ingest.run("slow").manifest, "session_type", "run_status")
+    assert statuses == [("R", "skipped_exists"), ("S", "success")]
+
+
+def test_an_undisturbed_run_scans_bronze_once_and_the_feed_twice(spark, ingest, monkeypatch):
+    feed, feed_read = ingest._feed(), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Ingest, "_feed", lambda _: counted(feed, feed_read))
+    with rows_read_from(ingest.lake.bronze) as bronze_read:
+        result = ingest.run()
+    assert bronze_read.value == 4 and feed_read.value == 2 * feed.count()
+    assert sessions(result.laps) == [("R", 2), ("S", 1)]
+
+
+def test_repeated_feed_rows_are_stored_and_those_with_a_null_key_are_not(lake, tmp_path):
+    keyless = [lap(**{name: None}) for name in ("series_id", "round_number", "session_type")]
+    feed = [lap(feed_seq=1)] * 2 + keyless
+    folder = write_inputs(tmp_path, event_schedule=[event(1)], feed_laps=feed)
+    assert values(Ingest.from_folder(lake, folder, RUN_TIME).run().laps, "lap_seq") == [1, 1]
+    assert values(lake.not_started.read(), "series_id", "season") == [(None, 2026)]
+
+
 @pytest.mark.parametrize("table", ["bronze", "manifest"])
 def test_a_restart_finishes_the_same_run(ingest, table):
     with stop_before_writing(getattr(ingest.lake, table)), pytest.raises(Stopped):

@@ -110,6 +110,18 @@ def test_rebuilds_are_retired_by_their_lists_without_reading_their_rows(table, n
     assert values(table.read(), "note") == ["new", "new"]
 
 
+def test_a_listed_first_load_is_retired_without_reading_its_rows(table, notes):
+    rows = notes((1, 2026, 1, "a"), (1, 2026, 1, "a"), (None, 2026, 1, "b"))
+    first = table.replace(rows, rows)
+    table.list_first_load(rows)
+    for file in Path(first.folder).rglob("*.parquet"):
+        file.write_text("damaged on purpose")  # Made up for the test, so that any read fails.
+    for series, is_spent in ((1, False), (None, True)):
+        table.replace(notes((series, 2026, 1, "new")), notes((series, 2026)))
+        assert (first.folder in str(table.retire_superseded())) == is_spent
+    assert values(table.read(), "note") == ["new", "new"]
+
+
 @pytest.mark.parametrize("change", ["append", "upsert"])
 def test_merging_keeps_the_rows_and_remembers_the_runs(table, notes, monkeypatch, change):
     monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
