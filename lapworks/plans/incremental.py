@@ -10,6 +10,7 @@ from lapworks.functions.times import at_or_after
 from lapworks.gold.jobs import store_reports, store_standings
 from lapworks.keys import CHAMPIONSHIP
 from lapworks.operators.joins import MAX_BROADCAST_KEYS
+from lapworks.silver.cleaning import take_census
 from lapworks.silver.jobs import load_bronze, store_silver
 from lapworks.sources.inputs import Seasons
 from lapworks.sources.lake import Lake
@@ -34,8 +35,10 @@ def refresh_changed(
         bronze = bronze.where(f"NOT {at_or_after('ingested_at_utc', ingested_before)}")
 
     lineage = "xxhash64(round_number, session_type, lap_seq, ingested_at_utc)"
-    fingerprints = bronze.groupBy(*CHAMPIONSHIP).agg(
-        *named(row_count="count(*)", lineage_hash=f"bit_xor({lineage})")
+    # One scan tells both what has changed and which laps the quarantine must look at.
+    census = take_census(bronze, lineage_hash=f"bit_xor({lineage})")
+    fingerprints = census.groupBy(*CHAMPIONSHIP).agg(
+        *named(row_count="sum(row_count)", lineage_hash="bit_xor(lineage_hash)")
     )
     processed = lake.progress.read(seasons)
     changed = written_copy(fingerprints.join(processed, list(schemas.PROGRESS), "left_anti"))
@@ -43,7 +46,8 @@ def refresh_changed(
         # Without a broadcast, every pass over these laps would first shuffle all of bronze.
         keys = changed.hint("broadcast") if count <= MAX_BROADCAST_KEYS else changed
         touched = bronze.join(keys, CHAMPIONSHIP, "left_semi")
-        silver = store_silver(lake, touched, sprints_last, changed)
+        touched_census = census.join(keys, CHAMPIONSHIP, "left_semi")
+        silver = store_silver(lake, touched, sprints_last, changed, touched_census)
         store_standings(lake, store_reports(lake, silver, changed), changed)
         lake.progress.upsert(changed)
     return changed.selectExpr(*CHAMPIONSHIP)

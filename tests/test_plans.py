@@ -207,6 +207,34 @@ def test_only_changed_championships_are_rebuilt_and_none_is_missed(lake):
     assert refresh_changed(lake).isEmpty()
 
 
+def test_an_incremental_refresh_scans_bronze_three_times_after_finding_it_not_empty(lake):
+    laps = [lap(), lap(stint=None), lap(lap_number=2, stint=None), lap(lap_number=3)]
+    store_bronze(lake, laps)
+    read = lake.spark.sparkContext.accumulator(0)
+    bronze = counted(lake.bronze.read(), read)
+    with patch("lapworks.plans.incremental.load_bronze", return_value=bronze):
+        refresh_changed(lake)
+    assert read.value == 3 * len(laps)
+    assert values(lake.silver.read(), "lap_seq") == [1, 4]
+    assert values(lake.silver_quarantine.read(), "lap_seq") == [3]
+
+
+def test_progress_and_quarantine_count_repeated_laps_and_those_with_null_keys(lake):
+    usable, unusable = lap(lap_seq=1), lap(lap_seq=2, driver=None, lap_number=None)
+    keyless = [lap(round_number=None, stint=None), lap(series_id=None, stint=None)]
+    store_bronze(lake, [usable, usable, unusable, unusable, *keyless])
+    refresh_changed(lake, sprints_last=False)
+    assert values(lake.silver.read(), "lap_seq") == [1]
+    assert values(lake.silver_quarantine.read(), "lap_seq") == [2, 2, 5]
+    fingerprints = lake.spark.sql(
+        """SELECT series_id, season, count(*) AS row_count,
+                  bit_xor(xxhash64(round_number, session_type, lap_seq, ingested_at_utc))
+           FROM {bronze} GROUP BY ALL""",
+        bronze=lake.bronze.read(),
+    )
+    assert set(lake.progress.read().collect()) == set(fingerprints.collect())
+
+
 def test_laps_from_before_a_moment_are_picked_without_a_shuffle(cramped_spark, tmp_path):
     earlier = ["2020-01-01", "2026-08-30T23:59-18:00", "2026-09-01T01:00+02:00", "2026-13-01", ""]
     later = ["2026-08-31T06:00-18:00", "2026-09-01", " 2026-09-02", "\u20032027-01-01"]
