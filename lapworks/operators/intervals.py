stream_lap_telemetry: read each batch and shuffle its samples once

Symptom: Every batch read both streams' files three times, and its samples were shuffled three times on their way to the laps.
Evidence: On 1.3 million laps and 5.5 million samples, batch scans were 20.6 of the 39.3 million rows read, and matching wrote 537 of the 540 MB shuffled.
Fix: A batch is stored once, in one log for both sides that takes over an older lake's two logs; only earlier rows are looked up by car, and repeats are removed within the join's shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 1256 s, shuffle 3.96 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 6200 -> 4191 s, shuffle 33.30 -> 12.76 GB, spill 1.24 -> 0.18 GB, read 29.51 -> 21.39 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 1179 -> 772 MB; with hot keys, at 1 GB of input CPU 1380 -> 1210 s, shuffle 4.80 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -11,6 +11,11 @@ from lapworks.functions.clauses import ROWS_SO_FAR, over
 SLOT_COUNT = 1024
 
 
+def slot_of(at: str, slot_width: int) -> str:
+    """SQL for the slot in which `join_points_to_spans` looks for a point's spans."""
+    return f"pmod(({at}) div {slot_width}, {SLOT_COUNT})"
+
+
 def join_points_to_spans(
     points: DataFrame,
     spans: DataFrame,
@@ -20,12 +25,14 @@ def join_points_to_spans(
     start: str,
     end: str,
     slot_width: int,
+    slot: str | None = None,
 ) -> DataFrame:
     """Pair each point with every span of the same key that contains it, both ends included.
 
     `at`, `start` and `end` are integers on one axis. The axis is cut into slots that become part
     of the join key, so a point meets only the spans near it, and a key with very many points is
     spread over many tasks. The width affects cost alone; a typical span's length suits best.
+    Points that are partitioned by the key and a column `slot`, from `slot_of`, are not shuffled.
     """
     first, last = f"({start}) div {slot_width}", f"({end}) div {slot_width}"
     covered = f"sequence({first}, least({last}, {first} + {SLOT_COUNT - 1}))"
@@ -37,7 +44,7 @@ def join_points_to_spans(
     )
     on = [
         *(f"{name} = {alias}" for name, alias in theirs.items()),
-        f"pmod(({at}) div {slot_width}, {SLOT_COUNT}) = pmod(_slot, {SLOT_COUNT})",
+        f"{slot or slot_of(at, slot_width)} = pmod(_slot, {SLOT_COUNT})",
         f"{at} >= {start} AND {at} <= {end}",
     ]
     return points.join(slotted, F.expr(" AND ".join(on))).drop("_slot", *theirs.values())

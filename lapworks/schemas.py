@@ -233,6 +233,8 @@ WAITING_LAPS = {
     **_of("bigint", "first_us", "last_us"),
     "arrived_in": "string",
 }
+# Laps and samples in one table. Only laps have a `lap_seq`.
+ARRIVALS = {**_TIMED_SAMPLE, **_of("bigint", "lap_seq", "first_us", "last_us")}
 TAGGED_SAMPLES = {"lap_seq": "bigint", **_TIMED_SAMPLE}
 TELEMETRY_RUNS = {
     **CAR_KEY,

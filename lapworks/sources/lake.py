@@ -128,6 +128,8 @@ class Lake:
     telemetry_runs = _table(
         "live/telemetry_runs", schemas.TELEMETRY_RUNS, key=CAR, sort_by=_BY_ROUND
     )
+    arrivals = _table("live/arrivals", schemas.ARRIVALS, sort_by=_BY_MOMENT)
+    # Older lakes hold their arrivals in the next two tables.
     waiting_laps = _table("live/waiting_laps", schemas.WAITING_LAPS, sort_by=_BY_ROUND)
     waiting_samples = _table("live/waiting_samples", schemas.WAITING_SAMPLES, sort_by=_BY_MOMENT)
     tagged_samples = _table("live/tagged_samples", schemas.TAGGED_SAMPLES)

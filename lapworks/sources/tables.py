@@ -17,9 +17,10 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, takewhile
 from posixpath import basename, dirname
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +86,7 @@ class Table:
     is_ordered: bool = False
     file_format: str = "parquet"
     history: DataFrame | None = None
+    hidden_from: float = math.inf
 
     def append(self, rows: DataFrame, run: str | None = None) -> Load:
         """Add rows. A `run` that has already written here writes nothing again."""
@@ -102,6 +104,10 @@ class Table:
         """The current rows, unaffected by later writes. A table never written to is empty."""
         return self._current(seasons).selectExpr(*self.schema)
 
+    def before(self, load: Load) -> Self:
+        """The table as it was before a load, for reading only."""
+        return replace(self, hidden_from=load.number)
+
     def read_near(self, other: DataFrame, key: Sequence[str] = tuple(ROUND)) -> DataFrame:
         """Some of the current rows, among them all that share `key` with a row of `other`.
 
@@ -249,7 +255,8 @@ class Table:
     def _numbers(self) -> list[int]:
         """The numbers of all loads, finished or not, from one listing."""
         folders = files.glob(self.spark, f"{self.path}/rows/load=*")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        numbers = (int(folder.rpartition("=")[2]) for folder in folders)
+        return sorted(number for number in numbers if number < self.hidden_from)
 
     def _finished(self, number: int) -> Load | None:
         markers = files.glob(self.spark, f"{self.path}/rows/load={number}/*/*/_SUCCESS")

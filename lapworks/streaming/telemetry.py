@@ -9,7 +9,8 @@ from lapworks.functions.clauses import all_present, named
 from lapworks.functions.numbers import whole_part, without_nan
 from lapworks.functions.text import code_or
 from lapworks.keys import CAR, ROUND
-from lapworks.operators.intervals import join_points_to_spans
+from lapworks.operators.intervals import join_points_to_spans, slot_of
+from lapworks.operators.ordering import keep_first
 from lapworks.sources.lake import Lake
 from lapworks.sources.tables import Table
 from lapworks.streaming.streams import for_each_batch
@@ -17,6 +18,7 @@ from lapworks.telemetry.segments import find_logging_runs, join_logging_runs
 from lapworks.workspace import run_together, written_copy
 
 _SLOT_US = 60 * 10**6
+_IS_LAP, _IS_SAMPLE = "lap_seq IS NOT NULL", "lap_seq IS NULL"
 
 
 def keep_logging_runs(lake: Lake, samples: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -45,7 +47,7 @@ def tag_samples(
 ) -> StreamingQuery:
     """Match a stream of raw laps with one of samples by wall time, into `lake.tagged_samples`.
 
-    A pair is appended by the batch that brings its later half. Both sides wait in lake tables:
+    A pair is appended by the batch that brings its later half. Both sides wait in a lake table:
     since no row is too late, Spark's own join of streams would hold every sample in its state.
     """
     spans = raw.where("lap_time > 0").selectExpr(
@@ -65,34 +67,63 @@ def tag_samples(
     first, last = (f"coalesce({end}, unix_micros(sampled_at))" for end in ("first_us", "last_us"))
 
     def match(batch: DataFrame, run: str) -> None:
-        batch = batch.withColumn("arrived_in", F.lit(run))
-        cars, *_ = run_together(
-            lake.spark,
-            lambda: _cars_and_times(batch, first, last),
-            lambda: lake.waiting_laps.append(batch.where("lap_seq IS NOT NULL"), run),
-            lambda: lake.waiting_samples.append(batch.where("lap_seq IS NULL"), run),
-        )
-        is_new = f"arrived_in = '{run}'"
-        distinct_samples = (
-            _samples_near(lake.waiting_samples, cars)
-            .groupBy(*readings.columns)
-            .agg(*named(is_new_sample=f"every({is_new})"))
-        )
-        pairs = join_points_to_spans(
-            distinct_samples,
-            lake.waiting_laps.read_matching(cars, CAR),
-            CAR,
-            at="unix_micros(sampled_at)",
-            start="first_us",
-            end="last_us",
-            slot_width=_SLOT_US,
-        )
-        lake.tagged_samples.append(pairs.where(f"is_new_sample OR {is_new}"), run)
-
-    tables = [lake.waiting_laps, lake.waiting_samples, lake.tagged_samples]
+        _adopt_separate_logs(lake, run)
+        # Every use of a batch reads both streams' files, so it is stored once and read back.
+        load = lake.arrivals.append(batch, run)
+        new, earlier = lake.arrivals.rows_of(load), lake.arrivals.before(load)
+        rows = new.selectExpr("*", "true AS is_new")
+        laps, points = rows.where(_IS_LAP), rows.where(_IS_SAMPLE)
+        if not earlier.is_new():
+            cars = _cars_and_times(new, first, last)
+            old_laps, old_points = run_together(
+                lake.spark,
+                lambda: earlier.read_matching(cars, CAR).where(_IS_LAP),
+                lambda: _samples_near(earlier, cars).where(_IS_SAMPLE),
+            )
+            laps = laps.unionByName(old_laps.selectExpr("*", "false AS is_new"))
+            points = points.unionByName(old_points.selectExpr("*", "false AS is_new"))
+        lake.tagged_samples.append(_new_pairs(laps, points), run)
+
+    tables = [lake.arrivals, lake.tagged_samples]
     return for_each_batch(lake, "tagging", arrivals, match, tables, every)
 
 
+def _new_pairs(laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each distinct sample with its laps, where the lap or every copy of the sample `is_new`."""
+    at, car_slot = "unix_micros(sampled_at)", [*CAR, "slot"]
+    slotted = samples.selectExpr(
+        *CAR,
+        "sample_time",
+        "sampled_at",
+        # Adding zero turns -0.0 into 0.0, so it does not matter which repeat is kept.
+        "speed + 0D AS speed",
+        f"{slot_of(at, _SLOT_US)} AS slot",
+        "is_new AS is_new_sample",
+    )
+    # Repeats share a slot, so one shuffle and one sort serve both their removal and the join.
+    sample = [*car_slot, "sample_time", "sampled_at", "speed"]
+    distinct_samples = keep_first(slotted.repartition(*car_slot), sample, ["is_new_sample"])
+    pairs = join_points_to_spans(
+        distinct_samples,
+        laps.selectExpr("lap_seq", *CAR, "first_us", "last_us", "is_new"),
+        CAR,
+        at=at,
+        start="first_us",
+        end="last_us",
+        slot_width=_SLOT_US,
+        slot="slot",
+    )
+    return pairs.where("is_new_sample OR is_new")
+
+
+def _adopt_separate_logs(lake: Lake, run: str) -> None:
+    """Start the log with what an older lake holds per side, but for a batch being repeated."""
+    if not lake.waiting_laps.is_new() and not lake.arrivals.loads():
+        laps, samples = lake.waiting_laps.read(), lake.waiting_samples.read()
+        waiting = laps.unionByName(samples, allowMissingColumns=True)
+        lake.arrivals.append(waiting.where(f"arrived_in <> '{run}'"))
+
+
 def _cars_and_times(batch: DataFrame, first_us: str, last_us: str) -> DataFrame:
     times = named(first_us=f"min({first_us})", last_us=f"max({last_us})")
     return written_copy(batch.groupBy(*CAR).agg(*times))

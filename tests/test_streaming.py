@@ -23,6 +23,7 @@ from lapworks.streaming.streams import replay, watch_folder
 from tests.builders import NOON, SECOND, event, frame, lap, sample, store_bronze, values, write_file
 from tests.compare import assert_same_rows, connect, fetch
 from tests.faults import Stopped, stop_before_writing
+from tests.plans import shuffles
 
 
 class Deliveries:
@@ -121,6 +122,57 @@ def arriving(spark, folder, name, number, rows):
     return watch_folder(spark, str(folder / name), schemas.INPUTS[name])
 
 
+def tag(lake, folder, number, laps, samples):
+    streams = (
+        arriving(lake.spark, folder, "bronze_laps", number, laps),
+        arriving(lake.spark, folder, "car_samples", number, samples),
+    )
+    query = telemetry.tag_samples(lake, *streams)
+    query.awaitTermination()
+    return query
+
+
+def test_tagging_reads_a_batch_and_shuffles_its_samples_once(cramped_spark, tmp_path, monkeypatch):
+    lake, appended, append = Lake(cramped_spark, str(tmp_path / "lake")), {}, Table.append
+
+    def recorded(table, rows, run):
+        appended[table.path] = shuffles(rows)
+        return append(table, rows, run)
+
+    monkeypatch.setattr(Table, "append", recorded)
+    query = tag(lake, tmp_path, 0, [lap()], [sample(1, 100), sample(2, 110)])
+    assert [source.numInputRows for source in query.lastProgress.sources] == [1, 2]
+    assert sum("sample_time" in columns for columns in appended[lake.tagged_samples.path]) == 1
+    assert values(lake.tagged_samples.read(), "speed") == [100, 110]
+
+
+def test_tagging_keeps_repeated_laps_and_drops_repeated_samples_and_null_keys(lake, tmp_path):
+    keyless_laps = [lap(lap_seq=None), lap(driver_number=None), lap(round_number=None)]
+    readings = [sample(1, -0.0), sample(2, None), sample(2, float("nan")), sample(90, 5)]
+    keyless = [sample(3, 5, **{name: None}) for name in ("driver_number", "round_number")]
+    untimed = [sample(4, 6, sampled_at=None), sample(5, 7, session_time=None)]
+    tag(lake, tmp_path, 0, [lap(lap_seq=1)] * 2 + keyless_laps, readings + keyless + untimed)
+    tag(lake, tmp_path, 1, [], [])
+    tag(lake, tmp_path, 2, [lap(lap_seq=9)], readings + untimed)
+    matches = [(SECOND, "0.0"), (2 * SECOND, None), (None, "7.0")]
+    assert values(lake.tagged_samples.read(), "sample_time", "string(speed)", "lap_seq") == [
+        (*match, lap_seq) for match in matches for lap_seq in (1, 1, 9)
+    ]
+
+
+def test_tagging_carries_on_from_a_log_per_side(spark, lake, tmp_path):
+    for lap_seq, run in ((1, "earlier"), (2, "tagging-0")):
+        start = int(NOON.timestamp()) * 10**6
+        row = sample(lap_seq, 100, sample_time=lap_seq * SECOND, arrived_in=run)
+        span = row | {"lap_seq": lap_seq, "first_us": start, "last_us": start + 10**7}
+        lake.waiting_laps.append(frame(spark, schemas.WAITING_LAPS, [span]))
+        lake.waiting_samples.append(frame(spark, schemas.WAITING_SAMPLES, [row]))
+    tag(lake, tmp_path, 0, [lap(lap_seq=2)], [sample(2, 100)])
+    tag(lake, tmp_path, 1, [], [sample(1, 100), sample(3, 100)])
+    pairs = values(lake.tagged_samples.read(), "lap_seq", f"sample_time div {SECOND}")
+    assert pairs == [(1, 2), (1, 3), (2, 1), (2, 2), (2, 3)]
+
+
 def test_points_are_taken_back_and_other_championships_left_alone(spark, lake, tmp_path):
     later = lap(lap_seq=9, lap_number=2, session_time=200 * SECOND, track_position=11)
     for number, laps in enumerate([[lap(series_id=1), lap(series_id=2)], [later]]):
